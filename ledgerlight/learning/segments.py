@@ -37,10 +37,12 @@ def customer_usage(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def assign_segments(usage: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Add a ``segment``, by k-means on the standardised logarithms of the usage measures."""
-    usage = materialize(usage)
-    if usage.isEmpty():
+    usage, point = materialize(usage), F.array(*map(F.log1p, MEASURES))
+    least, greatest = usage.agg(F.min(point), F.max(point)).first()
+    if least == greatest:
+        # MLlib's k-means fails unless there are two different points.
         return usage.withColumn("segment", F.lit(0))
-    points = usage.withColumn("point", array_to_vector(F.array(*map(F.log1p, MEASURES))))
+    points = usage.withColumn("point", array_to_vector(point))
     standardise = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     cluster = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02, seed=seed)
     model = Pipeline(stages=[standardise, cluster]).fit(points)

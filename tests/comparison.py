@@ -21,8 +21,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Require equal names, types and rows, repeats included. Doubles may differ in the last bits."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """Require equal names, types and rows, repeats included, and return the number of rows.
+
+    Only doubles may differ, in their last bits.
+    """
     actual, expected = result.toArrow(), connect(folder).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
@@ -35,6 +38,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
         for index, (found, wanted) in enumerate(pairs):
             assert _same(found, wanted), [t.slice(index, 1).to_pylist() for t in (actual, expected)]
+    return actual.num_rows
 
 
 def rows_of(result: DataFrame, *columns: str) -> Counter:

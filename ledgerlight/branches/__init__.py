@@ -11,6 +11,7 @@ from ledgerlight.branches.breakdowns import (
     region_rollup,
 )
 from ledgerlight.branches.concentration import branch_top_customers
+from ledgerlight.branches.first_digits import branch_first_digits
 from ledgerlight.branches.flows import inter_branch_flows
 from ledgerlight.branches.posting_lag import late_posting_profile
 
@@ -20,6 +21,7 @@ __all__ = [
     "branch_type_breakdown",
     "overdue_branch_audits",
     "audit_monetary_unit_sample",
+    "branch_first_digits",
     "late_posting_profile",
     "branch_top_customers",
     "inter_branch_flows",

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.money import or_zero, total, turnover
+from ledgerlight.functions.money import or_zero, turnover
 from ledgerlight.functions.text import is_active
-from ledgerlight.operators.ledger import account_branches, distinct_transactions
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.ledger import account_branches, booked_once, ledger_entries
 from ledgerlight.operators.ordered import running_sums
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import Groups
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
@@ -32,16 +33,13 @@ def rank_overdue_audits(
         .withColumn("days_since_audit", F.datediff(F.lit(report_day), audited_on))
         .where(audited_on.isNull() | (F.col("days_since_audit") > due_after_days))
     )
-    entries = distinct_transactions(
-        transactions.where(day <= report_day), "account_id", "amount", "transaction_date"
-    )
+    entries = ledger_entries(transactions.where(day <= report_day), "amount", "transaction_date")
+    listing = spread_join(account_branches(accounts), overdue, ["branch_id"])
     unaudited = (
-        entries.groupBy("account_id", "transaction_date")
-        .agg(F.count("*").alias("rows"), turnover().alias("turnover"))
-        .join(account_branches(accounts).join(overdue, "branch_id"), "account_id")
+        booked_once(entries, listing)
         .where(audited_on.isNull() | (day > audited_on))
         .groupBy("branch_id")
-        .agg(F.sum("rows").alias("rows"), total("turnover").alias("turnover"))
+        .agg(F.count("*").alias("rows"), turnover().alias("turnover"))
     )
     exposure = overdue.join(unaudited, "branch_id", "left").select(
         *overdue.columns,
@@ -49,7 +47,7 @@ def rank_overdue_audits(
         or_zero("turnover").alias("unaudited_turnover"),
     )
     order = [F.desc("unaudited_turnover"), "branch_id"]
-    ranked = running_sums(exposure, [], order, {"priority": F.lit(1)})
+    ranked = running_sums(Groups.of(exposure, []), order, {"priority": F.lit(1)})
     return ranked.withColumn("priority", F.col("priority").cast("int"))
 
 
@@ -63,22 +61,14 @@ def sample_monetary_units(
     """
     if not 0 < first_point <= interval:
         raise ValueError("The first selection point must lie within the first interval")
-    moving = transactions.where(F.col("amount") != 0)
-    booked = spread_join(
-        distinct_transactions(moving, "account_id", "amount"),
-        account_branches(accounts),
-        ["account_id"],
-        heavy=HeavyKeys(moving, ["account_id"]),
-    )
-    size, reached = F.abs("amount"), F.col("running_total")
-
-    def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount + (interval - first_point), F.lit(interval))
-
+    entries = ledger_entries(transactions.where(F.col("amount") != 0), "amount")
+    booked = materialize(booked_once(entries, account_branches(accounts)).drop("copies"))
+    size = F.abs("amount")
+    since_last_point = (F.col("running_total") + (interval - first_point)) % interval
     return (
-        running_sums(materialize(booked), ["branch_id"], ["transaction_id"], {"running_total": size})
-        .withColumn("hits", points_up_to(reached) - points_up_to(reached - size))
-        .where(F.col("hits") > 0)
+        running_sums(Groups.of(booked, ["branch_id"]), ["transaction_id"], {"running_total": size})
+        .where(since_last_point < size)
+        .withColumn("hits", F.ceil((size - since_last_point) / interval).cast("long"))
         .select("branch_id", "transaction_id", "account_id", "amount", "running_total", "hits")
     )
 

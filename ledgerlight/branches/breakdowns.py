@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.dates import month_start
 from ledgerlight.functions.money import total, total_or_zero
 from ledgerlight.functions.text import TRANSACTION_TYPES, is_active, known_type
-from ledgerlight.operators.ledger import account_branches, account_totals, distinct_transactions
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.ledger import (
+    account_branches,
+    booked_once,
+    count_and_sum,
+    ledger_entries,
+)
 from ledgerlight.plans.branch_summary import BRANCH_KEY, total_by_branch
 from ledgerlight.schemas import MONEY_TOTAL
 from ledgerlight.sources.folder import BankTables
@@ -42,10 +48,10 @@ def roll_up_regions(transactions: DataFrame, accounts: DataFrame, details: DataF
         "total_amount": total("total_amount"),
         "accounts": F.count_distinct("account_id"),
     }
+    listing = spread_join(account_branches(accounts), regions, ["branch_id"], "left")
+    booked = booked_once(ledger_entries(transactions, "amount"), listing)
     return (
-        account_totals(distinct_transactions(transactions, "account_id", "amount"))
-        .join(account_branches(accounts), "account_id")
-        .join(regions, "branch_id", "left")
+        count_and_sum(booked, "account_id", "branch_id", "region")
         .rollup("region", "branch_id")
         .agg(level.alias("level_name"), *[value.alias(name) for name, value in figures.items()])
         .select("level_name", "region", "branch_id", *figures)
@@ -54,18 +60,17 @@ def roll_up_regions(transactions: DataFrame, accounts: DataFrame, details: DataF
 
 def total_by_type(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per branch and business month, the net amount of each type and of all other types."""
+    month = month_start("transaction_date")
+    entries = ledger_entries(transactions, "amount", "transaction_type", month_start=month)
+    booked = booked_once(entries, account_branches(accounts))
     kind = F.coalesce(known_type(), F.lit("OTHER"))
-    entries = distinct_transactions(
-        transactions, "account_id", "amount", kind=kind, month_start=month_start("transaction_date")
-    )
 
     def amount_of(name: str) -> Column:
-        amount = F.when(F.col("kind") == name, F.col("total_amount"))
+        amount = F.when(kind == name, F.col("total_amount"))
         return total_or_zero(amount).alias(f"{name.lower()}_amount")
 
     return (
-        account_totals(entries, "month_start", "kind")
-        .join(account_branches(accounts), "account_id")
+        count_and_sum(booked, "branch_id", "month_start", "transaction_type")
         .groupBy("branch_id", "month_start")
         .agg(
             F.sum("total_transactions").alias("total_transactions"),

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import total, turnover
-from ledgerlight.operators.ledger import customer_names, distinct_transactions
+from ledgerlight.operators.ledger import (
+    booked_once,
+    branch_holdings,
+    customer_names,
+    ledger_entries,
+)
 from ledgerlight.sources.folder import BankTables
 
 
@@ -12,14 +17,11 @@ def rank_customers(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, places: int = 10
 ) -> DataFrame:
     """Each branch's largest customers by turnover, and their share of all its customers'."""
-    holdings = accounts.select("account_id", "branch_id", "customer_id").dropna().distinct()
+    entries = ledger_entries(transactions.where(F.col("amount") != 0), "amount")
     per_customer = (
-        distinct_transactions(transactions.where(F.col("amount") != 0), "account_id", "amount")
-        .groupBy("account_id")
-        .agg(turnover().alias("turnover"))
-        .join(holdings, "account_id")
+        booked_once(entries, branch_holdings(accounts))
         .groupBy("branch_id", "customer_id")
-        .agg(total("turnover").alias("turnover"))
+        .agg(turnover().alias("turnover"))
     )
     per_branch = per_customer.groupBy("branch_id").agg(total("turnover").alias("branch_turnover"))
 

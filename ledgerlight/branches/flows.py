@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import or_zero, total
-from ledgerlight.operators.ledger import is_payment, payments
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.ledger import booked_once, is_payment, ledger_entries
 from ledgerlight.sources.folder import BankTables
 
 
@@ -16,10 +15,9 @@ def net_branch_flows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     counts once. Accounts without a branch share the null branch.
     """
     home = accounts.groupBy("account_id").agg(F.min("branch_id"))
-    busy_payers = HeavyKeys(transactions.where(is_payment()), ["account_id"])
-    sent = spread_join(
-        payments(transactions), home.toDF("payer", "from_branch_id"), ["payer"], "left", busy_payers
-    )
+    debits = transactions.where(is_payment())
+    entries = ledger_entries(debits, payee=F.col("counterparty_account_id"), value=-F.col("amount"))
+    sent = booked_once(entries, home.toDF("account_id", "from_branch_id"), "left")
     # After this total a payee has one row per paying branch, however many accounts pay it.
     flows = (
         sent.groupBy("from_branch_id", "payee")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.counts import count_where
 from ledgerlight.functions.dates import day_of, month_start
-from ledgerlight.operators.ledger import account_branches, distinct_transactions
+from ledgerlight.operators.ledger import account_branches, booked_once, ledger_entries
 from ledgerlight.sources.folder import BankTables
 
 
@@ -15,18 +15,15 @@ def profile_posting_lag(transactions: DataFrame, accounts: DataFrame) -> DataFra
     The percentile is read from a histogram, whose size the calendar bounds, so a branch's
     transactions are never sorted.
     """
-    entries = distinct_transactions(
+    entries = ledger_entries(
         transactions,
-        "account_id",
         lag=F.datediff(day_of("posted_at"), "transaction_date"),
         in_later_month=month_start("posted_at") > F.col("transaction_date"),
     )
     histogram = (
-        entries.groupBy("account_id", "lag")
-        .agg(F.count("*").alias("rows"), F.count_if("in_later_month").alias("after_month_end"))
-        .join(account_branches(accounts), "account_id")
+        booked_once(entries, account_branches(accounts))
         .groupBy("branch_id", "lag")
-        .agg(F.sum("rows").alias("rows"), F.sum("after_month_end").alias("after_month_end"))
+        .agg(F.count("*").alias("rows"), F.count_if("in_later_month").alias("after_month_end"))
     )
 
     lag, branch = F.col("lag"), Window.partitionBy("branch_id")

@@ -1,4 +1,4 @@
-"""The command line: run the nightly reports, or any one query. A failure exits with an error."""
+"""The command line: the nightly jobs, and any one query. A failure exits with an error."""
 
 import argparse
 import inspect
@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from ledgerlight.config import load_config
+from ledgerlight.jobs.refresh import refresh_published_summary
+from ledgerlight.jobs.reload import reload_published_summary
 from ledgerlight.jobs.report_run import run_reports
 from ledgerlight.queries import Query, all_queries
 from ledgerlight.session import session_scope
+from ledgerlight.sources.snapshot import take_snapshot
+from ledgerlight.storage.tables import StoredTable
 
 _SHOWN_ROWS = 20
 
@@ -22,24 +26,70 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.action(options)
 
 
+def _run(options: argparse.Namespace) -> None:
+    """Replace the AML table and the branch summary."""
+    run_reports(load_config(options.config), run_id=options.run_id)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Update region and audit date in the branch summary, without reading the ledger."""
+    refresh_published_summary(load_config(options.config))
+
+
+def _reload(options: argparse.Namespace) -> None:
+    """Reload the branch summary in its declared types, setting aside rows that don't fit."""
+    reload_published_summary(load_config(options.config))
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    """Copy the five source tables, and print the folder from which queries can read them."""
+    config = load_config(options.config)
+    with config.session() as spark:
+        print(take_snapshot(spark, config.source, options.folder).folder)
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the files of a stored table that later writes have replaced. Nothing is deleted."""
+    with session_scope() as spark:
+        for path in StoredTable(spark, options.table).obsolete_files():
+            print(path)
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run one report, check or feed; query --help lists them."""
+    settings = {name: getattr(options, name) for name in _settings(options.query)}
+    with session_scope(app_name=options.query.__name__) as spark:
+        result = options.query(spark, options.tables, **settings)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(_SHOWN_ROWS, truncate=40)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerlight", description="Branch and AML reporting.")
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", help="replace the AML table and the branch summary")
-    run.add_argument("config", help="a TOML file that names the source and the target")
-    run.add_argument("--run-id", help="a name under which a stopped run can be finished")
-    run.set_defaults(action=_run_reports)
-
-    query = commands.add_parser("query", help="run one report, check or feed; see query --help")
-    names = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in all_queries().items():
-        purpose = function.__doc__
-        _add_options(names.add_parser(name, help=purpose.replace("%", "%%"), description=purpose), function)
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    jobs = {"run": _run, "refresh": _refresh, "reload": _reload, "snapshot": _snapshot}
+    commands = {}
+    for name, action in {**jobs, "query": _query, "obsolete": _obsolete}.items():
+        commands[name] = choices.add_parser(name, help=action.__doc__, description=action.__doc__)
+        commands[name].set_defaults(action=action)
+
+    for name in jobs:
+        commands[name].add_argument("config", help="a TOML file that names source and target")
+    commands["run"].add_argument("--run-id", help="a name under which a stopped run is finished")
+    commands["snapshot"].add_argument("folder", help="where to keep the snapshot")
+    commands["obsolete"].add_argument("table", help="the folder of the stored table")
+
+    names = commands["query"].add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        purpose = query.__doc__
+        command = names.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
+        _add_query_options(command, query)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, query: Query) -> None:
+def _add_query_options(parser: argparse.ArgumentParser, query: Query) -> None:
     parser.add_argument("tables", help="the folder that holds the bank's tables as NAME.parquet")
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     for name, default in _settings(query).items():
@@ -50,24 +100,10 @@ def _add_options(parser: argparse.ArgumentParser, query: Query) -> None:
             kind = date.fromisoformat if isinstance(default, date) else type(default)
             flag = "--" + name.replace("_", "-")
             parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
-    parser.set_defaults(action=_run_query, query=query)
+    parser.set_defaults(query=query)
 
 
 def _settings(query: Query) -> dict:
     """A query's parameters after the session and the folder, with their defaults."""
     _, _, *parameters = inspect.signature(query).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters}
-
-
-def _run_reports(options: argparse.Namespace) -> None:
-    run_reports(load_config(options.config), run_id=options.run_id)
-
-
-def _run_query(options: argparse.Namespace) -> None:
-    settings = {name: getattr(options, name) for name in _settings(options.query)}
-    with session_scope(app_name=options.query.__name__) as spark:
-        result = options.query(spark, options.tables, **settings)
-        if options.save:
-            result.write.parquet(options.save)
-        else:
-            result.show(_SHOWN_ROWS, truncate=40)

@@ -1,10 +1,15 @@
-"""The report run's configuration, and reading it from a TOML file."""
+"""The nightly jobs' configuration, and reading it from a TOML file."""
 
 import os
 import tomllib
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
+from ledgerlight.plans.branch_summary import DETAILS_JOINS
 from ledgerlight.schemas import SOURCE_TABLES
+from ledgerlight.session import session_scope
 from ledgerlight.sources.folder import FolderSource, Source
 from ledgerlight.sources.jdbc import JdbcSource, JdbcTable
 from ledgerlight.storage.catalog import Target
@@ -12,7 +17,7 @@ from ledgerlight.storage.catalog import Target
 
 @dataclass(frozen=True)
 class JobConfig:
-    """Where the report run reads and publishes.
+    """Where the nightly jobs read and publish.
 
     ``work_folder`` keeps each run's snapshot and progress; it defaults to a folder under
     ``spark.checkpoint.dir``. ``details_join`` and ``wide`` choose the branch summary's variant.
@@ -26,6 +31,14 @@ class JobConfig:
     app_name: str = "regulatory-reports"
     hive_support: bool = False
 
+    def __post_init__(self):
+        if self.details_join not in DETAILS_JOINS:
+            raise ValueError(f"details_join must be in {DETAILS_JOINS}, not {self.details_join!r}")
+
+    def session(self, spark: SparkSession | None = None) -> AbstractContextManager[SparkSession]:
+        """The given or running session, or else one that is opened for the job and then stopped."""
+        return session_scope(spark, self.app_name, self.hive_support)
+
 
 def load_config(path: str) -> JobConfig:
     """Read a file laid out like ``examples/reports.toml``. An unknown setting is an error."""

@@ -31,14 +31,12 @@ def is_active() -> Column:
 
 def plain_name(column: str) -> Column:
     """A name in Unicode NFC form and lower case, with single inner spaces; empty for null."""
+    name = F.coalesce(column, F.lit(""))
     # Spark has no normalisation function, but it ships ICU for its collations.
-    composed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"),
-        F.lit("compose"),
-        F.coalesce(column, F.lit("")),
-        F.lit(False),
-    )
-    return F.regexp_replace(F.trim(F.lower(composed)), " +", " ")
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    composed = F.java_method(normalizer, F.lit("compose"), name, F.lit(False))
+    is_ascii = F.octet_length(name) == F.length(name)
+    return F.regexp_replace(F.trim(F.lower(F.when(is_ascii, name).otherwise(composed))), " +", " ")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

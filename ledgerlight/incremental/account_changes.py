@@ -7,8 +7,8 @@ leaves it no row, and any other change exactly one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.rows import latest_rows
-from ledgerlight.operators.skew import spread_join
 from ledgerlight.plans.aml import AML_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlight.schemas import ACCOUNT_CHANGES, ACCOUNTS, TABLE_SCHEMAS
 from ledgerlight.sources.folder import BankTables

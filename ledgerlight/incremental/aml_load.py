@@ -15,9 +15,13 @@ log = logging.getLogger(__name__)
 
 
 def load_increment(
-    table: StoredTable, customers: DataFrame, accounts: DataFrame, transactions: DataFrame
+    table: StoredTable,
+    customers: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    load_no: int | None = None,
 ) -> None:
-    """Append, under the next ``load_no``, the report rows of transactions no earlier load saw.
+    """Append, under the given or the next ``load_no``, the report rows that no earlier load saw.
 
     ``transactions`` is the whole ledger so far. Each load notes the latest ``posted_at`` and the
     number of ledger rows that it saw. The note is sealed with the rows, so a load that stops
@@ -44,7 +48,8 @@ def load_increment(
         behind = transactions.where(~is_later).join(loaded, "transaction_id", "left_anti")
         unseen = unseen.unionByName(behind)
 
-    load_no = before.get("load_no", 0) + 1
+    if load_no is None:
+        load_no = before.get("load_no", 0) + 1
     table.append(
         aml_report(customers, accounts, unseen).withColumn("load_no", F.lit(load_no)),
         notes={"load_no": load_no, "loaded_through": latest, "ledger_rows": all_rows},

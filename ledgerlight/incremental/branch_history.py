@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import month_start
-from ledgerlight.functions.money import total
 from ledgerlight.functions.text import is_active
-from ledgerlight.operators.ledger import account_branches, distinct_transactions
+from ledgerlight.operators.ledger import (
+    account_branches,
+    booked_once,
+    count_and_sum,
+    ledger_entries,
+)
 from ledgerlight.operators.ordered import next_values, previous_values
 from ledgerlight.operators.rows import latest_rows
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import Groups, HeavyKeys
 from ledgerlight.plans.branch_summary import DETAIL_COLUMNS
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.catalog import publish
@@ -30,12 +34,12 @@ def validity_periods(changes: DataFrame, columns: tuple[str, ...] = DETAIL_COLUM
     entries = changes.select("branch_id", "changed_at", "change_id", state)
     states = latest_rows(entries, [*branch, *order], ["change_id"]).drop("change_id")
     turns = (
-        previous_values(states, branch, order, {"state_before": "state"}, heavy)
+        previous_values(Groups.of(states, branch, heavy), order, {"state_before": "state"})
         .where(~F.col("state").eqNullSafe(F.col("state_before")))
         .drop("state_before")
     )
     return (
-        next_values(turns, branch, order, {"valid_to": "changed_at"}, heavy)
+        next_values(Groups.of(turns, branch, heavy), order, {"valid_to": "changed_at"})
         .where(F.col("state").isNotNull())
         .select("branch_id", "state.*", F.col("changed_at").alias("valid_from"), "valid_to")
     )
@@ -45,9 +49,8 @@ def total_by_region_in_force(
     transactions: DataFrame, accounts: DataFrame, changes: DataFrame
 ) -> DataFrame:
     """Totals per posting month and the status and region that the branch had at the posting."""
-    entries = distinct_transactions(transactions, "account_id", "amount", "posted_at")
-    heavy = HeavyKeys(transactions, ["account_id"])
-    booked = spread_join(entries, account_branches(accounts), ["account_id"], heavy=heavy)
+    entries = ledger_entries(transactions, "amount", "posted_at")
+    booked = booked_once(entries, account_branches(accounts))
     booked = booked.withColumn("month_start", month_start("posted_at"))
 
     periods = materialize(_periods_by_month(changes, transactions))
@@ -58,11 +61,7 @@ def total_by_region_in_force(
         & (F.col("valid_to").isNull() | (F.col("posted_at") < F.col("valid_to")))
     )
     status = F.coalesce("status", F.lit("no_details")).alias("status")
-    return (
-        booked.join(periods, in_force, "left")
-        .groupBy("month_start", status, "region")
-        .agg(F.count("*").alias("total_transactions"), total("amount").alias("total_amount"))
-    )
+    return count_and_sum(booked.join(periods, in_force, "left"), "month_start", status, "region")
 
 
 def _periods_by_month(changes: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping the AML table by business month, and rewriting only the months that have changed."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,18 @@ def restate_months(
     stale = _stale_months(before, measure_aml_coverage(transactions, accounts, customers))
     log.info("%d months of %s are new or have changed", len(stale), table.path)
     if stale:
-        dated = [start for start in stale if start is not None]
-        table.replace_partitions(report_for(month.isin(dated) | (month.isNull() & (None in stale))))
+        table.replace_partitions(report_for(_dated_in(stale)))
     return _compare_months(before, table.read())
 
 
-def _stale_months(stored: DataFrame, coverage: DataFrame) -> list:
+def _dated_in(months: list[date | None]) -> Column:
+    """Whether a transaction is in one of the months. The lower bound lets a scan skip old files."""
+    day, starts = F.col("transaction_date"), [start for start in months if start is not None]
+    dated = (day >= min(starts, default=None)) & month_start("transaction_date").isin(starts)
+    return dated | day.isNull() if None in months else dated
+
+
+def _stale_months(stored: DataFrame, coverage: DataFrame) -> list[date | None]:
     """The months with another number of rows than they should have: a list of calendar months."""
     have = stored.groupBy(MONTH).count()
     need = coverage.where(F.col("report_rows") > 0).select(MONTH, "report_rows")

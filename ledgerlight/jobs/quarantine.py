@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import day_of
 from ledgerlight.functions.text import names_where
+from ledgerlight.operators.ledger import booked_once
 from ledgerlight.operators.rows import repeat_rows
-from ledgerlight.operators.skew import HeavyKeys, spread_join
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import new_folder
 from ledgerlight.storage.tables import StoredTable, Table
@@ -18,9 +18,7 @@ QUARANTINE_TABLE = "quarantined_transactions"
 
 def check_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each transaction once, with its number of ``copies`` and the ``reasons`` against it."""
-    entries = transactions.groupBy(*transactions.columns).agg(F.count("*").alias("copies"))
     known = accounts.select("account_id").distinct().withColumn("known_account", F.lit(True))
-    heavy = HeavyKeys(transactions, ["account_id"])
     business_day = F.col("transaction_date")
     reasons = names_where(
         {
@@ -31,9 +29,8 @@ def check_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFram
             "repeated": F.col("copies") > 1,
         }
     )
-    return spread_join(entries, known, ["account_id"], "left", heavy).select(
-        *transactions.columns, "copies", reasons.alias("reasons")
-    )
+    booked = booked_once(transactions, known, "left")
+    return booked.select(*transactions.columns, "copies", reasons.alias("reasons"))
 
 
 def quarantine_transactions(

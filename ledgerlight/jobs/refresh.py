@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.config import JobConfig
 from ledgerlight.plans.branch_summary import (
     ACTIVE_ONLY_COLUMNS,
     SUMMARY_COLUMNS,
@@ -10,9 +11,9 @@ from ledgerlight.plans.branch_summary import (
     TOTALS_COLUMNS,
     summarise_totals,
 )
-from ledgerlight.schemas import STORED_REPORT, TABLE_SCHEMAS
+from ledgerlight.schemas import BRANCH_DETAILS, STORED_REPORT, TABLE_SCHEMAS
 from ledgerlight.sources.folder import BankTables, FolderSource
-from ledgerlight.storage.scratch import new_folder
+from ledgerlight.storage.scratch import materialize, new_folder
 from ledgerlight.storage.tables import StoredTable, Table
 
 
@@ -41,6 +42,15 @@ def refresh_report(report: Table, details: DataFrame) -> None:
     report.replace(refreshed_summary(report.read(), details))
 
 
+def refresh_published_summary(config: JobConfig, spark: SparkSession | None = None) -> None:
+    """Refresh the target's branch summary from the source's details, which are read only once."""
+    if config.wide:
+        raise ValueError("Only the six-column summary can be refreshed; run the reports instead")
+    with config.session(spark) as session:
+        details = materialize(config.source.read(session, BRANCH_DETAILS))
+        refresh_report(config.target.table(session, SUMMARY_TABLE), details)
+
+
 def stored_report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the stored branch report in the six-column layout, whichever layout it was saved in."""
     return in_current_layout(FolderSource(folder).read(spark, STORED_REPORT))

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerlight.config import JobConfig
 from ledgerlight.operators.conform import split_misfits
-from ledgerlight.plans.branch_summary import SUMMARY_TABLE, current_summary
-from ledgerlight.schemas import BRANCH_SUMMARY_TARGET
-from ledgerlight.sources.folder import BankTables
+from ledgerlight.plans.branch_summary import SUMMARY_TABLE, branch_summary
+from ledgerlight.schemas import (
+    ACCOUNTS,
+    BRANCH_DETAILS,
+    BRANCH_SUMMARY_TARGET,
+    BRANCHES,
+    TRANSACTIONS,
+)
+from ledgerlight.sources.folder import FolderSource
 from ledgerlight.storage.catalog import Target
 from ledgerlight.storage.scratch import materialize, new_folder
-from ledgerlight.storage.tables import StoredTable, Table
+from ledgerlight.storage.tables import Table
 
 REJECTS_TABLE = "branch_summary_rejects"
 
@@ -24,10 +31,21 @@ def reload_table(rows: DataFrame, schema: StructType, table: Table, rejects: Tab
     table.replace(fitting)
 
 
+def reload_published_summary(config: JobConfig, spark: SparkSession | None = None) -> None:
+    """Rebuild the target's branch summary from the source, in its six declared columns."""
+    with config.session(spark) as session:
+        tables = TRANSACTIONS, ACCOUNTS, BRANCHES, BRANCH_DETAILS
+        sources = [config.source.read(session, table) for table in tables]
+        reload_table(
+            branch_summary(*sources, how=config.details_join),
+            BRANCH_SUMMARY_TARGET,
+            table=config.target.table(session, SUMMARY_TABLE),
+            rejects=config.target.table(session, REJECTS_TABLE),
+        )
+
+
 def branch_summary_reload(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Reload the branch summary in its declared types, setting aside rows that don't fit them."""
-    output = output or new_folder(spark, "reports")
-    table = Target(output).table(spark, SUMMARY_TABLE)
-    rejects = StoredTable(spark, f"{output}/{REJECTS_TABLE}")
-    reload_table(current_summary(BankTables(spark, folder)), BRANCH_SUMMARY_TARGET, table, rejects)
-    return table.read()
+    target = Target(output or new_folder(spark, "reports"))
+    reload_published_summary(JobConfig(FolderSource(folder), target), spark)
+    return target.table(spark, SUMMARY_TABLE).read()

@@ -18,7 +18,6 @@ from ledgerlight.plans.branch_summary import (
 )
 from ledgerlight.progress import logged
 from ledgerlight.schemas import ACCOUNTS, BRANCH_DETAILS, BRANCHES, CUSTOMERS, TRANSACTIONS
-from ledgerlight.session import session_scope
 from ledgerlight.sources.folder import FolderSource, Source
 from ledgerlight.sources.snapshot import take_snapshot
 from ledgerlight.storage import files
@@ -48,10 +47,7 @@ def run_reports(
     """
     if run_id is not None and not re.fullmatch(r"\w[\w.-]*", run_id):
         raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {run_id!r}")
-    with (
-        session_scope(spark, config.app_name, config.hive_support) as session,
-        logged(log, "run the reports"),
-    ):
+    with config.session(spark) as session, logged(log, "run the reports"):
         if run_id is None and config.source.repeatable:
             for name, build in _reports(session, config.source, config).items():
                 config.target.table(session, name).replace(build())

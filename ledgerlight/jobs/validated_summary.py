@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import total_or_zero
-from ledgerlight.operators.ledger import account_totals, add_up_totals, distinct_transactions
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.ledger import ACCOUNT_KEY, add_up_totals, count_and_sum, ledger_entries
 from ledgerlight.operators.rows import union_all
+from ledgerlight.operators.skew import Groups
 from ledgerlight.plans.branch_summary import BRANCH_KEY, DETAIL_COLUMNS, summarise_totals
 from ledgerlight.progress import logged
 from ledgerlight.schemas import ACCOUNTS, BRANCH_DETAILS, BRANCHES
@@ -86,8 +88,9 @@ def publish_validated_summary(
         partial(StoredTable(spark, f"{quarantine_folder}/{name}").replace, rows.conflicts)
         for name, rows in vetted.items()
     ]
-    per_account = account_totals(distinct_transactions(transactions, "account_id", "amount"))
-    routes = vetted[ACCOUNTS].usable.join(vetted[BRANCHES].usable, "branch_id")
+    entries = Groups.of(ledger_entries(transactions, "amount"), ACCOUNT_KEY).distinct()
+    per_account = entries.transform(lambda rows: count_and_sum(rows, "account_id")).rows()
+    routes = spread_join(vetted[ACCOUNTS].usable, vetted[BRANCHES].usable, ["branch_id"])
     source, routes, *_ = side_by_side(
         spark, [partial(materialize, per_account), partial(materialize, routes), *quarantining]
     )

@@ -11,9 +11,10 @@ Each surprise is a negative log-likelihood, so the three add up to the score; 0
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.ledger import account_holders, distinct_transactions
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.ledger import ACCOUNT_KEY, account_holders, booked_once, ledger_entries
 from ledgerlight.operators.rows import latest_rows
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
@@ -28,6 +29,7 @@ _DAY_PARTS = 6
 
 # Whose habits apply: the holder's, or those of the account itself if it has no known holder.
 _PARTY = ("party", "is_customer")
+_PAIR = (*_PARTY, "counterparty")
 
 
 def score_anomalies(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -37,49 +39,52 @@ def score_anomalies(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     entries = materialize(_entries(transactions, accounts))
     bank = entries.agg(*_habits()).first()
+    surprises = _amount_surprise(bank), _time_surprise(bank), _counterparty_surprise()
 
-    is_transfer, pair = F.col("counterparty").isNotNull(), [*_PARTY, "counterparty"]
+    is_transfer = F.col("counterparty").isNotNull()
     transfers = entries.where(is_transfer)
-    dealings = materialize(transfers.groupBy(*pair).agg(F.count("*").alias("dealings")))
+    dealings = materialize(transfers.groupBy(*_PAIR).agg(F.count("*").alias("dealings")))
     openness = dealings.groupBy(*_PARTY).agg(
         F.sum("dealings").alias("transfers"), F.count_if(F.col("dealings") == 1).alias("one_offs")
     )
-    habits = entries.groupBy(*_PARTY).agg(*_habits()).join(openness, list(_PARTY), "left")
-
-    counted = spread_join(transfers, dealings, pair).unionByName(
-        entries.where(~is_transfer), allowMissingColumns=True
-    )
-    surprises = _amount_surprise(bank), _time_surprise(bank), _counterparty_surprise()
-    scored = (
-        spread_join(counted, materialize(habits), _PARTY, heavy=HeavyKeys(entries, _PARTY))
-        .select(
+    habits = entries.groupBy(*_PARTY).agg(*_habits())
+    habits = materialize(habits.join(openness, list(_PARTY), "left"))
+    busy_pairs, busy_parties = HeavyKeys(transfers, _PAIR), HeavyKeys(entries, _PARTY)
+
+    def score(rows: DataFrame) -> DataFrame:
+        counted = spread_join(rows.where(is_transfer), dealings, _PAIR, heavy=busy_pairs)
+        counted = counted.unionByName(rows.where(~is_transfer), allowMissingColumns=True)
+        judged = spread_join(counted, habits, _PARTY, heavy=busy_parties).select(
             "transaction_id",
             "account_id",
             F.when(F.col("is_customer"), F.col("party")).alias("customer_id"),
             *[value.alias(name) for name, value in zip(SURPRISES, surprises, strict=True)],
         )
-        .withColumn("score", sum(map(F.col, SURPRISES)))
-    )
-    return latest_rows(scored, ["transaction_id"], ["score", "customer_id"])
+        return judged.withColumn("score", sum(map(F.col, SURPRISES)))
+
+    # Only the few transactions with several holders have to be brought together again.
+    joint = score(entries.where("is_joint"))
+    most_unusual = latest_rows(joint, ["transaction_id"], ["score", "customer_id"])
+    return score(entries.where(~F.col("is_joint"))).unionByName(most_unusual)
 
 
 def _entries(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each transaction once per party, reduced to what is judged."""
-    entries = distinct_transactions(
+    entries = ledger_entries(
         transactions,
-        "account_id",
         "amount",
         day_part=(F.hour("posted_at") * _DAY_PARTS / 24).cast("int"),
         counterparty=F.col("counterparty_account_id"),
     )
-    heavy = HeavyKeys(transactions, ["account_id"])
-    held = spread_join(entries, account_holders(accounts), ["account_id"], "left", heavy)
-    return held.withColumns(
-        {
-            "party": F.coalesce("customer_id", "account_id", F.lit(0)),
-            "is_customer": F.col("customer_id").isNotNull(),
-        }
-    ).drop("customer_id")
+    is_joint = (F.min("customer_id") != F.max("customer_id")).alias("is_joint")
+    kinds = accounts.groupBy("account_id").agg(is_joint)
+    holders = spread_join(account_holders(accounts), kinds, ACCOUNT_KEY)
+    return booked_once(entries, holders, "left").select(
+        *entries.columns,
+        F.coalesce("customer_id", "account_id", F.lit(0)).alias("party"),
+        F.col("customer_id").isNotNull().alias("is_customer"),
+        F.col("is_joint").eqNullSafe(True).alias("is_joint"),
+    )
 
 
 def _size() -> Column:
@@ -94,12 +99,13 @@ def _side() -> Column:
 def _habits() -> list[Column]:
     """Aggregates for the count, sum and sum of squares of sizes per side, and rows per day part."""
     sizes = [F.when(_side() == side, _size()) for side in (0, 1)]
+    parts = [F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS)]
     return [
         F.count("*").alias("rows"),
         F.array(*[F.count(size) for size in sizes]).alias("size_counts"),
         F.array(*[F.zeroifnull(F.sum(size)) for size in sizes]).alias("size_sums"),
         F.array(*[F.zeroifnull(F.sum(size * size)) for size in sizes]).alias("size_squares"),
-        F.array(*[F.count_if(F.col("day_part") == n) for n in range(_DAY_PARTS)]).alias("day_parts"),
+        F.array(*parts).alias("day_parts"),
     ]
 
 

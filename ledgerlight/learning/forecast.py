@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.counts import count_where
 from ledgerlight.functions.dates import day_of
-from ledgerlight.operators.ledger import account_branches, distinct_transactions
+from ledgerlight.operators.ledger import account_branches, booked_once, ledger_entries
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
@@ -25,14 +25,9 @@ _OWN_PATTERN_FROM = 1_000
 
 def daily_volumes(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ``actual`` number of transactions per branch and posting ``day`` that has any."""
-    return (
-        distinct_transactions(transactions, "account_id", day=day_of("posted_at"))
-        .groupBy("account_id", "day")
-        .count()
-        .join(account_branches(accounts), "account_id")
-        .groupBy("branch_id", "day")
-        .agg(F.sum("count").alias("actual"))
-    )
+    entries = ledger_entries(transactions, day=day_of("posted_at"))
+    booked = booked_once(entries, account_branches(accounts))
+    return booked.groupBy("branch_id", "day").agg(F.count("*").alias("actual"))
 
 
 def forecast_volumes(volumes: DataFrame, history_end: date, days: int = 28) -> DataFrame:

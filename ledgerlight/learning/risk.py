@@ -11,11 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.money import credit_total, debit_total
 from ledgerlight.functions.text import canonical_type
 from ledgerlight.monitoring.cash import NEAR_LIMIT, REPORTING_LIMIT
-from ledgerlight.operators.ledger import account_holders, distinct_transactions
-from ledgerlight.operators.rows import latest_rows
+from ledgerlight.operators.ledger import (
+    account_holders,
+    booked_once,
+    decided_outcomes,
+    ledger_entries,
+)
 from ledgerlight.progress import logged
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize, new_folder
@@ -51,33 +54,31 @@ def customer_features(
     """One row per customer, describing the use of their accounts; all 0 without transactions."""
     behaviours, amount = _behaviours(), F.col("amount")
     measures = {
+        "largest": F.max(F.abs(amount)),
         "transactions": F.count("*"),
-        "credits": credit_total(),
-        "debits": debit_total(),
+        "credits": F.sum(F.when(amount > 0, amount)),
+        "debits": F.sum(F.when(amount < 0, -amount)),
         "cash_in": F.sum(F.when(behaviours["cash"] & (amount > 0), amount)),
         "cash_out": F.sum(F.when(behaviours["cash"] & (amount < 0), -amount)),
         **{name: F.count_if(condition) for name, condition in behaviours.items()},
     }
-    entries = distinct_transactions(
+    entries = ledger_entries(
         transactions,
-        "account_id",
-        "amount",
+        amount=amount.cast("double"),
         kind=canonical_type(),
         internal=F.col("counterparty_account_id").isNotNull(),
         at_night=F.hour("posted_at") < 6,
     )
     activity = (
-        entries.groupBy("account_id")
-        .agg(F.max(F.abs(amount)).alias("largest"), *[measures[n].alias(n) for n in measures])
-        .join(account_holders(accounts), "account_id")
+        booked_once(entries, account_holders(accounts))
         .groupBy("customer_id")
-        .agg(F.max("largest").alias("largest"), *[F.sum(name).alias(name) for name in measures])
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
 
     def value(name: str) -> Column:
         return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
-    sizes = [F.log1p(value(name)).alias(f"log_{name}") for name in ("largest", *measures)]
+    sizes = [F.log1p(value(name)).alias(f"log_{name}") for name in measures]
     # The added 5 keeps a customer's first few transactions from giving extreme shares.
     shares = [(value(n) / (value("transactions") + 5)).alias(f"{n}_share") for n in behaviours]
     cash_income = (value("cash_in") / (value("credits") + 1)).alias("cash_income_share")
@@ -87,10 +88,9 @@ def customer_features(
 
 def with_labels(features: DataFrame, reviews: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Add each customer's latest decided outcome as ``label``, and the ``subset`` it falls in."""
-    decided = reviews.where(F.col("outcome").isin("REPORTED", "CLEARED"))
-    labels = latest_rows(decided, ["customer_id"], ["review_date", "review_id"]).select(
+    labels = decided_outcomes(reviews).select(
         "customer_id",
-        (F.col("outcome") == "REPORTED").cast("int").alias("label"),
+        F.col("is_reported").cast("int").alias("label"),
         F.when(F.col("review_date") < test_from, "train").otherwise("test").alias("subset"),
     )
     return features.join(labels, "customer_id", "left").fillna({"subset": "unlabelled"})

@@ -7,31 +7,27 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.money import credit_total, debit_total, total, total_or_zero
+from ledgerlight.functions.money import credit_total, debit_total, total_or_zero
 from ledgerlight.functions.text import is_cash
-from ledgerlight.operators.ledger import account_holders, distinct_transactions
+from ledgerlight.operators.ledger import account_holders, booked_once, ledger_entries
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
-AMOUNTS = ("credit_amount", "debit_amount", "cash_amount")
-MEASURES = ("transactions", *AMOUNTS)
+MEASURES = ("transactions", "credit_amount", "debit_amount", "cash_amount")
 
 
 def customer_usage(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per customer, the transactions with an amount, and the money in, out and in cash."""
-    priced = transactions.dropna(subset="amount")
+    entries = ledger_entries(transactions.dropna(subset="amount"), "amount", is_cash=is_cash())
     return (
-        distinct_transactions(priced, "account_id", "amount", is_cash=is_cash())
-        .groupBy("account_id")
+        booked_once(entries, account_holders(accounts))
+        .groupBy("customer_id")
         .agg(
             F.count("*").alias("transactions"),
             credit_total().alias("credit_amount"),
             debit_total().alias("debit_amount"),
             total_or_zero(F.when(F.col("is_cash"), F.abs("amount"))).alias("cash_amount"),
         )
-        .join(account_holders(accounts), "account_id")
-        .groupBy("customer_id")
-        .agg(F.sum("transactions").alias("transactions"), *[total(n).alias(n) for n in AMOUNTS])
     )
 
 

@@ -23,10 +23,10 @@ _EVIDENCE = ("amount", "posted_at", "counterparty_account_id", "memo")
 
 def _clues() -> Column:
     """What a transaction gives away: the words of its whole memo, and the shape of the rest."""
-    amount = F.col("amount")
+    amount = F.col("amount").cast("double")
     on_the_hour = (F.minute("posted_at") == 0) & (F.second("posted_at") == 0)
     shapes = {
-        "size": (F.signum(amount), F.floor(F.log2(F.abs(amount) + 1))),
+        "size": (F.signum(amount).cast("int"), F.floor(F.log2(F.abs(amount) + 1))),
         "tens": (amount % 10 == 0,),
         "time": (F.hour("posted_at"), on_the_hour),
         "internal": (F.col("counterparty_account_id").isNotNull(),),
@@ -43,7 +43,8 @@ def fit_type_model(transactions: DataFrame) -> PipelineModel:
     examples = distinct_transactions(typed, *_EVIDENCE, label=label).select("label", _clues())
     # One example without clues for each type keeps all six in the model, even if never seen.
     every_type = transactions.sparkSession.range(len(TRANSACTION_TYPES), numPartitions=1)
-    examples = examples.union(every_type.select("id", F.array().cast("array<string>")))
+    no_clues = F.array().cast("array<string>").alias("clues")
+    examples = every_type.select(F.col("id").alias("label"), no_clues).unionByName(examples)
     hashing = HashingTF(
         inputCol="clues", outputCol="features", numFeatures=_CLUE_BUCKETS, binary=True
     )

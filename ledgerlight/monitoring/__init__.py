@@ -9,6 +9,7 @@ from ledgerlight.monitoring.accounts import (
     dormant_account_reactivation,
     pass_through_accounts,
 )
+from ledgerlight.monitoring.cases import alert_rule_backtest, customer_alert_cases
 from ledgerlight.monitoring.cash import (
     branch_peer_outliers,
     cash_structuring_alerts,
@@ -25,4 +26,6 @@ __all__ = [
     "pass_through_accounts",
     "dormant_account_reactivation",
     "account_running_balance",
+    "customer_alert_cases",
+    "alert_rule_backtest",
 ]

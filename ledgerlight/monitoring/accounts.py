@@ -1,4 +1,7 @@
-"""How money moves through a single account over time."""
+"""How money moves through a single account over time.
+
+The two monitors run their windows over daily totals, so the calendar bounds an account's rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +9,9 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.dates import day_of
 from ledgerlight.functions.money import credit_total, debit_total, turnover
 from ledgerlight.functions.text import canonical_type
-from ledgerlight.operators.ledger import distinct_transactions
+from ledgerlight.operators.ledger import ACCOUNT_KEY, ledger_entries
 from ledgerlight.operators.ordered import running_sums
-from ledgerlight.operators.skew import HeavyKeys
+from ledgerlight.operators.skew import Groups, HeavyKeys
 from ledgerlight.schemas import MONEY_TOTAL
 from ledgerlight.sources.folder import BankTables
 
@@ -20,65 +23,61 @@ def find_pass_through(
     transactions: DataFrame, at_least: int = 10_000, days: int = 2, tolerance_percent: int = 10
 ) -> DataFrame:
     """Business days with a large inflow that is matched by the outflow up to ``days`` later."""
-    needed = ["account_id", "amount", "transaction_date"]
-    daily = (
-        distinct_transactions(transactions.dropna(subset=needed), *needed)
-        .groupBy("account_id", "transaction_date")
-        .agg(
-            credit_total().alias("inflow"),
-            debit_total().alias("outflow"),
-            F.count_if(F.col("amount") < 0).alias("debits"),
-        )
-    )
     account = Window.partitionBy("account_id").orderBy(F.unix_date("transaction_date"))
     ahead = account.rangeBetween(0, days)
+
+    def daily_flows(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("account_id", "transaction_date").agg(
+            credit_total().alias("inflow"),
+            F.sum(debit_total()).over(ahead).cast(MONEY_TOTAL).alias("outflow"),
+            F.sum(F.count_if(F.col("amount") < 0)).over(ahead).alias("debits"),
+        )
+
+    dated = ledger_entries(transactions, "amount", "transaction_date").dropna()
+    flows = Groups.of(dated, ACCOUNT_KEY).distinct().transform(daily_flows).rows()
     inflow, outflow = F.col("inflow"), F.col("outflow")
     lowest, highest = inflow * (100 - tolerance_percent), inflow * (100 + tolerance_percent)
-    return daily.withColumns(
-        {
-            "outflow": F.sum(outflow).over(ahead).cast(MONEY_TOTAL),
-            "debits": F.sum("debits").over(ahead),
-        }
-    ).where((inflow >= at_least) & (outflow * 100).between(lowest, highest))
+    return flows.where((inflow >= at_least) & (outflow * 100).between(lowest, highest))
 
 
 def find_reactivations(
     transactions: DataFrame, idle_days: int = 180, watch_days: int = 30, at_least: int = 5_000
 ) -> DataFrame:
     """Days on which a long-idle account is used again and goes on to move a large sum."""
-    by_customer = canonical_type().isNull() | ~canonical_type().isin(*AUTOMATIC_TYPES)
-    activity = transactions.dropna(subset="account_id").where(by_customer)
-    daily = (
-        distinct_transactions(activity, "account_id", "amount", day=day_of("posted_at"))
-        .groupBy("account_id", "day")
-        .agg(F.count("*").alias("rows"), turnover().alias("moved"))
-    )
     account = Window.partitionBy("account_id").orderBy("day_number")
     watched = account.rangeBetween(0, watch_days - 1)
     previous_day = F.lag("day").over(account)
-    return (
-        daily.withColumn("day_number", F.unix_date("day"))
-        .select(
-            "account_id",
-            F.col("day").alias("wake_date"),
-            previous_day.alias("previous_date"),
-            F.datediff("day", previous_day).alias("idle_days"),
-            F.sum("rows").over(watched).alias("transactions"),
-            F.sum("moved").over(watched).cast(MONEY_TOTAL).alias("turnover"),
+
+    def active_days(entries: DataFrame) -> DataFrame:
+        return (
+            entries.groupBy("account_id", "day")
+            .agg(F.count("*").alias("rows"), turnover().alias("moved"))
+            .withColumn("day_number", F.unix_date("day"))
+            .select(
+                "account_id",
+                F.col("day").alias("wake_date"),
+                previous_day.alias("previous_date"),
+                F.datediff("day", previous_day).alias("idle_days"),
+                F.sum("rows").over(watched).alias("transactions"),
+                F.sum("moved").over(watched).cast(MONEY_TOTAL).alias("turnover"),
+            )
         )
-        .where((F.col("idle_days") >= idle_days) & (F.col("turnover") >= at_least))
-    )
+
+    by_customer = F.col("transaction_type").isNull() | ~canonical_type().isin(*AUTOMATIC_TYPES)
+    booked = transactions.dropna(subset="account_id")
+    activity = ledger_entries(booked.where(by_customer), "amount", day=day_of("posted_at"))
+    accounts = Groups.of(activity, ACCOUNT_KEY, HeavyKeys(booked, ACCOUNT_KEY))
+    days = accounts.distinct().transform(active_days).rows()
+    return days.where((F.col("idle_days") >= idle_days) & (F.col("turnover") >= at_least))
 
 
 def build_statements(transactions: DataFrame) -> DataFrame:
     """Each account's transactions in posting order, numbered and with the running net amount."""
-    booked = transactions.dropna(subset="account_id")
+    entries = ledger_entries(transactions.dropna(subset="account_id"), "posted_at", "amount")
     return running_sums(
-        distinct_transactions(booked, "account_id", "posted_at", "amount"),
-        keys=["account_id"],
+        Groups.of(entries, ACCOUNT_KEY).distinct(),
         order=["posted_at", "transaction_id"],
         sums={"line_no": F.lit(1), "balance": F.col("amount")},
-        heavy=HeavyKeys(booked, ["account_id"]),
     )
 
 

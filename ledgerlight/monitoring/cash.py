@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import credit_total, debit_total, total, turnover
 from ledgerlight.functions.text import is_cash
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.ledger import (
     account_branches,
     account_holders,
-    account_totals,
+    booked_once,
+    count_and_sum,
     customer_names,
-    distinct_transactions,
+    ledger_entries,
 )
 from ledgerlight.operators.ordered import running_sums
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import Groups, HeavyKeys
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
@@ -29,15 +31,12 @@ def find_large_cash_days(
     """Business days on which a customer's cash in, or cash out, is above the limit."""
     cash = transactions.where(is_cash()).dropna(subset=["amount", "transaction_date"])
     return (
-        distinct_transactions(cash, "account_id", "amount", "transaction_date")
-        .groupBy("account_id", "transaction_date")
-        .agg(credit_total().alias("in"), debit_total().alias("out"), F.count("*").alias("rows"))
-        .join(account_holders(accounts), "account_id")
+        booked_once(ledger_entries(cash, "amount", "transaction_date"), account_holders(accounts))
         .groupBy("customer_id", "transaction_date")
         .agg(
-            total("in").alias("cash_in"),
-            total("out").alias("cash_out"),
-            F.sum("rows").alias("cash_transactions"),
+            credit_total().alias("cash_in"),
+            debit_total().alias("cash_out"),
+            F.count("*").alias("cash_transactions"),
         )
         .where(F.greatest("cash_in", "cash_out") > limit)
         .join(customer_names(customers), "customer_id", "left")
@@ -56,12 +55,12 @@ def find_structuring(
 ) -> DataFrame:
     """Each day with a near-limit deposit that ends a window holding several of them."""
     deposits = transactions.where(is_cash() & F.col("amount").between(*amounts))
-    entries = distinct_transactions(deposits, "account_id", "amount", "transaction_date")
+    entries = ledger_entries(deposits, "amount", "transaction_date")
+    held = booked_once(entries, account_holders(accounts))
     day = F.col("transaction_date")
     # Each day goes to the windows that hold it, so distinct accounts need no per-customer list.
     return (
-        account_totals(entries, "transaction_date")
-        .join(account_holders(accounts), "account_id")
+        count_and_sum(held, "customer_id", "account_id", "transaction_date")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
         .groupBy("customer_id", F.date_add(day, "offset").alias("window_end"))
         .agg(
@@ -83,14 +82,14 @@ def find_peer_outliers(transactions: DataFrame, accounts: DataFrame, fence: int
     """
     cash = transactions.where(is_cash()).dropna(subset="amount")
     peers = materialize(
-        distinct_transactions(cash, "account_id", "amount")
-        .groupBy("account_id")
+        booked_once(ledger_entries(cash, "amount"), account_branches(accounts))
+        .groupBy("branch_id", "account_id")
         .agg(turnover().alias("cash_turnover"))
-        .join(account_branches(accounts), "account_id")
     )
     branch, value = ["branch_id"], F.col("cash_turnover")
     heavy = HeavyKeys(peers, branch)
-    ranked = running_sums(peers, branch, [value, "account_id"], {"position": F.lit(1)}, heavy)
+    branches = Groups.of(peers, branch, heavy)
+    ranked = running_sums(branches, [value, "account_id"], {"position": F.lit(1)})
     sizes = peers.groupBy(*branch).agg(F.count("*").alias("peers"))
 
     def quartile(number: int) -> Column:

@@ -3,30 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.bits import mask_of
+from ledgerlight.functions.counts import count_where
 from ledgerlight.functions.dates import month_number, month_start
 from ledgerlight.functions.money import credit_total, debit_total, total, turnover
-from ledgerlight.operators.ledger import account_holders, distinct_transactions
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.ledger import account_holders, booked_once, ledger_entries
 from ledgerlight.sources.folder import BankTables
 
 
 def summarise_months(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Counts and amounts per customer and business month."""
-    entries = distinct_transactions(
-        transactions, "account_id", "amount", "transaction_date", "counterparty_account_id"
-    )
-    # Distinct counterparties don't add up across accounts, so here single rows are joined.
-    heavy = HeavyKeys(transactions, ["account_id"])
-    held = spread_join(entries, account_holders(accounts), ["account_id"], heavy=heavy)
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("transaction_date"))
-    return held.groupBy("customer_id", month_start("transaction_date").alias("month_start")).agg(
-        F.count("*").alias("transactions"),
-        F.count_distinct("account_id").alias("accounts"),
-        F.zeroifnull(F.bit_count(F.bit_or(day_bit))).cast("long").alias("active_days"),
-        F.count_distinct("counterparty_account_id").alias("counterparties"),
-        credit_total().alias("credit_amount"),
-        debit_total().alias("debit_amount"),
-        F.max(F.abs("amount")).alias("largest_amount"),
+    """Counts and amounts per customer and business month.
+
+    Two ``count_distinct`` in one aggregate would triple every row. Instead a row is totalled under
+    its own account, and only a transfer is noted again under its counterparty.
+    """
+    entries = ledger_entries(transactions, "amount", "transaction_date", "counterparty_account_id")
+    parties = F.posexplode(F.array("account_id", "counterparty_account_id")).alias("side", "party")
+    month, is_own = month_start("transaction_date").alias("month_start"), F.col("side") == 0
+    return (
+        booked_once(entries, account_holders(accounts))
+        .select("customer_id", "transaction_date", "amount", parties)
+        .dropna(subset="party")
+        .withColumn("amount", F.when(is_own, F.col("amount")))
+        .groupBy("customer_id", month, "side", "party")
+        .agg(
+            F.count("*").alias("rows"),
+            mask_of(F.dayofmonth("transaction_date")).alias("days"),
+            credit_total().alias("credits"),
+            debit_total().alias("debits"),
+            F.max(F.abs("amount")).alias("largest"),
+        )
+        .groupBy("customer_id", "month_start")
+        .agg(
+            count_where(is_own, "rows").alias("transactions"),
+            F.count_if(is_own).alias("accounts"),
+            F.bit_count(F.bit_or("days")).cast("long").alias("active_days"),
+            F.count_if(~is_own).alias("counterparties"),
+            total("credits").alias("credit_amount"),
+            total("debits").alias("debit_amount"),
+            F.max("largest").alias("largest_amount"),
+        )
     )
 
 
@@ -41,18 +57,12 @@ def find_activity_spikes(
 
     Idle months count as 0. A month is judged only once the customer has a full baseline.
     """
-    entries = distinct_transactions(
-        transactions.dropna(subset="amount"),
-        "account_id",
-        "amount",
-        month_start=month_start("posted_at"),
-    )
+    priced = transactions.dropna(subset="amount")
+    entries = ledger_entries(priced, "amount", month_start=month_start("posted_at"))
     months = (
-        entries.groupBy("account_id", "month_start")
-        .agg(turnover().alias("turnover"))
-        .join(account_holders(accounts), "account_id")
+        booked_once(entries, account_holders(accounts))
         .groupBy("customer_id", "month_start")
-        .agg(total("turnover").alias("turnover"))
+        .agg(turnover().alias("turnover"))
         .withColumn("month", month_number("month_start"))
     )
     history = Window.partitionBy("customer_id").orderBy("month")

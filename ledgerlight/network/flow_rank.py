@@ -8,8 +8,9 @@ in between, so that several iterations run as one Spark query and share a shuffl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.ledger import payments
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.schemas import ID
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import Scratch, materialize

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import total
 from ledgerlight.operators.components import connected_components, strong_components
-from ledgerlight.operators.ledger import account_holders, payments
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.ledger import ACCOUNT_KEY, account_holders, payments
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
@@ -17,7 +18,7 @@ def group_joint_holders(accounts: DataFrame) -> DataFrame:
     # Linking each holder to the account's first connects them all, without pairing every two.
     first_holders = accounts.groupBy("account_id").agg(F.min("customer_id").alias("target"))
     ties = materialize(
-        spread_join(holders, first_holders, ["account_id"], heavy=HeavyKeys(accounts, ["account_id"]))
+        spread_join(holders, first_holders, ACCOUNT_KEY, heavy=HeavyKeys(accounts, ACCOUNT_KEY))
         .groupBy(F.col("customer_id").alias("source"), "target")
         .agg(F.count("*").alias("accounts"))
     )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import epoch_seconds
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.ledger import payments
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.operators.triangles import directed_triangles
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize

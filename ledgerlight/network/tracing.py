@@ -5,8 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.ledger import is_payment, payments
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import Scratch, materialize
 

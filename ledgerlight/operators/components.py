@@ -13,7 +13,8 @@ then takes a number of passes that grows with the logarithm of its length.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.storage.scratch import Scratch
 
 # How many links a label travels between two writes.
@@ -114,10 +115,9 @@ def _smallest_labels(routes: DataFrame, store: Scratch, budget: int) -> tuple[Da
         if labels.where("moved").isEmpty():
             return labels, True
         # A shortcut: whatever reaches a node's label also reaches the node.
-        askers = labels.select("backward", F.col("label").alias("node"), F.col("node").alias("asker"))
-        labels = spread_join(askers, labels, key).select(
-            "backward", F.col("asker").alias("node"), "label"
-        )
+        askers = labels.select("backward", "label", "node").toDF(*key, "asker")
+        answers = spread_join(askers, labels, key)
+        labels = answers.select("backward", F.col("asker").alias("node"), "label")
     return labels, False
 
 

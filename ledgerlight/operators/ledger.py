@@ -3,14 +3,25 @@
 The ledger may deliver an entry more than once, but never changes one: rows with the same
 ``transaction_id`` are copies. The account table has a row per holder and may repeat rows too.
 
-Most jobs total the ledger per account before they join it to anything. Spark adds up within each
-task first, so an account with a third of all rows reaches the join as a handful of them.
+A *listing* is any table that says something per ``account_id``, such as its branch or holders.
+``booked_once`` and ``totals_by_listing`` bring the ledger together with one, in a single shuffle
+of the ledger and without sending a large account to a single task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import total
+from ledgerlight.operators.joins import fits_broadcast, join_once, spread_join
+from ledgerlight.operators.rows import latest_rows
+
+ACCOUNT_KEY = ("account_id",)
+
+
+def ledger_entries(transactions: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """The ledger's rows, copies included, with both ids and only the named and derived columns."""
+    computed = [column.alias(name) for name, column in derived.items()]
+    return transactions.select("transaction_id", "account_id", *columns, *computed)
 
 
 def distinct_transactions(transactions: DataFrame, *columns: str, **derived: Column) -> DataFrame:
@@ -19,18 +30,38 @@ def distinct_transactions(transactions: DataFrame, *columns: str, **derived: Col
     return transactions.select("transaction_id", *columns, *computed).distinct()
 
 
-def account_totals(transactions: DataFrame, *by: Column | str) -> DataFrame:
-    """``total_transactions`` and exact ``total_amount`` per account and further keys."""
-    return transactions.groupBy("account_id", *by).agg(
+def booked_once(entries: DataFrame, listing: DataFrame, how: str = "inner") -> DataFrame:
+    """Each transaction, with its number of ``copies``, once per listing row of its account."""
+    return join_once(entries, listing, ACCOUNT_KEY, "transaction_id", how)
+
+
+def totals_by_listing(
+    transactions: DataFrame, listing: DataFrame, *by: str, how: str = "inner"
+) -> DataFrame:
+    """Totals of all ledger rows, copies included, per the listing's other columns and ``by``."""
+    keys = [*listing.drop("account_id").columns, *by]
+    if by or fits_broadcast(listing):
+        entries = transactions.select("account_id", "amount", *by)
+        return count_and_sum(spread_join(entries, listing, ACCOUNT_KEY, how), *keys)
+    # The ledger must be shuffled by account anyway. Totalled on the way, no account is large.
+    per_account = count_and_sum(transactions, "account_id")
+    return add_up_totals(per_account.join(listing, "account_id", how), *keys)
+
+
+def count_and_sum(transactions: DataFrame, *by: Column | str) -> DataFrame:
+    """``total_transactions`` and exact ``total_amount`` per key."""
+    return transactions.groupBy(*by).agg(
         F.count("*").alias("total_transactions"), total("amount").alias("total_amount")
     )
 
 
-def add_up_totals(totals: DataFrame, *by: Column | str) -> DataFrame:
-    """Add ``total_transactions`` and ``total_amount`` up to coarser keys."""
+def add_up_totals(totals: DataFrame, *by: Column | str, times: str | None = None) -> DataFrame:
+    """Add totals up to coarser keys, each once or as often as its column ``times`` says."""
+    transactions, amount = F.col("total_transactions"), F.col("total_amount")
+    if times:
+        transactions, amount = transactions * F.col(times), amount * F.col(times)
     return totals.groupBy(*by).agg(
-        F.sum("total_transactions").alias("total_transactions"),
-        total("total_amount").alias("total_amount"),
+        F.sum(transactions).alias("total_transactions"), total(amount).alias("total_amount")
     )
 
 
@@ -44,11 +75,24 @@ def account_holders(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id", "customer_id").dropna().distinct()
 
 
+def branch_holdings(accounts: DataFrame) -> DataFrame:
+    """Each account once for each pair of branch and holder that is listed for it."""
+    return accounts.select("account_id", "branch_id", "customer_id").dropna().distinct()
+
+
 def customer_names(customers: DataFrame) -> DataFrame:
     """One name per customer: of several, the first in code point order."""
     return customers.groupBy("customer_id").agg(F.min("name").alias("name"))
 
 
+def decided_outcomes(reviews: DataFrame) -> DataFrame:
+    """Per customer with a decided case, the latest ``review_date`` and if that ``is_reported``."""
+    decided = reviews.where(F.col("outcome").isin("REPORTED", "CLEARED"))
+    return latest_rows(decided, ["customer_id"], ["review_date", "review_id"]).select(
+        "customer_id", "review_date", (F.col("outcome") == "REPORTED").alias("is_reported")
+    )
+
+
 def is_payment(at_least: int = 0) -> Column:
     """Whether a transaction is a debit, of at least some value, to another account of the bank."""
     large_enough = F.col("amount") <= -at_least if at_least > 0 else F.col("amount") < 0

@@ -2,126 +2,97 @@
 
 A window sends each group to one task. Here a heavy group is first cut into consecutive slices of
 equal size. Every slice gets a window of its own, and one summary row per slice hands the running
-sum or the last row on to the next. Other groups take a plain window.
+sum or the last row on to the next. Light groups take a plain window.
 
-The order must be total within a group. Without keys, the whole table is one group.
+The order must be total within a group.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.skew import HeavyKeys, shuffle_partitions
+from ledgerlight.operators.skew import Groups
 from ledgerlight.storage.scratch import materialize
 
 _SLICED = "_sliced"
 _SLICE = "_slice"
 _CARRY = "_carry"
+_NEIGHBOUR = "_neighbour"
 
 
 def running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column],
-    heavy: HeavyKeys | None = None,
+    groups: Groups, order: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name in ``sums``, the sum of its expression up to and including the row.
 
     Nulls add nothing. A running sum of 1 numbers the rows.
     """
     terms = {name: F.coalesce(term, F.lit(0)) for name, term in sums.items()}
-    tagged, sliced = _slice_heavy_groups(rows, keys, order, heavy)
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = tagged.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
-    if sliced is None:
-        return summed.drop(_SLICE)
-
-    earlier = _slices_in_order(keys).rowsBetween(Window.unboundedPreceding, -1)
+
+    def so_far(name: str, *partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return F.sum(terms[name]).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    light = groups.light.withColumns({name: so_far(name, *groups.keys) for name in terms})
+    if not groups.pieces:
+        return light
+
+    earlier = _slices_in_order(groups).rowsBetween(Window.unboundedPreceding, -1)
     opening = [F.sum(F.sum(term)).over(earlier).alias(name) for name, term in terms.items()]
-    carried = _with_carry(summed, sliced, keys, F.struct(*opening))
-    totals = [
-        (F.col(name) + F.coalesce(F.col(_CARRY)[name], F.lit(0)))
-        .cast(summed.schema[name].dataType)
-        .alias(name)
-        for name in sums
-    ]
-    return carried.select(*rows.columns, *totals)
-
-
-def previous_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, str],
-    heavy: HeavyKeys | None = None,
-) -> DataFrame:
+    totals = {
+        name: so_far(name, _SLICE, *groups.keys) + F.coalesce(F.col(_CARRY)[name], F.lit(0))
+        for name in terms
+    }
+    heavy = _slices_with_carry(groups, order, F.struct(*opening)).withColumns(
+        {name: total.cast(light.schema[name].dataType) for name, total in totals.items()}
+    )
+    return light.unionByName(heavy.select(light.columns))
+
+
+def previous_values(groups: Groups, order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Add, under each name in ``values``, its column from the row before; null for the first."""
-    return _neighbour_values(rows, keys, order, values, heavy, backwards=False)
+    return _neighbour_values(groups, order, values, backwards=False)
 
 
-def next_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, str],
-    heavy: HeavyKeys | None = None,
-) -> DataFrame:
+def next_values(groups: Groups, order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Add, under each name in ``values``, its column from the row after; null for the last."""
-    return _neighbour_values(rows, keys, order, values, heavy, backwards=True)
+    return _neighbour_values(groups, order, values, backwards=True)
 
 
 def _neighbour_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, str],
-    heavy: HeavyKeys | None,
-    backwards: bool,
+    groups: Groups, order: Sequence[str], values: Mapping[str, str], backwards: bool
 ) -> DataFrame:
     direction, last_by = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
     sorting = [direction(column) for column in order]
     handed_on = F.struct(*[F.col(column).alias(name) for name, column in values.items()])
 
-    tagged, sliced = _slice_heavy_groups(rows, keys, sorting, heavy)
-    neighbour = F.lag(handed_on).over(Window.partitionBy(*keys, _SLICE).orderBy(*sorting))
-    paired = tagged.withColumn("_neighbour", neighbour)
-    if sliced is not None:
-        carry = F.lag(last_by(handed_on, F.struct(*order))).over(_slices_in_order(keys))
-        paired = _with_carry(paired, sliced, keys, carry)
-        paired = paired.withColumn("_neighbour", F.coalesce("_neighbour", _CARRY))
-    return paired.select(*rows.columns, "_neighbour.*")
-
-
-def _slice_heavy_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], heavy: HeavyKeys | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with a slice number, and those of the heavy groups alone, if there are any."""
-    if keys:
-        heavy = heavy or HeavyKeys(rows, keys)
-        is_heavy, slices = heavy.pieces(keys) > 1, heavy.total_pieces()
-    else:
-        is_heavy, slices = F.lit(True), shuffle_partitions(rows.sparkSession)
-
-    light = rows.where(~is_heavy).withColumn(_SLICE, F.lit(-1))
-    if not slices:
-        return light, None
-    ranged = rows.where(is_heavy).repartitionByRange(slices, *keys, *order)
-    # Spark draws new range bounds whenever it runs a plan, so the slices are written down.
-    sliced = materialize(ranged.withColumns({_SLICED: F.lit(True), _SLICE: F.spark_partition_id()}))
-    return light.unionByName(sliced.drop(_SLICED)), sliced
+    def neighbour(*partition: str) -> Column:
+        return F.lag(handed_on).over(Window.partitionBy(*partition).orderBy(*sorting))
+
+    paired = groups.light.withColumn(_NEIGHBOUR, neighbour(*groups.keys))
+    if groups.pieces:
+        last_before = F.lag(last_by(handed_on, F.struct(*order))).over(_slices_in_order(groups))
+        heavy = _slices_with_carry(groups, sorting, last_before).withColumn(
+            _NEIGHBOUR, F.coalesce(neighbour(_SLICE, *groups.keys), _CARRY)
+        )
+        paired = paired.unionByName(heavy.select(paired.columns))
+    return paired.select(*groups.light.columns, f"{_NEIGHBOUR}.*")
 
 
-def _slices_in_order(keys: Sequence[str]):
-    return Window.partitionBy(_SLICED, *keys).orderBy(_SLICE)
+def _slices_in_order(groups: Groups) -> WindowSpec:
+    return Window.partitionBy(_SLICED, *groups.keys).orderBy(_SLICE)
 
 
-def _with_carry(rows: DataFrame, sliced: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
-    """Give each row of a slice what ``carry`` works out from the slices before it."""
-    carries = sliced.groupBy(_SLICED, *keys, _SLICE).agg(carry.alias(_CARRY))
-    same_slice = [F.col(f"row.{key}").eqNullSafe(F.col(f"slice.{key}")) for key in (*keys, _SLICE)]
+def _slices_with_carry(groups: Groups, order: Sequence[Column | str], carry: Column) -> DataFrame:
+    """The heavy rows, each with its slice and what ``carry`` works out from the slices before."""
+    ranged = groups.heavy.repartitionByRange(groups.pieces, *groups.keys, *order)
+    # Spark draws new range bounds whenever it runs a plan, so the slices are written down.
+    sliced = materialize(ranged.withColumns({_SLICED: F.lit(True), _SLICE: F.spark_partition_id()}))
+
+    slice_key = [*groups.keys, _SLICE]
+    carries = sliced.groupBy(_SLICED, *slice_key).agg(carry.alias(_CARRY))
+    same_slice = [F.col(f"row.{key}").eqNullSafe(F.col(f"slice.{key}")) for key in slice_key]
     # One row per slice and heavy key: at most ten per shuffle partition, whatever the data's size.
-    joined = rows.alias("row").join(F.broadcast(carries.alias("slice")), same_slice, "left")
+    joined = sliced.alias("row").join(F.broadcast(carries.alias("slice")), same_slice, "left")
     return joined.select("row.*", _CARRY)

@@ -1,4 +1,4 @@
-"""Picking, repeating and stacking whole rows."""
+"""Picking, counting, repeating and stacking whole rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -23,6 +23,11 @@ def latest_rows(
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(rows.columns)
 
 
+def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct row, or each distinct value of some columns, with its number of ``copies``."""
+    return rows.groupBy(*(columns or rows.columns)).agg(F.count("*").alias("copies"))
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column ``copies`` says. Many copies are made by many tasks."""
     last = F.col(copies) - 1

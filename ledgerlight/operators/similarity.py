@@ -12,8 +12,9 @@ anchors of equal or smaller length, cut at their bounds give or take the edits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.rows import union_all
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.storage.scratch import materialize
 
 

@@ -1,11 +1,12 @@
-"""Finding keys that are too large for one task, and joining on them evenly.
+"""Finding the keys that are too large for one task.
 
 Which keys are heavy affects only how work is spread, never a result, so an estimate will do.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,10 @@ _SIGHTINGS = 100
 # A heavy key is cut so that at least this many pieces make up an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
-_SALT = "_salt"
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class HeavyKeys:
@@ -52,8 +56,8 @@ class HeavyKeys:
         min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
         fraction = min(1.0, _SIGHTINGS / min_rows)
         largest_first = (
-            self._rows.select(F.xxhash64(*self._keys).alias("key_hash"))
-            .sample(fraction, seed=0)
+            self._rows.sample(fraction, seed=0)
+            .select(F.xxhash64(*self._keys).alias("key_hash"))
             .rollup("key_hash")
             .count()
             .where(F.col("count") >= min_rows * fraction)
@@ -71,45 +75,38 @@ class HeavyKeys:
         return hashes_by_pieces
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start from."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
+@dataclass(frozen=True)
+class Groups:
+    """Rows with equal ``keys``, parted by whether their group fits one task.
 
-def spread_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    heavy: HeavyKeys | None = None,
-) -> DataFrame:
-    """``facts.join(lookup, keys, how)``, with the facts of a heavy key spread over many tasks.
-
-    A lookup within Spark's broadcast threshold needs no help. Beyond it, only heavy keys are
-    salted, and only their lookup rows are copied. Pass ``heavy`` to share one estimate among
-    several joins, or to make it on cheaper rows that ``facts`` was derived from.
+    The ``light`` groups are shuffled by their keys once, and that serves every later total, window
+    or removal of copies. The ``heavy`` ones are left where they are, so that Spark reduces them
+    within each task first; ``pieces`` says how many tasks their rows call for.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    heavy = heavy or HeavyKeys(facts, keys)
-    if _will_be_broadcast(lookup) or not heavy.total_pieces():
-        return facts.join(lookup, list(keys), how)
-
-    # The partition number parts exact copies. Unlike rand(), it is the same when a task is rerun.
-    scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    pieces = heavy.pieces(keys)
-    salt = F.when(pieces > 1, F.pmod(scatter, pieces)).otherwise(0).cast("int")
-    lookup_keys = [F.col(key.name).try_cast(key.dataType) for key in facts.select(*keys).schema]
-    every_salt = F.explode(F.sequence(F.lit(0), heavy.pieces(lookup_keys) - 1))
-    return (
-        facts.withColumn(_SALT, salt)
-        .join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
-
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
+
+    keys: Sequence[str]
+    light: DataFrame
+    heavy: DataFrame
+    pieces: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys | None = None) -> "Groups":
+        """Part the rows, by a given estimate or a new one. Without keys they are one group."""
+        if not keys:
+            return cls(keys, rows.where(F.lit(False)), rows, shuffle_partitions(rows.sparkSession))
+        heavy = heavy or HeavyKeys(rows, keys)
+        is_heavy = heavy.pieces(keys) > 1
+        light = rows.where(~is_heavy).repartition(*keys)
+        return cls(keys, light, rows.where(is_heavy), heavy.total_pieces())
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Groups":
+        """Apply a step that keeps the key columns and never combines rows of two groups."""
+        return replace(self, light=step(self.light), heavy=step(self.heavy))
+
+    def distinct(self) -> "Groups":
+        """The groups with each of their rows once."""
+        return self.transform(lambda rows: rows.distinct())
+
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.light.unionByName(self.heavy)

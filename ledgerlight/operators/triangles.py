@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.storage.scratch import materialize
 
 
@@ -22,14 +23,16 @@ def directed_triangles(links: DataFrame, within: Sequence[str]) -> DataFrame:
     ranked = links
     for end in ("source", "target"):
         key = [*within, end]
-        ranked = spread_join(ranked, ranks.toDF(*key, f"{end}_rank"), key, heavy=HeavyKeys(links, key))
+        end_ranks = ranks.toDF(*key, f"{end}_rank")
+        ranked = spread_join(ranked, end_ranks, key, heavy=HeavyKeys(links, key))
     rising = (F.col("source_rank") < F.col("target_rank")).alias("rising")
     oriented = materialize(ranked.select(*links.columns, rising))
 
     inward = oriented.where(~F.col("rising")).drop("rising").toDF(*within, "a", "b")
     outward = oriented.where("rising").drop("rising").toDF(*within, "b", "c")
     open_corners = inward.join(outward, [*within, "b"])
-    closed = spread_join(open_corners, links.toDF(*within, "c", "a"), [*within, "c", "a"], "left_semi")
+    closing = [*within, "c", "a"]
+    closed = spread_join(open_corners, links.toDF(*closing), closing, "left_semi")
     rotations = [
         F.struct(*[F.col(corner).alias(name) for corner, name in zip(corners, "abc", strict=True)])
         for corners in ("abc", "bca", "cab")

@@ -6,7 +6,8 @@ rows without a partner drop out; ``ledgerlight.quality`` accounts for both.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.operators.skew import spread_join
+from ledgerlight.operators.joins import fits_broadcast, spread_join
+from ledgerlight.operators.ledger import ACCOUNT_KEY
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.catalog import publish
 
@@ -22,21 +23,25 @@ TRANSACTION_COLUMNS = (
 )
 AML_COLUMNS = ("customer_id", "name", *TRANSACTION_COLUMNS)
 
+_HOLDING_COLUMNS = ("customer_id", "account_id")
+_NAME_COLUMNS = ("customer_id", "name")
+
 
 def named_holders(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every account row beside every row of its customer."""
-    return spread_join(
-        accounts.select("customer_id", "account_id"),
-        customers.select("customer_id", "name"),
-        ["customer_id"],
-    ).select("customer_id", "name", "account_id")
+    holdings, names = accounts.select(*_HOLDING_COLUMNS), customers.select(*_NAME_COLUMNS)
+    return spread_join(holdings, names, ["customer_id"]).select(*_NAME_COLUMNS, "account_id")
 
 
 def aml_report(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The report's rows. Master data is joined first, so the ledger is shuffled only once."""
+    """The report's rows. The ledger is shuffled once, or not at all if master data is small."""
     entries = transactions.select(*TRANSACTION_COLUMNS)
-    holders = named_holders(customers, accounts)
-    return spread_join(entries, holders, ["account_id"]).select(*AML_COLUMNS)
+    holdings, names = accounts.select(*_HOLDING_COLUMNS), customers.select(*_NAME_COLUMNS)
+    if fits_broadcast(holdings) and fits_broadcast(names):
+        rows = entries.join(holdings, "account_id").join(names, "customer_id")
+    else:
+        rows = spread_join(entries, named_holders(customers, accounts), ACCOUNT_KEY)
+    return rows.select(*AML_COLUMNS)
 
 
 def aml_customer_transactions(

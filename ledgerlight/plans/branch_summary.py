@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import is_active
-from ledgerlight.operators.ledger import account_totals, add_up_totals
+from ledgerlight.operators.ledger import add_up_totals, totals_by_listing
+from ledgerlight.operators.rows import count_copies
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.catalog import publish
 
@@ -22,20 +23,21 @@ DETAIL_COLUMNS = ("region", "manager_name", "last_audit_date", "is_active")
 ACTIVE_ONLY_COLUMNS = ("region", "last_audit_date")
 SUMMARY_COLUMNS = (*TOTALS_COLUMNS, *ACTIVE_ONLY_COLUMNS)
 
+DETAILS_JOINS = ("left", "inner")
+
 
 def total_by_branch(
     transactions: DataFrame, accounts: DataFrame, branches: DataFrame, *by: str
 ) -> DataFrame:
     """Exact totals per branch id and name, and per any further transaction columns.
 
-    Totals are added up before each join. A repeated row multiplies a subtotal exactly as it would
-    multiply the transactions in it, and no large account or branch is left to skew a join.
+    A repeated account or branch row multiplies a subtotal exactly as it would multiply the
+    transactions in it. So no ledger row is copied for one, and no large branch skews a join.
     """
-    per_account = account_totals(transactions, *by)
-    listed = per_account.join(accounts.select("account_id", "branch_id"), "account_id")
-    per_branch = add_up_totals(listed, "branch_id", *by)
+    listing = count_copies(accounts, "account_id", "branch_id")
+    per_branch = totals_by_listing(transactions, listing, *by)
     named = per_branch.join(branches.select(*BRANCH_KEY), "branch_id")
-    return add_up_totals(named, *BRANCH_KEY, *by)
+    return add_up_totals(named, *BRANCH_KEY, *by, times="copies")
 
 
 def as_published(totals: DataFrame) -> DataFrame:
@@ -46,14 +48,15 @@ def as_published(totals: DataFrame) -> DataFrame:
 
 def join_details(totals: DataFrame, details: DataFrame, how: str = "left") -> DataFrame:
     """Each total once per details row of its branch; ``how="inner"`` drops those without any."""
-    if how not in ("left", "inner"):
+    if how not in DETAILS_JOINS:
         raise ValueError(f"Details are joined 'left' or 'inner', not {how!r}")
     return as_published(totals).join(details.select("branch_id", *DETAIL_COLUMNS), "branch_id", how)
 
 
 def mask_inactive(rows: DataFrame) -> DataFrame:
     """Blank region and audit date wherever the branch isn't active. No row is removed."""
-    return rows.withColumns({name: F.when(is_active(), F.col(name)) for name in ACTIVE_ONLY_COLUMNS})
+    masked = {name: F.when(is_active(), F.col(name)) for name in ACTIVE_ONLY_COLUMNS}
+    return rows.withColumns(masked)
 
 
 def summarise_totals(

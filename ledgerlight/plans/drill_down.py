@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.operators.skew import spread_join
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.plans.aml import TRANSACTION_COLUMNS
 from ledgerlight.plans.branch_summary import BRANCH_KEY
 from ledgerlight.sources.folder import BankTables

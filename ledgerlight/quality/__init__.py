@@ -2,6 +2,7 @@
 
 from ledgerlight.quality.comparison import report_diff
 from ledgerlight.quality.customers import duplicate_customer_candidates
+from ledgerlight.quality.details import blank_region_reasons, details_log_drift
 from ledgerlight.quality.domains import details_domain_violations, source_column_profile
 from ledgerlight.quality.keys import duplicate_keys, orphan_keys
 from ledgerlight.quality.postings import (
@@ -20,6 +21,8 @@ __all__ = [
     "orphan_keys",
     "duplicate_keys",
     "details_domain_violations",
+    "details_log_drift",
+    "blank_region_reasons",
     "source_column_profile",
     "control_totals",
     "aml_completeness_by_month",

@@ -29,8 +29,8 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
 
-    on_one_side = (F.col("old") == 0) | (F.col("new") == 0)
-    differs = {name: F.bool_or(on_one_side & (F.col("column") == name)) for name in COMPARED_COLUMNS}
+    one_sided = (F.col("old") == 0) | (F.col("new") == 0)
+    differs = {name: F.bool_or(one_sided & (F.col("column") == name)) for name in COMPARED_COLUMNS}
     # Each report row has one value in every column, so any one column counts the rows.
     first_column = F.col("column") == COMPARED_COLUMNS[0]
     branches = values.groupBy("branch_id").agg(

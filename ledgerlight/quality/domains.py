@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from ledgerlight.functions.counts import count_where
 from ledgerlight.functions.text import names_where
-from ledgerlight.operators.rows import union_all
+from ledgerlight.operators.rows import count_copies, union_all
 from ledgerlight.schemas import SOURCE_TABLES
 from ledgerlight.session import side_by_side
 from ledgerlight.sources.folder import BankTables, FolderSource
@@ -32,20 +33,20 @@ def find_domain_violations(details: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row of exact counts per column, from a single scan of the table."""
-    return rows.agg(F.array(*map(_profile, rows.schema)).alias("all")).select(F.inline("all"))
+    """One row of exact counts per column. A columnar source is read once, a column at a time."""
+    return union_all(_profile(rows, column) for column in rows.schema)
 
 
-def _profile(column: StructField) -> Column:
-    value = F.col(f"`{column.name}`")
+def _profile(rows: DataFrame, column: StructField) -> DataFrame:
+    value = F.col("value")
     is_text = isinstance(column.dataType, StringType)
-    blanks = F.count_if(F.trim(value) == "") if is_text else F.lit(None)
+    blanks = count_where(F.trim(value) == "", "copies") if is_text else F.lit(None)
     longest = F.max(F.length(value)) if is_text else F.lit(None)
-    return F.struct(
+    return count_copies(rows.select(F.col(f"`{column.name}`").alias("value"))).agg(
         F.lit(column.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(value).alias("distinct_count"),
+        F.zeroifnull(F.sum("copies")).alias("row_count"),
+        count_where(value.isNull(), "copies").alias("null_count"),
+        F.count(value).alias("distinct_count"),
         blanks.cast("long").alias("blank_count"),
         longest.cast("int").alias("max_length"),
     )

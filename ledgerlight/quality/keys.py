@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.rows import union_all
+from ledgerlight.operators.rows import count_copies, union_all
 from ledgerlight.schemas import (
     ACCOUNTS,
     BRANCH_DETAILS,
@@ -35,10 +35,10 @@ def find_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def find_duplicates(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys in several rows, and how many of those rows differ; 1 is a plain repeat."""
-    variants = rows.dropna(subset=key).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return (
-        variants.groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        count_copies(rows.dropna(subset=key))
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where(F.col("row_count") > 1)
     )
 

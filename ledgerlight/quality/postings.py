@@ -5,17 +5,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.bits import block_start, mask_of, numbers_in
 from ledgerlight.functions.dates import micros_between
 from ledgerlight.functions.money import total
 from ledgerlight.operators.ledger import distinct_transactions
 from ledgerlight.operators.ordered import previous_values
-from ledgerlight.operators.skew import HeavyKeys
+from ledgerlight.operators.skew import Groups
 from ledgerlight.sources.folder import BankTables
 
 
 def find_id_gaps(rows: DataFrame, column: str) -> DataFrame:
     """The ranges of whole numbers missing between a column's least and greatest value."""
-    runs = previous_values(_runs_of_ids(rows, column), [], ["first"], {"before": "last"})
+    runs = previous_values(Groups.of(_runs_of_ids(rows, column), []), ["first"], {"before": "last"})
     missing = F.col("first") - F.col("before") - 1
     return runs.where(missing > 0).select(
         (F.col("before") + 1).alias("first_missing"),
@@ -31,17 +32,14 @@ def _runs_of_ids(rows: DataFrame, column: str) -> DataFrame:
     small fraction of a dense sequence to be sorted.
     """
     number = F.col(column).cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
     masks = (
         rows.where(number.isNotNull())
-        .groupBy(number.bitwiseAND(-64).alias("base"))
-        .agg(F.bit_or(bit).alias("mask"))
+        .groupBy(block_start(number).alias("start"))
+        .agg(mask_of(number).alias("mask"))
     )
 
     def ids_without(neighbours: Column) -> Column:
-        lone = F.col("mask").bitwiseAND(F.bitwise_not(neighbours))
-        offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit(lone, at) == 1)
-        return F.transform(offsets, lambda offset: F.col("base") + offset)
+        return numbers_in(F.col("mask").bitwiseAND(F.bitwise_not(neighbours)), F.col("start"))
 
     firsts = ids_without(F.shiftleft("mask", 1)).alias("first")
     lasts = ids_without(F.shiftrightunsigned("mask", 1)).alias("last")
@@ -54,12 +52,12 @@ def find_double_postings(
     """Transactions posted right after one with the same account, amount, type and counterparty."""
     alike = ["account_id", "amount", "transaction_type", "counterparty_account_id"]
     bookings = transactions.where(F.col("account_id").isNotNull() & (F.col("amount") != 0))
+    # Spark's sort is fast only on its first column, and the hash rarely leaves a tie in that.
+    entries = bookings.select("transaction_id", "posted_at", *alike, F.hash(*alike).alias("hash"))
     paired = previous_values(
-        distinct_transactions(bookings, "posted_at", *alike),
-        keys=alike,
+        Groups.of(entries, ["hash", *alike]).distinct(),
         order=["posted_at", "transaction_id"],
         values={"previous_transaction_id": "transaction_id", "previous_posted_at": "posted_at"},
-        heavy=HeavyKeys(bookings, alike),
     )
     return paired.where(F.col("posted_at") - F.col("previous_posted_at") <= within).select(
         "transaction_id",

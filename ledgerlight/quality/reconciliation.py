@@ -1,30 +1,34 @@
 """Explaining the differences between the ledger and the reports, without rebuilding the reports.
 
 How often a report counts a transaction depends only on its account. So each check totals the
-ledger per account, and multiplies by the number of matches that the account has in the master data.
+ledger first, and multiplies by the number of matches that the accounts have in the master data.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.counts import count_where
 from ledgerlight.functions.dates import month_start
-from ledgerlight.functions.money import or_zero, total, total_or_zero, turnover
-from ledgerlight.operators.ledger import account_totals
-from ledgerlight.operators.skew import spread_join
+from ledgerlight.functions.money import or_zero, total, total_or_zero
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.ledger import (
+    booked_once,
+    count_and_sum,
+    ledger_entries,
+    totals_by_listing,
+)
+from ledgerlight.operators.rows import count_copies
 from ledgerlight.plans.branch_summary import BRANCH_KEY
 from ledgerlight.sources.folder import BankTables
 
 
 def account_matches(accounts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Per listed account, its ``matches``: the pairs of account and parent rows, possibly 0."""
-    listings = spread_join(accounts.select("account_id", key), _copies(parents, key), [key], "left")
-    matches = F.coalesce(F.sum("copies"), F.lit(0))
-    return listings.groupBy("account_id").agg(matches.alias("matches"))
-
-
-def _copies(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    return (
+        spread_join(accounts.select("account_id", key), count_copies(parents, key), [key], "left")
+        .groupBy("account_id")
+        .agg(F.zeroifnull(F.sum("copies")).alias("matches"))
+    )
 
 
 def reconcile_branch_totals(
@@ -47,9 +51,9 @@ def reconcile_branch_totals(
         )
         for bucket, times in times_counted.items()
     ]
+    listing = account_matches(accounts, branches, "branch_id")
     return (
-        account_totals(transactions)
-        .join(account_matches(accounts, branches, "branch_id"), "account_id", "left")
+        totals_by_listing(transactions, listing, how="left")
         .agg(F.array(*buckets).alias("buckets"))
         .select(F.inline("buckets"))
     )
@@ -59,21 +63,22 @@ def measure_aml_coverage(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Per business month, the source rows that reach the AML report and why the rest don't."""
-    matches = F.col("matches")
+    entries = transactions.withColumns(
+        {"month_start": month_start("transaction_date"), "amount": F.abs("amount")}
+    )
+    listing = account_matches(accounts, customers, "customer_id")
+    matches, rows = F.col("matches"), "total_transactions"
+    missing = F.when(matches.isNull() | (matches == 0), F.col("total_amount"))
     return (
-        transactions.groupBy("account_id", month_start("transaction_date").alias("month_start"))
-        .agg(F.count("*").alias("rows"), turnover().alias("turnover"))
-        .join(account_matches(accounts, customers, "customer_id"), "account_id", "left")
+        totals_by_listing(entries, listing, "month_start", how="left")
         .groupBy("month_start")
         .agg(
-            F.sum("rows").alias("source_rows"),
-            count_where(matches.isNull(), "rows").alias("no_account_rows"),
-            count_where(matches == 0, "rows").alias("no_customer_rows"),
-            count_where(matches > 0, "rows").alias("covered_rows"),
-            F.coalesce(F.sum(F.col("rows") * matches), F.lit(0)).alias("report_rows"),
-            total_or_zero(F.when(matches.isNull() | (matches == 0), F.col("turnover"))).alias(
-                "missing_amount"
-            ),
+            F.sum(rows).alias("source_rows"),
+            count_where(matches.isNull(), rows).alias("no_account_rows"),
+            count_where(matches == 0, rows).alias("no_customer_rows"),
+            count_where(matches > 0, rows).alias("covered_rows"),
+            F.zeroifnull(F.sum(F.col(rows) * matches)).alias("report_rows"),
+            total_or_zero(missing).alias("missing_amount"),
         )
     )
 
@@ -87,7 +92,7 @@ def find_report_disagreements(
     differing = in_aml.join(in_totals, "account_id").where(F.col("aml") != F.col("branch"))
     rows, amount = F.col("total_transactions"), F.col("total_amount")
     return (
-        account_totals(transactions)
+        count_and_sum(transactions, "account_id")
         .join(differing, "account_id")
         .select(
             "account_id",
@@ -103,29 +108,22 @@ def measure_overcount(
     transactions: DataFrame, accounts: DataFrame, branches: DataFrame
 ) -> DataFrame:
     """Each branch's totals as reported, beside those with every transaction taken once."""
-    entries = _copies(transactions, "transaction_id", "account_id", "amount").withColumns(
-        {
-            "reported_transactions": F.lit(1),
-            "reported_amount": F.col("amount"),
-            "distinct_transactions": F.lit(1),
-            "distinct_amount": F.col("amount"),
-        }
-    )
-    per_account = _add_up_both_ways(entries, "account_id")
-    listed = per_account.join(_copies(accounts, "account_id", "branch_id"), "account_id")
-    named = _add_up_both_ways(listed, "branch_id").join(_copies(branches, *BRANCH_KEY), "branch_id")
+    listing = accounts.groupBy("account_id", "branch_id").agg(F.count("*").alias("account_rows"))
+    booked = booked_once(ledger_entries(transactions, "amount"), listing)
+    pairs = (F.col("copies") * F.col("account_rows")).alias("pairs")
+    times_reported = F.col("pairs") * F.col("copies")
     excess = F.col("reported_transactions") - F.col("distinct_transactions")
-    return _add_up_both_ways(named, *BRANCH_KEY).withColumn("excess_transactions", excess)
-
-
-def _add_up_both_ways(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Sum the reported figures once for each of a row's ``copies``, and the distinct ones once."""
-    copies = F.col("copies")
-    return rows.groupBy(*keys).agg(
-        F.sum(F.col("reported_transactions") * copies).alias("reported_transactions"),
-        total(F.col("reported_amount") * copies).alias("reported_amount"),
-        F.sum("distinct_transactions").alias("distinct_transactions"),
-        total("distinct_amount").alias("distinct_amount"),
+    return (
+        count_and_sum(booked, "branch_id", pairs)
+        .join(count_copies(branches, *BRANCH_KEY), "branch_id")
+        .groupBy(*BRANCH_KEY)
+        .agg(
+            F.sum(F.col("total_transactions") * times_reported).alias("reported_transactions"),
+            total(F.col("total_amount") * times_reported).alias("reported_amount"),
+            F.sum("total_transactions").alias("distinct_transactions"),
+            total("total_amount").alias("distinct_amount"),
+        )
+        .withColumn("excess_transactions", excess)
     )
 
 

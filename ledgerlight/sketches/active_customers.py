@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import month_start
+from ledgerlight.operators.ledger import branch_holdings
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import new_folder
 from ledgerlight.storage.tables import StoredTable
@@ -16,11 +17,10 @@ _REGISTER_BITS = 14
 
 def sketch_customers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per branch and posting month, a ``sketch`` of the holders of the accounts that were used."""
-    holdings = accounts.select("account_id", "branch_id", "customer_id").dropna().distinct()
     return (
         transactions.select("account_id", month_start("posted_at").alias("month_start"))
         .distinct()
-        .join(holdings, "account_id")
+        .join(branch_holdings(accounts), "account_id")
         .groupBy("branch_id", "month_start")
         .agg(F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("sketch"))
     )

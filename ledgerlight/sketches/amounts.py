@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import canonical_type
-from ledgerlight.operators.ledger import account_branches, distinct_transactions
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.ledger import account_branches, booked_once, ledger_entries
 from ledgerlight.sources.folder import BankTables
 
 QUANTILES = {"p50_amount": 0.5, "p95_amount": 0.95, "p99_amount": 0.99}
@@ -16,13 +15,10 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Quantiles of the absolute amount per branch and type, with a rank error of 1 / accuracy."""
     priced = transactions.dropna(subset="amount")
-    entries = distinct_transactions(
-        priced, "account_id", size=F.abs("amount"), transaction_type=canonical_type()
-    )
-    heavy = HeavyKeys(priced, ["account_id"])
+    entries = ledger_entries(priced, size=F.abs("amount"), transaction_type=canonical_type())
     estimates = F.percentile_approx("size", list(QUANTILES.values()), accuracy)
     return (
-        spread_join(entries, account_branches(accounts), ["account_id"], heavy=heavy)
+        booked_once(entries, account_branches(accounts))
         .groupBy("branch_id", "transaction_type")
         .agg(
             F.count("*").alias("transactions"),

@@ -15,8 +15,8 @@ def estimate_busy_accounts(transactions: DataFrame, share: float = 0.002) -> Dat
     Each task hands on one frequent-items sketch per month. The sketch's counts are off by less
     than a quarter of ``share``, so a cut at three quarters meets both conditions.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    candidates = F.call_function("approx_top_k", F.col("account_id"), F.lit(reported), F.lit(tracked))
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    candidates = F.call_function("approx_top_k", F.col("account_id"), reported, tracked)
     return (
         transactions.dropna(subset="account_id")
         .groupBy(month_start("posted_at").alias("month_start"))

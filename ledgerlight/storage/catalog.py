@@ -58,7 +58,7 @@ class DeltaTable:
 
 @dataclass(frozen=True)
 class Target:
-    """Where reports are published: Parquet tables in a folder, or managed Delta tables."""
+    """Where reports are published: Parquet or Delta tables in a folder, or managed Delta tables."""
 
     folder: str | None = None
     format: str = "parquet"
@@ -67,15 +67,18 @@ class Target:
     def __post_init__(self):
         if self.format not in ("parquet", "delta"):
             raise ValueError(f"The target format must be 'parquet' or 'delta', not {self.format!r}")
-        if (self.format == "parquet") != (self.folder is not None):
-            raise ValueError("A Parquet target needs a folder, and a Delta target takes none")
+        if self.format == "parquet" and self.folder is None:
+            raise ValueError("A Parquet target needs a folder")
 
     def table(self, spark: SparkSession, name: str) -> Table:
         """The report table of this name, whether or not it exists yet."""
         qualified = f"{self.database}.{name}" if self.database else name
-        if self.format == "delta":
+        if self.folder is None:
             return DeltaTable(spark, qualified)
-        return NamedTable(spark, qualified, f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        if self.format == "delta":
+            return DeltaTable(spark, path)
+        return NamedTable(spark, qualified, path)
 
 
 def publish(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:

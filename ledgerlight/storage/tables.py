@@ -2,8 +2,8 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a failure loses
 both. Here every write goes to a new numbered subfolder and counts once Spark has put ``_SUCCESS``
-in it. Nothing is ever deleted: ``superseded`` lists what a retention job may remove. A table has
-one writer at a time.
+in it. Nothing is ever deleted: ``obsolete_files`` lists what a retention job may remove. A table
+has one writer at a time.
 """
 
 import json
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-([\w.-]+)")
 _NOTES_FILE = "_notes.json"
+_SUCCESS_FILE = "_SUCCESS"
 
 
 class Table(Protocol):
@@ -52,6 +53,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._sealed: set[_Write] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -90,10 +92,17 @@ class StoredTable:
         """The folder of the latest finished write."""
         return next(self._finished()).folder
 
-    def superseded(self) -> list[str]:
-        """The folders of writes, finished or not, from before the latest replacement."""
-        oldest = min((write.number for write in self._current()), default=0)
-        return [write.folder for write in self._started() if write.number < oldest]
+    def obsolete_files(self) -> list[str]:
+        """The data of replaced and of abandoned writes. Their markers must stay, for the labels."""
+        current = set(self._current())
+        newest = max((write.number for write in current), default=0)
+        return [
+            f"{write.folder}/{name}"
+            for write in self._started()
+            if write.number < newest and write not in current
+            for name in files.names_in(self.spark, write.folder)
+            if name not in (_NOTES_FILE, _SUCCESS_FILE)
+        ]
 
     def _started(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
@@ -101,9 +110,12 @@ class StoredTable:
         return sorted(writes, reverse=True)
 
     def _finished(self, label: str | None = None) -> Iterator[_Write]:
-        """Finished writes, newest first."""
+        """Finished writes, newest first. The file system is asked about each only until it is."""
         for write in self._started():
-            if label in (None, write.label) and is_complete(self.spark, write.folder):
+            if label not in (None, write.label):
+                continue
+            if write in self._sealed or is_complete(self.spark, write.folder):
+                self._sealed.add(write)
                 yield write
 
     def _current(self) -> list[_Write]:
@@ -183,4 +195,4 @@ def write_sealed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_sealed`` ran to its end in the folder."""
-    return files.exists(spark, f"{folder}/_SUCCESS")
+    return files.exists(spark, f"{folder}/{_SUCCESS_FILE}")

@@ -30,8 +30,8 @@ class BurstFeed(Feed):
         self.gap = gap
         self.min_debits = min_debits
         self.debits = Landing(spark, f"{self.folder}/debits")
-        self.runs = RevisedTable(spark, f"{self.folder}/runs")
-        self.bursts = RevisedTable(spark, f"{self.folder}/bursts")
+        self.runs = RevisedTable(spark, f"{self.folder}/runs", time="last_posted_at")
+        self.bursts = RevisedTable(spark, f"{self.folder}/bursts", time="last_posted_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         debits = stream.where(F.col("amount") < 0).dropna(subset="account_id")
@@ -43,15 +43,14 @@ class BurstFeed(Feed):
         if self.runs.exists():
             reach = Span.of(debits).widened(self.gap)
             reopened = (
-                self.runs.read()
+                self.runs.read(reach.onward())
                 .where(F.col("first_posted_at") <= reach.last)
-                .where(F.col("last_posted_at") >= reach.first)
                 .join(debits.select("account_id").distinct(), "account_id", "left_semi")
             )
             pieces = pieces.unionByName(reopened)
         self.runs.revise(reopened, self._unite(pieces), label)
 
-        revisions = self.runs.log.read_labelled(label)
+        revisions = self.runs.log.batch(label)
         self.bursts.log.append(revisions.where(F.col("debits") >= self.min_debits), label)
 
     def read(self) -> DataFrame:

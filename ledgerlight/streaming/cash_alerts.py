@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import is_cash
 from ledgerlight.monitoring.cash import REPORTING_LIMIT
-from ledgerlight.operators.ledger import account_holders, account_totals, add_up_totals
+from ledgerlight.operators.ledger import account_holders, add_up_totals, totals_by_listing
 from ledgerlight.schemas import TRANSACTIONS
 from ledgerlight.sources.folder import BankTables
-from ledgerlight.storage.tables import StoredTable
 from ledgerlight.streaming.feed import Feed
-from ledgerlight.streaming.state import Landing, RevisedTable, Span
+from ledgerlight.streaming.state import Landing, RevisedTable, Span, TimedLog
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
@@ -30,8 +29,8 @@ class CashAlertFeed(Feed):
         self.bank = bank
         self.limit = limit
         self.deposits = Landing(self.spark, f"{self.folder}/deposits")
-        self.slots = StoredTable(self.spark, f"{self.folder}/slot_totals")
-        self.alerts = RevisedTable(self.spark, f"{self.folder}/alerts")
+        self.slots = TimedLog(self.spark, f"{self.folder}/slot_totals", time="slot_start")
+        self.alerts = RevisedTable(self.spark, f"{self.folder}/alerts", time="window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deposits = stream.where(is_cash() & (F.col("amount") > 0)).dropna(subset="account_id")
@@ -46,30 +45,24 @@ class CashAlertFeed(Feed):
 
         window = timedelta(hours=WINDOW_HOURS)
         starts = Span.of(deposits).widened(window)
-        customers = self.slots.read_labelled(label).select("customer_id").distinct()
-        nearby = self.slots.read().where(starts.widened(window).contains("slot_start"))
-        old, new = (
-            alerts.where(starts.contains("window_start"))
-            for alerts in (
-                self.alerts.read().join(customers, "customer_id", "left_semi"),
-                self._judge(nearby.join(customers, "customer_id", "left_semi")),
-            )
-        )
-        self.alerts.revise(old, new, label)
+        customers = self.slots.batch(label).select("customer_id").distinct()
+        nearby = self.slots.read(starts.widened(window)).join(customers, "customer_id", "left_semi")
+        old = self.alerts.read(starts).join(customers, "customer_id", "left_semi")
+        self.alerts.revise(old, self._judge(nearby).where(starts.contains("window_start")), label)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _total_slots(self, deposits: DataFrame) -> DataFrame:
         slot = F.window("posted_at", f"{SLIDE_HOURS} hours")
-        per_account = account_totals(deposits.withColumn("slot_start", slot.start), "slot_start")
-        held = per_account.join(account_holders(self.bank.accounts), "account_id")
-        return add_up_totals(held, "customer_id", "slot_start").sortWithinPartitions("slot_start")
+        slotted = deposits.withColumn("slot_start", slot.start)
+        return totals_by_listing(slotted, account_holders(self.bank.accounts), "slot_start")
 
     def _judge(self, slots: DataFrame) -> DataFrame:
         window = F.window("slot_start", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+        windows = slots.withColumn("window_start", window.start)
         return (
-            add_up_totals(slots.withColumn("window_start", window.start), "customer_id", "window_start")
+            add_up_totals(windows, "customer_id", "window_start")
             .withColumnRenamed("total_transactions", "deposits")
             .where(F.col("total_amount") > self.limit)
         )

@@ -1,20 +1,23 @@
 """The stored tables in which feeds remember what they have seen and concluded."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.schemas import INSTANT
+from ledgerlight.functions.dates import day_of, instant
+from ledgerlight.operators.joins import fits_broadcast
+from ledgerlight.schemas import DAY, INSTANT
 from ledgerlight.storage.tables import StoredTable
 
-SIGN = "sign"
+_DAY = "_day"
+_SIGN = "_sign"
 
 
 @dataclass(frozen=True)
 class Span:
-    """The earliest and latest posting time of some rows, as literals that reach a Parquet scan."""
+    """A stretch of time with both ends included, as literals that reach a Parquet scan."""
 
     first: Column
     last: Column
@@ -29,57 +32,93 @@ class Span:
         """The span with a margin at both ends."""
         return Span(self.first - margin, self.last + margin)
 
+    def onward(self) -> "Span":
+        """The span and all time after it."""
+        return Span(self.first, instant(datetime.max))
+
     def contains(self, column: str) -> Column:
         """Whether a timestamp lies in the span."""
         return F.col(column).between(self.first, self.last)
 
 
-class Landing:
-    """The transactions that a feed has seen, each once however often it was delivered."""
+class TimedLog:
+    """Rows appended batch by batch, of which a stretch of time can be read without the rest.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Spark skips Parquet row groups by a date, but not by a zoneless timestamp. So each row is
+    stored with the day of its ``time`` column, and in the order of that day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str = "posted_at"):
         self.table = StoredTable(spark, path)
+        self.time = time
+
+    def exists(self) -> bool:
+        """Whether any batch has been stored."""
+        return self.table.exists()
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Store a batch, unless one with this label is there already."""
+        dated = rows.withColumn(_DAY, day_of(self.time))
+        self.table.append(dated.sortWithinPartitions(_DAY), label)
+
+    def batch(self, label: str) -> DataFrame:
+        """The rows of one batch."""
+        return self.table.read_labelled(label).drop(_DAY)
+
+    def read(self, span: Span | None = None) -> DataFrame:
+        """All rows, or only those in the span."""
+        rows = self.table.read()
+        if span is not None:
+            on_its_days = F.col(_DAY).between(span.first.cast(DAY), span.last.cast(DAY))
+            rows = rows.where(on_its_days & span.contains(self.time))
+        return rows.drop(_DAY)
+
+
+class Landing(TimedLog):
+    """The transactions that a feed has seen, each once however often it was delivered."""
 
     def land(self, batch: DataFrame, label: str) -> DataFrame:
         """Store the batch's transactions that are new, and return them."""
         if not self.table.has(label):
             unseen = batch.distinct()
-            if self.table.exists():
-                # A copy has the same posting time, so only that stretch of history can hold it.
-                seen = self.during(Span.of(batch)).select("transaction_id")
-                unseen = unseen.join(seen, "transaction_id", "left_anti")
-            self.table.append(unseen.sortWithinPartitions("posted_at"), label)
-        return self.table.read_labelled(label)
+            if self.exists():
+                unseen = unseen.join(self._ids_like(batch), "transaction_id", "left_anti")
+            self.append(unseen, label)
+        return self.batch(label)
 
-    def during(self, span: Span) -> DataFrame:
-        """The landed transactions posted in the span. The files are sorted to skip the rest."""
-        return self.table.read().where(span.contains("posted_at"))
+    def _ids_like(self, batch: DataFrame) -> DataFrame:
+        """The landed ids that the batch could repeat. A copy has the same posting time."""
+        landed = self.read(Span.of(batch)).select("transaction_id")
+        arriving = batch.select("transaction_id")
+        if fits_broadcast(arriving):
+            # One late row makes a small batch span weeks. That history is then read, not shuffled.
+            return landed.join(arriving, "transaction_id", "left_semi")
+        return landed
 
 
 class RevisedTable:
     """A table kept as a log of rows added and withdrawn, so a batch writes only what it changes."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.log = StoredTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, time: str = "posted_at"):
+        self.log = TimedLog(spark, path, time)
 
     def exists(self) -> bool:
         """Whether any revision has been stored."""
         return self.log.exists()
 
-    def read(self) -> DataFrame:
-        """The rows in force. A filter on any column is applied while the log is scanned."""
-        entries = self.log.read()
-        columns = entries.drop(SIGN).columns
-        return entries.groupBy(*columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0).drop(SIGN)
+    def read(self, span: Span | None = None) -> DataFrame:
+        """The rows in force, or only those in the span."""
+        return _net(self.log.read(span)).drop(_SIGN)
 
     def revise(self, old: DataFrame | None, new: DataFrame, label: str) -> None:
         """Put the ``new`` rows in place of the ``old``. Rows that are in both aren't written."""
-        entries = new.withColumn(SIGN, F.lit(1).cast("long"))
+        entries = new.withColumn(_SIGN, F.lit(1).cast("long"))
         if old is not None:
-            entries = (
-                entries.unionByName(old.withColumn(SIGN, F.lit(-1)))
-                .groupBy(*new.columns)
-                .agg(F.sum(SIGN).alias(SIGN))
-                .where(F.col(SIGN) != 0)
-            )
+            entries = _net(entries.unionByName(old.withColumn(_SIGN, F.lit(-1))))
         self.log.append(entries, label)
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    """What is left once each withdrawal has cancelled the addition of the same row."""
+    rows = entries.groupBy(*entries.drop(_SIGN).columns).agg(F.sum(_SIGN).alias(_SIGN))
+    return rows.where(F.col(_SIGN) != 0)

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.ledger import is_payment
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.schemas import TRANSACTIONS
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.streaming.feed import Feed
@@ -42,9 +43,9 @@ class UnmatchedTransferFeed(Feed):
         pending, reopened = legs.where(is_payment()), None
         heavy = HeavyKeys(pending.withColumn("slot", self._slot(1)), _MATCH_KEY)
         if self.unmatched.exists():
-            reopened = self.unmatched.read().where(reach.contains("posted_at"))
+            reopened = self.unmatched.read(reach)
             pending = pending.unionByName(reopened)
-        credits = self.legs.during(reach).where(F.col("amount") > 0)
+        credits = self.legs.read(reach).where(F.col("amount") > 0)
         self.unmatched.revise(reopened, self._unconfirmed(pending, credits, heavy), label)
 
     def read(self) -> DataFrame:

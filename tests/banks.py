@@ -99,6 +99,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     def details() -> tuple:
         return pick(_REGIONS), pick(_MANAGERS), pick(_AUDITS), pick(_FLAGS)
 
+    def holding() -> tuple:
+        return pick(_ACCOUNTS[:9]), pick(_CUSTOMERS[:5])
+
     states = [details() for _ in range(4)]
     tables = {
         "bank_customer": [
@@ -127,8 +130,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             for number in range(90)
         ],
         "account_changes": [
-            (n, pick(_ACCOUNTS[:9]), pick(_CUSTOMERS[:5]), pick([1, 2, None]), pick("IUDd"), moment())
-            for n in range(40)
+            (number, *holding(), pick([1, 2, None]), pick("IUDd"), moment()) for number in range(40)
         ],
     }
     for rows in tables.values():
@@ -164,5 +166,6 @@ def _odd_ledger(draw: random.Random, account, moment) -> list[Transaction]:
         rows.append(pick([again, opposite]))
     for quiet_account in range(100, 112):
         sizes = ["250000"] if quiet_account == 100 else _SIZES[:8]
-        rows += [entry(next(numbers), quiet_account, pick(sizes), moment(), "CASH") for _ in range(2)]
+        for _ in range(2):
+            rows.append(entry(next(numbers), quiet_account, pick(sizes), moment(), "CASH"))
     return rows

@@ -8,8 +8,10 @@ from ledgerlight.cli import main
 from ledgerlight.config import load_config
 from ledgerlight.plans.branch_summary import SUMMARY_TABLE, branch_summary_wide
 from ledgerlight.queries import all_queries, sql_definition
+from ledgerlight.schemas import BRANCH_SUMMARY_TARGET
+from ledgerlight.sources.folder import BankTables
 from ledgerlight.sources.jdbc import JdbcTable
-from tests.banks import DAY
+from tests.banks import DAY, entry, write_bank
 from tests.comparison import assert_matches_sql, assert_rows
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "reports.toml")
@@ -26,7 +28,7 @@ def test_the_password_comes_from_the_environment(monkeypatch):
     assert config.source.password == "made-up"
     assert "made-up" not in repr(config)
     assert config.source.tables == {
-        "bank_transaction": JdbcTable("ledger_entries", "transaction_id", 64)
+        "bank_transaction": JdbcTable("ledger_entries", "transaction_id", 64, balanced=True)
     }
 
 
@@ -35,6 +37,7 @@ def test_the_password_comes_from_the_environment(monkeypatch):
     [
         ("source.folder = 'in'", "target"),
         ("source.folder = 'in'\ntarget.folder = 'out'\nwdie = true", "wdie"),
+        ("source.folder = 'in'\ntarget.folder = 'out'\ndetails_join = 'full'", "full"),
         ("source.url = 'jdbc:x'\nsource.tables.loans.name = 'L'\ntarget.folder = 'out'", "loans"),
     ],
 )
@@ -52,10 +55,37 @@ def test_the_reports_run_from_a_file(spark, odd_folder, tmp_path):
     assert_matches_sql(spark.table(SUMMARY_TABLE), sql_definition(branch_summary_wide), odd_folder)
 
 
+def test_a_reloaded_summary_is_refreshed_without_the_ledger(spark, make_bank, tmp_path, capsys):
+    bank = make_bank(
+        bank_transaction=[entry(1, 2, 5)], bank_account=[(2, 1, 3)], bank_branch=[(3, "A")]
+    )
+    path = tmp_path / "job.toml"
+    path.write_text(f"source.folder = '{bank.folder}'\ntarget.folder = '{tmp_path}'")
+    main(["reload", str(path)])
+    assert_rows(spark.table(SUMMARY_TABLE), [(3, "A", 1, 5.0, None, None)])
+    reloaded = {Path(file).name for file in spark.table(SUMMARY_TABLE).inputFiles()}
+
+    write_bank(Path(bank.folder), branch_operational_details=[(3, "East", "Kim", DAY, "Y")])
+    main(["refresh", str(path)])
+    assert_rows(spark.table(SUMMARY_TABLE), [(3, "A", 1, 5.0, "East", DAY)])
+    assert spark.table(SUMMARY_TABLE).schema == BRANCH_SUMMARY_TARGET
+
+    main(["obsolete", f"{tmp_path}/{SUMMARY_TABLE}"])
+    assert {Path(file).name for file in capsys.readouterr().out.split()} == reloaded
+
+
+def test_a_snapshot_names_the_folder_that_queries_can_read(spark, make_bank, tmp_path, capsys):
+    folder, path = make_bank(bank_branch=[(3, "A")]).folder, tmp_path / "job.toml"
+    path.write_text(f"source.folder = '{folder}'\ntarget.folder = '{tmp_path}'")
+    main(["snapshot", str(path), f"{tmp_path}/copy"])
+    assert_rows(BankTables(spark, capsys.readouterr().out.strip()).branches, [(3, "A")])
+
+
 def test_a_query_takes_its_settings_and_saves_its_result(spark, make_bank, tmp_path):
     bank = make_bank(branch_operational_details=[(1, "East", "Kim", DAY, "Y")])
     saved = str(tmp_path / "overdue")
-    main(["query", "overdue_branch_audits", bank.folder, "--report-day=2025-03-02", "--save", saved])
+    options = ["--report-day=2025-03-02", "--save", saved]
+    main(["query", "overdue_branch_audits", bank.folder, *options])
     assert_rows(spark.read.parquet(saved), [(1, DAY, 366, 0, 0, 1)])
 
 

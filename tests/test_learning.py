@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from ledgerlight import learning
 from ledgerlight.learning.anomalies import SURPRISES
 from ledgerlight.learning.forecast import HISTORY_END, daily_volumes, forecast_volumes
-from ledgerlight.learning.risk import customer_features, fit_risk_model, score_customers, with_labels
+from ledgerlight.learning.risk import (
+    customer_features,
+    fit_risk_model,
+    score_customers,
+    with_labels,
+)
 from ledgerlight.queries import queries_in
 from ledgerlight.sources.folder import BankTables
 from tests.banks import NOON, entry
@@ -109,7 +114,9 @@ def test_segments_are_compact(spark, request, bank):
     points = np.log1p(segmented.drop(columns=["customer_id", "segment"]).astype(float))
     points = (points - points.mean()) / points.std()
     means = points.groupby(segmented.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame(
+        {number: ((points - mean) ** 2).sum(axis=1) for number, mean in means.iterrows()}
+    )
     within = ((points - means.loc[segmented.segment].to_numpy()) ** 2).to_numpy().sum()
     assert set(segmented.segment) <= set(range(6))
     assert (distances.idxmin(axis=1) == segmented.segment).mean() >= 0.95

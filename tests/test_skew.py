@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import join_once, spread_join
 from ledgerlight.operators.ordered import next_values, previous_values, running_sums
 from ledgerlight.operators.rows import repeat_rows
-from ledgerlight.operators.skew import HeavyKeys, spread_join
+from ledgerlight.operators.skew import Groups, HeavyKeys
 from tests.comparison import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -52,6 +53,36 @@ def test_a_spread_join_refuses_to_keep_unmatched_lookup_rows(facts):
         spread_join(facts, facts, ["key"], "full")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(
+    ("kept", "repeated", "copies"),
+    [("key > 7", "id < 100", 2), ("true", "id < 100", 2), ("true", "id = 3", 2000)],
+    ids=["no heavy key", "heavy keys", "heavy copies"],
+)
+def test_joining_once_equals_counting_and_then_joining(spark, facts, how, kept, repeated, copies):
+    times = F.when(F.expr(repeated), copies).otherwise(1)
+    counted = facts.where(kept).withColumn("copies", times)
+    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (None, "c"), (11, "d")], ["key", "label"])
+    joined = join_once(repeat_rows(counted, "copies"), lookup, ["key"], "id", how)
+    assert rows_of(joined) == rows_of(counted.join(lookup, "key", how))
+
+
+def test_joining_once_spreads_a_heavy_key(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    one_key = spark.range(8000).selectExpr("id div 8000 AS key", "id")
+    joined = join_once(one_key, spark.range(1).toDF("key"), ["key"], "id")
+    assert largest_task_share(joined) < 0.35
+
+
+def test_a_step_on_groups_gives_what_it_gives_on_all_rows(facts):
+    def step(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.count("*"), F.sum("value"))
+
+    groups = Groups.of(facts.union(facts), ["key"]).distinct()
+    assert_rows(groups.heavy.select("key").distinct(), [(7,), (None,)])
+    assert rows_of(groups.transform(step).rows()) == rows_of(step(facts))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_sums_equal_a_plain_window(facts, keys):
     order = [F.desc("value"), "id"]
@@ -59,15 +90,17 @@ def test_running_sums_equal_a_plain_window(facts, keys):
     expected = facts.withColumns(
         {"place": F.row_number().over(window), "sum": F.sum(F.zeroifnull("value")).over(window)}
     )
-    summed = running_sums(facts, keys, order, {"place": F.lit(1), "sum": F.col("value")})
+    summed = running_sums(Groups.of(facts, keys), order, {"place": F.lit(1), "sum": F.col("value")})
     assert rows_of(summed) == rows_of(expected)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize(("operator", "plain"), [(previous_values, F.lag), (next_values, F.lead)])
 def test_neighbours_equal_a_plain_window(facts, keys, operator, plain):
-    expected = facts.withColumn("next_to", plain("value").over(Window.partitionBy(*keys).orderBy("id")))
-    assert rows_of(operator(facts, keys, ["id"], {"next_to": "value"})) == rows_of(expected)
+    window = Window.partitionBy(*keys).orderBy("id")
+    expected = facts.withColumn("next_to", plain("value").over(window))
+    paired = operator(Groups.of(facts, keys), ["id"], {"next_to": "value"})
+    assert rows_of(paired) == rows_of(expected)
 
 
 def test_many_copies_are_made_by_several_tasks(spark):

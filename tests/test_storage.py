@@ -1,4 +1,4 @@
-"""Stored tables show each write whole or not at all, and scratch space stays in the shared folder."""
+"""Stored tables show a write whole or not at all, and scratch space is in the shared folder."""
 
 from pathlib import Path
 from unittest.mock import MagicMock, call
@@ -6,7 +6,7 @@ from unittest.mock import MagicMock, call
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlight.storage.catalog import DeltaTable, Target
+from ledgerlight.storage.catalog import Target
 from ledgerlight.storage.scratch import Scratch, shared_folder
 from ledgerlight.storage.tables import PartitionedTable, StoredTable
 from tests.comparison import assert_rows
@@ -53,10 +53,21 @@ def test_a_label_is_applied_once_even_after_compaction(spark, table):
     table.append(spark.range(1), "b")
     assert_rows(table.read(), [(0,), (0,)])
     assert table.notes() == {"last": "b"}
-    assert sorted(Path(folder).name for folder in table.superseded()) == [
-        "000001-part-a",
-        "000002-part-b",
-    ]
+    obsolete = {Path(file).parent.name for file in table.obsolete_files()}
+    assert obsolete == {"000001-part-a", "000002-part-b"}
+
+
+def test_removing_the_obsolete_files_loses_neither_rows_nor_labels(spark, table):
+    table.replace(spark.range(1), "opening")
+    table.replace(spark.range(5, 6))
+    table.append(spark.range(6, 7))
+    for file in table.obsolete_files():
+        Path(file).unlink()
+
+    reopened = StoredTable(spark, table.path)
+    reopened.replace(spark.range(1), "opening")
+    assert_rows(reopened.read(), [(5,), (6,)])
+    assert reopened.obsolete_files() == []
 
 
 def test_a_label_cannot_name_another_folder(spark, table):
@@ -86,17 +97,17 @@ def test_readers_by_name_follow_finished_writes_only(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("address", "last_call"),
-    [("reports.summary", "saveAsTable"), ("/lake/summary", "save")],
+    ("folder", "address", "last_call"),
+    [(None, "reports.summary", "saveAsTable"), ("/lake", "/lake/summary", "save")],
 )
-def test_a_delta_table_is_overwritten_together_with_its_schema(spark, address, last_call):
+def test_a_delta_table_is_overwritten_together_with_its_schema(spark, folder, address, last_call):
     rows = MagicMock()
-    DeltaTable(spark, address).replace(rows)
+    Target(folder, "delta", database="reports").table(spark, "summary").replace(rows)
     writer = call.format("delta").mode("overwrite").option("overwriteSchema", "true")
     assert rows.write.mock_calls == getattr(writer, last_call)(address).call_list()
 
 
-@pytest.mark.parametrize("settings", [{}, {"folder": "/x", "format": "delta"}, {"format": "csv"}])
+@pytest.mark.parametrize("settings", [{}, {"format": "csv"}, {"folder": "/x", "format": "csv"}])
 def test_an_inconsistent_target_is_refused(settings):
     with pytest.raises(ValueError, match="target"):
         Target(**settings)

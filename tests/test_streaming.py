@@ -13,6 +13,7 @@ from ledgerlight.queries import sql_definition
 from ledgerlight.schemas import DETAIL_CHANGES, TRANSACTIONS
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.streaming.bursts import BurstFeed
+from ledgerlight.streaming.state import Span, TimedLog
 from tests.banks import MICROSECOND, NOON, entry, odd_tables, payment, write_table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import stopped_while_writing
@@ -59,6 +60,19 @@ def test_a_feed_without_any_file_has_an_empty_result(spark, empty_folder, tmp_pa
     assert_rows(streaming.stream_daily_control_totals(spark, str(tmp_path / "bank")), [])
 
 
+def test_a_stretch_of_a_log_is_read_without_the_other_days(spark, make_bank, tmp_path):
+    ledger = [entry(n, 1, 5, NOON + timedelta(hours=n)) for n in range(-2, 48)]
+    transactions = make_bank(bank_transaction=ledger).transactions
+    log = TimedLog(spark, str(tmp_path / "log"))
+    for day in (1, 2, 3):
+        log.append(transactions.where(f"day(posted_at) = {day}"), f"day-{day}")
+
+    around_noon = log.read(Span.of(transactions.where("transaction_id IN (-1, 1)")))
+    assert sorted(row.transaction_id for row in around_noon.collect()) == [-1, 0, 1]
+    scan = around_noon._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == log.batch("day-1").count()
+
+
 def test_a_late_debit_unites_two_runs_in_a_running_feed(spark, empty_folder, tmp_path):
     times = [NOON + timedelta(minutes=30 * step) for step in range(8)]
     debits = [entry(n, 1, -1, at) for n, at in enumerate([*times[:7], times[7] + MICROSECOND])]

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.dates import instant
 from ledgerlight.functions.text import TRANSACTION_TYPES, known_type
 from ledgerlight.operators.ledger import distinct_transactions
+from ledgerlight.operators.rows import count_copies
 from ledgerlight.sources.folder import BankTables
+from ledgerlight.storage.scratch import materialize
 
 # Transactions posted on or after this day are held out to test the model.
 TEST_FROM = date(2024, 10, 1)
@@ -33,30 +35,35 @@ def _clues() -> Column:
     }
     tags = [F.concat_ws(":", F.lit(name), *parts) for name, parts in shapes.items()]
     words = F.regexp_extract_all(F.lower(F.coalesce("memo", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    return F.concat(F.array(*tags), words).alias("clues")
+    return F.concat(F.array(*tags), words)
 
 
 def fit_type_model(transactions: DataFrame) -> PipelineModel:
-    """A naive Bayes classifier, learned in one pass over the transactions with a known type."""
+    """A naive Bayes classifier, learned in one pass over the transactions with a known type.
+
+    All that it needs is how often each clue goes with each type, so it is fitted to those counts.
+    """
     typed = transactions.where(known_type().isNotNull())
     label = F.array_position(F.lit(list(TRANSACTION_TYPES)), known_type()) - 1
-    examples = distinct_transactions(typed, *_EVIDENCE, label=label).select("label", _clues())
+    examples = distinct_transactions(typed, *_EVIDENCE, label=label)
+    sightings = examples.select("label", F.explode(F.array_distinct(_clues())).alias("clue"))
+    counts = materialize(count_copies(sightings)).select("label", F.array("clue"), "copies")
     # One example without clues for each type keeps all six in the model, even if never seen.
     every_type = transactions.sparkSession.range(len(TRANSACTION_TYPES), numPartitions=1)
-    no_clues = F.array().cast("array<string>").alias("clues")
-    examples = every_type.select(F.col("id").alias("label"), no_clues).unionByName(examples)
+    counts = counts.union(every_type.select("id", F.array(), F.lit(1)))
+
     hashing = HashingTF(
         inputCol="clues", outputCol="features", numFeatures=_CLUE_BUCKETS, binary=True
     )
-    classify = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
-    return Pipeline(stages=[hashing, classify]).fit(examples)
+    classify = NaiveBayes(smoothing=0.1, weightCol="copies", probabilityCol="", rawPredictionCol="")
+    return Pipeline(stages=[hashing, classify]).fit(counts.toDF("label", "clues", "copies"))
 
 
 def propose_types(model: PipelineModel, transactions: DataFrame) -> DataFrame:
     """Each transaction once, with its ``known_type``, if any, and the ``predicted_type``."""
     entries = distinct_transactions(transactions, *_EVIDENCE, known_type=known_type())
     predicted = F.lit(list(TRANSACTION_TYPES))[F.col("prediction").cast("int")]
-    return model.transform(entries.select("transaction_id", "known_type", _clues())).select(
+    return model.transform(entries.withColumn("clues", _clues())).select(
         "transaction_id", "known_type", predicted.alias("predicted_type")
     )
 

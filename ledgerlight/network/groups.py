@@ -44,7 +44,8 @@ def find_rings(transactions: DataFrame, at_least: int = 10_000) -> DataFrame:
         .groupBy(F.col("payer").alias("source"), F.col("payee").alias("target"))
         .agg(total("value").alias("value"))
     )
-    components = strong_components(links)
+    payers = links.select(F.col("source").alias("node")).distinct()
+    components = materialize(strong_components(payers, links).select("node", "component"))
     placed = links
     for end in ("source", "target"):
         places = components.toDF(end, f"{end}_ring")

@@ -1,38 +1,64 @@
 """Connected and strongly connected components of a graph given as ``source`` and ``target`` ids.
 
-Every node learns the smallest id among the nodes that reach it, and among those it reaches. Where
-the two agree, the node lies on a cycle with that one, and is merged into it. Once the labels have
-settled, a link between differently labelled nodes is on no cycle, and is dropped. This repeats on
-the shrunken graph until no link is left. Without direction one label is enough, and nodes can be
-merged before it has settled.
+Both searches shrink the graph. Each node learns the smallest id around it as its label, nodes that
+prove to share a component are merged, and the same is done on the links that remain. Every
+shrinking is written down, so a lost executor costs no more than the current one.
 
 Ids are scrambled first, so that a chain of rising ids is no harder than any other. A long chain
 then takes a number of passes that grows with the logarithm of its length.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.skew import HeavyKeys
-from ledgerlight.storage.scratch import Scratch
+from ledgerlight.storage.scratch import Scratch, materialize
 
 # How many links a label travels between two writes.
 _STEPS_PER_PASS = 5
 # Labels that are still moving after this many passes are used for merging, and then start afresh.
 _FIRST_PASS_BUDGET = 24
 
-
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each row with a ``node`` a ``component`` that it shares with all it is linked to."""
-    members = _merge_until_unlinked(links, directed=False)
-    component = F.coalesce("component", _scrambled("node"))
-    return nodes.join(members, "node", "left").withColumn("component", component)
+_ENDS = ("source", "target")
+_LABEL_KEY = ("backward", "node")
 
 
-def strong_components(links: DataFrame) -> DataFrame:
-    """A ``component`` per ``node``, shared by nodes that reach each other. Loners may be absent."""
-    return _merge_until_unlinked(links, directed=True)
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each row with a ``node`` a ``component`` that it shares with all it is linked to.
+
+    A node is in the same component as any label that reaches it, so labels needn't settle.
+    """
+    links, merges = _scrambled_links(links), []
+    while not merges or not links.isEmpty():
+        routes = _routes(links, directed=False)
+        labels = _hand_on(routes, _first_labels(routes), HeavyKeys(routes, _LABEL_KEY))
+        merges.append(materialize(labels.select("node", F.col("label").alias("merged"))))
+        links = materialize(_between_merged(_with_both_ends(links, merges[-1])))
+    return _place(nodes, merges)
+
+
+def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each row with a ``node`` a ``component``, shared by nodes that reach each other.
+
+    A node gets two labels: the smallest id that reaches it, and the smallest that it reaches. If
+    they agree, it lies on a cycle with that id. And once the labels have settled, a link between
+    differently labelled nodes is on no cycle.
+    """
+    links, merges, budget = _scrambled_links(links), [], _FIRST_PASS_BUDGET
+    while not merges or not links.isEmpty():
+        routes = materialize(_routes(_without_dead_ends(links), directed=True))
+        labels, settled = _settle(routes, budget)
+        merges.append(materialize(_verdicts(labels)))
+        judged = _with_both_ends(links, merges[-1])
+        if settled:
+            judged = judged.where(F.col("source_labels") == F.col("target_labels"))
+        else:
+            budget *= 2
+        links = materialize(_between_merged(judged))
+    return _place(nodes, merges)
 
 
 def _scrambled(column: str) -> Column:
@@ -40,43 +66,17 @@ def _scrambled(column: str) -> Column:
     return F.xxhash64(F.col(column).cast("long"))
 
 
-def _merge_until_unlinked(links: DataFrame, directed: bool) -> DataFrame:
-    link_store, route_store, label_store, member_store = (
-        Scratch(links.sparkSession) for _ in range(4)
-    )
-    members = (
-        links.select(F.explode(F.array("source", "target")).alias("node"))
-        .distinct()
-        .withColumn("component", _scrambled("node"))
-    )
-    links = links.select(*[_scrambled(end).alias(end) for end in ("source", "target")])
-    budget = _FIRST_PASS_BUDGET
-    while True:
-        links = link_store.save(links.where(F.col("source") != F.col("target")).distinct())
-        if links.isEmpty():
-            return member_store.save(members)
-        if directed:
-            links = link_store.save(_without_dead_ends(links))
-        routes = route_store.save(_routes(links, directed))
-        labels, settled = _smallest_labels(routes, label_store, budget if directed else 1)
-        budget = budget if settled else budget * 2
-
-        verdicts = route_store.save(_verdicts(labels))
-        links = _relink(links, verdicts, drop_across=directed and settled)
-        merges = verdicts.select(F.col("node").alias("component"), "merged")
-        members = member_store.save(
-            spread_join(members, merges, ["component"], "left").select(
-                "node", F.coalesce("merged", "component").alias("component")
-            )
-        )
+def _scrambled_links(links: DataFrame) -> DataFrame:
+    return links.select(*[_scrambled(end).alias(end) for end in _ENDS])
 
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:
     """Drop links from nodes that nothing enters, and into nodes that nothing leaves."""
-    entered = links.select(F.col("target").alias("source")).distinct()
-    left = links.select(F.col("source").alias("target")).distinct()
-    onward = spread_join(links, entered, ["source"], "left_semi")
-    return spread_join(onward, left, ["target"], "left_semi", HeavyKeys(links, ["target"]))
+    kept = links
+    for end, opposite in zip(_ENDS, reversed(_ENDS), strict=True):
+        continued = links.select(F.col(opposite).alias(end)).distinct()
+        kept = spread_join(kept, continued, [end], "left_semi", HeavyKeys(links, [end]))
+    return kept
 
 
 def _routes(links: DataFrame, directed: bool) -> DataFrame:
@@ -84,57 +84,80 @@ def _routes(links: DataFrame, directed: bool) -> DataFrame:
 
     def route(backward: bool, node: str, receiver: str) -> Column:
         return F.struct(
-            F.lit(backward and directed).alias("backward"),
+            F.lit(backward).alias("backward"),
             F.col(node).alias("node"),
             F.col(receiver).alias("receiver"),
         )
 
-    along = [route(False, "source", "target"), route(True, "target", "source")]
-    stay = [route(backward, end, end) for backward in (False, True) for end in ("source", "target")]
-    return links.select(F.inline(F.array(*along, *stay))).distinct()
+    moves = [route(False, "source", "target"), route(directed, "target", "source")]
+    stays = [route(backward, end, end) for backward in {False, directed} for end in _ENDS]
+    return links.select(F.inline(F.array(*moves, *stays))).distinct()
 
 
-def _smallest_labels(routes: DataFrame, store: Scratch, budget: int) -> tuple[DataFrame, bool]:
-    """Each node's ``label`` per direction after up to ``budget`` passes, and if all are final."""
-    key = ["backward", "node"]
-    hubs = HeavyKeys(routes, key)
-    own_label = F.when(F.col("node") == F.col("receiver"), F.col("label"))
+def _first_labels(routes: DataFrame) -> DataFrame:
+    return _smallest(routes.withColumn("label", F.col("node")))
+
+
+def _smallest(offers: DataFrame) -> DataFrame:
+    """Each receiver with the smallest ``label`` on offer, and if that has ``moved`` in just now."""
+    own_label = F.min(F.when(F.col("node") == F.col("receiver"), F.col("label")))
+    return offers.groupBy("backward", F.col("receiver").alias("node")).agg(
+        F.min("label").alias("label"), (F.min("label") < own_label).alias("moved")
+    )
 
-    def smallest(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("backward", F.col("receiver").alias("node")).agg(
-            F.min("label").alias("label"), (F.min("label") < F.min(own_label)).alias("moved")
-        )
 
-    labels = smallest(routes.withColumn("label", F.col("node")))
-    for passes in range(1, budget + 1):
-        for _ in range(_STEPS_PER_PASS):
-            labels = smallest(spread_join(routes, labels, key, heavy=hubs))
-        labels = store.save(labels)
-        if passes == budget:
-            break
+def _hand_on(routes: DataFrame, labels: DataFrame, hubs: HeavyKeys) -> DataFrame:
+    """The labels after one pass. Its steps are one Spark query, and share a shuffle of routes."""
+    for _ in range(_STEPS_PER_PASS):
+        labels = _smallest(spread_join(routes, labels, _LABEL_KEY, heavy=hubs))
+    return labels
+
+
+def _settle(routes: DataFrame, budget: int) -> tuple[DataFrame, bool]:
+    """The labels after up to ``budget`` passes, and whether they are final."""
+    store, hubs = Scratch(routes.sparkSession), HeavyKeys(routes, _LABEL_KEY)
+    labels = _first_labels(routes)
+    for _ in range(budget):
+        labels = store.save(_hand_on(routes, labels, hubs))
         if labels.where("moved").isEmpty():
             return labels, True
         # A shortcut: whatever reaches a node's label also reaches the node.
-        askers = labels.select("backward", "label", "node").toDF(*key, "asker")
-        answers = spread_join(askers, labels, key)
+        askers = labels.select("backward", "label", "node").toDF(*_LABEL_KEY, "asker")
+        answers = spread_join(askers, labels, _LABEL_KEY)
         labels = answers.select("backward", F.col("asker").alias("node"), "label")
     return labels, False
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
-    """Per node, its labels as one ``signature``, and the node it is ``merged`` into, or itself."""
+    """Per node, its two ``labels`` and the node that it is ``merged`` into, or itself."""
     label, backward = F.col("label"), F.col("backward")
-    signature = F.array(F.min(F.when(~backward, label)), F.min(F.when(backward, label)))
+    both = F.array(F.min(F.when(~backward, label)), F.min(F.when(backward, label)))
     merged = F.when(F.min(label) == F.max(label), F.min(label)).otherwise(F.col("node"))
-    return labels.groupBy("node").agg(signature.alias("signature"), merged.alias("merged"))
-
-
-def _relink(links: DataFrame, verdicts: DataFrame, drop_across: bool) -> DataFrame:
-    """The links between merged nodes; with ``drop_across``, only those within a signature."""
-    relinked = links
-    for end in ("source", "target"):
-        verdict = verdicts.toDF(end, f"{end}_signature", f"{end}_merged")
-        relinked = spread_join(relinked, verdict, [end], heavy=HeavyKeys(links, [end]))
-    if drop_across:
-        relinked = relinked.where(F.col("source_signature") == F.col("target_signature"))
-    return relinked.select("source_merged", "target_merged").toDF("source", "target")
+    return labels.groupBy("node").agg(both.alias("labels"), merged.alias("merged"))
+
+
+def _with_both_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links with the other columns of their two nodes, as ``source_*`` and ``target_*``."""
+    joined = links
+    for end in _ENDS:
+        names = [end if name == "node" else f"{end}_{name}" for name in nodes.columns]
+        joined = spread_join(joined, nodes.toDF(*names), [end], heavy=HeavyKeys(links, [end]))
+    return joined
+
+
+def _between_merged(links: DataFrame) -> DataFrame:
+    """The links that remain after the merges, each once."""
+    shrunken = links.select("source_merged", "target_merged").toDF(*_ENDS)
+    return shrunken.where(F.col("source") != F.col("target")).distinct()
+
+
+def _place(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Follow each node through all merges. The late ones are the smallest, and are joined first."""
+
+    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        onward = later.select(F.col("node").alias("merged"), F.col("merged").alias("onward"))
+        joined = spread_join(earlier, onward, ["merged"], "left")
+        return joined.withColumn("merged", F.coalesce("onward", "merged")).drop("onward")
+
+    unmerged = nodes.withColumn("merged", _scrambled("node"))
+    return reduce(follow, [*reversed(merges), unmerged]).withColumnRenamed("merged", "component")

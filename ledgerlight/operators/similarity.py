@@ -25,7 +25,9 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 16) -> Da
     paired with itself too. A bucket with more than ``bucket_size`` anchors is cut further; this
     changes the work done, and never the result.
     """
-    entries, matches = _whole_texts(texts.select("block", "text").distinct(), max_edits), []
+    texts = texts.select("block", "text").distinct()
+    entries = _whole_texts(texts, max_edits)
+    matches = [texts.withColumns({"other_text": F.col("text"), "edits": F.lit(0)})]
     while True:
         entries = materialize(_take_out_segment(entries, max_edits))
         heavy = HeavyKeys(entries, ["bucket"])
@@ -96,10 +98,12 @@ def _compare(entries: DataFrame, crowded: DataFrame, heavy: HeavyKeys, max_edits
         "bucket", F.col("block").alias("anchor_block"), F.col("text").alias("anchor")
     )
     anchors = spread_join(anchors, crowded, ["bucket"], "left_anti", heavy)
+    # Two texts of one length probe each other, and either of the two comparisons will do.
+    is_later = (F.length("text") > F.length("anchor")) | (F.col("text") > F.col("anchor"))
     edits = F.levenshtein("text", "anchor", max_edits)
     return (
         spread_join(entries.select("bucket", "block", "text"), anchors, ["bucket"], heavy=heavy)
-        .where((F.col("block") == F.col("anchor_block")) & (edits >= 0))
+        .where((F.col("block") == F.col("anchor_block")) & is_later & (edits >= 0))
         .select(
             "block",
             F.least("text", "anchor").alias("text"),

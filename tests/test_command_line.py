@@ -14,7 +14,8 @@ from ledgerlight.sources.jdbc import JdbcTable
 from tests.banks import DAY, entry, write_bank
 from tests.comparison import assert_matches_sql, assert_rows
 
-EXAMPLE = str(Path(__file__).parents[1] / "examples" / "reports.toml")
+ROOT = Path(__file__).parents[1]
+EXAMPLE = str(ROOT / "examples" / "reports.toml")
 
 
 def test_the_password_comes_from_the_environment(monkeypatch):
@@ -93,3 +94,8 @@ def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert all_queries().keys() <= set(capsys.readouterr().out.split())
+
+
+def test_the_documentation_gives_the_purpose_of_every_query():
+    listing = (ROOT / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in all_queries().items() if query.__doc__ not in listing] == []

@@ -7,8 +7,12 @@ from ledgerlight.functions.money import total
 from ledgerlight.operators.rows import latest_rows
 from ledgerlight.plans.branch_summary import BRANCH_KEY, TOTALS_COLUMNS, total_by_branch
 from ledgerlight.schemas import MONEY_TOTAL
+from ledgerlight.sources.folder import BankTables
+from ledgerlight.storage.scratch import new_folder
 from ledgerlight.storage.tables import StoredTable
 
+TOTALS_TABLE = "cumulative_branch_totals"
+
 
 class CumulativeTotals:
     """A stored table of totals per branch id and name.
@@ -67,3 +71,14 @@ class CumulativeTotals:
             F.coalesce(opening + added, opening, added).alias("total_amount"),
             action.alias("merge_action"),
         )
+
+
+def branch_totals_add_batch(
+    spark: SparkSession, folder: str, output: str | None = None, batch: str = "first"
+) -> DataFrame:
+    """Add the folder's transactions to the cumulative branch totals, once for each batch name."""
+    bank = BankTables(spark, folder)
+    totals = CumulativeTotals(spark, f"{output or new_folder(spark, 'totals')}/{TOTALS_TABLE}")
+    totals.open_from(bank.stored_report)
+    totals.merge(batch, bank.transactions, bank.accounts, bank.branches)
+    return totals.read()

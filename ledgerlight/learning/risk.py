@@ -1,7 +1,6 @@
 """Which customers analysts are likely to report, learned from the outcomes of earlier cases."""
 
 import logging
-import uuid
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,12 +18,14 @@ from ledgerlight.operators.ledger import (
     decided_outcomes,
     ledger_entries,
 )
-from ledgerlight.progress import logged
 from ledgerlight.sources.folder import BankTables
+from ledgerlight.storage.models import load_model, save_model
 from ledgerlight.storage.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+RISK_MODEL = "customer_risk"
+
 # Cases decided on or after this day are held out to test the model.
 TEST_FROM = date(2025, 3, 1)
 
@@ -109,11 +110,18 @@ def fit_risk_model(labelled: DataFrame) -> PipelineModel:
 
 
 def score_customers(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add ``score``, the chance of a report. The model may come from ``PipelineModel.load``."""
+    """Add ``score``, the chance of a report."""
     score = vector_to_array(F.col("probability"))[1].alias("score")
     return model.transform(features).select(*features.columns, score)
 
 
+def score_with_stored_model(bank: BankTables, output: str) -> DataFrame:
+    """Score every customer with the model that ``customer_risk_model`` last kept in ``output``."""
+    model = load_model(bank.spark, f"{output}/{RISK_MODEL}")
+    features = customer_features(bank.customers, bank.accounts, bank.transactions)
+    return score_customers(model, features).select("customer_id", "score")
+
+
 def customer_risk_model(
     spark: SparkSession, folder: str, output: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
@@ -122,7 +130,5 @@ def customer_risk_model(
     features = customer_features(bank.customers, bank.accounts, bank.transactions)
     labelled = materialize(with_labels(features, bank.customer_reviews, test_from))
     model = fit_risk_model(labelled)
-    path = f"{output or new_folder(spark, 'models')}/customer-risk-{uuid.uuid4().hex}"
-    with logged(log, f"write the model to {path}"):
-        model.save(path)
+    save_model(spark, model, f"{output or new_folder(spark, 'models')}/{RISK_MODEL}")
     return score_customers(model, labelled).select(*_LABEL_COLUMNS, "score")

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +14,10 @@ from ledgerlight import learning
 from ledgerlight.learning.anomalies import SURPRISES
 from ledgerlight.learning.forecast import HISTORY_END, daily_volumes, forecast_volumes
 from ledgerlight.learning.risk import (
-    customer_features,
+    RISK_MODEL,
     fit_risk_model,
     score_customers,
+    score_with_stored_model,
     with_labels,
 )
 from ledgerlight.queries import queries_in
@@ -68,9 +68,9 @@ def test_risk_scores_rank_held_out_customers_and_can_be_repeated_from_the_stored
     assert scored.score.between(0, 1).all()
     assert area_under_roc(scored[scored.subset == "test"]) > 0.85
 
-    (stored,), bank = tmp_path.iterdir(), BankTables(spark, large_folder)
-    features = customer_features(bank.customers, bank.accounts, bank.transactions)
-    again = as_pandas(score_customers(PipelineModel.load(str(stored)), features))
+    unfinished_save = tmp_path / RISK_MODEL / "2"
+    unfinished_save.mkdir()
+    again = as_pandas(score_with_stored_model(BankTables(spark, large_folder), str(tmp_path)))
     in_order = [frame.sort_values("customer_id").score.tolist() for frame in (scored, again)]
     assert in_order[0] == pytest.approx(in_order[1])
 

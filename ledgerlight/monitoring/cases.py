@@ -1,6 +1,6 @@
 """The alerts of all monitors taken together: as cases for analysts, and to judge the monitors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.monitoring.accounts import find_pass_through, find_reactivations
@@ -37,61 +37,60 @@ def raise_alerts(transactions: DataFrame, accounts: DataFrame, customers: DataFr
     return direct.unionByName(held)
 
 
-def open_cases(alerts: DataFrame, customers: DataFrame) -> DataFrame:
+def open_cases(alerts: DataFrame) -> DataFrame:
     """One row per alerted customer, with their alerts counted by rule.
 
     ``rules_fired`` orders the queue better than the number of alerts, which one habit can inflate.
     """
     counts = {f"{rule}_alerts": F.count_if(F.col("rule") == rule) for rule in RULES}
-    cases = alerts.groupBy("customer_id").agg(
+    return alerts.groupBy("customer_id").agg(
         sum((count > 0).cast("int") for count in counts.values()).alias("rules_fired"),
         F.min("alert_date").alias("first_alert_date"),
         F.max("alert_date").alias("last_alert_date"),
         *[count.alias(name) for name, count in counts.items()],
     )
-    named = cases.join(customer_names(customers), "customer_id", "left")
-    return named.select("customer_id", "name", *cases.columns[1:])
 
 
-def judge_rules(alerts: DataFrame, reviews: DataFrame) -> DataFrame:
+def judge_rules(cases: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per rule, and one for ``any_rule``, set against the outcomes of decided cases.
 
     ``precision`` is the reported part of the rule's decided customers. ``recall`` is the part of
     all reported customers that the rule alerts on, and ``only_rule`` counts those that no other
     rule would have found. A ratio is null without customers to take it over.
     """
-    alerted = alerts.dropna(subset="customer_id").groupBy("customer_id")
-    customers = alerted.agg(F.collect_set("rule").alias("rules")).join(
-        decided_outcomes(reviews), "customer_id", "full"
-    )
-    is_decided, is_reported = F.col("is_reported").isNotNull(), F.col("is_reported")
-    fires = {rule: F.array_contains("rules", rule) for rule in RULES}
-    figures = []
-    for rule, fired in {**fires, "any_rule": F.col("rules").isNotNull()}.items():
-        decided, reported = F.count_if(fired & is_decided), F.count_if(fired & is_reported)
-        figures.append(
-            F.struct(
-                F.lit(rule).alias("rule"),
-                F.count_if(fired).alias("alerted"),
-                decided.alias("decided"),
-                reported.alias("reported"),
-                F.count_if(fired & is_reported & (F.size("rules") == 1)).alias("only_rule"),
-                F.try_divide(reported, decided).alias("precision"),
-                F.try_divide(reported, F.count_if(is_reported)).alias("recall"),
-            )
+    is_reported, rules_fired = F.col("is_reported"), F.col("rules_fired")
+
+    def figures(rule: str, fired: Column) -> Column:
+        decided = F.count_if(fired & is_reported.isNotNull())
+        reported = F.count_if(fired & is_reported)
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            F.count_if(fired).alias("alerted"),
+            decided.alias("decided"),
+            reported.alias("reported"),
+            F.count_if(fired & is_reported & (rules_fired == 1)).alias("only_rule"),
+            F.try_divide(reported, decided).alias("precision"),
+            F.try_divide(reported, F.count_if(is_reported)).alias("recall"),
         )
-    return customers.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+    per_rule = [figures(rule, F.col(f"{rule}_alerts") > 0) for rule in RULES]
+    return (
+        cases.dropna(subset="customer_id")
+        .join(decided_outcomes(reviews), "customer_id", "full")
+        .agg(F.array(*per_rule, figures("any_rule", rules_fired > 0)).alias("figures"))
+        .select(F.inline("figures"))
+    )
 
 
 def customer_alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Gather the alerts of five monitors into one case per customer, as a queue for analysts."""
     bank = BankTables(spark, folder)
-    alerts = raise_alerts(bank.transactions, bank.accounts, bank.customers)
-    return open_cases(alerts, bank.customers)
+    cases = open_cases(raise_alerts(bank.transactions, bank.accounts, bank.customers))
+    return customer_names(bank.customers).join(cases, "customer_id", "right")
 
 
 def alert_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each monitor against the cases that analysts have decided."""
     bank = BankTables(spark, folder)
-    alerts = raise_alerts(bank.transactions, bank.accounts, bank.customers)
-    return judge_rules(alerts, bank.customer_reviews)
+    cases = open_cases(raise_alerts(bank.transactions, bank.accounts, bank.customers))
+    return judge_rules(cases, bank.customer_reviews)

@@ -9,7 +9,7 @@ payments matched, along links known to close a cycle.
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import epoch_seconds
@@ -22,6 +22,7 @@ from ledgerlight.storage.scratch import materialize
 
 _CELL = ("period", "band")
 _LINK = (*_CELL, "source", "target")
+_EXTREMES = ("earliest", "latest", "least", "greatest")
 
 
 def find_round_trips(
@@ -38,16 +39,23 @@ def find_round_trips(
     large = payments(transactions, math.floor(at_least * kept_twice))
     legs = materialize(_in_cells(large, within, kept_twice))
     busy_links = HeavyKeys(legs, _LINK)
+    extremes = legs.groupBy(*_LINK).agg(
+        F.min("posted_at"), F.max("posted_at"), F.min("value"), F.max("value")
+    )
 
     def follow(trips: DataFrame, to: str, id_name: str) -> DataFrame:
         """Extend each trip by every payment that can carry it on to the account in ``to``."""
         moving = trips.withColumns({"source": F.col("target"), "target": F.col(to)})
-        time, value, carried = F.col("posted_at"), F.col("value"), F.col("returned_amount")
+        # The link's extremes come first, so that a batch at one instant is never paired up.
+        hopeful = (
+            spread_join(moving, extremes.toDF(*_LINK, *_EXTREMES), _LINK, heavy=busy_links)
+            .where(_carries_on(*_EXTREMES, kept_percent))
+            .drop(*_EXTREMES)
+        )
         return (
-            spread_join(moving, legs.drop("is_own_cell"), _LINK, heavy=busy_links)
-            .where((time > F.col("arrived_at")) & (time <= F.col("deadline")))
-            .where((value <= carried) & (value * 100 >= carried * kept_percent))
-            .withColumns({"arrived_at": time, "returned_amount": value})
+            spread_join(hopeful, legs.drop("is_own_cell"), _LINK, heavy=busy_links)
+            .where(_carries_on("posted_at", "posted_at", "value", "value", kept_percent))
+            .withColumns({"arrived_at": F.col("posted_at"), "returned_amount": F.col("value")})
             .withColumnRenamed("transaction_id", id_name)
             .drop("posted_at", "value")
         )
@@ -70,6 +78,13 @@ def find_round_trips(
     )
 
 
+def _carries_on(earliest: str, latest: str, least: str, greatest: str, kept_percent: int) -> Column:
+    """Whether a payment between two times and between two values could be a trip's next."""
+    carried = F.col("returned_amount")
+    in_time = (F.col(latest) > F.col("arrived_at")) & (F.col(earliest) <= F.col("deadline"))
+    return in_time & (F.col(least) <= carried) & (F.col(greatest) * 100 >= carried * kept_percent)
+
+
 def _in_cells(large: DataFrame, within: timedelta, kept_twice: float) -> DataFrame:
     """Each payment in the four cells where a trip that it is part of can start."""
     # The margin keeps floating-point error from pushing a value two bands away.

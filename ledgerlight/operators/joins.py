@@ -36,7 +36,7 @@ def spread_join(
     """
     _require_facts_only(how)
     heavy = heavy or HeavyKeys(facts, keys)
-    if fits_broadcast(lookup) or not heavy.total_pieces():
+    if fits_broadcast(lookup) or not heavy.exist():
         return facts.join(lookup, list(keys), how)
 
     # The partition number parts exact copies. Unlike rand(), it is the same when a task is rerun.
@@ -52,22 +52,36 @@ def join_once(
 
     Removing copies and joining would each shuffle the facts. But copies have the same key and get
     the same salt, so the join's shuffle brings them together and serves for both.
+
+    Two cases take both shuffles after all. If one fact's copies would fill a task, they must be
+    counted before they move. If one key's lookup rows would, Spark has to split that partition,
+    which it does only for a join straight after its shuffle.
     """
     _require_facts_only(how)
     if fits_broadcast(lookup):
         return count_copies(facts).join(lookup, list(keys), how)
     heavy = HeavyKeys(facts, keys)
-    if not heavy.total_pieces():
-        return count_copies(facts.repartition(*keys)).join(lookup, list(keys), how)
-    if HeavyKeys(facts, [identity]).total_pieces():
-        # One fact's copies would fill a task, so they must be counted before any shuffle.
+    if (heavy.exist() and HeavyKeys(facts, [identity]).exist()) or HeavyKeys(lookup, keys).exist():
         return spread_join(count_copies(facts), lookup, keys, how, heavy)
+    if not heavy.exist():
+        return count_copies(facts.repartition(*keys)).join(lookup, list(keys), how)
 
     facts, lookup = _salted(facts, lookup, keys, heavy, F.xxhash64(identity))
     counted = count_copies(facts.repartition(*keys, _SALT))
     return counted.join(lookup, [*keys, _SALT], how).drop(_SALT)
 
 
+def narrow_to(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """At least those rows whose key is in ``other``, ahead of work that needs no more.
+
+    If ``other`` is small, the rest are dropped as they are read, and so are never shuffled.
+    """
+    wanted = other.select(key)
+    if fits_broadcast(rows) or not fits_broadcast(wanted):
+        return rows
+    return rows.join(wanted, key, "left_semi")
+
+
 def _require_facts_only(how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")

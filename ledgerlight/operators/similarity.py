@@ -3,7 +3,7 @@
 Cut a text into k + 1 segments, and k edits leave one of them untouched and close to its place
 (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Only texts that share a segment in this way are
 compared. Where many share one, such as a common first name, it is taken out and the rest is cut
-again, until each bucket is small or holds only texts that really are alike.
+again where the texts differ, until each bucket is small or holds only texts that really are alike.
 
 Every text enters once as an *anchor*, cut at its own segment bounds, and also as a probe for the
 anchors of equal or smaller length, cut at their bounds give or take the edits.
@@ -31,18 +31,11 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 16) -> Da
     while True:
         entries = materialize(_take_out_segment(entries, max_edits))
         heavy = HeavyKeys(entries, ["bucket"])
-        # Anchors that differ in no more than max_edits places all match; cutting can't part them.
-        crowded = materialize(
-            entries.where(F.col("is_anchor") & (F.col("anchor_length") > max_edits))
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") > bucket_size)
-            .select("bucket")
-        )
+        crowded = materialize(_crowded_buckets(entries, max_edits, bucket_size))
         matches.append(_compare(entries, crowded, heavy, max_edits))
         if crowded.isEmpty():
             return union_all(matches).distinct()
-        entries = spread_join(entries, crowded, ["bucket"], "left_semi", heavy)
+        entries = spread_join(entries, crowded, ["bucket"], heavy=heavy)
 
 
 def _whole_texts(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -54,15 +47,44 @@ def _whole_texts(texts: DataFrame, max_edits: int) -> DataFrame:
             "bucket": F.xxhash64("block", "anchor_length"),
             "rest": F.col("text"),
             "is_anchor": F.col("anchor_length") == length,
+            "varied_start": F.lit(0),
+            "varied_length": F.col("anchor_length"),
         }
     )
 
 
+def _crowded_buckets(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
+    """The buckets to cut further, each with the stretch in which its anchors differ."""
+    forward, backward = F.col("rest"), F.reverse("rest")
+    start = _common_start(F.col("forward"))
+    length = F.col("length") - start - _common_start(F.col("backward"))
+    return (
+        entries.where("is_anchor")
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("anchors"),
+            F.min("anchor_length").alias("length"),
+            F.array(F.min(forward), F.max(forward)).alias("forward"),
+            F.array(F.min(backward), F.max(backward)).alias("backward"),
+        )
+        .where(F.col("anchors") > bucket_size)
+        .select("bucket", start.alias("varied_start"), length.alias("varied_length"))
+        # Anchors that differ in no more than max_edits places all match; cutting can't part them.
+        .where(F.col("varied_length") > max_edits)
+    )
+
+
+def _common_start(extremes: Column) -> Column:
+    """How many leading characters the least and greatest text share, and so all between them."""
+    agree = F.zip_with(F.split(extremes[0], ""), F.split(extremes[1], ""), lambda a, b: a == b)
+    return F.greatest(F.array_position(agree, False) - 1, F.lit(0)).cast("int")
+
+
 def _take_out_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move one segment from each entry's ``rest`` into its bucket, in every way that can match.
 
-    Some untouched segment i has at most i edits before it and max_edits - i after it, which limits
-    how far it can have shifted from either end.
+    The bounds between segments divide the varied stretch evenly. Some untouched segment i has at
+    most i edits before it and max_edits - i after it, which limits its shift from either end.
     """
     choices = [
         F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
@@ -73,9 +95,11 @@ def _take_out_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     anchor_length = F.col("anchor_length")
 
     def bound(index: Column) -> Column:
-        return F.floor(anchor_length * index / (max_edits + 1)).cast("int") + shift
+        part = F.col("varied_length") * index / (max_edits + 1)
+        return F.col("varied_start") + F.floor(part).cast("int")
 
-    start, end = bound(segment), bound(segment + 1)
+    start = F.when(segment == 0, 0).otherwise(bound(segment)) + shift
+    end = F.when(segment == max_edits, anchor_length).otherwise(bound(segment + 1)) + shift
     shift_from_end = F.length(rest) - anchor_length - shift
     return (
         entries.select("*", F.inline(F.array(*choices)))

@@ -38,6 +38,10 @@ class HeavyKeys:
         self._rows = rows
         self._keys = keys
 
+    def exist(self) -> bool:
+        """Whether any key is heavy."""
+        return bool(self._hashes_by_pieces)
+
     def total_pieces(self) -> int:
         """The pieces of all heavy keys together: at most eight for each shuffle partition."""
         return sum(pieces * len(hashes) for pieces, hashes in self._hashes_by_pieces.items())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight import schemas
 from ledgerlight.progress import logged
+from ledgerlight.storage import files
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +52,13 @@ class BankTables:
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """The table's files as a stream: those there now, oldest first, then those that arrive."""
+        if not files.exists(self.spark, table_path(self.folder, table)):
+            raise FileNotFoundError(table_path(self.folder, table))
         reader = self.spark.readStream.schema(schemas.TABLE_SCHEMAS[table])
+        # By default Spark ignores a file that is dated over a week before the newest one.
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # A file stream takes a plain path for a folder; a pattern also matches a single file.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
     @property
     def customers(self) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.progress import logged
+from ledgerlight.storage import files
 from ledgerlight.storage.scratch import new_folder
 from ledgerlight.storage.tables import StoredTable, Table
 
@@ -29,7 +30,7 @@ class NamedTable:
         with logged(log, f"replace table {self.name}"):
             self.stored.replace(rows)
             view = ".".join(map(_quoted, self.name.split(".")))
-            folder = _quoted(self.stored.latest_folder())
+            folder = _quoted(files.qualified(self.spark, self.stored.latest_folder()))
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
 
 

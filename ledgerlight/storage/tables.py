@@ -10,12 +10,12 @@ import json
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerlight.operators.rows import union_all
 from ledgerlight.progress import logged
 from ledgerlight.storage import files
 
@@ -172,19 +172,32 @@ class PartitionedTable(StoredTable):
         """Not offered: a partition is always read from a single write."""
         raise TypeError("A partitioned table takes whole partitions; use replace_partitions")
 
+    def obsolete_files(self) -> list[str]:
+        """The data of replaced and of abandoned writes, and of partitions replaced alone."""
+        partitions = self._partitions(self._current())
+        return super().obsolete_files() + [folder for *_, old in partitions for folder in old]
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         write_sealed(rows, folder, partition_by=[self.column])
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         schema = self._schema(writes)
-        parts, seen = [], set()
-        for write in writes:
-            names = set(files.names_in(self.spark, write.folder)) - seen
-            seen |= names
-            folders = [f"{write.folder}/{n}" for n in names if n.startswith(f"{self.column}=")]
+        parts = []
+        for write, live, _ in self._partitions(writes):
             reader = self.spark.read.schema(schema).option("basePath", write.folder)
-            parts.append(reader.parquet(*folders).select(schema.names))
-        return reduce(DataFrame.unionByName, parts)
+            parts.append(reader.parquet(*live).select(schema.names))
+        return union_all(parts)
+
+    def _partitions(self, writes: Sequence[_Write]) -> Iterator[tuple[_Write, list, list]]:
+        """Each write, with its partitions' folders that are in force and those replaced since."""
+        seen = set()
+        for write in writes:
+            live, replaced = [], []
+            for name in files.names_in(self.spark, write.folder):
+                if name.startswith(f"{self.column}="):
+                    (replaced if name in seen else live).append(f"{write.folder}/{name}")
+                    seen.add(name)
+            yield write, live, replaced
 
 
 def write_sealed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

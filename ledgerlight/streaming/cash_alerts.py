@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import is_cash
 from ledgerlight.monitoring.cash import REPORTING_LIMIT
+from ledgerlight.operators.joins import narrow_to
 from ledgerlight.operators.ledger import account_holders, add_up_totals, totals_by_listing
 from ledgerlight.schemas import TRANSACTIONS
 from ledgerlight.sources.folder import BankTables
@@ -55,8 +56,9 @@ class CashAlertFeed(Feed):
 
     def _total_slots(self, deposits: DataFrame) -> DataFrame:
         slot = F.window("posted_at", f"{SLIDE_HOURS} hours")
+        holders = account_holders(narrow_to(self.bank.accounts, deposits, "account_id"))
         slotted = deposits.withColumn("slot_start", slot.start)
-        return totals_by_listing(slotted, account_holders(self.bank.accounts), "slot_start")
+        return totals_by_listing(slotted, holders, "slot_start")
 
     def _judge(self, slots: DataFrame) -> DataFrame:
         window = F.window("slot_start", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import narrow_to
 from ledgerlight.operators.ledger import add_up_totals
 from ledgerlight.operators.rows import CHANGE_ORDER, latest_rows
 from ledgerlight.plans.aml import AML_TABLE, TRANSACTION_COLUMNS, aml_report
@@ -34,7 +35,8 @@ class AmlFeed(Feed):
         return stream.select(*TRANSACTION_COLUMNS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.report.append(aml_report(self.bank.customers, self.bank.accounts, batch), label)
+        accounts = narrow_to(self.bank.accounts, batch, "account_id")
+        self.report.append(aml_report(self.bank.customers, accounts, batch), label)
 
     def read(self) -> DataFrame:
         return self.report.read()
@@ -53,7 +55,8 @@ class BranchSummaryFeed(Feed):
         return stream.select("account_id", "amount")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        totals = total_by_branch(batch, self.bank.accounts, self.bank.branches)
+        accounts = narrow_to(self.bank.accounts, batch, "account_id")
+        totals = total_by_branch(batch, accounts, self.bank.branches)
         if self.totals.exists():
             totals = add_up_totals(totals.unionByName(self.totals.read()), *BRANCH_KEY)
         self.totals.replace(totals, label)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import day_of, instant
-from ledgerlight.operators.joins import fits_broadcast
+from ledgerlight.operators.joins import narrow_to
 from ledgerlight.schemas import DAY, INSTANT
 from ledgerlight.storage.tables import StoredTable
 
@@ -82,19 +82,12 @@ class Landing(TimedLog):
         if not self.table.has(label):
             unseen = batch.distinct()
             if self.exists():
-                unseen = unseen.join(self._ids_like(batch), "transaction_id", "left_anti")
+                # A copy has the same posting time, so only that stretch of history can hold it.
+                seen = narrow_to(self.read(Span.of(batch)), batch, "transaction_id")
+                unseen = unseen.join(seen, "transaction_id", "left_anti")
             self.append(unseen, label)
         return self.batch(label)
 
-    def _ids_like(self, batch: DataFrame) -> DataFrame:
-        """The landed ids that the batch could repeat. A copy has the same posting time."""
-        landed = self.read(Span.of(batch)).select("transaction_id")
-        arriving = batch.select("transaction_id")
-        if fits_broadcast(arriving):
-            # One late row makes a small batch span weeks. That history is then read, not shuffled.
-            return landed.join(arriving, "transaction_id", "left_semi")
-        return landed
-
 
 class RevisedTable:
     """A table kept as a log of rows added and withdrawn, so a batch writes only what it changes."""

@@ -8,6 +8,7 @@ from itertools import pairwise, permutations
 import pytest
 
 from ledgerlight import network
+from ledgerlight.network.round_trips import find_round_trips
 from ledgerlight.operators.ledger import payments
 from ledgerlight.queries import sql_definition
 from ledgerlight.sources.folder import BankTables
@@ -72,6 +73,17 @@ def test_round_trips_among_few_busy_accounts(spark, make_bank):
     assert assert_matches_sql(query(spark, folder), sql_definition(query), folder) > 500
 
 
+def test_a_batch_of_payments_both_ways_is_not_paired_up(spark):
+    batch = spark.range(400_000).selectExpr(
+        "id AS transaction_id",
+        "id % 2 AS account_id",
+        "1 - id % 2 AS counterparty_account_id",
+        "-9000.00 AS amount",
+        "TIMESTAMP_NTZ '2024-03-01 02:00:00' AS posted_at",
+    )
+    assert_rows(find_round_trips(batch), [])
+
+
 def test_the_shortest_and_the_earliest_trail_may_differ(spark, make_bank):
     routes = [(1, 4, 9), (1, 2, 1), (2, 3, 2), (3, 4, 3), (4, 5, 4), (5, 6, 4), (4, 1, 5)]
     bank = make_bank(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.joins import join_once, spread_join
+from ledgerlight.operators.joins import join_once, narrow_to, spread_join
 from ledgerlight.operators.ordered import next_values, previous_values, running_sums
 from ledgerlight.operators.rows import repeat_rows
 from ledgerlight.operators.skew import Groups, HeavyKeys
@@ -55,14 +55,19 @@ def test_a_spread_join_refuses_to_keep_unmatched_lookup_rows(facts):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(
-    ("kept", "repeated", "copies"),
-    [("key > 7", "id < 100", 2), ("true", "id < 100", 2), ("true", "id = 3", 2000)],
-    ids=["no heavy key", "heavy keys", "heavy copies"],
+    ("kept", "copies", "crowd"),
+    [
+        ("key > 7", "if(id < 100, 2, 1)", 0),
+        ("true", "if(id < 100, 2, 1)", 0),
+        ("true", "if(id = 3, 2000, 1)", 0),
+        ("true", "if(id < 100, 2, 1)", 50),
+    ],
+    ids=["no heavy key", "heavy keys", "heavy copies", "heavy lookup key"],
 )
-def test_joining_once_equals_counting_and_then_joining(spark, facts, how, kept, repeated, copies):
-    times = F.when(F.expr(repeated), copies).otherwise(1)
-    counted = facts.where(kept).withColumn("copies", times)
-    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (None, "c"), (11, "d")], ["key", "label"])
+def test_joining_once_equals_counting_and_then_joining(spark, facts, how, kept, copies, crowd):
+    counted = facts.where(kept).withColumn("copies", F.expr(copies))
+    keys = [7, 7, None, *range(30, 130), *[11] * crowd]
+    lookup = spark.createDataFrame(list(enumerate(keys)), ["label", "key"])
     joined = join_once(repeat_rows(counted, "copies"), lookup, ["key"], "id", how)
     assert rows_of(joined) == rows_of(counted.join(lookup, "key", how))
 
@@ -70,10 +75,17 @@ def test_joining_once_equals_counting_and_then_joining(spark, facts, how, kept,
 def test_joining_once_spreads_a_heavy_key(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     one_key = spark.range(8000).selectExpr("id div 8000 AS key", "id")
-    joined = join_once(one_key, spark.range(1).toDF("key"), ["key"], "id")
+    joined = join_once(one_key, spark.range(100).toDF("key"), ["key"], "id")
     assert largest_task_share(joined) < 0.35
 
 
+def test_large_rows_are_narrowed_only_to_keys_that_can_be_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    rows = spark.range(5000)
+    assert_rows(narrow_to(rows, spark.range(2), "id"), [(0,), (1,)])
+    assert narrow_to(rows, spark.range(2000), "id") is rows
+
+
 def test_a_step_on_groups_gives_what_it_gives_on_all_rows(facts):
     def step(rows: DataFrame) -> DataFrame:
         return rows.groupBy("key").agg(F.count("*"), F.sum("value"))

@@ -1,5 +1,6 @@
 """Stored tables show a write whole or not at all, and scratch space is in the shared folder."""
 
+import os
 from pathlib import Path
 from unittest.mock import MagicMock, call
 
@@ -83,6 +84,9 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     table.replace(rows((1, "old"), (2, "old"), (None, "old")))
     table.replace_partitions(rows((2, "new"), (3, "new"), (None, "new")))
     assert_rows(table.read(), [(1, "old"), (2, "new"), (3, "new"), (None, "new")])
+    obsolete = spark.read.parquet(*table.obsolete_files())
+    assert_rows(obsolete, [("old",), ("old",)])
+    assert not set(obsolete.inputFiles()) & set(table.read().inputFiles())
 
 
 def test_readers_by_name_follow_finished_writes_only(spark, tmp_path):
@@ -96,6 +100,12 @@ def test_readers_by_name_follow_finished_writes_only(spark, tmp_path):
     assert_rows(spark.sql("SELECT added, id FROM default.by_name"), [("x", 7)])
 
 
+def test_a_name_leads_to_its_table_from_any_working_directory(spark, tmp_path):
+    Target(os.path.relpath(tmp_path)).table(spark, "from_anywhere").replace(spark.range(1))
+    (definition,) = spark.sql("SHOW CREATE TABLE from_anywhere").first()
+    assert f"`file:{tmp_path}/" in definition
+
+
 @pytest.mark.parametrize(
     ("folder", "address", "last_call"),
     [(None, "reports.summary", "saveAsTable"), ("/lake", "/lake/summary", "save")],

@@ -1,5 +1,6 @@
 """Batching, arrival order and restarts don't change what a feed ends up with."""
 
+import os
 import shutil
 from collections.abc import Callable
 from datetime import timedelta
@@ -55,11 +56,47 @@ def test_a_feed_with_late_rows_and_a_stop_equals_its_definition(
     assert_matches_sql(feed(spark, folder, output), sql_definition(feed), folder)
 
 
+@pytest.mark.parametrize(
+    "feed",
+    [
+        streaming.stream_cash_alerts,
+        streaming.stream_account_bursts,
+        streaming.stream_unmatched_transfers,
+    ],
+)
+def test_overlapping_stretches_of_time_may_arrive_in_any_order(spark, odd_folder, tmp_path, feed):
+    folder, output = str(tmp_path / "bank"), str(tmp_path / "feed")
+    deliver = inbox(odd_folder, Path(folder), TRANSACTIONS)
+    rows = sorted(odd_tables(seed=3)[TRANSACTIONS], key=lambda row: row.posted_at)
+    size = len(rows) // 5 + 1
+    for stretch in (3, 1, 4, 0, 2):
+        deliver(rows[stretch * size : (stretch + 1) * size + 10])
+        result = feed(spark, folder, output)
+    assert assert_matches_sql(result, sql_definition(feed), folder) > 0
+
+
 def test_a_feed_without_any_file_has_an_empty_result(spark, empty_folder, tmp_path):
     inbox(empty_folder, tmp_path / "bank", TRANSACTIONS)
     assert_rows(streaming.stream_daily_control_totals(spark, str(tmp_path / "bank")), [])
 
 
+def test_a_feed_refuses_a_table_that_does_not_exist(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=TRANSACTIONS):
+        streaming.stream_daily_control_totals(spark, str(tmp_path))
+
+
+def test_a_file_with_an_old_date_is_still_taken(spark, empty_folder, tmp_path):
+    folder, output = tmp_path / "bank", str(tmp_path / "feed")
+    inbox(empty_folder, folder, TRANSACTIONS)([entry(1, 1, 5)])
+    streaming.stream_daily_control_totals(spark, str(folder), output)
+
+    restored = folder / f"{TRANSACTIONS}.parquet" / "restored.parquet"
+    write_table(restored, TRANSACTIONS, [entry(2, 1, 5)])
+    os.utime(restored, (NOON.timestamp(), NOON.timestamp()))
+    totals = streaming.stream_daily_control_totals(spark, str(folder), output)
+    assert totals.first().transactions == 2
+
+
 def test_a_stretch_of_a_log_is_read_without_the_other_days(spark, make_bank, tmp_path):
     ledger = [entry(n, 1, 5, NOON + timedelta(hours=n)) for n in range(-2, 48)]
     transactions = make_bank(bank_transaction=ledger).transactions

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import instant
 from ledgerlight.functions.text import TRANSACTION_TYPES, known_type
-from ledgerlight.operators.ledger import distinct_transactions
 from ledgerlight.operators.rows import count_copies
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
@@ -20,7 +19,8 @@ TEST_FROM = date(2024, 10, 1)
 
 # Clues are hashed into this many buckets, which fixes the model's size whatever the vocabulary.
 _CLUE_BUCKETS = 2**14
-_EVIDENCE = ("amount", "posted_at", "counterparty_account_id", "memo")
+# What the clues are drawn from, and the id by which copies count once.
+_EVIDENCE = ("transaction_id", "amount", "posted_at", "counterparty_account_id", "memo")
 
 
 def _clues() -> Column:
@@ -45,7 +45,7 @@ def fit_type_model(transactions: DataFrame) -> PipelineModel:
     """
     typed = transactions.where(known_type().isNotNull())
     label = F.array_position(F.lit(list(TRANSACTION_TYPES)), known_type()) - 1
-    examples = distinct_transactions(typed, *_EVIDENCE, label=label)
+    examples = typed.select(*_EVIDENCE, label.alias("label")).distinct()
     sightings = examples.select("label", F.explode(F.array_distinct(_clues())).alias("clue"))
     counts = materialize(count_copies(sightings)).select("label", F.array("clue"), "copies")
     # One example without clues for each type keeps all six in the model, even if never seen.
@@ -61,7 +61,7 @@ def fit_type_model(transactions: DataFrame) -> PipelineModel:
 
 def propose_types(model: PipelineModel, transactions: DataFrame) -> DataFrame:
     """Each transaction once, with its ``known_type``, if any, and the ``predicted_type``."""
-    entries = distinct_transactions(transactions, *_EVIDENCE, known_type=known_type())
+    entries = transactions.select(*_EVIDENCE, known_type().alias("known_type")).distinct()
     predicted = F.lit(list(TRANSACTION_TYPES))[F.col("prediction").cast("int")]
     return model.transform(entries.withColumn("clues", _clues())).select(
         "transaction_id", "known_type", predicted.alias("predicted_type")

@@ -24,12 +24,6 @@ def ledger_entries(transactions: DataFrame, *columns: str, **derived: Column) ->
     return transactions.select("transaction_id", "account_id", *columns, *computed)
 
 
-def distinct_transactions(transactions: DataFrame, *columns: str, **derived: Column) -> DataFrame:
-    """Each transaction once, with its id and only the named and derived columns."""
-    computed = [column.alias(name) for name, column in derived.items()]
-    return transactions.select("transaction_id", *columns, *computed).distinct()
-
-
 def booked_once(entries: DataFrame, listing: DataFrame, how: str = "inner") -> DataFrame:
     """Each transaction, with its number of ``copies``, once per listing row of its account."""
     return join_once(entries, listing, ACCOUNT_KEY, "transaction_id", how)
@@ -101,10 +95,11 @@ def is_payment(at_least: int = 0) -> Column:
 
 def payments(transactions: DataFrame, at_least: int = 0) -> DataFrame:
     """Each payment once, as ``transaction_id``, ``posted_at``, ``payer``, ``payee``, ``value``."""
-    return distinct_transactions(
-        transactions.where(is_payment(at_least)),
+    debits = transactions.where(is_payment(at_least))
+    return debits.select(
+        "transaction_id",
         "posted_at",
-        payer=F.col("account_id"),
-        payee=F.col("counterparty_account_id"),
-        value=-F.col("amount"),
-    )
+        F.col("account_id").alias("payer"),
+        F.col("counterparty_account_id").alias("payee"),
+        (-F.col("amount")).alias("value"),
+    ).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.bits import block_start, mask_of, numbers_in
 from ledgerlight.functions.dates import micros_between
 from ledgerlight.functions.money import total
-from ledgerlight.operators.ledger import distinct_transactions
+from ledgerlight.operators.ledger import ledger_entries
 from ledgerlight.operators.ordered import previous_values
 from ledgerlight.operators.skew import Groups
 from ledgerlight.sources.folder import BankTables
@@ -70,22 +70,21 @@ def find_double_postings(
 
 def find_unbalanced_legs(transactions: DataFrame) -> DataFrame:
     """Per payer, payee, business day and amount: where debit and credit legs differ in number."""
-    own, other = F.col("account_id"), F.col("counterparty_account_id")
-    is_debit = F.col("amount") < 0
-    legs = distinct_transactions(
-        transactions.where(own.isNotNull() & other.isNotNull() & (F.col("amount") != 0)),
-        "transaction_date",
-        signed=F.col("amount"),
-        payer_account_id=F.when(is_debit, own).otherwise(other),
-        payee_account_id=F.when(is_debit, other).otherwise(own),
-    )
-    amount = F.abs("signed").alias("amount")
+    own, other, amount = F.col("account_id"), F.col("counterparty_account_id"), F.col("amount")
+    legs = transactions.where(own.isNotNull() & other.isNotNull() & (amount != 0))
     return (
-        legs.groupBy("payer_account_id", "payee_account_id", "transaction_date", amount)
+        ledger_entries(legs, "counterparty_account_id", "transaction_date", "amount")
+        .distinct()
+        .groupBy(
+            F.when(amount < 0, own).otherwise(other).alias("payer_account_id"),
+            F.when(amount < 0, other).otherwise(own).alias("payee_account_id"),
+            "transaction_date",
+            F.abs(amount).alias("amount"),
+        )
         .agg(
-            F.count_if(F.col("signed") < 0).alias("debit_legs"),
-            F.count_if(F.col("signed") > 0).alias("credit_legs"),
-            total("signed").alias("open_amount"),
+            F.count_if(amount < 0).alias("debit_legs"),
+            F.count_if(amount > 0).alias("credit_legs"),
+            total(amount).alias("open_amount"),
         )
         .where(F.col("debit_legs") != F.col("credit_legs"))
     )

@@ -1,36 +1,39 @@
 """Sorting transactions into those fit for reporting and those that need attention."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import day_of
 from ledgerlight.functions.text import names_where
-from ledgerlight.operators.ledger import booked_once
-from ledgerlight.operators.rows import repeat_rows
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.ledger import ACCOUNT_KEY
+from ledgerlight.operators.rows import count_copies, repeat_rows
+from ledgerlight.quality.keys import find_orphans
 from ledgerlight.sources.folder import BankTables
-from ledgerlight.storage.scratch import new_folder
+from ledgerlight.storage.scratch import materialize, new_folder
 from ledgerlight.storage.tables import StoredTable, Table
 
 ACCEPTED_TABLE = "accepted_transactions"
 QUARANTINE_TABLE = "quarantined_transactions"
 
+_REPEAT = "repeated"
+
 
 def check_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each transaction once, with its number of ``copies`` and the ``reasons`` against it."""
-    known = accounts.select("account_id").distinct().withColumn("known_account", F.lit(True))
+    """Each row with the ``reasons`` against it, apart from being repeated; empty if it is sound."""
+    # The unknown accounts are far fewer than the known, so the ledger is rarely shuffled for this.
+    unknown = materialize(find_orphans(transactions, accounts, "account_id"))
+    marked = spread_join(transactions, unknown.toDF("account_id", "_orphans"), ACCOUNT_KEY, "left")
     business_day = F.col("transaction_date")
     reasons = names_where(
         {
-            "no_account": F.col("known_account").isNull(),
+            "no_account": F.col("account_id").isNull() | F.col("_orphans").isNotNull(),
             "no_amount": F.col("amount").isNull(),
             "no_type": F.coalesce(F.trim("transaction_type"), F.lit("")) == "",
             "bad_date": business_day.isNull() | (business_day > day_of("posted_at")),
-            "repeated": F.col("copies") > 1,
         }
     )
-    booked = booked_once(transactions, known, "left")
-    return booked.select(*transactions.columns, "copies", reasons.alias("reasons"))
+    return marked.select(*transactions.columns, reasons.alias("reasons"))
 
 
 def quarantine_transactions(
@@ -38,16 +41,17 @@ def quarantine_transactions(
 ) -> None:
     """Store every input row in exactly one of the two tables.
 
-    A transaction whose only fault is to be repeated has one copy accepted.
+    A sound transaction is accepted once, with the number of ``copies`` in which it came. Its other
+    copies are quarantined, as are all those of a faulty one.
     """
-    checked = check_transactions(transactions, accounts).persist(StorageLevel.DISK_ONLY)
-    is_sound = F.col("reasons").isin("", "repeated")
-    held_back = checked.withColumn("copies", F.col("copies") - is_sound.cast("long"))
-    try:
-        quarantine.replace(repeat_rows(held_back, "copies"))
-        accepted.replace(checked.where(is_sound).select(transactions.columns))
-    finally:
-        checked.unpersist()
+    checked, is_repeated = check_transactions(transactions, accounts), F.col("copies") > 1
+    accepted.replace(count_copies(checked.where(F.col("reasons") == "").drop("reasons")))
+
+    faulty = count_copies(checked.where(F.col("reasons") != ""))
+    faulty = faulty.withColumn("reasons", F.concat_ws(",", "reasons", F.when(is_repeated, _REPEAT)))
+    surplus = accepted.read().where(is_repeated)
+    surplus = surplus.withColumns({"reasons": F.lit(_REPEAT), "copies": F.col("copies") - 1})
+    quarantine.replace(repeat_rows(materialize(faulty.unionByName(surplus)), "copies"))
 
 
 def transaction_quarantine(

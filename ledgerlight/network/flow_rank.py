@@ -5,21 +5,17 @@ modelled as one more node. Each iteration is then a single join and total, with
 in between, so that several iterations run as one Spark query and share a shuffle of the links.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.ledger import payments
 from ledgerlight.operators.skew import HeavyKeys
-from ledgerlight.schemas import ID
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import Scratch, materialize
 
 _ITERATIONS_PER_WRITE = 5
-
-# A node is an account id and a flag. The flag marks the base, whose id means nothing.
-_SOURCE = ("source", "from_base")
-_TARGET = ("target", "to_base")
+_LEAST_ID = -(2**63)
 
 
 def rank_accounts(
@@ -38,44 +34,46 @@ def rank_accounts(
         .agg(F.sum("paid").alias("paid"), F.count_if(F.col("paid").isNull()).alias("payers"))
     )
     even_share = 1 / max(accounts.count(), 1)
-    links = materialize(_links(pairs, accounts, damping, even_share))
-    hubs = HeavyKeys(links, _SOURCE)
+    base = _unused_id(accounts)
+    links = materialize(_links(pairs, accounts, base, damping, even_share))
+    hubs = HeavyKeys(links, ["source"])
     store = Scratch(transactions.sparkSession)
 
     # At the start every account holds the base and nothing else.
-    offers = links.where("from_base").withColumn("held", F.lit(even_share))
+    offers = links.where(F.col("source") == base).withColumn("held", F.lit(even_share))
     for done in range(1, iterations + 1):
-        held = offers.groupBy(*_TARGET).agg(F.sum(F.col("held") * F.col("weight")).alias("held"))
+        held = offers.groupBy("target").agg(F.sum(F.col("held") * F.col("weight")).alias("held"))
         if done == iterations or done % _ITERATIONS_PER_WRITE == 0:
             held = store.save(held)
-        offers = spread_join(links, held.toDF(*_SOURCE, "held"), _SOURCE, heavy=hubs)
+        offers = spread_join(links, held.toDF("source", "held"), ["source"], heavy=hubs)
 
-    base = held.where("to_base").select("held").scalar()
-    handed = held.where(~F.col("to_base")).select("target", "held").toDF("account_id", "handed")
-    score = (F.zeroifnull("handed") + base).alias("score")
+    everyones = held.where(F.col("target") == base).select("held").scalar()
+    handed = held.toDF("account_id", "handed")
+    score = (F.zeroifnull("handed") + everyones).alias("score")
     return accounts.join(handed, "account_id", "left").select("account_id", score, "payers")
 
 
-def _links(pairs: DataFrame, accounts: DataFrame, damping: float, even_share: float) -> DataFrame:
-    """The ``weight`` with which what one node holds passes to another in an iteration."""
-    no_account = F.lit(0).cast(ID)
+def _unused_id(accounts: DataFrame) -> Column:
+    """An id that no account has, to stand for the base."""
+    number = _LEAST_ID
+    while not accounts.where(F.col("account_id") == number).isEmpty():
+        number += 1
+    return F.lit(number)
+
+
+def _links(
+    pairs: DataFrame, accounts: DataFrame, base: Column, damping: float, even_share: float
+) -> DataFrame:
+    """The ``weight`` with which what a ``source`` holds passes to a ``target`` in an iteration."""
     paid = accounts.select(F.col("account_id").alias("payer"), "paid")
     share = F.col("value").cast("double") / F.col("paid").cast("double")
-    to_payees = spread_join(pairs, paid, ["payer"]).select(
-        "payer", F.lit(False), "payee", F.lit(False), share * damping
-    )
+    to_payees = spread_join(pairs, paid, ["payer"]).select("payer", "payee", share * damping)
     for_everyone = F.when(F.col("paid").isNull(), 1.0).otherwise(1 - damping)
-    to_base = accounts.select(
-        "account_id", F.lit(False), no_account, F.lit(True), for_everyone * even_share
-    )
-    from_accounts = to_payees.toDF(*_SOURCE, *_TARGET, "weight").union(to_base)
+    to_base = paid.select("payer", base, for_everyone * even_share)
+    from_accounts = to_payees.union(to_base).toDF("source", "target", "weight")
     # Every account holds the base, so the base passes along the links of all of them.
-    from_base = (
-        from_accounts.groupBy(*_TARGET)
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns({"source": no_account, "from_base": F.lit(True)})
-    )
-    return from_accounts.unionByName(from_base)
+    from_base = from_accounts.groupBy("target").agg(F.sum("weight").alias("weight"))
+    return from_accounts.unionByName(from_base.withColumn("source", base))
 
 
 def account_flow_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlight.operators.skew import Groups
 from ledgerlight.storage.scratch import materialize
 
+# A constant column, by which the window over the slices is partitioned even without keys.
 _SLICED = "_sliced"
 _SLICE = "_slice"
 _CARRY = "_carry"

@@ -30,16 +30,17 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column ``copies`` says. Many copies are made by many tasks."""
-    last = F.col(copies) - 1
-    bundles = rows.where(last >= 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BUNDLE)))
-    )
-    bundle = F.sequence("_first", F.least(last, F.col("_first") + (_COPIES_PER_BUNDLE - 1)))
-    return (
-        bundles.repartition(shuffle_partitions(rows.sparkSession), *bundles.columns)
-        .withColumn("_copy", F.explode(bundle))
-        .drop(copies, "_first", "_copy")
+    count, per_bundle = F.col(copies), F.lit(_COPIES_PER_BUNDLE)
+    bundles = (
+        rows.where(count > per_bundle)
+        .withColumn("_made", F.explode(F.sequence(F.lit(0), count - 1, per_bundle)))
+        .repartition(shuffle_partitions(rows.sparkSession), "_made", *rows.columns)
+        .withColumn(copies, F.least(count - F.col("_made"), per_bundle))
+        .drop("_made")
     )
+    each_copy = F.explode(F.array_repeat(F.lit(0), count.cast("int"))).alias("_copy")
+    bundled = rows.where(count <= per_bundle).unionByName(bundles)
+    return bundled.select("*", each_copy).drop(copies, "_copy")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

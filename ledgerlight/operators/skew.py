@@ -18,7 +18,7 @@ DEFAULT_MIN_ROWS = 10_000
 
 # How often a key of the least size worth splitting is expected to turn up in the estimate.
 _SIGHTINGS = 100
-# A heavy key is cut so that at least this many pieces make up an average shuffle partition.
+# A large key is cut so that at least this many pieces make up an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
 
@@ -74,8 +74,10 @@ class HeavyKeys:
         for key_hash, size in sizes.items():
             partitions_filled = size * partitions / all_rows
             if partitions_filled > 0.5:
-                pieces = 2 ** math.ceil(math.log2(partitions_filled * _PIECES_PER_PARTITION))
-                hashes_by_pieces[pieces].append(key_hash)
+                worth_cutting = max(size / fraction / min_rows, 2)
+                pieces = min(partitions_filled * _PIECES_PER_PARTITION, worth_cutting)
+                # Powers of two keep the number of different counts, and so the plan, small.
+                hashes_by_pieces[2 ** math.ceil(math.log2(pieces))].append(key_hash)
         return hashes_by_pieces
 
 

@@ -149,7 +149,7 @@ def test_conforming_never_changes_a_value_silently(spark, configure, ansi):
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_folder, tmp_path):
     transaction_quarantine(spark, odd_folder, str(tmp_path))
-    accepted = rows_of(StoredTable(spark, f"{tmp_path}/{ACCEPTED_TABLE}").read())
+    accepted = rows_of(StoredTable(spark, f"{tmp_path}/{ACCEPTED_TABLE}").read().drop("copies"))
     held = rows_of(StoredTable(spark, f"{tmp_path}/{QUARANTINE_TABLE}").read().drop("reasons"))
     assert accepted + held == rows_of(BankTables(spark, odd_folder).transactions)
     assert set(accepted.values()) == {1}

@@ -8,6 +8,7 @@ from itertools import pairwise, permutations
 import pytest
 
 from ledgerlight import network
+from ledgerlight.network.flow_rank import rank_accounts
 from ledgerlight.network.round_trips import find_round_trips
 from ledgerlight.operators.ledger import payments
 from ledgerlight.queries import sql_definition
@@ -127,6 +128,13 @@ def test_flow_rank_equals_a_plain_power_iteration(spark, request, bank):
     assert Counter({row.account_id: row.payers for row in ranked}) == payers
 
 
+def test_no_account_id_is_reserved_by_the_flow_rank(make_bank):
+    least = -(2**63)
+    bank = make_bank(bank_transaction=paying([(least, least + 1)]))
+    ranked = sorted(rank_accounts(bank.transactions, iterations=1).collect())
+    assert [row.score for row in ranked] == pytest.approx([0.2875, 0.7125])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_shop_that_everybody_pays_does_not_join_the_communities(spark, make_bank):
     circles, shop = [range(start, start + 6) for start in (10, 20, 30, 40)], 99

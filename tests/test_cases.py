@@ -66,13 +66,19 @@ LEFT JOIN outcomes USING (customer_id)
 GROUP BY rule
 """
 
-
-@pytest.mark.parametrize("bank", ["sample_folder", "odd_folder", "empty_folder"])
-@pytest.mark.parametrize(
+pytestmark = pytest.mark.parametrize(
     ("query", "sql"),
     [(monitoring.customer_alert_cases, CASES), (monitoring.alert_rule_backtest, BACKTEST)],
     ids=["cases", "backtest"],
 )
+
+
+@pytest.mark.parametrize("bank", ["sample_folder", "odd_folder", "empty_folder"])
 def test_gathered_alerts_equal_those_of_the_single_monitors(spark, request, bank, query, sql):
     folder = request.getfixturevalue(bank)
     assert_matches_sql(query(spark, folder), sql, folder)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_alerts_of_heavy_accounts_are_gathered_too(spark, odd_folder, query, sql):
+    assert assert_matches_sql(query(spark, odd_folder), sql, odd_folder) > 0

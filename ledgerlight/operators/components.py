@@ -26,17 +26,21 @@ _ENDS = ("source", "target")
 _LABEL_KEY = ("backward", "node")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, links: DataFrame, steps: int = _STEPS_PER_PASS
+) -> DataFrame:
     """Add to each row with a ``node`` a ``component`` that it shares with all it is linked to.
 
-    A node is in the same component as any label that reaches it, so labels needn't settle.
+    A node is in the same component as any label that reaches it, so labels needn't settle. They
+    travel ``steps`` links between two writes; few steps suit graphs whose paths are short.
     """
     links, merges = _scrambled_links(links), []
-    while not merges or not links.isEmpty():
-        routes = _routes(links, directed=False)
-        labels = _hand_on(routes, _first_labels(routes), HeavyKeys(routes, _LABEL_KEY))
-        merges.append(materialize(labels.select("node", F.col("label").alias("merged"))))
-        links = materialize(_between_merged(_with_both_ends(links, merges[-1])))
+    with Scratch(links.sparkSession) as remaining:
+        while not merges or not links.isEmpty():
+            routes = _routes(links, directed=False)
+            labels = _hand_on(routes, _first_labels(routes), HeavyKeys(routes, _LABEL_KEY), steps)
+            merges.append(materialize(labels.select("node", F.col("label").alias("merged"))))
+            links = remaining.save(_between_merged(_with_both_ends(links, merges[-1])))
     return _place(nodes, merges)
 
 
@@ -48,16 +52,18 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     differently labelled nodes is on no cycle.
     """
     links, merges, budget = _scrambled_links(links), [], _FIRST_PASS_BUDGET
-    while not merges or not links.isEmpty():
-        routes = materialize(_routes(_without_dead_ends(links), directed=True))
-        labels, settled = _settle(routes, budget)
-        merges.append(materialize(_verdicts(labels)))
-        judged = _with_both_ends(links, merges[-1])
-        if settled:
-            judged = judged.where(F.col("source_labels") == F.col("target_labels"))
-        else:
-            budget *= 2
-        links = materialize(_between_merged(judged))
+    with Scratch(links.sparkSession) as remaining:
+        while not merges or not links.isEmpty():
+            with Scratch(links.sparkSession) as turn:
+                routes = turn.keep(_routes(_without_dead_ends(links), directed=True))
+                labels, settled = _settle(routes, budget, turn)
+                merges.append(materialize(_verdicts(labels)))
+            judged = _with_both_ends(links, merges[-1])
+            if settled:
+                judged = judged.where(F.col("source_labels") == F.col("target_labels"))
+            else:
+                budget *= 2
+            links = remaining.save(_between_merged(judged))
     return _place(nodes, merges)
 
 
@@ -106,19 +112,18 @@ def _smallest(offers: DataFrame) -> DataFrame:
     )
 
 
-def _hand_on(routes: DataFrame, labels: DataFrame, hubs: HeavyKeys) -> DataFrame:
+def _hand_on(routes: DataFrame, labels: DataFrame, hubs: HeavyKeys, steps: int) -> DataFrame:
     """The labels after one pass. Its steps are one Spark query, and share a shuffle of routes."""
-    for _ in range(_STEPS_PER_PASS):
+    for _ in range(steps):
         labels = _smallest(spread_join(routes, labels, _LABEL_KEY, heavy=hubs))
     return labels
 
 
-def _settle(routes: DataFrame, budget: int) -> tuple[DataFrame, bool]:
+def _settle(routes: DataFrame, budget: int, store: Scratch) -> tuple[DataFrame, bool]:
     """The labels after up to ``budget`` passes, and whether they are final."""
-    store, hubs = Scratch(routes.sparkSession), HeavyKeys(routes, _LABEL_KEY)
-    labels = _first_labels(routes)
+    labels, hubs = _first_labels(routes), HeavyKeys(routes, _LABEL_KEY)
     for _ in range(budget):
-        labels = store.save(_hand_on(routes, labels, hubs))
+        labels = store.save(_hand_on(routes, labels, hubs, _STEPS_PER_PASS))
         if labels.where("moved").isEmpty():
             return labels, True
         # A shortcut: whatever reaches a node's label also reaches the node.

@@ -37,6 +37,17 @@ def session_scope(
         log.info("Stopped the Spark session")
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value until the end of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions at once, wait for all of them, and raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -5,6 +5,7 @@ A written table cuts lineage, outlives any executor, and tells the planner its t
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,27 +30,48 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Scratch:
-    """The successive states of one intermediate table. Its folder goes when Spark exits."""
+    """Intermediate tables in a new folder, which goes with the ``with`` block, or with Spark."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
-        self._saved = 0
+        self._paths: dict[DataFrame, str] = {}
+        self._state: DataFrame | None = None
         file_system, folder = files.locate(spark, self._folder)
         file_system.mkdirs(folder)
         file_system.deleteOnExit(folder)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write the next state and read it back. The state before can't be read afterwards."""
-        path = f"{self._folder}/{self._saved + 1}"
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._remove(self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as a table of their own, and read them back."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        if self._saved:
-            file_system, previous = files.locate(self._spark, f"{self._folder}/{self._saved}")
-            file_system.delete(previous, True)
-        self._saved += 1
-        return self._spark.read.schema(rows.schema).parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Keep the next state of a loop. The state before can't be read afterwards."""
+        previous, self._state = self._state, self.keep(rows)
+        if previous is not None:
+            self.free(previous)
+        return self._state
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that ``keep`` returned."""
+        for table in tables:
+            self._remove(self._paths.pop(table))
+
+    def _remove(self, own_path: str) -> None:
+        file_system, located = files.locate(self._spark, own_path)
+        file_system.delete(located, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a plan that reads them several times."""
-    return Scratch(rows.sparkSession).save(rows)
+    """Compute the rows once, for a result that reads them. They are kept until Spark exits."""
+    return Scratch(rows.sparkSession).keep(rows)

@@ -13,7 +13,7 @@ from ledgerlight.jobs.report_run import run_reports
 from ledgerlight.queries import Query, all_queries
 from ledgerlight.session import session_scope
 from ledgerlight.sources.snapshot import take_snapshot
-from ledgerlight.storage.tables import StoredTable
+from ledgerlight.storage.tables import open_table
 
 _SHOWN_ROWS = 20
 
@@ -51,7 +51,7 @@ def _snapshot(options: argparse.Namespace) -> None:
 def _obsolete(options: argparse.Namespace) -> None:
     """List the files of a stored table that later writes have replaced. Nothing is deleted."""
     with session_scope() as spark:
-        for path in StoredTable(spark, options.table).obsolete_files():
+        for path in open_table(spark, options.table).obsolete_files():
             print(path)
 
 
@@ -95,7 +95,7 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Query) -> None:
     for name, default in _settings(query).items():
         if name == "output":
             purpose = "where the job keeps its tables; give the same folder to carry on from them"
-            parser.add_argument("--output", metavar="FOLDER", help=purpose)
+            parser.add_argument("--output", metavar="FOLDER", required=True, help=purpose)
         else:
             kind = date.fromisoformat if isinstance(default, date) else type(default)
             flag = "--" + name.replace("_", "-")

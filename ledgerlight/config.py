@@ -21,6 +21,8 @@ class JobConfig:
 
     ``work_folder`` keeps each run's snapshot and progress; it defaults to a folder under
     ``spark.checkpoint.dir``. ``details_join`` and ``wide`` choose the branch summary's variant.
+    With ``declared_types`` every run publishes the summary as a reload does: in the types that its
+    consumers declare, with the rows that don't fit them set aside.
     """
 
     source: Source
@@ -30,10 +32,13 @@ class JobConfig:
     wide: bool = False
     app_name: str = "regulatory-reports"
     hive_support: bool = False
+    declared_types: bool = False
 
     def __post_init__(self):
         if self.details_join not in DETAILS_JOINS:
             raise ValueError(f"details_join must be in {DETAILS_JOINS}, not {self.details_join!r}")
+        if self.wide and self.declared_types:
+            raise ValueError("Only the six-column summary has declared_types, not the wide one")
 
     def session(self, spark: SparkSession | None = None) -> AbstractContextManager[SparkSession]:
         """The given or running session, or else one that is opened for the job and then stopped."""

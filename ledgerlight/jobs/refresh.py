@@ -13,8 +13,9 @@ from ledgerlight.plans.branch_summary import (
 )
 from ledgerlight.schemas import BRANCH_DETAILS, STORED_REPORT, TABLE_SCHEMAS
 from ledgerlight.sources.folder import BankTables, FolderSource
+from ledgerlight.storage.catalog import NamedTable
 from ledgerlight.storage.scratch import materialize, new_folder
-from ledgerlight.storage.tables import StoredTable, Table
+from ledgerlight.storage.tables import Table
 
 
 def in_current_layout(stored: DataFrame) -> DataFrame:
@@ -61,8 +62,9 @@ def branch_summary_refresh(
 ) -> DataFrame:
     """Refresh region and audit date in a working copy of the stored report, made on first use."""
     bank = BankTables(spark, folder)
-    report = StoredTable(spark, f"{output or new_folder(spark, 'reports')}/{SUMMARY_TABLE}")
-    if not report.exists():
-        report.replace(bank.stored_report)
+    path = f"{output or new_folder(spark, 'reports')}/{SUMMARY_TABLE}"
+    report = NamedTable(spark, SUMMARY_TABLE, path)
+    if not report.stored.exists():
+        report.stored.replace(bank.stored_report)
     refresh_report(report, bank.branch_details)
     return report.read()

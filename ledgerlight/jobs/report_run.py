@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.config import JobConfig
+from ledgerlight.jobs.reload import REJECTS_TABLE, reload_table
 from ledgerlight.plans.aml import AML_TABLE, TRANSACTION_COLUMNS, aml_report
 from ledgerlight.plans.branch_summary import (
     BRANCH_KEY,
@@ -17,7 +18,14 @@ from ledgerlight.plans.branch_summary import (
     branch_summary,
 )
 from ledgerlight.progress import logged
-from ledgerlight.schemas import ACCOUNTS, BRANCH_DETAILS, BRANCHES, CUSTOMERS, TRANSACTIONS
+from ledgerlight.schemas import (
+    ACCOUNTS,
+    BRANCH_DETAILS,
+    BRANCH_SUMMARY_TARGET,
+    BRANCHES,
+    CUSTOMERS,
+    TRANSACTIONS,
+)
 from ledgerlight.sources.folder import FolderSource, Source
 from ledgerlight.sources.snapshot import take_snapshot
 from ledgerlight.storage import files
@@ -50,7 +58,7 @@ def run_reports(
     with config.session(spark) as session, logged(log, "run the reports"):
         if run_id is None and config.source.repeatable:
             for name, build in _reports(session, config.source, config).items():
-                config.target.table(session, name).replace(build())
+                _publish(session, config, name, build())
         else:
             _run_from_snapshot(session, config, run_id or uuid.uuid4().hex)
 
@@ -66,10 +74,18 @@ def _run_from_snapshot(spark: SparkSession, config: JobConfig, run_id: str) -> N
             log.info("Skipped: run %s has already published %s", run_id, name)
             continue
         # A stop between these two steps only makes the next attempt write the same rows again.
-        config.target.table(spark, name).replace(build())
+        _publish(spark, config, name, build())
         files.create_text(spark, marker, "")
 
 
+def _publish(spark: SparkSession, config: JobConfig, name: str, rows: DataFrame) -> None:
+    table = config.target.table(spark, name)
+    if config.declared_types and name == SUMMARY_TABLE:
+        reload_table(rows, BRANCH_SUMMARY_TARGET, table, config.target.table(spark, REJECTS_TABLE))
+    else:
+        table.replace(rows)
+
+
 def _reports(
     spark: SparkSession, source: Source, config: JobConfig
 ) -> dict[str, Callable[[], DataFrame]]:

@@ -14,7 +14,6 @@ from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.catalog import publish
 
 SUMMARY_TABLE = "branch_summary_report"
-WIDE_SUMMARY_TABLE = "branch_summary_wide"
 
 # The report's columns, in the order in which they are filed.
 BRANCH_KEY = ("branch_id", "branch_name")
@@ -97,7 +96,7 @@ def branch_summary_report(spark: SparkSession, folder: str, output: str | None =
 def branch_summary_wide(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and store the branch summary that also shows each manager and active flag."""
     summary = current_summary(BankTables(spark, folder), wide=True)
-    return publish(summary, WIDE_SUMMARY_TABLE, output)
+    return publish(summary, SUMMARY_TABLE, output)
 
 
 def branch_summary_inner(spark: SparkSession, folder: str) -> DataFrame:

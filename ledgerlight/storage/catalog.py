@@ -1,7 +1,10 @@
 """Report tables that readers find by name in Spark's catalog."""
 
 import logging
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +17,11 @@ log = logging.getLogger(__name__)
 
 
 class NamedTable:
-    """A Parquet table behind a catalog view, which moves to each write once that is complete."""
+    """A Parquet table behind a catalog view, which moves to each write once that is complete.
+
+    If a real table has the name, it is the report until the first write here. That write takes the
+    name over, and leaves the table with all its rows as ``NAME_replaced_...``.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
@@ -23,15 +30,54 @@ class NamedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self.stored.read()
+        try:
+            return self.stored.read()
+        except FileNotFoundError:
+            if not self._real_table_type():
+                raise
+            return self.spark.table(_identifier(self.name))
 
     def replace(self, rows: DataFrame) -> None:
         """Write the rows, then swap them and their schema in with one catalog statement."""
         with logged(log, f"replace table {self.name}"):
+            table_type = self._real_table_type()
+            if table_type == "MANAGED":
+                self._require_own_folder()
+            if table_type and self.stored.exists():
+                self.stored.pin()
             self.stored.replace(rows)
-            view = ".".join(map(_quoted, self.name.split(".")))
+            view = _identifier(self.name)
             folder = _quoted(files.qualified(self.spark, self.stored.latest_folder()))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
+            with self._table_set_aside() if table_type else nullcontext():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
+            self.stored.pin()
+
+    def _real_table_type(self) -> str | None:
+        """How the catalog keeps the table of this name; None if the name is free or a view's."""
+        catalog, name = self.spark.catalog, _identifier(self.name)
+        table_type = catalog.getTable(name).tableType if catalog.tableExists(name) else None
+        return table_type if table_type in ("MANAGED", "EXTERNAL") else None
+
+    def _require_own_folder(self) -> None:
+        """Renaming a managed table moves its folder, and would take the new rows along."""
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {_identifier(self.name)}").collect()
+        location = {fact.col_name: fact.data_type for fact in facts}["Location"]
+        own, managed = (files.qualified(self.spark, path) for path in (self.stored.path, location))
+        if f"{own}/".startswith(f"{managed}/"):
+            raise ValueError(f"Publish {self.name} outside the folder that Spark manages: {managed}")
+
+    @contextmanager
+    def _table_set_aside(self) -> Iterator[None]:
+        """Free the name, and give it back to its table if the block fails."""
+        name = _identifier(self.name)
+        aside = _identifier(f"{self.name}_replaced_{uuid.uuid4().hex[:8]}")
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+        try:
+            yield
+        except BaseException:
+            self.spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+            raise
+        log.warning("The table that was %s is kept as %s until you drop it", name, aside)
 
 
 class DeltaTable:
@@ -59,11 +105,15 @@ class DeltaTable:
 
 @dataclass(frozen=True)
 class Target:
-    """Where reports are published: Parquet or Delta tables in a folder, or managed Delta tables."""
+    """Where reports are published: Parquet or Delta tables in a folder, or managed Delta tables.
+
+    ``paths`` gives single tables, by name, a place of their own.
+    """
 
     folder: str | None = None
     format: str = "parquet"
     database: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.format not in ("parquet", "delta"):
@@ -74,9 +124,9 @@ class Target:
     def table(self, spark: SparkSession, name: str) -> Table:
         """The report table of this name, whether or not it exists yet."""
         qualified = f"{self.database}.{name}" if self.database else name
-        if self.folder is None:
+        if self.folder is None and name not in self.paths:
             return DeltaTable(spark, qualified)
-        path = f"{self.folder}/{name}"
+        path = self.paths.get(name, f"{self.folder}/{name}")
         if self.format == "delta":
             return DeltaTable(spark, path)
         return NamedTable(spark, qualified, path)
@@ -90,5 +140,9 @@ def publish(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
     return table.read()
 
 
+def _identifier(name: str) -> str:
+    return ".".join(map(_quoted, name.split(".")))
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

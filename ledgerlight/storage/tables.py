@@ -3,13 +3,15 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a failure loses
 both. Here every write goes to a new numbered subfolder and counts once Spark has put ``_SUCCESS``
 in it. Nothing is ever deleted: ``obsolete_files`` lists what a retention job may remove. A table
-has one writer at a time.
+has one writer at a time. A plain Parquet folder can be taken over: its files count as write 0.
 """
 
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
+from itertools import chain
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ log = logging.getLogger(__name__)
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-([\w.-]+)")
 _NOTES_FILE = "_notes.json"
 _SUCCESS_FILE = "_SUCCESS"
+_PIN_FILE = "_PINNED"
+# How Spark names the partition of a null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table(Protocol):
@@ -92,21 +97,32 @@ class StoredTable:
         """The folder of the latest finished write."""
         return next(self._finished()).folder
 
+    def pin(self) -> None:
+        """Note that readers are sent to the latest write. It is in use until another is pinned."""
+        if not files.exists(self.spark, marker := f"{self.latest_folder()}/{_PIN_FILE}"):
+            files.create_text(self.spark, marker, "")
+
     def obsolete_files(self) -> list[str]:
         """The data of replaced and of abandoned writes. Their markers must stay, for the labels."""
-        current = set(self._current())
-        newest = max((write.number for write in current), default=0)
+        current, writes = self._current(), self._started()
+        pinned = (w for w in writes if files.exists(self.spark, f"{w.folder}/{_PIN_FILE}"))
+        in_use_from = next((write.number for write in chain(pinned, current)), 0)
         return [
             f"{write.folder}/{name}"
-            for write in self._started()
-            if write.number < newest and write not in current
+            for write in writes
+            if write.number < in_use_from and write not in current
             for name in files.names_in(self.spark, write.folder)
-            if name not in (_NOTES_FILE, _SUCCESS_FILE)
+            if name not in (_NOTES_FILE, _SUCCESS_FILE, _PIN_FILE)
+            and (write.number or _is_plain_data(name))
         ]
 
     def _started(self) -> list[_Write]:
-        matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
+        names = files.names_in(self.spark, self.path)
+        matches = map(_FOLDER_NAME.fullmatch, names)
         writes = [_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m]
+        if any(map(_is_plain_data, names)):
+            writes.append(_Write(0, "full", "", self.path))
+            self._sealed.add(writes[-1])
         return sorted(writes, reverse=True)
 
     def _finished(self, label: str | None = None) -> Iterator[_Write]:
@@ -127,6 +143,8 @@ class StoredTable:
         return current
 
     def _describe(self, write: _Write) -> dict:
+        if not write.number:
+            return {"notes": {}}
         return json.loads(files.read_text(self.spark, f"{write.folder}/{_NOTES_FILE}"))
 
     def _schema(self, writes: Sequence[_Write]) -> StructType:
@@ -135,6 +153,11 @@ class StoredTable:
         return StructType.fromJson(self._describe(writes[0])["schema"])
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
+        if writes and not writes[-1].number:
+            names = filter(_is_plain_data, files.names_in(self.spark, self.path))
+            reader = self.spark.read.option("basePath", self.path)
+            plain = reader.parquet(*[f"{self.path}/{name}" for name in names])
+            return plain.unionByName(self._load(writes[:-1])) if writes[:-1] else plain
         reader = self.spark.read.schema(self._schema(writes))
         return reader.parquet(*[write.folder for write in writes])
 
@@ -164,9 +187,13 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, path)
         self.column = column
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Swap in, all at once, the partitions that occur in the rows. Others keep their files."""
-        self._write(rows, "part", None, None)
+    def replace_partitions(self, rows: DataFrame, also: Iterable[date | int | None] = ()) -> None:
+        """Swap in, all at once, the partitions that occur in the rows. Others keep their files.
+
+        The partitions of the values in ``also`` are replaced even if no row is left for them.
+        """
+        names = [f"{self.column}={_NULL_PARTITION if v is None else v}" for v in also]
+        self._write(rows, "part", None, {"replaces": names})
 
     def append(self, rows: DataFrame, label: str | None = None, notes: dict | None = None) -> None:
         """Not offered: a partition is always read from a single write."""
@@ -177,6 +204,13 @@ class PartitionedTable(StoredTable):
         partitions = self._partitions(self._current())
         return super().obsolete_files() + [folder for *_, old in partitions for folder in old]
 
+    def _write(self, rows: DataFrame, kind: str, label: str | None, notes: dict | None) -> None:
+        super()._write(rows, kind, label, {**(notes or {}), "partitioned_by": self.column})
+
+    def _schema(self, writes: Sequence[_Write]) -> StructType:
+        is_plain = writes and not writes[0].number
+        return super()._load(writes).schema if is_plain else super()._schema(writes)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         write_sealed(rows, folder, partition_by=[self.column])
 
@@ -197,9 +231,17 @@ class PartitionedTable(StoredTable):
                 if name.startswith(f"{self.column}="):
                     (replaced if name in seen else live).append(f"{write.folder}/{name}")
                     seen.add(name)
+            seen.update(self._describe(write)["notes"].get("replaces", ()))
             yield write, live, replaced
 
 
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table in a folder, partitioned if that is how it was written."""
+    table = StoredTable(spark, path)
+    column = table.notes().get("partitioned_by")
+    return PartitionedTable(spark, path, column) if column else table
+
+
 def write_sealed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet files into a folder that has none yet, and then the success marker."""
     writer = rows.write.mode("append").partitionBy(*partition_by)
@@ -209,3 +251,8 @@ def write_sealed(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_sealed`` ran to its end in the folder."""
     return files.exists(spark, f"{folder}/{_SUCCESS_FILE}")
+
+
+def _is_plain_data(name: str) -> bool:
+    """Whether a folder's entry is a file or a partition of a plain Parquet table."""
+    return not name.startswith(("_", ".")) and (name.endswith(".parquet") or "=" in name)

@@ -90,6 +90,12 @@ def test_a_query_takes_its_settings_and_saves_its_result(spark, make_bank, tmp_p
     assert_rows(spark.read.parquet(saved), [(1, DAY, 366, 0, 0, 1)])
 
 
+def test_a_query_that_publishes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "branch_summary_report", "tables"])
+    assert "--output" in capsys.readouterr().err
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

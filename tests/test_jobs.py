@@ -1,6 +1,7 @@
 """The batch jobs: what they leave in storage, and how they fail."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock, patch
 
@@ -9,14 +10,15 @@ import pytest
 from ledgerlight import session
 from ledgerlight.config import JobConfig
 from ledgerlight.jobs import (
+    branch_summary_refresh,
     branch_summary_reload,
     transaction_quarantine,
     validated_branch_summary,
     validated_summary,
 )
 from ledgerlight.jobs.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE
-from ledgerlight.jobs.refresh import refresh_report
-from ledgerlight.jobs.reload import REJECTS_TABLE
+from ledgerlight.jobs.refresh import refresh_published_summary, refresh_report
+from ledgerlight.jobs.reload import REJECTS_TABLE, reload_published_summary
 from ledgerlight.jobs.report_run import run_reports
 from ledgerlight.jobs.validated_summary import VALIDATED_TABLE, ReconciliationError, Vetted
 from ledgerlight.operators.conform import conform, split_misfits
@@ -52,6 +54,64 @@ def config(bank, tmp_path) -> JobConfig:
     return JobConfig(FolderSource(bank.folder), Target(f"{tmp_path}/out"), f"{tmp_path}/work")
 
 
+@pytest.fixture
+def deployed(spark, config, request) -> JobConfig:
+    """A job whose database holds both reports as managed tables, in an earlier layout."""
+    database = request.node.name
+    spark.sql(f"CREATE DATABASE {database}")
+    old = spark.createDataFrame([(3, "A", 1, 5.0)], TOTALS_COLUMNS)
+    old.write.saveAsTable(f"{database}.{SUMMARY_TABLE}")
+    spark.range(1).write.saveAsTable(f"{database}.{AML_TABLE}")
+    return replace(config, target=replace(config.target, database=database))
+
+
+def test_a_run_takes_over_real_tables(spark, deployed):
+    database = deployed.target.database
+    with stopped_while_writing(AML_TABLE):
+        run_reports(deployed, spark)
+    assert_rows(spark.table(f"{database}.{AML_TABLE}"), [(0,)])
+
+    run_reports(deployed, spark)
+    assert_rows(spark.table(f"{database}.{AML_TABLE}"), AML_ROWS)
+    assert_rows(spark.table(f"{database}.{SUMMARY_TABLE}"), SUMMARY_ROWS)
+    (set_aside,) = spark.catalog.listTables(database, f"{AML_TABLE}_replaced_*")
+    assert_rows(spark.table(f"{database}.{set_aside.name}"), [(0,)])
+
+
+def test_a_reload_takes_over_a_real_table_and_runs_keep_its_types(spark, deployed):
+    name = f"{deployed.target.database}.{SUMMARY_TABLE}"
+    with stopped_while_writing(SUMMARY_TABLE):
+        reload_published_summary(deployed, spark)
+    assert spark.table(name).columns == list(TOTALS_COLUMNS)
+
+    for job in (reload_published_summary, run_reports):
+        job(replace(deployed, declared_types=True), spark)
+        assert spark.table(name).schema == BRANCH_SUMMARY_TARGET
+        assert_rows(spark.table(name), SUMMARY_ROWS)
+
+
+def test_a_real_table_is_refreshed_by_name(spark, deployed):
+    refresh_published_summary(deployed, spark)
+    assert_rows(spark.table(f"{deployed.target.database}.{SUMMARY_TABLE}"), SUMMARY_ROWS)
+
+
+def test_readers_by_name_see_a_refresh(spark, bank, tmp_path):
+    publish(spark.createDataFrame([(3, "A", 1, 5.0)], TOTALS_COLUMNS), SUMMARY_TABLE, str(tmp_path))
+    branch_summary_refresh(spark, bank.folder, str(tmp_path))
+    assert_rows(spark.table(SUMMARY_TABLE), SUMMARY_ROWS)
+
+
+def test_a_plain_report_is_refreshed_at_a_path_of_its_own(spark, config, tmp_path):
+    path = tmp_path / "elsewhere"
+    spark.createDataFrame([(3, "A", 1, 5.0)], TOTALS_COLUMNS).write.parquet(str(path))
+    plain_files = set(map(str, path.glob("*.parquet")))
+    target = replace(config.target, paths={SUMMARY_TABLE: str(path)})
+    refresh_published_summary(replace(config, target=target), spark)
+    assert_rows(spark.table(SUMMARY_TABLE), SUMMARY_ROWS)
+    assert_rows(StoredTable(spark, str(path)).read(), SUMMARY_ROWS)
+    assert set(StoredTable(spark, str(path)).obsolete_files()) == plain_files
+
+
 def test_a_second_run_leaves_the_same_tables_and_logs_each_step(spark, config, caplog):
     run_reports(config, spark)
     caplog.clear()

@@ -2,14 +2,14 @@
 
 import os
 from pathlib import Path
-from unittest.mock import MagicMock, call
+from unittest.mock import MagicMock, call, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.storage.catalog import Target
 from ledgerlight.storage.scratch import Scratch, shared_folder
-from ledgerlight.storage.tables import PartitionedTable, StoredTable
+from ledgerlight.storage.tables import PartitionedTable, StoredTable, open_table
 from tests.comparison import assert_rows
 from tests.failures import stopped_while_writing
 
@@ -84,7 +84,7 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     table.replace(rows((1, "old"), (2, "old"), (None, "old")))
     table.replace_partitions(rows((2, "new"), (3, "new"), (None, "new")))
     assert_rows(table.read(), [(1, "old"), (2, "new"), (3, "new"), (None, "new")])
-    obsolete = spark.read.parquet(*table.obsolete_files())
+    obsolete = spark.read.parquet(*open_table(spark, table.path).obsolete_files())
     assert_rows(obsolete, [("old",), ("old",)])
     assert not set(obsolete.inputFiles()) & set(table.read().inputFiles())
 
@@ -100,6 +100,57 @@ def test_readers_by_name_follow_finished_writes_only(spark, tmp_path):
     assert_rows(spark.sql("SELECT added, id FROM default.by_name"), [("x", 7)])
 
 
+def test_nothing_that_a_name_points_to_is_obsolete(spark, tmp_path):
+    report = Target(str(tmp_path)).table(spark, "left_behind")
+    report.replace(spark.range(1))
+    # As after a stop between the write and the catalog statement.
+    report.stored.replace(spark.range(2))
+    assert report.stored.obsolete_files() == []
+
+    report.replace(spark.range(3))
+    for file in report.stored.obsolete_files():
+        Path(file).unlink()
+    assert spark.table("left_behind").count() == 3
+    assert {file.parent.name for file in tmp_path.rglob("*.parquet")} == {"000003-full-rows"}
+
+
+def test_a_real_table_keeps_its_name_if_the_view_cannot_be_made(spark, tmp_path):
+    def refuse_views(statement: str, run=spark.sql):
+        if "VIEW" in statement:
+            raise PermissionError
+        return run(statement)
+
+    spark.range(1).write.saveAsTable("guarded", path=str(tmp_path / "guarded"))
+    report = Target(str(tmp_path)).table(spark, "guarded")
+    with patch.object(spark, "sql", refuse_views), pytest.raises(PermissionError):
+        report.replace(spark.range(5))
+    assert_rows(spark.table("guarded"), [(0,)])
+    assert report.stored.obsolete_files() == []
+
+
+def test_the_folder_of_a_managed_table_is_not_written_into(spark):
+    spark.range(1).write.saveAsTable("managed_here")
+    report = Target(spark.conf.get("spark.sql.warehouse.dir")).table(spark, "managed_here")
+    with pytest.raises(ValueError, match="outside the folder"):
+        report.replace(spark.range(5))
+
+
+def test_a_plain_folder_can_be_appended_to(spark, table):
+    spark.range(2).write.parquet(table.path)
+    table.append(spark.range(5, 6))
+    assert_rows(table.read(), [(0,), (1,), (5,)])
+
+
+def test_a_delta_table_is_read_by_name_or_by_path():
+    session = MagicMock()
+    target = Target(format="delta", database="reports", paths={"moved": "/elsewhere"})
+    reader = session.read.format.return_value
+    assert target.table(session, "summary").read() is reader.table.return_value
+    assert target.table(session, "moved").read() is reader.load.return_value
+    session.read.format.assert_called_with("delta")
+    assert reader.mock_calls == [call.table("reports.summary"), call.load("/elsewhere")]
+
+
 def test_a_name_leads_to_its_table_from_any_working_directory(spark, tmp_path):
     Target(os.path.relpath(tmp_path)).table(spark, "from_anywhere").replace(spark.range(1))
     (definition,) = spark.sql("SHOW CREATE TABLE from_anywhere").first()
@@ -133,6 +184,15 @@ def test_scratch_keeps_only_its_latest_state_in_the_shared_folder(spark):
     assert list(state.parent.iterdir()) == [state]
 
 
+def test_scratch_tables_go_when_freed_and_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        tables = [scratch.keep(spark.range(size)) for size in (1, 2)]
+        first, second = (Path(table.inputFiles()[0].removeprefix("file:")) for table in tables)
+        scratch.free(tables[0])
+        assert second.exists() and not first.exists()
+    assert not second.parent.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

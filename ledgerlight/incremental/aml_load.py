@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.dates import instant
+from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.rows import repeat_rows
 from ledgerlight.plans.aml import AML_TABLE, aml_report
 from ledgerlight.sources.folder import BankTables
-from ledgerlight.storage.scratch import new_folder
+from ledgerlight.storage.scratch import materialize, new_folder
 from ledgerlight.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -41,21 +43,45 @@ def load_increment(
         log.info("Skipped: %s is up to date", table.path)
         return
 
-    unseen = transactions.where(is_later)
+    unseen = aml_report(customers, accounts, transactions.where(is_later))
     if stragglers:
-        # Rows have arrived behind the mark. Only the table's own ids can tell which they are.
-        loaded = table.read().select("transaction_id").distinct()
-        behind = transactions.where(~is_later).join(loaded, "transaction_id", "left_anti")
-        unseen = unseen.unionByName(behind)
+        behind, loaded = transactions.where(~is_later), table.read().drop("load_no")
+        unseen = unseen.unionByName(_missing_rows(loaded, customers, accounts, behind))
 
     if load_no is None:
         load_no = before.get("load_no", 0) + 1
     table.append(
-        aml_report(customers, accounts, unseen).withColumn("load_no", F.lit(load_no)),
+        unseen.withColumn("load_no", F.lit(load_no)),
         notes={"load_no": load_no, "loaded_through": latest, "ledger_rows": all_rows},
     )
 
 
+def _missing_rows(
+    loaded: DataFrame, customers: DataFrame, accounts: DataFrame, behind: DataFrame
+) -> DataFrame:
+    """The report rows of transactions, and of further copies, that arrived behind the mark.
+
+    Only the table itself can tell which they are. Its ids give away new transactions, and the rows
+    of the few repeated ones are counted.
+    """
+
+    def tally(due: DataFrame, present: DataFrame) -> DataFrame:
+        both = due.withColumn("due", F.lit(1)).unionByName(present.withColumn("due", F.lit(0)))
+        counts = F.sum("due").alias("due"), F.sum(1 - F.col("due")).alias("present")
+        return both.groupBy(*due.columns).agg(*counts)
+
+    key, is_loaded = "transaction_id", F.col("present") > 0
+    ids = tally(behind.select(key), loaded.select(key))
+    ids = materialize(ids.where(~is_loaded | (F.col("due") > 1)))
+    new, repeated = (
+        aml_report(customers, accounts, spread_join(behind, ids.where(which), [key], "left_semi"))
+        for which in (~is_loaded, is_loaded)
+    )
+    rows = tally(repeated, spread_join(loaded, ids, [key], "left_semi")).where(is_loaded)
+    short = rows.select(*repeated.columns, (F.col("due") - F.col("present")).alias("copies"))
+    return new.unionByName(repeat_rows(materialize(short.where(F.col("copies") > 0)), "copies"))
+
+
 def aml_load_new_postings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add to the AML table the transactions that arrived since its last load."""
     bank = BankTables(spark, folder)

@@ -29,8 +29,8 @@ def restate_months(
 ) -> DataFrame:
     """Write the months that late postings have changed; return each month before and after.
 
-    The ledger only grows, so a month has changed exactly when its row count has. For changes of
-    holders, which can leave the count as it is, see ``aml_amendment_feed``.
+    A month has changed if its row count has, even to none. For changes of holders, which can leave
+    the count as it is, see ``aml_amendment_feed``.
     """
     month = month_start("transaction_date")
 
@@ -45,7 +45,7 @@ def restate_months(
     stale = _stale_months(before, measure_aml_coverage(transactions, accounts, customers))
     log.info("%d months of %s are new or have changed", len(stale), table.path)
     if stale:
-        table.replace_partitions(report_for(_dated_in(stale)))
+        table.replace_partitions(report_for(_dated_in(stale)), also=stale)
     return _compare_months(before, table.read())
 
 
@@ -58,9 +58,10 @@ def _dated_in(months: list[date | None]) -> Column:
 
 def _stale_months(stored: DataFrame, coverage: DataFrame) -> list[date | None]:
     """The months with another number of rows than they should have: a list of calendar months."""
-    have = stored.groupBy(MONTH).count()
-    need = coverage.where(F.col("report_rows") > 0).select(MONTH, "report_rows")
-    return [row[MONTH] for row in need.subtract(have).collect()]
+    have = stored.groupBy(MONTH).agg((-F.count("*")).alias("report_rows"))
+    lacking = coverage.select(MONTH, "report_rows").unionByName(have).groupBy(MONTH)
+    stale = lacking.agg(F.sum("report_rows").alias("rows")).where(F.col("rows") != 0)
+    return [row[MONTH] for row in stale.collect()]
 
 
 def _compare_months(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -33,7 +33,15 @@ def epoch_seconds(timestamp: Column) -> Column:
     return (timestamp - instant("1970-01-01")).cast("long")
 
 
+def epoch_micros(timestamp: Column) -> Column:
+    """The microseconds from the start of 1970 to a zoneless timestamp."""
+    return _micros(timestamp - instant("1970-01-01"))
+
+
 def micros_between(earlier: str, later: str) -> Column:
     """The microseconds from one zoneless timestamp to another."""
-    seconds = (F.col(later) - F.col(earlier)).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("long")
+    return _micros(F.col(later) - F.col(earlier))
+
+
+def _micros(interval: Column) -> Column:
+    return (interval.cast("decimal(20,6)") * 1_000_000).cast("long")

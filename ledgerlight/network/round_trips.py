@@ -3,26 +3,27 @@
 Chaining payments account by account would pair everything into a hub with everything out of it.
 Instead, time and value are cut into cells so wide that a trip's payments lie in the cell of its
 first payment or one beside it. Cycles of accounts are found per cell, and only then are single
-payments matched, along links known to close a cycle.
+payments matched, along links known to close a cycle. A trip's next payment must lie in a box of
+time and value, so even on a crowded link it meets few payments that don't.
 """
 
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.dates import epoch_seconds
+from ledgerlight.functions.dates import epoch_micros, epoch_seconds
+from ledgerlight.operators.boxes import box_join
 from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.ledger import payments
-from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.operators.triangles import directed_triangles
 from ledgerlight.sources.folder import BankTables
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import Scratch, materialize
 
 _CELL = ("period", "band")
 _LINK = (*_CELL, "source", "target")
-_EXTREMES = ("earliest", "latest", "least", "greatest")
+_AXES = ("time", "cents")
 
 
 def find_round_trips(
@@ -37,52 +38,38 @@ def find_round_trips(
     """
     kept_twice = (kept_percent / 100) ** 2
     large = payments(transactions, math.floor(at_least * kept_twice))
-    legs = materialize(_in_cells(large, within, kept_twice))
-    busy_links = HeavyKeys(legs, _LINK)
-    extremes = legs.groupBy(*_LINK).agg(
-        F.min("posted_at"), F.max("posted_at"), F.min("value"), F.max("value")
-    )
-
-    def follow(trips: DataFrame, to: str, id_name: str) -> DataFrame:
-        """Extend each trip by every payment that can carry it on to the account in ``to``."""
-        moving = trips.withColumns({"source": F.col("target"), "target": F.col(to)})
-        # The link's extremes come first, so that a batch at one instant is never paired up.
-        hopeful = (
-            spread_join(moving, extremes.toDF(*_LINK, *_EXTREMES), _LINK, heavy=busy_links)
-            .where(_carries_on(*_EXTREMES, kept_percent))
-            .drop(*_EXTREMES)
-        )
-        return (
-            spread_join(hopeful, legs.drop("is_own_cell"), _LINK, heavy=busy_links)
-            .where(_carries_on("posted_at", "posted_at", "value", "value", kept_percent))
-            .withColumns({"arrived_at": F.col("posted_at"), "returned_amount": F.col("value")})
-            .withColumnRenamed("transaction_id", id_name)
-            .drop("posted_at", "value")
+    with Scratch(transactions.sparkSession) as scratch:
+        legs = scratch.keep(_in_cells(large, within, kept_twice))
+
+        def follow(trips: DataFrame, to: str, id_name: str) -> DataFrame:
+            """Extend each trip by every payment that can carry it on to the account in ``to``."""
+            carried = F.col("value")
+            wanted = {
+                "source": F.col("target"),
+                "target": F.col(to),
+                "time_from": F.col("time") + 1,
+                "cents_from": F.ceil(carried * kept_percent).cast("long"),
+                "cents_to": F.col("cents"),
+            }
+            boxes = trips.withColumns(wanted).drop("value", *_AXES)
+            joined = box_join(boxes, legs.drop("is_own_cell"), _LINK, _AXES, scratch)
+            return joined.withColumnRenamed("transaction_id", id_name)
+
+        starts = legs.where(F.col("is_own_cell") & (F.col("value") >= at_least)).select(
+            *_LINK,
+            *_AXES,
+            "value",
+            F.col("transaction_id").alias("first_id"),
+            F.col("source").alias("account_id"),
+            F.col("value").alias("sent_amount"),
+            (F.col("time") + within // timedelta(microseconds=1)).alias("time_to"),
         )
-
-    starts = legs.where(F.col("is_own_cell") & (F.col("value") >= at_least)).select(
-        *_LINK,
-        F.col("transaction_id").alias("first_id"),
-        F.col("source").alias("account_id"),
-        F.col("value").alias("sent_amount"),
-        F.col("value").alias("returned_amount"),
-        F.col("posted_at").alias("arrived_at"),
-        (F.col("posted_at") + within).alias("deadline"),
-    )
-    direct = follow(starts, "account_id", "second_id")
-    cycles = directed_triangles(legs, _CELL).toDF(*_LINK, "via")
-    on_cycles = spread_join(starts, cycles, _LINK, heavy=busy_links)
-    indirect = follow(follow(on_cycles, "via", "second_id"), "account_id", "third_id")
-    return direct.unionByName(indirect, allowMissingColumns=True).select(
-        "first_id", "second_id", "third_id", "account_id", "sent_amount", "returned_amount"
-    )
-
-
-def _carries_on(earliest: str, latest: str, least: str, greatest: str, kept_percent: int) -> Column:
-    """Whether a payment between two times and between two values could be a trip's next."""
-    carried = F.col("returned_amount")
-    in_time = (F.col(latest) > F.col("arrived_at")) & (F.col(earliest) <= F.col("deadline"))
-    return in_time & (F.col(least) <= carried) & (F.col(greatest) * 100 >= carried * kept_percent)
+        direct = follow(starts, "account_id", "second_id")
+        on_cycles = spread_join(starts, directed_triangles(legs, _CELL).toDF(*_LINK, "via"), _LINK)
+        halfway = scratch.keep(follow(scratch.keep(on_cycles), "via", "second_id"))
+        trips = direct.unionByName(follow(halfway, "account_id", "third_id"), True)
+        ids, returned = ("first_id", "second_id", "third_id"), F.col("value").alias("returned_amount")
+        return materialize(trips.select(*ids, "account_id", "sent_amount", returned))
 
 
 def _in_cells(large: DataFrame, within: timedelta, kept_twice: float) -> DataFrame:
@@ -101,7 +88,10 @@ def _in_cells(large: DataFrame, within: timedelta, kept_twice: float) -> DataFra
         for larger in (0, 1)
     ]
     links = large.withColumnsRenamed({"payer": "source", "payee": "target"})
-    return links.select("*", F.inline(F.array(*cells)))
+    placed = links.withColumns(
+        {"time": epoch_micros(F.col("posted_at")), "cents": (F.col("value") * 100).cast("long")}
+    )
+    return placed.select("*", F.inline(F.array(*cells))).drop("posted_at")
 
 
 def round_trip_transfers(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,15 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.joins import narrow_to, spread_join
 from ledgerlight.operators.ledger import is_payment, payments
+from ledgerlight.operators.rows import union_all
 from ledgerlight.operators.skew import HeavyKeys
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import Scratch, materialize
 
+_HOPS_PER_PASS = 4
+
 
 def reported_accounts(accounts: DataFrame, reviews: DataFrame) -> DataFrame:
     """The accounts of customers who were ever reported."""
@@ -24,29 +27,53 @@ def trace_funds(transactions: DataFrame, sources: DataFrame, at_least: int = 5_0
 
     Reaching an account sooner opens every onward payment that reaching it later does. So only the
     earliest arrival is kept, and each step goes on from the accounts whose arrival just improved.
+    A pass takes several steps, and writes only the arrivals that it has improved.
     """
-    large = _mark_sources(transactions, sources, at_least)
-    busy_payers = HeavyKeys(large, ["payer"])
-    store = Scratch(transactions.sparkSession)
-
-    def arrivals(taken: DataFrame, hops: int) -> DataFrame:
-        return taken.select(
-            F.col("payee").alias("account_id"),
-            F.lit(hops).alias("hops"),
-            F.col("posted_at").alias("first_reached_at"),
-            F.lit(True).alias("improved"),
-        )
-
-    reached = store.save(_earliest(arrivals(large.where("from_source"), 1)))
-    for hops in count(2):
-        frontier = reached.where("improved").select("account_id", "first_reached_at")
-        if frontier.isEmpty():
-            break
-        onward = spread_join(large, frontier.toDF("payer", "since"), ["payer"], heavy=busy_payers)
-        taken = onward.where(F.col("posted_at") > F.col("since"))
-        known = reached.withColumn("improved", F.lit(False))
-        reached = store.save(_earliest(known.unionByName(arrivals(taken, hops))))
-    return reached.drop("improved")
+    spark = transactions.sparkSession
+    with Scratch(spark) as open_store, Scratch(spark) as log:
+        open_payments = open_store.save(_mark_sources(transactions, sources, at_least))
+        busy_payers = HeavyKeys(open_payments, ["payer"])
+        found = [log.keep(_arrivals(open_payments.where("from_source"), 1))]
+        for passes in count(1):
+            steps = [found[-1].where("improved")]
+            if steps[0].isEmpty():
+                return materialize(_earliest(union_all(found)).drop("improved"))
+            for step in range(_HOPS_PER_PASS):
+                frontier = steps[-1].select("account_id", "first_reached_at").toDF("payer", "since")
+                onward = spread_join(open_payments, frontier, ["payer"], heavy=busy_payers)
+                taken = onward.where(F.col("posted_at") > F.col("since"))
+                steps.append(_arrivals(taken, (passes - 1) * _HOPS_PER_PASS + step + 2))
+            reached = _earliest(_with_last_as_new(steps[1:]))
+            found.append(log.keep(_sooner(reached, "account_id", "first_reached_at", found)))
+
+            # Tidying up after 2, 4, 8, ... passes keeps its cost a small part of a long search.
+            if passes > 1 and passes.bit_count() == 1:
+                parts, found = found, [log.keep(_earliest(_with_last_as_new(found)))]
+                log.free(*parts)
+                open_payments = open_store.save(_sooner(open_payments, "payee", "posted_at", found))
+                busy_payers = HeavyKeys(open_payments, ["payer"])
+
+
+def _arrivals(taken: DataFrame, hops: int) -> DataFrame:
+    return taken.groupBy(F.col("payee").alias("account_id")).agg(
+        F.lit(hops).alias("hops"),
+        F.min("posted_at").alias("first_reached_at"),
+        F.lit(True).alias("improved"),
+    )
+
+
+def _with_last_as_new(arrivals: list[DataFrame]) -> DataFrame:
+    """All the arrivals, of which only the last haven't been followed yet."""
+    followed = [earlier.withColumn("improved", F.lit(False)) for earlier in arrivals[:-1]]
+    return union_all([*followed, arrivals[-1]])
+
+
+def _sooner(rows: DataFrame, account: str, time: str, known: list[DataFrame]) -> DataFrame:
+    """The rows that reach their account before any known arrival does."""
+    arrivals = union_all(known).withColumnRenamed("account_id", account)
+    best = narrow_to(arrivals, rows, account).groupBy(account)
+    joined = spread_join(rows, best.agg(F.min("first_reached_at").alias("best")), [account], "left")
+    return joined.where(F.col("best").isNull() | (F.col(time) < F.col("best"))).drop("best")
 
 
 def _mark_sources(transactions: DataFrame, sources: DataFrame, at_least: int) -> DataFrame:
@@ -61,9 +88,7 @@ def _mark_sources(transactions: DataFrame, sources: DataFrame, at_least: int) ->
         HeavyKeys(debits, ["counterparty_account_id"]),
     )
     marks = sources.toDF("payer").withColumn("from_source", F.lit(True))
-    return materialize(
-        spread_join(outside, marks, ["payer"], "left", HeavyKeys(debits, ["account_id"]))
-    )
+    return spread_join(outside, marks, ["payer"], "left", HeavyKeys(debits, ["account_id"]))
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def directed_triangles(links: DataFrame, within: Sequence[str]) -> DataFrame:
     outward = oriented.where("rising").drop("rising").toDF(*within, "b", "c")
     open_corners = inward.join(outward, [*within, "b"])
     closing = [*within, "c", "a"]
-    closed = spread_join(open_corners, links.toDF(*closing), closing, "left_semi")
+    # Estimating heavy keys would make all candidates twice, so Spark's skew join splits them.
+    closed = open_corners.join(links.toDF(*closing), closing, "left_semi")
     rotations = [
         F.struct(*[F.col(corner).alias(name) for corner, name in zip(corners, "abc", strict=True)])
         for corners in ("abc", "bca", "cab")

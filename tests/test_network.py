@@ -4,15 +4,19 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise, permutations
+from unittest.mock import patch
 
 import pytest
 
 from ledgerlight import network
 from ledgerlight.network.flow_rank import rank_accounts
 from ledgerlight.network.round_trips import find_round_trips
+from ledgerlight.network.tracing import trace_funds
+from ledgerlight.operators.boxes import box_join
 from ledgerlight.operators.ledger import payments
 from ledgerlight.queries import sql_definition
 from ledgerlight.sources.folder import BankTables
+from ledgerlight.storage.scratch import Scratch
 from tests.banks import DAY, MICROSECOND, NOON, payment
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
@@ -85,6 +89,56 @@ def test_a_batch_of_payments_both_ways_is_not_paired_up(spark):
     assert_rows(find_round_trips(batch), [])
 
 
+def test_payments_that_just_miss_on_both_sides_are_not_paired_up(spark):
+    ledger = spark.range(400_001).selectExpr(
+        "id AS transaction_id",
+        "if(id < 200000, 1, 2) AS account_id",
+        "if(id < 200000, 2, 1) AS counterparty_account_id",
+        "-CASE WHEN id < 200000 THEN 9000.00 WHEN id = 400000 THEN 8500"
+        " WHEN id % 2 = 0 THEN 9001 ELSE 8050 END AS amount",
+        "TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(if(id < 200000, 0, 1), 0, 0, id / 100)"
+        " AS posted_at",
+    )
+    assert_rows(find_round_trips(ledger).groupBy("second_id").count(), [(400_000, 200_000)])
+
+
+def test_boxes_meet_exactly_their_points_in_a_crowded_key(spark):
+    draw = random.Random(7)
+    points = [(n % 3 // 2, n, draw.randint(-50, 50), draw.randint(0, 6) ** 9) for n in range(1500)]
+    corners = [(draw.randint(-60, 50), draw.randint(0, 6)) for _ in range(150)]
+    boxes = [(n % 3, n, x, x + n % 40, y**9, (y + n % 4) ** 9) for n, (x, y) in enumerate(corners)]
+    expected = [
+        (box, point)
+        for key, box, x_from, x_to, y_from, y_to in boxes
+        for own_key, point, x, y in points
+        if key == own_key and x_from <= x <= x_to and y_from <= y <= y_to
+    ]
+    tables = (
+        spark.createDataFrame(boxes, ["key", "box", "x_from", "x_to", "y_from", "y_to"]),
+        spark.createDataFrame(points, ["key", "point", "x", "y"]),
+    )
+    with Scratch(spark) as scratch:
+        joined = box_join(*map(scratch.keep, tables), ["key"], ["x", "y"], scratch)
+        assert_rows(joined.select("box", "point"), expected)
+
+
+def test_a_long_trail_writes_only_what_each_pass_improves(spark, make_bank):
+    chain = [payment(n, n, n + 1, 5000, NOON + n * HOUR) for n in range(14)]
+    crowd = [payment(n, 0, n, 5000) for n in range(100, 400)]
+    bank, written, keep = make_bank(bank_transaction=chain + crowd), [], Scratch.keep
+
+    def keep_and_count(scratch, rows):
+        table = keep(scratch, rows)
+        written.extend([table.count()] if "hops" in rows.columns else [])
+        return table
+
+    with patch.object(Scratch, "keep", keep_and_count):
+        reached = trace_funds(bank.transactions, spark.range(1).toDF("account_id"))
+    expected = [(n + 1, n + 1, NOON + n * HOUR) for n in range(14)]
+    assert_rows(reached, expected + [(n, 1, NOON) for n in range(100, 400)])
+    assert [rows for rows in written if rows < 300] == [4, 4, 4, 1]
+
+
 def test_the_shortest_and_the_earliest_trail_may_differ(spark, make_bank):
     routes = [(1, 4, 9), (1, 2, 1), (2, 3, 2), (3, 4, 3), (4, 5, 4), (5, 6, 4), (4, 1, 5)]
     bank = make_bank(
@@ -146,12 +200,15 @@ def test_a_shop_that_everybody_pays_does_not_join_the_communities(spark, make_ba
     assert_rows(placed, [(account, circle[0]) for circle in circles for account in circle])
 
 
-def test_communities_hold_most_payments_and_far_more_than_by_chance(spark, sample_folder):
+def test_communities_are_connected_and_cannot_be_improved_by_merging(spark, sample_folder):
     found = network.transfer_communities(spark, sample_folder).collect()
     community = {row.account_id: row.community_id for row in found}
     ends, inside, members = Counter(), Counter(), defaultdict(set)
+    partners, between = defaultdict(set), Counter()
     for row in payments(BankTables(spark, sample_folder).transactions).collect():
-        for account in (row.payer, row.payee):
+        for account, other in permutations((row.payer, row.payee)):
+            partners[account].add(other)
+            between[community[account], community[other]] += 1
             ends[community[account]] += 1
             inside[community[account]] += community[row.payer] == community[row.payee]
             members[community[account]].add(account)
@@ -161,6 +218,13 @@ def test_communities_hold_most_payments_and_far_more_than_by_chance(spark, sampl
     for _, number, size, internal_share in found:
         assert (number, size) == (min(members[number]), len(members[number]))
         assert internal_share == pytest.approx(inside[number] / ends[number])
+    for (one, other), weight in between.items():
+        assert one == other or weight * ends.total() <= ends[one] * ends[other]
+    for number, accounts in members.items():
+        reached = {number}
+        while more := set().union(*map(partners.get, reached)) & accounts - reached:
+            reached |= more
+        assert reached == accounts and len(accounts) > 1
 
 
 @pytest.mark.parametrize("query", [network.account_flow_rank, network.transfer_communities])

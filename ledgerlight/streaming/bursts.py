@@ -16,7 +16,7 @@ class BurstFeed(Feed):
     """Keeps the runs of at least ``min_debits`` debits with no more than ``gap`` between them.
 
     Shorter runs are remembered too, since a late debit can lengthen one or unite two. A batch
-    reopens only the runs of its accounts that lie within a gap of its stretch of time.
+    reopens only the runs of its accounts that lie within a gap of its stretches of time.
     """
 
     def __init__(
@@ -30,7 +30,7 @@ class BurstFeed(Feed):
         self.gap = gap
         self.min_debits = min_debits
         self.debits = Landing(spark, f"{self.folder}/debits")
-        self.runs = RevisedTable(spark, f"{self.folder}/runs", time="last_posted_at")
+        self.runs = RevisedTable(spark, f"{self.folder}/runs", "last_posted_at", "first_posted_at")
         self.bursts = RevisedTable(spark, f"{self.folder}/bursts", time="last_posted_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,12 +41,8 @@ class BurstFeed(Feed):
         debits = self.debits.land(batch, label)
         pieces, reopened = self._pieces(debits), None
         if self.runs.exists():
-            reach = Span.of(debits).widened(self.gap)
-            reopened = (
-                self.runs.read(reach.onward())
-                .where(F.col("first_posted_at") <= reach.last)
-                .join(debits.select("account_id").distinct(), "account_id", "left_semi")
-            )
+            nearby = self.runs.read(Span.of(debits).widened(self.gap))
+            reopened = nearby.join(debits.select("account_id").distinct(), "account_id", "left_semi")
             pieces = pieces.unionByName(reopened)
         self.runs.revise(reopened, self._unite(pieces), label)
 

@@ -1,77 +1,158 @@
 """The stored tables in which feeds remember what they have seen and concluded."""
 
+import json
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlight.functions.dates import day_of, instant
 from ledgerlight.operators.joins import narrow_to
-from ledgerlight.schemas import DAY, INSTANT
-from ledgerlight.storage.tables import StoredTable
+from ledgerlight.storage import files, tables
 
 _DAY = "_day"
 _SIGN = "_sign"
+_CONTENTS_FILE = "_contents.json"
+_STORED_FILE = "_STORED"
+# The entry of the index that leads to the first batch, and so to the log's schema.
+_FIRST = "first"
 
 
 @dataclass(frozen=True)
 class Span:
-    """A stretch of time with both ends included, as literals that reach a Parquet scan."""
+    """Stretches of time, each with both ends included."""
 
-    first: Column
-    last: Column
+    stretches: tuple[tuple[datetime, datetime], ...]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Span":
-        """The span of ``posted_at``. Without rows it is null, and so contains nothing."""
-        ends = rows.agg(F.min("posted_at").cast("string"), F.max("posted_at").cast("string"))
-        return cls(*[F.lit(end).cast(INSTANT) for end in ends.first()])
+        """The span of ``posted_at``, with a stretch for each run of days that have a row."""
+        days = rows.groupBy(day_of("posted_at")).agg(F.min("posted_at"), F.max("posted_at"))
+        stretches = []
+        for day, first, last in sorted(days.collect()):
+            if stretches and (day - stretches[-1][1].date()).days == 1:
+                first, _ = stretches.pop()
+            stretches.append((first, last))
+        return cls(tuple(stretches))
 
     def widened(self, margin: timedelta) -> "Span":
-        """The span with a margin at both ends."""
-        return Span(self.first - margin, self.last + margin)
+        """The span with a margin around each stretch."""
+        return Span(tuple((first - margin, last + margin) for first, last in self.stretches))
 
-    def onward(self) -> "Span":
-        """The span and all time after it."""
-        return Span(self.first, instant(datetime.max))
+    def days(self) -> set[date]:
+        """The days that the span touches."""
+        runs = (range(first.toordinal(), last.toordinal() + 1) for first, last in self.stretches)
+        return {date.fromordinal(day) for run in runs for day in run}
 
     def contains(self, column: str) -> Column:
         """Whether a timestamp lies in the span."""
-        return F.col(column).between(self.first, self.last)
+        return self.meets(column, column)
+
+    def meets(self, since: str, until: str) -> Column:
+        """Whether the time from one timestamp to another overlaps the span."""
+        overlaps = (
+            (F.col(until) >= instant(first)) & (F.col(since) <= instant(last))
+            for first, last in self.stretches
+        )
+        return reduce(or_, overlaps, F.lit(False))
 
 
 class TimedLog:
-    """Rows appended batch by batch, of which a stretch of time can be read without the rest.
+    """Rows appended batch by batch, of which some days can be read without touching the rest.
 
-    Spark skips Parquet row groups by a date, but not by a zoneless timestamp. So each row is
-    stored with the day of its ``time`` column, and in the order of that day.
+    A batch is written in the order of days, notes which files hold each day, and is entered in an
+    index under its months. Reading a span lists only those months and opens only those files, so
+    its cost doesn't grow with the history. A row lasts from ``since``, if given, until ``time``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time: str = "posted_at"):
-        self.table = StoredTable(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, time: str = "posted_at", since: str | None = None
+    ):
+        if set(files.names_in(spark, path)) - {"batches", "index"}:
+            raise ValueError(f"{path} holds something other than a feed's log; use a new folder")
+        self.spark = spark
+        self.path = path
         self.time = time
+        self.since = since or time
+        self._contents_by_label: dict[str, dict] = {}
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
-        return self.table.exists()
+        return bool(self._indexed([_FIRST]))
+
+    def has(self, label: str) -> bool:
+        """Whether the batch with this label has been stored."""
+        return bool(self._stored([label]))
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Store a batch, unless one with this label is there already."""
+        """Store a batch, whole or not at all, unless one with this label is there already."""
+        if self.has(label):
+            return
+        folder = f"{self.path}/batches/{label}/{uuid.uuid4().hex}"
         dated = rows.withColumn(_DAY, day_of(self.time))
-        self.table.append(dated.sortWithinPartitions(_DAY), label)
+        tables.write_sealed(dated.hint("rebalance", _DAY).sortWithinPartitions(_DAY), folder)
+
+        written = self.spark.read.schema(dated.schema).parquet(folder)
+        each_day = F.explode(F.sequence(day_of(self.since), _DAY)).alias("day")
+        by_day = written.select("_metadata.file_name", each_day).groupBy(F.col("day").cast("string"))
+        days = dict(by_day.agg(F.collect_set("file_name")).collect())
+        contents = {"schema": dated.schema.jsonValue(), "days": days}
+        files.create_text(self.spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(contents))
+        for entry in _months(days) | (set() if self.exists() else {_FIRST}):
+            if not files.exists(self.spark, pointer := f"{self.path}/index/{entry}/{label}"):
+                files.create_text(self.spark, pointer, "")
+        files.create_text(self.spark, f"{folder}/{_STORED_FILE}", "")
 
     def batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
-        return self.table.read_labelled(label).drop(_DAY)
+        return self._load(self._stored([label])).drop(_DAY)
 
     def read(self, span: Span | None = None) -> DataFrame:
-        """All rows, or only those in the span."""
-        rows = self.table.read()
-        if span is not None:
-            on_its_days = F.col(_DAY).between(span.first.cast(DAY), span.last.cast(DAY))
-            rows = rows.where(on_its_days & span.contains(self.time))
-        return rows.drop(_DAY)
+        """All rows, or only those that meet the span."""
+        if span is None:
+            labels = files.names_in(self.spark, f"{self.path}/batches")
+            return self._load(self._stored(labels)).drop(_DAY)
+        days = set(map(str, span.days()))
+        # Spark skips row groups and pages by a date, but not by a zoneless timestamp.
+        ends_in_time = F.col(_DAY).isin(*span.days())
+        if self.since != self.time:
+            ends_in_time = F.col(_DAY) >= min(span.days(), default=None)
+        rows = self._load(self._indexed(_months(days)), days)
+        return rows.where(ends_in_time & span.meets(self.since, self.time)).drop(_DAY)
+
+    def _indexed(self, entries: Iterable[str]) -> list[dict]:
+        folders = (f"{self.path}/index/{entry}" for entry in entries)
+        return self._stored({name for f in folders for name in files.names_in(self.spark, f)})
+
+    def _stored(self, labels: Iterable[str]) -> list[dict]:
+        """The contents of those of the batches that an attempt has stored to the end."""
+        known = self._contents_by_label
+        for label in set(labels) - known.keys():
+            for attempt in files.names_in(self.spark, f"{self.path}/batches/{label}"):
+                folder = f"{self.path}/batches/{label}/{attempt}"
+                if files.exists(self.spark, f"{folder}/{_STORED_FILE}"):
+                    text = files.read_text(self.spark, f"{folder}/{_CONTENTS_FILE}")
+                    known[label] = json.loads(text) | {"folder": folder}
+        return [known[label] for label in labels if label in known]
+
+    def _load(self, batches: list[dict], days: set[str] | None = None) -> DataFrame:
+        described = batches or self._indexed([_FIRST])
+        if not described:
+            raise FileNotFoundError(f"No stored batch in {self.path}")
+        paths = {
+            f"{batch['folder']}/{name}"
+            for batch in batches
+            for day, names in batch["days"].items()
+            if days is None or day in days
+            for name in names
+        }
+        return self.spark.read.schema(StructType.fromJson(described[0]["schema"])).parquet(*paths)
 
 
 class Landing(TimedLog):
@@ -79,7 +160,7 @@ class Landing(TimedLog):
 
     def land(self, batch: DataFrame, label: str) -> DataFrame:
         """Store the batch's transactions that are new, and return them."""
-        if not self.table.has(label):
+        if not self.has(label):
             unseen = batch.distinct()
             if self.exists():
                 # A copy has the same posting time, so only that stretch of history can hold it.
@@ -92,8 +173,10 @@ class Landing(TimedLog):
 class RevisedTable:
     """A table kept as a log of rows added and withdrawn, so a batch writes only what it changes."""
 
-    def __init__(self, spark: SparkSession, path: str, time: str = "posted_at"):
-        self.log = TimedLog(spark, path, time)
+    def __init__(
+        self, spark: SparkSession, path: str, time: str = "posted_at", since: str | None = None
+    ):
+        self.log = TimedLog(spark, path, time, since)
 
     def exists(self) -> bool:
         """Whether any revision has been stored."""
@@ -111,6 +194,10 @@ class RevisedTable:
         self.log.append(entries, label)
 
 
+def _months(days: Iterable[str]) -> set[str]:
+    return {day.rpartition("-")[0] for day in days}
+
+
 def _net(entries: DataFrame) -> DataFrame:
     """What is left once each withdrawal has cancelled the addition of the same row."""
     rows = entries.groupBy(*entries.drop(_SIGN).columns).agg(F.sum(_SIGN).alias(_SIGN))

@@ -6,13 +6,16 @@ from collections.abc import Callable
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from ledgerlight import streaming
 from ledgerlight.queries import sql_definition
 from ledgerlight.schemas import DETAIL_CHANGES, TRANSACTIONS
 from ledgerlight.sources.folder import BankTables
+from ledgerlight.storage import files
 from ledgerlight.streaming.bursts import BurstFeed
 from ledgerlight.streaming.state import Span, TimedLog
 from tests.banks import MICROSECOND, NOON, entry, odd_tables, payment, write_table
@@ -110,6 +113,41 @@ def test_a_stretch_of_a_log_is_read_without_the_other_days(spark, make_bank, tmp
     assert scan.metrics().apply("numOutputRows").value() == log.batch("day-1").count()
 
 
+def test_a_batch_with_a_very_late_row_opens_only_the_files_of_its_days(spark, make_bank, tmp_path):
+    ledger = [entry(n, 1, -5, NOON + timedelta(days=9 * n)) for n in range(8)]
+    late = [entry(n + 100, 1, -5, ledger[n].posted_at + MICROSECOND) for n in (0, 7)]
+    transactions = make_bank(bank_transaction=ledger + late).transactions
+    feed, files_by_batch = BurstFeed(spark, str(tmp_path), min_debits=2), []
+    for n in range(8):
+        feed.apply(feed.prepare(transactions.where(f"transaction_id = {n}")), f"batch-{n}")
+        files_by_batch.append(set(map(str, tmp_path.glob(f"*/batches/batch-{n}/*/*.parquet"))))
+
+    restarted, read = BurstFeed(spark, str(tmp_path), min_debits=2), DataFrameReader.parquet
+    with (
+        patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as reads,
+        patch.object(files, "names_in", wraps=files.names_in) as listings,
+    ):
+        restarted.apply(feed.prepare(transactions.where("transaction_id >= 100")), "late")
+    opened = {path for reading in reads.call_args_list for path in reading.args[1:]}
+    assert [n for n, own in enumerate(files_by_batch) if own & opened] == [0, 7]
+    assert not any(c.args[1].endswith(("/batches", "batch-5")) for c in listings.call_args_list)
+    assert restarted.read().count() == 2
+
+
+def test_a_row_that_lasts_is_found_from_any_of_its_days(spark, make_bank, tmp_path):
+    moment = make_bank(bank_transaction=[entry(1, 1, 5)]).transactions
+    lasting = moment.selectExpr("posted_at - INTERVAL 3 DAY AS a", "posted_at + INTERVAL 40 DAY AS z")
+    log = TimedLog(spark, str(tmp_path / "log"), time="z", since="a")
+    log.append(lasting, "only")
+    assert log.read(Span.of(moment)).count() == 1
+
+
+def test_a_folder_with_other_contents_is_not_taken_for_an_empty_log(spark, tmp_path):
+    (tmp_path / "000001-part-batch-0").mkdir()
+    with pytest.raises(ValueError, match="new folder"):
+        TimedLog(spark, str(tmp_path))
+
+
 def test_a_late_debit_unites_two_runs_in_a_running_feed(spark, empty_folder, tmp_path):
     times = [NOON + timedelta(minutes=30 * step) for step in range(8)]
     debits = [entry(n, 1, -1, at) for n, at in enumerate([*times[:7], times[7] + MICROSECOND])]

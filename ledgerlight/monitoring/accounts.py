@@ -3,13 +3,14 @@
 The two monitors run their windows over daily totals, so the calendar bounds an account's rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.counts import count_where
 from ledgerlight.functions.dates import day_of
 from ledgerlight.functions.money import credit_total, debit_total, turnover
 from ledgerlight.functions.text import canonical_type
-from ledgerlight.operators.ledger import ACCOUNT_KEY, ledger_entries
+from ledgerlight.operators.ledger import ACCOUNT_KEY, ledger_entries, singly
 from ledgerlight.operators.ordered import running_sums
 from ledgerlight.operators.skew import Groups, HeavyKeys
 from ledgerlight.schemas import MONEY_TOTAL
@@ -19,39 +20,58 @@ from ledgerlight.sources.folder import BankTables
 AUTOMATIC_TYPES = ("FEE", "INTEREST")
 
 
-def find_pass_through(
-    transactions: DataFrame, at_least: int = 10_000, days: int = 2, tolerance_percent: int = 10
+def is_by_customer() -> Column:
+    """Whether a transaction shows that someone uses the account."""
+    return F.col("transaction_type").isNull() | ~canonical_type().isin(*AUTOMATIC_TYPES)
+
+
+def find_pass_through(transactions: DataFrame, **thresholds: int) -> DataFrame:
+    """Apply ``pass_through_in`` to the ledger."""
+    dated = ledger_entries(transactions, "amount", "transaction_date").dropna()
+    return pass_through_in(Groups.of(dated, ACCOUNT_KEY).distinct().transform(singly), **thresholds)
+
+
+def pass_through_in(
+    accounts: Groups, at_least: int = 10_000, days: int = 2, tolerance_percent: int = 10
 ) -> DataFrame:
     """Business days with a large inflow that is matched by the outflow up to ``days`` later."""
     account = Window.partitionBy("account_id").orderBy(F.unix_date("transaction_date"))
     ahead = account.rangeBetween(0, days)
 
-    def daily_flows(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("account_id", "transaction_date").agg(
+    def daily_flows(movements: DataFrame) -> DataFrame:
+        dated = movements.dropna(subset=["amount", "transaction_date"])
+        return dated.groupBy("account_id", "transaction_date").agg(
             credit_total().alias("inflow"),
             F.sum(debit_total()).over(ahead).cast(MONEY_TOTAL).alias("outflow"),
-            F.sum(F.count_if(F.col("amount") < 0)).over(ahead).alias("debits"),
+            F.sum(count_where(F.col("amount") < 0, "entries")).over(ahead).alias("debits"),
         )
 
-    dated = ledger_entries(transactions, "amount", "transaction_date").dropna()
-    flows = Groups.of(dated, ACCOUNT_KEY).distinct().transform(daily_flows).rows()
+    flows = accounts.transform(daily_flows).rows()
     inflow, outflow = F.col("inflow"), F.col("outflow")
     lowest, highest = inflow * (100 - tolerance_percent), inflow * (100 + tolerance_percent)
     return flows.where((inflow >= at_least) & (outflow * 100).between(lowest, highest))
 
 
-def find_reactivations(
-    transactions: DataFrame, idle_days: int = 180, watch_days: int = 30, at_least: int = 5_000
+def find_reactivations(transactions: DataFrame, **thresholds: int) -> DataFrame:
+    """Apply ``reactivations_in`` to the ledger's transactions by customers."""
+    booked = transactions.dropna(subset="account_id")
+    activity = ledger_entries(booked.where(is_by_customer()), "amount", day=day_of("posted_at"))
+    accounts = Groups.of(activity, ACCOUNT_KEY, HeavyKeys(booked, ACCOUNT_KEY))
+    return reactivations_in(accounts.distinct().transform(singly), **thresholds)
+
+
+def reactivations_in(
+    accounts: Groups, idle_days: int = 180, watch_days: int = 30, at_least: int = 5_000
 ) -> DataFrame:
     """Days on which a long-idle account is used again and goes on to move a large sum."""
     account = Window.partitionBy("account_id").orderBy("day_number")
     watched = account.rangeBetween(0, watch_days - 1)
     previous_day = F.lag("day").over(account)
 
-    def active_days(entries: DataFrame) -> DataFrame:
+    def active_days(movements: DataFrame) -> DataFrame:
         return (
-            entries.groupBy("account_id", "day")
-            .agg(F.count("*").alias("rows"), turnover().alias("moved"))
+            movements.groupBy("account_id", "day")
+            .agg(F.sum("entries").alias("rows"), turnover().alias("moved"))
             .withColumn("day_number", F.unix_date("day"))
             .select(
                 "account_id",
@@ -63,11 +83,7 @@ def find_reactivations(
             )
         )
 
-    by_customer = F.col("transaction_type").isNull() | ~canonical_type().isin(*AUTOMATIC_TYPES)
-    booked = transactions.dropna(subset="account_id")
-    activity = ledger_entries(booked.where(by_customer), "amount", day=day_of("posted_at"))
-    accounts = Groups.of(activity, ACCOUNT_KEY, HeavyKeys(booked, ACCOUNT_KEY))
-    days = accounts.distinct().transform(active_days).rows()
+    days = accounts.transform(active_days).rows()
     return days.where((F.col("idle_days") >= idle_days) & (F.col("turnover") >= at_least))
 
 

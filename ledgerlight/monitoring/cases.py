@@ -3,47 +3,92 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.monitoring.accounts import find_pass_through, find_reactivations
-from ledgerlight.monitoring.cash import find_large_cash_days, find_structuring
-from ledgerlight.monitoring.customers import find_activity_spikes
-from ledgerlight.operators.ledger import account_holders, customer_names, decided_outcomes
+from ledgerlight.functions.dates import day_of, month_start
+from ledgerlight.functions.money import total
+from ledgerlight.functions.text import is_cash
+from ledgerlight.monitoring.accounts import is_by_customer, pass_through_in, reactivations_in
+from ledgerlight.monitoring.cash import NEAR_LIMIT, REPORTING_LIMIT, large_cash_in, structuring_in
+from ledgerlight.monitoring.customers import spikes_in
+from ledgerlight.operators.ledger import (
+    ACCOUNT_KEY,
+    account_holders,
+    customer_names,
+    decided_outcomes,
+    ledger_entries,
+)
 from ledgerlight.operators.rows import union_all
+from ledgerlight.operators.skew import Groups
 from ledgerlight.sources.folder import BankTables
 
 RULES = ("large_cash", "structuring", "activity_spike", "pass_through", "reactivation")
 
 
-def raise_alerts(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def daily_movements(transactions: DataFrame) -> Groups:
+    """Each account's transactions, once each, totalled as far as no monitor can tell them apart."""
+    traits = {
+        "day": day_of("posted_at"),
+        "is_credit": F.col("amount") > 0,
+        "is_cash": is_cash(),
+        "is_near_limit": F.col("amount").between(NEAR_LIMIT, REPORTING_LIMIT),
+        "is_by_customer": is_by_customer(),
+    }
+
+    def total_days(entries: DataFrame) -> DataFrame:
+        days = entries.groupBy("account_id", "transaction_date", *traits).agg(
+            total("amount").alias("amount"), F.count("*").alias("entries")
+        )
+        # Spark pushes no monitor's filter through this list, which the calendar bounds. So all
+        # monitors ask for the same shuffle of the ledger, and it is made once.
+        listed = F.collect_list(F.struct(*days.columns[1:])).alias("days")
+        return days.groupBy("account_id").agg(listed).select("account_id", F.inline("days"))
+
+    booked = ledger_entries(transactions, "amount", "transaction_date", **traits)
+    accounts = Groups.of(booked.where(F.col("account_id").isNotNull()), ACCOUNT_KEY)
+    return accounts.distinct().transform(total_days)
+
+
+def raise_alerts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row of ``customer_id``, ``rule`` and ``alert_date`` per alert of each monitor.
 
-    An alert on an account goes to each of its holders, and has a null customer if none is known.
+    An alert on an account goes to each of its holders. If none is known it has the ``account_id``
+    instead, which is null for all other alerts.
     """
 
     def alerts(findings: DataFrame, subject: str, rule: str, day: str) -> DataFrame:
         return findings.select(subject, F.lit(rule).alias("rule"), F.col(day).alias("alert_date"))
 
+    def total_months(days: DataFrame) -> DataFrame:
+        months = days.groupBy("account_id", month_start("day").alias("month_start"), "is_credit")
+        return months.agg(total("amount").alias("amount"))
+
+    def held(movements: Groups) -> DataFrame:
+        return movements.transform(lambda rows: rows.join(holders, "account_id")).rows()
+
+    days, holders = daily_movements(transactions), account_holders(accounts)
+    cash, used = held(days).where("is_cash"), days.transform(lambda d: d.where("is_by_customer"))
     on_customers = [
-        (find_large_cash_days(transactions, accounts, customers), "large_cash", "transaction_date"),
-        (find_structuring(transactions, accounts), "structuring", "window_end"),
-        (find_activity_spikes(transactions, accounts), "activity_spike", "month_start"),
+        (large_cash_in(cash), "large_cash", "transaction_date"),
+        (structuring_in(cash.where("is_near_limit")), "structuring", "window_end"),
+        (spikes_in(held(days.transform(total_months))), "activity_spike", "month_start"),
     ]
     on_accounts = [
-        (find_pass_through(transactions), "pass_through", "transaction_date"),
-        (find_reactivations(transactions), "reactivation", "wake_date"),
+        (pass_through_in(days), "pass_through", "transaction_date"),
+        (reactivations_in(used), "reactivation", "wake_date"),
     ]
     direct = union_all(alerts(rows, "customer_id", rule, day) for rows, rule, day in on_customers)
     indirect = union_all(alerts(rows, "account_id", rule, day) for rows, rule, day in on_accounts)
-    held = indirect.join(account_holders(accounts), "account_id", "left").drop("account_id")
-    return direct.unionByName(held)
+    unheld = F.when(F.col("customer_id").isNull(), F.col("account_id"))
+    passed_on = indirect.join(holders, "account_id", "left").withColumn("account_id", unheld)
+    return direct.unionByName(passed_on, allowMissingColumns=True)
 
 
 def open_cases(alerts: DataFrame) -> DataFrame:
-    """One row per alerted customer, with their alerts counted by rule.
+    """One row per alerted customer, or account without a holder, with its alerts counted by rule.
 
     ``rules_fired`` orders the queue better than the number of alerts, which one habit can inflate.
     """
     counts = {f"{rule}_alerts": F.count_if(F.col("rule") == rule) for rule in RULES}
-    return alerts.groupBy("customer_id").agg(
+    return alerts.groupBy("customer_id", "account_id").agg(
         sum((count > 0).cast("int") for count in counts.values()).alias("rules_fired"),
         F.min("alert_date").alias("first_alert_date"),
         F.max("alert_date").alias("last_alert_date"),
@@ -85,12 +130,12 @@ def judge_rules(cases: DataFrame, reviews: DataFrame) -> DataFrame:
 def customer_alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Gather the alerts of five monitors into one case per customer, as a queue for analysts."""
     bank = BankTables(spark, folder)
-    cases = open_cases(raise_alerts(bank.transactions, bank.accounts, bank.customers))
+    cases = open_cases(raise_alerts(bank.transactions, bank.accounts))
     return customer_names(bank.customers).join(cases, "customer_id", "right")
 
 
 def alert_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each monitor against the cases that analysts have decided."""
     bank = BankTables(spark, folder)
-    cases = open_cases(raise_alerts(bank.transactions, bank.accounts, bank.customers))
+    cases = open_cases(raise_alerts(bank.transactions, bank.accounts))
     return judge_rules(cases, bank.customer_reviews)

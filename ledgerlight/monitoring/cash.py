@@ -10,9 +10,9 @@ from ledgerlight.operators.ledger import (
     account_branches,
     account_holders,
     booked_once,
-    count_and_sum,
     customer_names,
     ledger_entries,
+    singly,
 )
 from ledgerlight.operators.ordered import running_sums
 from ledgerlight.operators.skew import Groups, HeavyKeys
@@ -30,19 +30,27 @@ def find_large_cash_days(
 ) -> DataFrame:
     """Business days on which a customer's cash in, or cash out, is above the limit."""
     cash = transactions.where(is_cash()).dropna(subset=["amount", "transaction_date"])
+    held = booked_once(ledger_entries(cash, "amount", "transaction_date"), account_holders(accounts))
     return (
-        booked_once(ledger_entries(cash, "amount", "transaction_date"), account_holders(accounts))
+        large_cash_in(singly(held), limit)
+        .join(customer_names(customers), "customer_id", "left")
+        .select(
+            "customer_id", "name", "transaction_date", "cash_in", "cash_out", "cash_transactions"
+        )
+    )
+
+
+def large_cash_in(cash: DataFrame, limit: int = REPORTING_LIMIT) -> DataFrame:
+    """The same days, without names, from movements of cash that have a ``customer_id``."""
+    return (
+        cash.dropna(subset=["amount", "transaction_date"])
         .groupBy("customer_id", "transaction_date")
         .agg(
             credit_total().alias("cash_in"),
             debit_total().alias("cash_out"),
-            F.count("*").alias("cash_transactions"),
+            F.sum("entries").alias("cash_transactions"),
         )
         .where(F.greatest("cash_in", "cash_out") > limit)
-        .join(customer_names(customers), "customer_id", "left")
-        .select(
-            "customer_id", "name", "transaction_date", "cash_in", "cash_out", "cash_transactions"
-        )
     )
 
 
@@ -57,18 +65,24 @@ def find_structuring(
     deposits = transactions.where(is_cash() & F.col("amount").between(*amounts))
     entries = ledger_entries(deposits, "amount", "transaction_date")
     held = booked_once(entries, account_holders(accounts))
+    return structuring_in(singly(held), window_days, min_deposits)
+
+
+def structuring_in(deposits: DataFrame, window_days: int = 7, min_deposits: int = 3) -> DataFrame:
+    """The same windows, from movements of near-limit deposits that have a ``customer_id``."""
     day = F.col("transaction_date")
     # Each day goes to the windows that hold it, so distinct accounts need no per-customer list.
     return (
-        count_and_sum(held, "customer_id", "account_id", "transaction_date")
+        deposits.groupBy("customer_id", "account_id", "transaction_date")
+        .agg(F.sum("entries").alias("entries"), total("amount").alias("amount"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
         .groupBy("customer_id", F.date_add(day, "offset").alias("window_end"))
         .agg(
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
-            F.sum("total_transactions").alias("deposits"),
+            F.sum("entries").alias("deposits"),
             F.count_distinct("account_id").alias("accounts"),
-            total("total_amount").alias("total_amount"),
+            total("amount").alias("total_amount"),
         )
         .where((F.col("last_date") == F.col("window_end")) & (F.col("deposits") >= min_deposits))
         .drop("last_date")

@@ -47,20 +47,23 @@ def summarise_months(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def find_activity_spikes(
-    transactions: DataFrame,
-    accounts: DataFrame,
-    at_least: int = 10_000,
-    factor: int = 5,
-    baseline_months: int = 6,
+    transactions: DataFrame, accounts: DataFrame, **thresholds: int
 ) -> DataFrame:
-    """Posting months whose turnover is over ``factor`` times the mean of the months before.
+    """Apply ``spikes_in`` to the ledger, by month of posting."""
+    priced = transactions.dropna(subset="amount")
+    entries = ledger_entries(priced, "amount", month_start=month_start("posted_at"))
+    return spikes_in(booked_once(entries, account_holders(accounts)), **thresholds)
+
+
+def spikes_in(
+    movements: DataFrame, at_least: int = 10_000, factor: int = 5, baseline_months: int = 6
+) -> DataFrame:
+    """A customer's months whose turnover is over ``factor`` times the mean of the months before.
 
     Idle months count as 0. A month is judged only once the customer has a full baseline.
     """
-    priced = transactions.dropna(subset="amount")
-    entries = ledger_entries(priced, "amount", month_start=month_start("posted_at"))
     months = (
-        booked_once(entries, account_holders(accounts))
+        movements.dropna(subset="amount")
         .groupBy("customer_id", "month_start")
         .agg(turnover().alias("turnover"))
         .withColumn("month", month_number("month_start"))

@@ -6,6 +6,9 @@ The ledger may deliver an entry more than once, but never changes one: rows with
 A *listing* is any table that says something per ``account_id``, such as its branch or holders.
 ``booked_once`` and ``totals_by_listing`` bring the ledger together with one, in a single shuffle
 of the ledger and without sending a large account to a single task.
+
+A *movement* is the ``amount`` of some ``entries`` on one account that all have the same sign. The
+monitors' rules take movements, so that they can judge single transactions and daily totals alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +32,11 @@ def booked_once(entries: DataFrame, listing: DataFrame, how: str = "inner") -> D
     return join_once(entries, listing, ACCOUNT_KEY, "transaction_id", how)
 
 
+def singly(entries: DataFrame) -> DataFrame:
+    """Transactions as movements of one entry each."""
+    return entries.withColumn("entries", F.lit(1))
+
+
 def totals_by_listing(
     transactions: DataFrame, listing: DataFrame, *by: str, how: str = "inner"
 ) -> DataFrame:

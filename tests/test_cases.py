@@ -16,20 +16,21 @@ WITH on_accounts AS (
 ), holders AS (
     SELECT DISTINCT account_id, customer_id FROM bank_account WHERE customer_id IS NOT NULL
 ), alerts AS (
-    SELECT customer_id, rule, alert_date FROM on_accounts LEFT JOIN holders USING (account_id)
+    SELECT customer_id, if(customer_id IS NULL, account_id, NULL) AS account_id, rule, alert_date
+    FROM on_accounts LEFT JOIN holders USING (account_id)
     UNION ALL
-    SELECT customer_id, 'large_cash', transaction_date
+    SELECT customer_id, NULL, 'large_cash', transaction_date
     FROM ({sql_definition(monitoring.large_cash_days)})
     UNION ALL
-    SELECT customer_id, 'structuring', window_end
+    SELECT customer_id, NULL, 'structuring', window_end
     FROM ({sql_definition(monitoring.cash_structuring_alerts)})
     UNION ALL
-    SELECT customer_id, 'activity_spike', month_start
+    SELECT customer_id, NULL, 'activity_spike', month_start
     FROM ({sql_definition(monitoring.customer_activity_spikes)})
 )
 """
 CASES = f"""{ALERTS}
-SELECT customer_id, name, count(DISTINCT rule)::INTEGER AS rules_fired,
+SELECT customer_id, name, account_id, count(DISTINCT rule)::INTEGER AS rules_fired,
        min(alert_date) AS first_alert_date, max(alert_date) AS last_alert_date,
        count(*) FILTER (rule = 'large_cash') AS large_cash_alerts,
        count(*) FILTER (rule = 'structuring') AS structuring_alerts,
@@ -38,7 +39,7 @@ SELECT customer_id, name, count(DISTINCT rule)::INTEGER AS rules_fired,
        count(*) FILTER (rule = 'reactivation') AS reactivation_alerts
 FROM alerts
 LEFT JOIN (SELECT customer_id, min(name) AS name FROM bank_customer GROUP BY 1) USING (customer_id)
-GROUP BY customer_id, name
+GROUP BY customer_id, name, account_id
 """
 BACKTEST = f"""{ALERTS}, outcomes AS (
     SELECT customer_id, outcome

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlight import branches, monitoring, plans, quality, sketches
 from ledgerlight.jobs.quarantine import check_transactions
+from ledgerlight.operators.skew import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING
 from ledgerlight.plans.aml import aml_report
 from ledgerlight.sources.folder import BankTables
 
@@ -59,3 +60,12 @@ def test_master_data_and_totals_add_little_to_one_shuffle_of_the_ledger(
 ):
     ledger_rows = BankTables(spark, sample_folder).transactions.count()
     assert 0.9 < sum(shuffles(query(spark, sample_folder))) / ledger_rows < 1.5
+
+
+@pytest.mark.parametrize("query", [monitoring.customer_alert_cases, monitoring.alert_rule_backtest])
+def test_the_five_monitors_share_one_shuffle_of_the_ledger(spark, configure, sample_folder, query):
+    configure({MIN_ROWS_SETTING: str(DEFAULT_MIN_ROWS)})
+    ledger_rows = BankTables(spark, sample_folder).transactions.count()
+    *smaller, largest = sorted(shuffles(query(spark, sample_folder)))
+    assert 0.9 < largest / ledger_rows <= 1
+    assert max(smaller) < 0.4 * ledger_rows

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import plain_name
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.similarity import similar_texts
+from ledgerlight.operators.skew import shuffle_partitions
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
+_BUNDLE_SIZE = 256
+
 
 def find_duplicate_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of ids with one birth date and plain names at most ``max_edits`` apart.
@@ -21,12 +25,8 @@ def find_duplicate_customers(customers: DataFrame, max_edits: int = 2) -> DataFr
         .where(F.col("text") != "")
         .distinct()
     )
-    others = people.withColumnsRenamed({"customer_id": "other_id", "text": "other_text"})
     return (
-        similar_texts(people, max_edits)
-        .join(people, ["block", "text"])
-        .join(others, ["block", "other_text"])
-        .where(F.col("customer_id") != F.col("other_id"))
+        pair_bearers(similar_texts(people, max_edits), people)
         .groupBy(
             F.least("customer_id", "other_id").alias("customer_id"),
             F.greatest("customer_id", "other_id").alias("other_customer_id"),
@@ -35,6 +35,35 @@ def find_duplicate_customers(customers: DataFrame, max_edits: int = 2) -> DataFr
     )
 
 
+def pair_bearers(names: DataFrame, people: DataFrame) -> DataFrame:
+    """For each pair of names, every pair of two people who bear them, in one order only.
+
+    The bearers of a common name are dealt into bundles, and the pairs of bundles over all tasks,
+    so the number of pieces grows with the number of pairs.
+    """
+    name = ["block", "text"]
+    counts = people.groupBy(*name).agg(F.ceil(F.count("*") / _BUNDLE_SIZE).alias("bundles"))
+    dealt = spread_join(people, counts.where(F.col("bundles") > 1), name, "left")
+    bundle = F.pmod(F.xxhash64("customer_id"), F.coalesce("bundles", F.lit(1))).alias("bundle")
+    bundles = dealt.groupBy(*name, bundle).agg(F.collect_list("customer_id").alias("ids"))
+    others = bundles.toDF("block", "other_text", "other_bundle", "other_ids")
+
+    one_name = F.col("text") == F.col("other_text")
+    one_bundle = one_name & (F.col("bundle") == F.col("other_bundle"))
+    first, second = F.col("customer_id"), F.col("other_id")
+    meeting = [*name, "bundle", "other_text", "other_bundle"]
+    return (
+        names.join(bundles, name)
+        .join(others, ["block", "other_text"])
+        .where(~one_name | (F.col("bundle") <= F.col("other_bundle")))
+        .repartition(shuffle_partitions(people.sparkSession), *meeting)
+        .withColumn("customer_id", F.explode("ids"))
+        .withColumn("other_id", F.explode("other_ids"))
+        .where(F.when(one_bundle, first < second).otherwise(first != second))
+        .select("customer_id", "other_id", "edits")
+    )
+
+
 def duplicate_customer_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Find customers who are probably registered under two ids."""
     return find_duplicate_customers(BankTables(spark, folder).customers)

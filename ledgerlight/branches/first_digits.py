@@ -13,18 +13,25 @@ from ledgerlight.operators.ledger import account_branches, booked_once, ledger_e
 from ledgerlight.sources.folder import BankTables
 
 EXPECTED_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
+# Smaller amounts are usually left out, since small fixed fees would swamp the test.
+USUAL_FLOOR = 10
 
 
-def compare_first_digits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+def compare_first_digits(
+    transactions: DataFrame, accounts: DataFrame, at_least: int = USUAL_FLOOR
+) -> DataFrame:
     """Per branch, the mean deviation of the nine shares, and the digit that is most in excess.
 
-    Amounts under 10 are left out, as is usual: small fixed fees would swamp the test.
+    Amounts that are zero or under ``at_least`` are only counted, as ``left_out``. A branch with no
+    others has null figures.
     """
     size = F.abs("amount")
-    first_digit = F.substring(size.cast("long").cast("string"), 1, 1).cast("int")
-    entries = ledger_entries(transactions.where(size >= 10), digit=first_digit)
+    first_digit = F.regexp_substr(size.cast("string"), F.lit("[1-9]")).cast("int")
+    priced = transactions.dropna(subset="amount")
+    entries = ledger_entries(priced, digit=F.when(size >= at_least, first_digit))
+    tested = F.count("digit")
     excesses = [
-        F.count_if(F.col("digit") == digit) / F.count("*") - share
+        F.try_divide(F.count_if(F.col("digit") == digit), tested) - share
         for digit, share in EXPECTED_SHARES.items()
     ]
     greatest = F.greatest(*excesses)
@@ -32,7 +39,8 @@ def compare_first_digits(transactions: DataFrame, accounts: DataFrame) -> DataFr
         booked_once(entries, account_branches(accounts))
         .groupBy("branch_id")
         .agg(
-            F.count("*").alias("transactions"),
+            tested.alias("transactions"),
+            (F.count("*") - tested).alias("left_out"),
             (sum(map(F.abs, excesses)) / len(excesses)).alias("mean_deviation"),
             F.array_position(F.array(*excesses), greatest).cast("int").alias("excess_digit"),
             greatest.alias("excess_share"),
@@ -40,7 +48,7 @@ def compare_first_digits(transactions: DataFrame, accounts: DataFrame) -> DataFr
     )
 
 
-def branch_first_digits(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far the first digits of each branch's amounts are from their natural shares."""
+def branch_first_digits(spark: SparkSession, folder: str, at_least: int = USUAL_FLOOR) -> DataFrame:
+    """Compare the first digits of each branch's amounts, from 10 up, with their natural shares."""
     bank = BankTables(spark, folder)
-    return compare_first_digits(bank.transactions, bank.accounts)
+    return compare_first_digits(bank.transactions, bank.accounts, at_least)

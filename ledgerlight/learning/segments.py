@@ -1,5 +1,7 @@
 """Peer groups of customers who use their accounts in a similar way."""
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -13,6 +15,8 @@ from ledgerlight.operators.ledger import account_holders, booked_once, ledger_en
 from ledgerlight.sources.folder import BankTables
 from ledgerlight.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("transactions", "credit_amount", "debit_amount", "cash_amount")
 
 
@@ -31,7 +35,9 @@ def customer_usage(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def assign_segments(usage: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
+def assign_segments(
+    usage: DataFrame, segments: int = 6, seed: int = 1, max_steps: int = 50
+) -> DataFrame:
     """Add a ``segment``, by k-means on the standardised logarithms of the usage measures."""
     usage, point = materialize(usage), F.array(*map(F.log1p, MEASURES))
     least, greatest = usage.agg(F.min(point), F.max(point)).first()
@@ -40,8 +46,10 @@ def assign_segments(usage: DataFrame, segments: int = 6, seed: int = 1) -> DataF
         return usage.withColumn("segment", F.lit(0))
     points = usage.withColumn("point", array_to_vector(point))
     standardise = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    cluster = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02, seed=seed)
+    cluster = KMeans(k=segments, predictionCol="segment", maxIter=max_steps, tol=0.02, seed=seed)
     model = Pipeline(stages=[standardise, cluster]).fit(points)
+    if model.stages[-1].summary.numIter >= max_steps:
+        log.warning("k-means took all of its %d steps, and may not have settled", max_steps)
     return model.transform(points).select(*usage.columns, "segment")
 
 

@@ -58,3 +58,11 @@ def test_amounts_steered_under_a_limit_stand_out_by_their_first_digit(spark, mak
     honest, suspect = sorted(branches.branch_first_digits(spark, bank.folder).collect())
     assert honest.mean_deviation < 0.006 < 0.03 < suspect.mean_deviation
     assert suspect.excess_digit == 9
+
+
+def test_amounts_under_the_floor_are_counted_and_the_floor_can_be_lowered(spark, make_bank):
+    ledger = [entry(n, 1, amount) for n, amount in enumerate(["-0.07", "7.99", "0", None])]
+    folder = make_bank(bank_transaction=ledger, bank_account=[(1, 1, 1)]).folder
+    assert_rows(branches.branch_first_digits(spark, folder), [(1, 0, 3, None, None, None)])
+    lowered = branches.branch_first_digits(spark, folder, at_least=0)
+    assert_rows(lowered.select("transactions", "left_out", "excess_digit"), [(2, 1, 7)])

@@ -55,16 +55,22 @@ def as_if_large(configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_ROWS_SETTING: "1"})
 
 
+def supplied_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A bank with about 40,000 transactions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
     """A bank with about 400,000 transactions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -11,15 +11,15 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 
 
 def anchored_segments(
-    data: np.ndarray, offsets: np.ndarray, depth: int
+    data: np.ndarray, offsets: np.ndarray, depth: int, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Part the suffixes of at least ``depth`` bytes into runs that share an anchor.
 
-    A suffix's anchor is the stretch, a third of ``depth`` long, with the least hash in its first
-    ``depth`` bytes. Suffixes that agree that far have the same anchor. Returns for each run its
-    first position in ``data``, its number of suffixes, and the anchor's hash.
+    A suffix's anchor is the stretch of ``width`` bytes with the least hash in its first ``depth``.
+    Suffixes that agree that far have the same anchor. Returns for each run its first position in
+    ``data``, its number of suffixes, and the anchor's hash.
     """
-    width, suffixes = max(depth // 3, 1), len(data) - depth + 1
+    suffixes = len(data) - depth + 1
     changes, anchors, last = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], -1
     for first in range(0, suffixes, _POSITIONS_AT_ONCE):
         hashes = window_hashes(data[first : first + _POSITIONS_AT_ONCE + depth - 1], width)

@@ -9,17 +9,19 @@ suffix array of the whole corpus would be many times its size, so it is built in
 3. Equal segments are folded into their first and last copy, so a million copies cost two.
 4. The rest fetch their bytes. Each bucket's suffixes are sorted, and the nearest smaller positions
    in that order give the longest previous factors.
+5. A bucket too large for a task, as around a passage that many texts share, is cut again by longer
+   anchors. The longest is the whole string, and leaves one segment in a bucket.
 
 After Crochemore and Ilie, "Computing Longest Previous Factor in Linear Time" (2008), and Lee et
 al., "Deduplicating Training Data Makes Language Models Better" (2022).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.corpus import DOC_KEY, doc_key, keyed_rows, read_table, text_bytes
@@ -43,7 +45,7 @@ BUCKET_SIZE = 256
 # Equal segments have the same anchor and the same digest of their bytes: 128 bits in all.
 _VARIANT = ("anchor", "digest")
 _POSITION = (*DOC_KEY, "start")
-_SEGMENT_COLUMNS = "id_key long, text_key long, start int, size int, anchor long, digest long"
+_SEGMENT_TYPES = {"start": "int", "size": "int", "anchor": "long", "digest": "long"}
 # What repeats cover in a segment's first copy, and in each later one.
 _RANGES = ("first_from", "first_to", "later_from", "later_to")
 _TEXT_BLOCK_BYTES = 1 << 20
@@ -100,52 +102,69 @@ def _repeated_spans(docs: DataFrame, depth: int, keep_first: bool, bucket_size:
     if depth < 1:
         raise ValueError("A repeat must be at least one byte long")
     spark, texts = docs.sparkSession, docs.select(*doc_key(), text_bytes().alias("text"))
+    widths = max(depth // 3, 1), depth - depth // 12, depth
     # Every step is written down, so its shuffle files can go as soon as it ends.
     with Scratch(spark) as scratch, session_setting(spark, _FREE_SHUFFLES, "true"):
-        segments = scratch.keep(_segments(texts, depth))
-        counts = segments.groupBy("anchor").count()
-        shared = scratch.keep(counts.where(F.col("count") > 1).select("anchor"))
+
+        def judge(variants: DataFrame, longer_widths: Sequence[int]) -> DataFrame:
+            """The ``_RANGES`` of each variant."""
+            if not longer_widths:
+                return scratch.keep(_sort_buckets(variants, depth, keep_first))
+            variants = scratch.keep(variants)
+            crowded = scratch.keep(_anchors_with_more(variants, bucket_size))
+            if crowded.isEmpty():
+                return judge(variants, ())
+            fitting = _sort_buckets(variants.join(crowded, "anchor", "anti"), depth, keep_first)
+            crowds = variants.join(crowded, "anchor", "semi")
+            parts = scratch.keep(_parts(crowds, depth, longer_widths[0]))
+            verdicts = judge(_fold(parts, F.first("bytes").alias("bytes")), longer_widths[1:])
+            return scratch.keep(fitting.unionByName(_rejoin(spread_join(parts, verdicts, _VARIANT))))
+
+        segments = scratch.keep(_segments(texts, depth, widths[0]))
+        shared = scratch.keep(_anchors_with_more(segments, 1))
+        position = F.struct(*_POSITION)
         candidates = scratch.keep(spread_join(segments, shared, ["anchor"], "left_semi"))
+        candidates = candidates.withColumns({"first": position, "last": position, "copies": F.lit(1)})
         scratch.free(segments, shared)
-
-        variants = scratch.keep(_fold_copies(candidates))
-        sizes = variants.groupBy("anchor").agg((F.count("*") > bucket_size).alias("crowded"))
-        sized = spread_join(variants, scratch.keep(sizes.where("crowded")), ["anchor"], "left")
-        filled = scratch.keep(_with_bytes(sized, texts))
-        sorted_whole = _sort_buckets(filled.where(F.col("crowded").isNull()), depth, keep_first)
-        split = _split_buckets(filled.where("crowded"), depth, keep_first, scratch)
-        verdicts = scratch.keep(sorted_whole.unionByName(split))
-        scratch.free(variants, filled)
+        verdicts = judge(_with_bytes(_fold(candidates), texts), widths[1:])
         return materialize(_spans(spread_join(candidates, verdicts, _VARIANT)))
 
 
-def _segments(texts: DataFrame, depth: int) -> DataFrame:
+def _segments(texts: DataFrame, depth: int, width: int, with_bytes: bool = False) -> DataFrame:
+    """In place of each ``text``, a row for each of its segments."""
+    types = _SEGMENT_TYPES | ({"bytes": "binary"} if with_bytes else {})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end in row_blocks(flat_bytes(batch["text"])[1], _TEXT_BLOCK_BYTES):
                 data, offsets = flat_bytes(batch["text"][first:end])
-                starts, suffixes, anchors = anchored_segments(data, offsets, depth)
-                doc, sizes = np.searchsorted(offsets, starts, "right") - 1, suffixes + depth - 1
+                starts, suffixes, anchors = anchored_segments(data, offsets, depth, width)
+                text, sizes = np.searchsorted(offsets, starts, "right") - 1, suffixes + depth - 1
                 places = map(slice, starts.tolist(), (starts + sizes).tolist())
-                digests = map(xxhash.xxh3_64_intdigest, map(data.data.__getitem__, places))
-                yield pa.record_batch(
-                    {
-                        **{key: batch[key].take(first + doc) for key in DOC_KEY},
-                        "start": (starts - offsets[doc]).astype(np.int32),
-                        "size": sizes.astype(np.int32),
-                        "anchor": anchors,
-                        "digest": np.fromiter(digests, np.uint64).view(np.int64),
-                    }
-                )
-
-    return texts.mapInArrow(cut, _SEGMENT_COLUMNS)
-
-
-def _fold_copies(segments: DataFrame) -> DataFrame:
-    position = F.struct(*_POSITION)
-    return segments.groupBy(*_VARIANT, "size").agg(
-        F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("copies")
-    )
+                excerpts = list(map(data.data.__getitem__, places))
+                found = [
+                    (starts - offsets[text]).astype(np.int32),
+                    sizes.astype(np.int32),
+                    anchors,
+                    np.fromiter(map(xxhash.xxh3_64_intdigest, excerpts), np.uint64).view(np.int64),
+                    pa.array(excerpts if with_bytes else [], pa.binary()),
+                ]
+                carried = batch.drop_columns("text").take(first + text)
+                names = [*carried.column_names, *types]
+                yield pa.record_batch(dict(zip(names, [*carried.columns, *found])))
+
+    added = {name: F.lit(None).cast(kind) for name, kind in types.items()}
+    return texts.mapInArrow(cut, texts.drop("text").withColumns(added).schema)
+
+
+def _anchors_with_more(segments: DataFrame, count: int) -> DataFrame:
+    return segments.groupBy("anchor").count().where(F.col("count") > count).select("anchor")
+
+
+def _fold(segments: DataFrame, *more: Column) -> DataFrame:
+    """Equal segments as one variant."""
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    return segments.groupBy(*_VARIANT, "size").agg(*ends, F.sum("copies").alias("copies"), *more)
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
@@ -181,7 +200,8 @@ def _sort_buckets(variants: DataFrame, depth: int, keep_first: bool) -> DataFram
     needed = variants.select(*_VARIANT, "first", "last", "copies", "bytes")
     gathered = needed.repartition(shuffle_partitions(variants.sparkSession), "anchor")
     layout = needed.select(*_VARIANT, "first").withColumns(dict.fromkeys(_RANGES, F.lit(0)))
-    return gathered.sortWithinPartitions("anchor").mapInArrow(judge, layout.schema.toNullable())
+    judged = gathered.sortWithinPartitions("anchor").mapInArrow(judge, layout.schema.toNullable())
+    return judged.withColumnRenamed("first", "original")
 
 
 def _judge_buckets(variants: pa.Table, depth: int, keep_first: bool) -> np.ndarray:
@@ -202,42 +222,43 @@ def _judge_buckets(variants: pa.Table, depth: int, keep_first: bool) -> np.ndarr
     return covered.reshape(len(_RANGES), -1)
 
 
-def _split_buckets(
-    variants: DataFrame, depth: int, keep_first: bool, scratch: Scratch
-) -> DataFrame:
-    """The same ranges for buckets too large for a task, as around a passage in many texts.
+def _parts(variants: DataFrame, depth: int, width: int) -> DataFrame:
+    """The segments into which a longer anchor cuts each variant, which is their ``whole``."""
+    whole = F.struct(*_VARIANT, "size", F.col("first").alias("original")).alias("whole")
+    texts = variants.select(whole, "first", "last", "copies", F.col("bytes").alias("text"))
+    moved = {
+        end: F.col(end).withField("start", F.col(f"{end}.start") + F.col("start"))
+        for end in ("first", "last")
+    }
+    return _segments(texts, depth, width, with_bytes=True).withColumns(moved)
 
-    Such a bucket is cut into the intervals of its suffix array whose suffixes agree to full depth.
-    A suffix has a smaller position in its interval unless it has the least, and that is an
-    aggregate, which no number of copies can crowd.
-    """
-    prefix = F.unhex(F.md5(F.substring("bytes", F.col("inside") + 1, F.lit(depth))))
-    suffixes = variants.withColumn(
-        "inside", F.explode(F.sequence(F.lit(0), F.col("size") - depth))
-    ).select(*_VARIANT, "first", "copies", "inside", prefix.alias("interval"))
-    if keep_first:
-        measure, keeps = F.min("first"), F.count("*") > 1
-    else:
-        suffixes, measure, keeps = suffixes.drop("first"), F.lit(True), F.sum("copies") > 1
-    totals = suffixes.groupBy("interval").agg(measure.alias("least"), keeps.alias("shared"))
-    repeated = spread_join(suffixes, scratch.keep(totals.where("shared")), ["interval"])
-    if keep_first:
-        repeated = repeated.where(F.col("first") > F.col("least"))
-    covered = repeated.groupBy(*_VARIANT).agg(
-        F.min("inside").alias("first_from"), (F.max("inside") + depth).alias("first_to")
+
+def _rejoin(judged_parts: DataFrame) -> DataFrame:
+    """The ``_RANGES`` of variants, from those of their parts."""
+    begin, end = _covered()
+    return (
+        judged_parts.select("whole.*", begin.alias("begin"), F.when(end > begin, end).alias("end"))
+        .groupBy(*_VARIANT, "original", F.col("size").alias("later_to"))
+        .agg(
+            F.min(F.when(F.col("end").isNotNull(), F.col("begin"))).alias("first_from"),
+            F.max("end").alias("first_to"),
+            F.lit(0).alias("later_from"),
+        )
     )
-    whole = [F.lit(0).alias("later_from"), F.col("size").alias("later_to")]
-    return variants.select(*_VARIANT, "first", *whole).join(covered, list(_VARIANT), "left")
 
 
-def _spans(judged: DataFrame) -> DataFrame:
-    """Merge the ranges of each document's segments where they touch."""
-    is_first = F.struct(*_POSITION) == F.col("first")
-    begin, end = (
+def _covered() -> list[Column]:
+    """The start and the end, in its text, of what repeats cover in a segment with a verdict."""
+    is_first = F.col("first") == F.col("original")
+    return [
         F.col("start") + F.when(is_first, F.col(f"first_{side}")).otherwise(F.col(f"later_{side}"))
         for side in ("from", "to")
-    )
-    ranges = judged.select(*DOC_KEY, begin.alias("start"), end.alias("end"))
+    ]
+
+
+def _spans(judged: DataFrame) -> DataFrame:
+    """Merge the ranges of each document's segments where they touch."""
+    ranges = judged.select(*DOC_KEY, *_covered()).toDF(*DOC_KEY, "start", "end")
     in_text = Window.partitionBy(*DOC_KEY).orderBy("start")
     opens = F.coalesce(F.col("start") > F.lag("end").over(in_text), F.lit(True))
     closes = F.coalesce(F.col("end") < F.lead("start").over(in_text), F.lit(True))

@@ -82,7 +82,8 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without menus, adverts, comments or markup."""
     pages = read_table(spark, folder, "pages")
     extracted = extract_main_text(pages, deduce_templates(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def _host_key() -> Column:
@@ -96,16 +97,18 @@ def _sightings(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for first, end in row_blocks(flat_bytes(batch["html"])[1], _BLOCK_BYTES):
                 found = [
-                    (row, token, s.path, s.slot, s.chars, s.linked, len(s.positions), s.positions[0])
+                    (row, key, s.path, s.slot, s.chars, s.linked, len(s.positions), s.positions[0])
                     for row in range(first, end)
-                    for token, s in Page(batch["html"][row].as_py()).sightings.items()
+                    for key, s in Page(batch["html"][row].as_py()).sightings.items()
                 ]
                 rows, *columns = np.array(found, np.uint64).view(np.int64).T
                 origin = {name: batch[name].take(rows) for name in ("host", "page")}
                 yield pa.record_batch(origin | dict(zip(_SIGHTING, columns, strict=True)))
 
     sources = pages.select(
-        _host_key().alias("host"), F.xxhash64("html").alias("page"), valid_text("html").alias("html")
+        _host_key().alias("host"),
+        F.xxhash64("html").alias("page"),
+        valid_text("html").alias("html"),
     )
     columns = ", ".join(f"{name} long" for name in ("host", "page", *_SIGHTING))
     return sources.where(F.col("host").isNotNull()).mapInArrow(sight, columns)

@@ -41,7 +41,8 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     sizes = np.diff(offsets)
     per_text = np.maximum(-(-sizes // PASSAGE_BYTES), 1)
     text = row_of_each(per_text)
-    edges = np.append(offsets[text] + ranges(0, per_text) * sizes[text] // per_text[text], len(data))
+    inside = ranges(0, per_text) * sizes[text] // per_text[text]
+    edges = np.append(offsets[text] + inside, len(data))
     count, lengths = len(text), np.diff(edges)
 
     def tally(passages: np.ndarray, values: np.ndarray | int, width: int) -> np.ndarray:

@@ -154,8 +154,9 @@ class Encoder:
         """Each chunk's ids as a byte string."""
         per_chunk = list(map(self._pre_tokens, chunks))
         pre_tokens = list(chain.from_iterable(per_chunk))
-        special_ids = self._special_ids
-        specials = {i: special_ids[word] for i, word in enumerate(pre_tokens) if word in special_ids}
+        id_of = self._special_ids
+        specials = {index: id_of[word] for index, word in enumerate(pre_tokens) if word in id_of}
+        # A special token is a pre-token of one symbol, which is filled in below.
         for index in specials:
             pre_tokens[index] = b"?"
 

@@ -10,7 +10,8 @@ import xxhash
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that are part of a running text, as opposed to the containers that lay out a page.
 PROSE = HEADINGS | frozenset(
-    "p pre blockquote ul ol li dl dt dd figure figcaption caption table thead tbody tfoot tr".split()
+    "p pre blockquote ul ol li dl dt dd figure figcaption caption"
+    " table thead tbody tfoot tr".split()
 )
 _CONTAINERS = frozenset(
     "div section article main nav aside header footer form fieldset address center details summary"
@@ -56,7 +57,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"[A-Za-z]*\d+[A-Za-z]\w*")
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z]\w*")
 # Python refuses to read a number of thousands of digits. None that long names a character.
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -207,7 +208,7 @@ def _chrome(tag: str, attributes: dict[str, str]) -> str:
         # A heading's id is made from its own words.
         names = [attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")]
         for name in " ".join(names).split():
-            parts = [word.lower() for word in _NAME_WORDS.findall(_GENERATED_NAME.sub("", name[:80]))]
+            parts = [word.lower() for word in _NAME_WORDS.findall(_GENERATED_NAME.sub("", name))]
             if parts and parts[0] not in _DESCRIBING_WORDS:
                 words.update(parts)
     if tag == "header" or "header" in words:

@@ -44,8 +44,8 @@ def fit_quality_model(
     """Learn the 0/1 column ``label`` from the texts of the documents with those ids.
 
     The sample is bounded: ``max_documents`` labelled documents, drawn by hash, and of a longer one
-    ``max_passages`` passages, evenly spread. Null ids and labels are ignored, and an id with several
-    labels gets their mean. With no label at all the model accepts every text.
+    ``max_passages`` passages, evenly spread. Null ids and labels are ignored, and an id with
+    several labels gets their mean. With no label at all the model accepts every text.
     """
 
     @F.arrow_udf("binary")
@@ -69,8 +69,8 @@ def fit_quality_model(
     sample = sample.sort_by("doc_id")
 
     features, offsets = flat_bytes(sample["bag"].combine_chunks())
-    known = sample["label"].to_numpy()
-    return AttentionModel.fit(features.reshape(-1, FEATURES), offsets // FEATURES, known, steps, seed)
+    bags = features.reshape(-1, FEATURES), offsets // FEATURES
+    return AttentionModel.fit(*bags, sample["label"].to_numpy(), steps, seed)
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:

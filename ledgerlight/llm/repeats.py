@@ -118,14 +118,15 @@ def _repeated_spans(docs: DataFrame, depth: int, keep_first: bool, bucket_size:
             crowds = variants.join(crowded, "anchor", "semi")
             parts = scratch.keep(_parts(crowds, depth, longer_widths[0]))
             verdicts = judge(_fold(parts, F.first("bytes").alias("bytes")), longer_widths[1:])
-            return scratch.keep(fitting.unionByName(_rejoin(spread_join(parts, verdicts, _VARIANT))))
+            rejoined = _rejoin(spread_join(parts, verdicts, _VARIANT))
+            return scratch.keep(fitting.unionByName(rejoined))
 
         segments = scratch.keep(_segments(texts, depth, widths[0]))
         shared = scratch.keep(_anchors_with_more(segments, 1))
-        position = F.struct(*_POSITION)
         candidates = scratch.keep(spread_join(segments, shared, ["anchor"], "left_semi"))
-        candidates = candidates.withColumns({"first": position, "last": position, "copies": F.lit(1)})
         scratch.free(segments, shared)
+        place = F.struct(*_POSITION)
+        candidates = candidates.withColumns({"first": place, "last": place, "copies": F.lit(1)})
         verdicts = judge(_with_bytes(_fold(candidates), texts), widths[1:])
         return materialize(_spans(spread_join(candidates, verdicts, _VARIANT)))
 

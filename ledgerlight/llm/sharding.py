@@ -29,7 +29,8 @@ def fill_table(shards: Iterable[int] | Mapping[int, float], size: int = TABLE_SI
     turns. Their order doesn't matter. Keep ``size`` the same for as long as rows should stay put.
     """
     weights = dict(shards) if isinstance(shards, Mapping) else dict.fromkeys(shards, 1)
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, math.isqrt(size) + 1)):
+    remainders = (size % divisor for divisor in range(2, math.isqrt(size) + 1))
+    if not (2 <= size <= MAX_TABLE_SIZE and all(remainders)):
         raise ValueError(f"The table's size must be a prime of at most {MAX_TABLE_SIZE}")
     if not 0 < len(weights) <= size or min(weights.values()) <= 0:
         raise ValueError(f"Give from 1 to {size} shards, with positive weights")

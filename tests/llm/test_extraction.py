@@ -69,7 +69,7 @@ def extracted(spark, rows: list[tuple]) -> list[tuple]:
         ("<p>&lt;p&gt; &amp;lt; &#233;&#x1F600;&nbsp;&bogus; 1 < 2", "<p> &lt; é😀 &bogus; 1 < 2"),
         ("<script>'</p><p>no'</SCRIPT><style>p{}</style><!-- <p>no --><P title='a>b'>yes", "yes"),
         ("<p>yes<script>never closed", "yes"),
-        ("<p>one <button>no <i>no</i></button>two<span hidden>no<span>no</span>no</span>", "one two"),
+        ("<p>a <button>no <i>no</i></button>b<span hidden>no<span>no</span>no</span>", "a b"),
         ("<div><p>a</div></div></p><nav><p>menu", "a"),
         ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "T\na\nb\nc\nd"),
         ("<article><p>Some longer text.<p><a href=/>A link</a>", "Some longer text.\nA link"),

@@ -66,7 +66,7 @@ def test_shards_and_blocks_are_merged_and_copies_tie_by_id(spark):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(1, [1, 0]), (1, [1, 0]), (2, [1e300, 0]), (3, [0, 1e-300]), (3, [5, 5]), (4, [-2, 0])]
+    usable = [(1, [1, 0])] * 2 + [(2, [1e300, 0]), (3, [0, 1e-300]), (3, [5, 5]), (4, [-2, 0])]
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     vectors = table(spark, [*usable, *enumerate(unusable, 10), (None, [1, 0]), (5, [1, 0, 0])])
     found = sorted(map(tuple, search_index(materialize(build_index(vectors)), vectors).collect()))

@@ -82,5 +82,6 @@ def test_the_sample_corpus(spark, sample_folder):
     expected = set()
     for doc, spans, kept in by_table_of_strings(rows, 400, keep_first=False):
         removed = sum(end - start for start, end in spans)
-        expected.add((doc, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.add((doc, len(kept) + removed, removed, len(spans), digest))
     assert set(map(tuple, repeated_passages(spark, sample_folder).collect())) == expected

@@ -36,7 +36,7 @@ def test_few_slots_move_when_a_shard_leaves():
     assert needless < 0.01 * len(before)
 
 
-@pytest.mark.parametrize("shards, size", [([0], 100), ([], 7), (range(8), 7), ({0: 0}, 7), ([0], 1)])
+@pytest.mark.parametrize("shards, size", [([0], 9), ([], 7), (range(8), 7), ({0: 0}, 7), ([0], 1)])
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(shards, size)

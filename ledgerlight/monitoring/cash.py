@@ -30,7 +30,8 @@ def find_large_cash_days(
 ) -> DataFrame:
     """Business days on which a customer's cash in, or cash out, is above the limit."""
     cash = transactions.where(is_cash()).dropna(subset=["amount", "transaction_date"])
-    held = booked_once(ledger_entries(cash, "amount", "transaction_date"), account_holders(accounts))
+    entries = ledger_entries(cash, "amount", "transaction_date")
+    held = booked_once(entries, account_holders(accounts))
     return (
         large_cash_in(singly(held), limit)
         .join(customer_names(customers), "customer_id", "left")

@@ -67,9 +67,12 @@ def find_round_trips(
         direct = follow(starts, "account_id", "second_id")
         on_cycles = spread_join(starts, directed_triangles(legs, _CELL).toDF(*_LINK, "via"), _LINK)
         halfway = scratch.keep(follow(scratch.keep(on_cycles), "via", "second_id"))
-        trips = direct.unionByName(follow(halfway, "account_id", "third_id"), True)
-        ids, returned = ("first_id", "second_id", "third_id"), F.col("value").alias("returned_amount")
-        return materialize(trips.select(*ids, "account_id", "sent_amount", returned))
+        indirect = follow(halfway, "account_id", "third_id")
+        return materialize(
+            direct.unionByName(indirect, allowMissingColumns=True)
+            .select("first_id", "second_id", "third_id", "account_id", "sent_amount", "value")
+            .withColumnRenamed("value", "returned_amount")
+        )
 
 
 def _in_cells(large: DataFrame, within: timedelta, kept_twice: float) -> DataFrame:

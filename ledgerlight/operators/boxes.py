@@ -32,14 +32,10 @@ def box_join(
     columns, block = list(dict.fromkeys([*boxes.columns, *points.columns])), [*keys, "_block"]
     bounds = [end(x).alias(f"_{x}_{end.__name__}") for x in axes for end in (F.min, F.max)]
 
-    def box_has(low: str, high: str) -> Column:
-        return _all(
-            (F.col(f"{x}_from") <= F.col(low.format(x))) & (F.col(high.format(x)) <= F.col(f"{x}_to"))
-            for x in axes
-        )
-
-    overlaps, holds_point = box_has("_{}_max", "_{}_min"), box_has("{}", "{}")
-    is_settled = (F.col("_points") <= _SMALL_BLOCK) | box_has("_{}_min", "_{}_max")
+    overlaps = _all(_reaches(x, f"_{x}_max", f"_{x}_min") for x in axes)
+    holds_block = _all(_reaches(x, f"_{x}_min", f"_{x}_max") for x in axes)
+    holds_point = _all(_reaches(x, x, x) for x in axes)
+    is_settled = (F.col("_points") <= _SMALL_BLOCK) | holds_block
     boxes, points = (rows.withColumn("_block", F.lit("")) for rows in (boxes, points))
     matches = []
     while True:
@@ -60,6 +56,10 @@ def box_join(
         )
 
 
+def _reaches(axis: str, down_to: str, up_to: str) -> Column:
+    return (F.col(f"{axis}_from") <= F.col(down_to)) & (F.col(f"{axis}_to") >= F.col(up_to))
+
+
 def _part_along(axis: str) -> Column:
     """Which of the equal stretches of its block a point lies in, as one digit."""
     least, greatest = F.col(f"_{axis}_min"), F.col(f"_{axis}_max")

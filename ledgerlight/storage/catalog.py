@@ -64,7 +64,7 @@ class NamedTable:
         location = {fact.col_name: fact.data_type for fact in facts}["Location"]
         own, managed = (files.qualified(self.spark, path) for path in (self.stored.path, location))
         if f"{own}/".startswith(f"{managed}/"):
-            raise ValueError(f"Publish {self.name} outside the folder that Spark manages: {managed}")
+            raise ValueError(f"Publish {self.name} outside the folder Spark manages: {managed}")
 
     @contextmanager
     def _table_set_aside(self) -> Iterator[None]:

@@ -42,7 +42,8 @@ class BurstFeed(Feed):
         pieces, reopened = self._pieces(debits), None
         if self.runs.exists():
             nearby = self.runs.read(Span.of(debits).widened(self.gap))
-            reopened = nearby.join(debits.select("account_id").distinct(), "account_id", "left_semi")
+            accounts = debits.select("account_id").distinct()
+            reopened = nearby.join(accounts, "account_id", "left_semi")
             pieces = pieces.unionByName(reopened)
         self.runs.revise(reopened, self._unite(pieces), label)
 

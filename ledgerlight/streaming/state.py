@@ -100,8 +100,8 @@ class TimedLog:
 
         written = self.spark.read.schema(dated.schema).parquet(folder)
         each_day = F.explode(F.sequence(day_of(self.since), _DAY)).alias("day")
-        by_day = written.select("_metadata.file_name", each_day).groupBy(F.col("day").cast("string"))
-        days = dict(by_day.agg(F.collect_set("file_name")).collect())
+        by_day = written.select("_metadata.file_name", each_day).groupBy("day")
+        days = {str(day): names for day, names in by_day.agg(F.collect_set("file_name")).collect()}
         contents = {"schema": dated.schema.jsonValue(), "days": days}
         files.create_text(self.spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(contents))
         for entry in _months(days) | (set() if self.exists() else {_FIRST}):

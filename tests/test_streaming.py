@@ -136,7 +136,7 @@ def test_a_batch_with_a_very_late_row_opens_only_the_files_of_its_days(spark, ma
 
 def test_a_row_that_lasts_is_found_from_any_of_its_days(spark, make_bank, tmp_path):
     moment = make_bank(bank_transaction=[entry(1, 1, 5)]).transactions
-    lasting = moment.selectExpr("posted_at - INTERVAL 3 DAY AS a", "posted_at + INTERVAL 40 DAY AS z")
+    lasting = moment.selectExpr("posted_at - INTERVAL 3 DAY a", "posted_at + INTERVAL 40 DAY z")
     log = TimedLog(spark, str(tmp_path / "log"), time="z", since="a")
     log.append(lasting, "only")
     assert log.read(Span.of(moment)).count() == 1

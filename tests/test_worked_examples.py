@@ -25,7 +25,7 @@ def details(branch: int | None, flag: str | None = "Y", region: str | None = "Ea
 def test_orphans_are_counted_per_edge_and_a_null_matches_nothing(result):
     found = result(
         quality.orphan_keys,
-        bank_transaction=[entry(n, account, 5) for n, account in [(1, 1), (2, 9), (2, 9), (3, None)]],
+        bank_transaction=[entry(1, 1, 5), entry(2, 9, 5), entry(2, 9, 5), entry(3, None, 5)],
         bank_account=[(1, 1, 1), (1, 1, 1), (2, None, 7), (3, None, None), (4, 8, 2)],
         bank_customer=[(1, "Ann", None)] * 2,
         bank_branch=[(1, "A"), (2, "B"), (2, "b")],
@@ -233,7 +233,7 @@ def test_a_peer_is_an_outlier_one_cent_beyond_the_fence(result):
 
 
 def alerting_bank() -> dict[str, list]:
-    """Ann and Bo share large cash, Ann also structures, Cy wakes up, and two accounts are unheld."""
+    """Ann and Bo share large cash, Ann also structures, Cy wakes up; two accounts are unheld."""
     january, august = datetime(2024, 1, 5), datetime(2024, 8, 5)
     ledger = [
         *[entry(1, 1, "10000.01", kind="CASH")] * 2,

@@ -2,7 +2,8 @@
 
 Documents and items are joined on seeds, the runs of ``min_match`` words that they share. Each
 promising pair is tiled: its longest common runs are marked, over and over, wherever they lie. A
-document is contaminated if the tiles cover ``min_coverage`` of an item's words.
+document is contaminated if the tiles cover ``min_coverage`` of an item's words. Phrases that many
+items share count towards that, but make no pairs as long as they are too short to be a leak.
 
 A benchmark within ``broadcast_bytes`` goes to the tasks, and the corpus is never shuffled. A larger
 one is joined through a shuffle, with the same result.
@@ -24,6 +25,7 @@ from ledgerlight.llm.kernels.tiling import (
     hashed_words,
     index_items,
     seeds_of,
+    telling_seeds,
 )
 from ledgerlight.operators.joins import spread_join
 from ledgerlight.storage.scratch import Scratch, materialize
@@ -36,6 +38,7 @@ _LEAKS_TYPE = (
     "array<struct<item_id long, coverage double,"
     " tiles array<struct<item_word long, doc_word long, length long>>>>"
 )
+_CHOICE = pa.struct({"seeds": pa.list_(pa.int64()), "stock_words": pa.int64()})
 _BLOCK_BYTES = 1 << 18
 
 
@@ -100,7 +103,7 @@ def _by_broadcast(
     docs: DataFrame, items: DataFrame, rules: TilingRules, folding: np.ndarray
 ) -> DataFrame:
     ids, wordings = (column.combine_chunks() for column in items.toArrow().columns)
-    index = index_items(*hashed_words(wordings, folding), rules.min_match)
+    index = _index(wordings, rules, folding)
     benchmark = docs.sparkSession.sparkContext.broadcast((index, ids.to_pylist()))
 
     @F.arrow_udf(_LEAKS_TYPE)
@@ -127,7 +130,7 @@ def _by_shuffle(
     def tile(texts: pa.Array, ids: pa.Array, wordings: pa.Array) -> pa.Array:
         found = []
         for pair in (slice(row, row + 1) for row in range(len(texts))):
-            index = index_items(*hashed_words(wordings[pair], folding), rules.min_match)
+            index = _index(wordings[pair], rules, folding)
             found.append(_leaks(texts[pair], index, ids[pair].to_pylist(), rules, folding))
         return pa.concat_arrays(found)
 
@@ -135,14 +138,14 @@ def _by_shuffle(
     with Scratch(docs.sparkSession) as scratch:
         numbered = {"number": F.monotonically_increasing_id(), "seeds": seeds("item")}
         items = scratch.keep(items.withColumns(numbered))
-        words = (F.size("seeds") + rules.min_match - 1).alias("words")
-        item_seeds = scratch.keep(items.select("number", words, F.explode("seeds").alias("seed")))
+        item_seeds = scratch.keep(_seeds_to_join(items, rules))
         doc_seeds = texts.select(*DOC_KEY, seeds("text").alias("seeds")).select(
             *DOC_KEY, F.explode(F.array_distinct("seeds")).alias("seed")
         )
-        seeded = spread_join(doc_seeds, item_seeds, ["seed"]).groupBy(*DOC_KEY, "number", "words")
-        reach = F.col("count") * rules.min_match / F.col("words")
-        promising = scratch.keep(seeded.count().where(reach >= rules.min_coverage))
+        shared = spread_join(doc_seeds, item_seeds, ["seed"])
+        seeded = shared.groupBy(*DOC_KEY, "number", "words", "stock_words").count()
+        reach = (F.col("count") * rules.min_match + F.col("stock_words")) / F.col("words")
+        promising = scratch.keep(seeded.where(reach >= rules.min_coverage))
         pairs = spread_join(promising, items.drop("seeds"), ["number"]).join(texts, list(DOC_KEY))
         tiled = pairs.select(*DOC_KEY, tile("text", "item_id", "item").alias("leaks"))
         all_leaks = F.flatten(F.collect_list("leaks")).alias("leaks")
@@ -151,6 +154,36 @@ def _by_shuffle(
     return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
+def _seeds_to_join(items: DataFrame, rules: TilingRules) -> DataFrame:
+    """Each telling ``seed``, with its item's ``number``, ``words`` and ``stock_words``."""
+
+    @F.arrow_udf("seeds array<long>, stock_words long")
+    def choose(seeds: pa.Array, uses: pa.Array) -> pa.Array:
+        chosen = []
+        for own, counts in zip(seeds, uses, strict=True):
+            is_telling, stock_words = telling_seeds(
+                counts.values.to_numpy(), rules.min_match, rules.min_coverage
+            )
+            chosen.append((own.values.to_numpy()[is_telling], stock_words))
+        return pa.array(chosen, _CHOICE)
+
+    seeds = items.select("number", F.posexplode("seeds").alias("at", "seed"))
+    uses = seeds.groupBy("seed").agg(F.count("*").alias("uses"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "seed", "uses"))).alias("rated")
+    words = (F.size("rated") + rules.min_match - 1).alias("words")
+    return (
+        spread_join(seeds, uses, ["seed"])
+        .groupBy("number")
+        .agg(in_order)
+        .select("number", words, choose("rated.seed", "rated.uses").alias("chosen"))
+        .select("number", "words", "chosen.stock_words", F.explode("chosen.seeds").alias("seed"))
+    )
+
+
+def _index(wordings: pa.Array, rules: TilingRules, folding: np.ndarray) -> dict:
+    return index_items(*hashed_words(wordings, folding), rules.min_match, rules.min_coverage)
+
+
 def _leaks(
     texts: pa.Array, index: dict, ids: list, rules: TilingRules, folding: np.ndarray
 ) -> pa.Array:

@@ -21,6 +21,8 @@ from ledgerlight.llm.kernels.arrays import (
 
 # Kana and ideographs, which are written without spaces. Each is a word of its own.
 _UNSPACED = range(0x3040, 0xA000)
+# A seed that the items use more often is a stock phrase. That changes the work, not the leaks.
+_STOCK_USES = 8
 
 
 def folding_table() -> np.ndarray:
@@ -47,12 +49,49 @@ def seeds_of(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return window_hashes(words, width)[places], row_of_each(counts), places
 
 
-def index_items(words: np.ndarray, offsets: np.ndarray, min_match: int) -> dict[str, np.ndarray]:
-    """The items' words, their seeds in sorted order, and a sieve that most other seeds fail."""
+def telling_seeds(uses: np.ndarray, min_match: int, min_coverage: float) -> tuple[np.ndarray, int]:
+    """Which of an item's seeds to join on, and how many words the others cover.
+
+    ``uses`` says how often each seed occurs in all items. Stock phrases are set aside, commonest
+    first, while they cover too little to be a leak. So every leak still has a telling seed, and a
+    text with no more than the instruction that all items begin with is paired with none of them.
+    """
+    stock = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses > _STOCK_USES)]
+    _, firsts = np.unique(stock[:, None] + np.arange(min_match), return_index=True)
+    covered = offsets_of(np.bincount(firsts // min_match, minlength=len(stock)))
+    set_aside = np.count_nonzero(covered[1:] / (len(uses) + min_match - 1) < min_coverage)
+    is_telling = np.ones(len(uses), bool)
+    is_telling[stock[:set_aside]] = False
+    return is_telling, int(covered[set_aside])
+
+
+def index_items(
+    words: np.ndarray, offsets: np.ndarray, min_match: int, min_coverage: float
+) -> dict[str, np.ndarray]:
+    """The items' words and sorted seeds, and the item of each ``telling`` seed.
+
+    Most other seeds fail the ``sieve``, which is quicker than a search.
+    """
     seeds, items, _ = seeds_of(words, offsets, min_match)
-    order, sieve = np.argsort(seeds), np.zeros(16 << len(seeds).bit_length(), bool)
-    sieve[_cells(seeds, sieve)] = True
-    return dict(words=words, offsets=offsets, seeds=seeds[order], items=items[order], sieve=sieve)
+    distinct, which, counts = np.unique(seeds, return_inverse=True, return_counts=True)
+    sieve = np.zeros(16 << len(seeds).bit_length(), bool)
+    sieve[_cells(distinct, sieve)] = True
+
+    uses, is_telling = counts[which], np.ones(len(seeds), bool)
+    stock_words = np.zeros(len(offsets) - 1, np.int64)
+    for item in np.unique(items[uses > _STOCK_USES]):
+        own = slice(*np.searchsorted(items, [item, item + 1]))
+        is_telling[own], stock_words[item] = telling_seeds(uses[own], min_match, min_coverage)
+    order = np.flatnonzero(is_telling)[np.argsort(seeds[is_telling])]
+    return {
+        "words": words,
+        "offsets": offsets,
+        "seeds": distinct,
+        "sieve": sieve,
+        "telling": seeds[order],
+        "items": items[order],
+        "stock_words": stock_words,
+    }
 
 
 def covered_items(
@@ -71,10 +110,11 @@ def covered_items(
 
     for own in (hits[first:end] for first, end in zip(edges, edges[1:])):
         text, shared = int(texts[own[0]]), seeds[own]
-        postings = ranges(*_equal_ranges(index["seeds"], np.unique(shared)))
+        postings = ranges(*_equal_ranges(index["telling"], np.unique(shared)))
         items, seeded = np.unique(index["items"][postings], return_counts=True)
         # A seed covers no more than its own words, which rules out most items without tiling.
-        reach = seeded * min_match / (item_offsets[items + 1] - item_offsets[items])
+        at_most = seeded * min_match + index["stock_words"][items]
+        reach = at_most / (item_offsets[items + 1] - item_offsets[items])
         for item in items[reach >= min_coverage].tolist():
             wording = index["words"][item_offsets[item] : item_offsets[item + 1]]
             matching = ranges(*_equal_ranges(shared, np.unique(window_hashes(wording, min_match))))

@@ -39,6 +39,8 @@ _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 _NO_MERGE = np.iinfo(np.int32).max
 _REMEMBERED_CHUNKS = 500_000
+# Longer chunks seldom come again, and in a script without spaces each is a whole paragraph.
+_LONGEST_REMEMBERED = 32
 
 
 class MergeTable:
@@ -126,7 +128,10 @@ class Encoder:
         self._splitter = Tokenizer.from_str(json.dumps(definition | without_vocabulary))
 
     def encode(self, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text, as a ragged array. ``known`` carries chunks from call to call."""
+        """The ids of each text, as a ragged array.
+
+        ``known`` carries a bounded number of short chunks from call to call.
+        """
         data, offsets = flat_bytes(texts)
         edges = self._chunk_edges(data, offsets)
         chunks = byte_strings(data, edges).dictionary_encode()
@@ -137,6 +142,9 @@ class Encoder:
         known.update(zip(new, self._encode_chunks(new), strict=True))
 
         encoded = pa.array(list(map(known.get, distinct)), pa.large_binary())
+        for chunk in new:
+            if len(chunk) > _LONGEST_REMEMBERED:
+                del known[chunk]
         ids, id_offsets = flat_bytes(encoded.take(chunks.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(edges, offsets)] // ID_TYPE.itemsize
 

@@ -71,6 +71,15 @@ def test_overlapping_pairs_and_very_long_words(name):
     assert_same_ids(name, [*runs, letters, "a" * 200_001, "-" * 100_000])
 
 
+@each_vocabulary
+def test_texts_without_spaces_are_not_remembered(name):
+    known, text = {}, "東京は大きい都市" * 500 + " short"
+    for _ in range(2):
+        ids, _ = encoder_of(name).encode(pa.array([text]), known)
+        assert ids.tolist() == library_ids(name, text)
+        assert list(known) == [" short"]
+
+
 def test_an_unknown_kind_of_tokenizer_is_refused():
     definition = json.loads(Path(os.environ["TOKENIZER_DIR"], PACKING_VOCABULARY).read_bytes())
     with pytest.raises(ValueError, match="byte-level"):

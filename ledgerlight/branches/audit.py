@@ -12,7 +12,7 @@ from ledgerlight.operators.ledger import account_branches, booked_once, ledger_e
 from ledgerlight.operators.ordered import running_sums
 from ledgerlight.operators.skew import Groups
 from ledgerlight.sources.folder import BankTables
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import Scratch, materialize
 
 REPORT_DAY = date(2024, 12, 31)
 
@@ -62,15 +62,17 @@ def sample_monetary_units(
     if not 0 < first_point <= interval:
         raise ValueError("The first selection point must lie within the first interval")
     entries = ledger_entries(transactions.where(F.col("amount") != 0), "amount")
-    booked = materialize(booked_once(entries, account_branches(accounts)).drop("copies"))
     size = F.abs("amount")
     since_last_point = (F.col("running_total") + (interval - first_point)) % interval
-    return (
-        running_sums(Groups.of(booked, ["branch_id"]), ["transaction_id"], {"running_total": size})
-        .where(since_last_point < size)
-        .withColumn("hits", F.ceil((size - since_last_point) / interval).cast("long"))
-        .select("branch_id", "transaction_id", "account_id", "amount", "running_total", "hits")
-    )
+    with Scratch(transactions.sparkSession) as scratch:
+        booked = scratch.keep(booked_once(entries, account_branches(accounts)).drop("copies"))
+        branches = Groups.of(booked, ["branch_id"])
+        return materialize(
+            running_sums(branches, ["transaction_id"], {"running_total": size})
+            .where(since_last_point < size)
+            .withColumn("hits", F.ceil((size - since_last_point) / interval).cast("long"))
+            .select("branch_id", "transaction_id", "account_id", "amount", "running_total", "hits")
+        )
 
 
 def overdue_branch_audits(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlight.operators.joins import spread_join
 from ledgerlight.operators.rows import union_all
 from ledgerlight.operators.skew import HeavyKeys
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.storage.scratch import Scratch, materialize
 
 
 def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 16) -> DataFrame:
@@ -28,14 +28,15 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 16) -> Da
     texts = texts.select("block", "text").distinct()
     entries = _whole_texts(texts, max_edits)
     matches = [texts.withColumns({"other_text": F.col("text"), "edits": F.lit(0)})]
-    while True:
-        entries = materialize(_take_out_segment(entries, max_edits))
-        heavy = HeavyKeys(entries, ["bucket"])
-        crowded = materialize(_crowded_buckets(entries, max_edits, bucket_size))
-        matches.append(_compare(entries, crowded, heavy, max_edits))
-        if crowded.isEmpty():
-            return union_all(matches).distinct()
-        entries = spread_join(entries, crowded, ["bucket"], heavy=heavy)
+    with Scratch(texts.sparkSession) as scratch:
+        while True:
+            entries = scratch.keep(_take_out_segment(entries, max_edits))
+            heavy = HeavyKeys(entries, ["bucket"])
+            crowded = scratch.keep(_crowded_buckets(entries, max_edits, bucket_size))
+            matches.append(_compare(entries, crowded, heavy, max_edits))
+            if crowded.isEmpty():
+                return materialize(union_all(matches).distinct())
+            entries = spread_join(entries, crowded, ["bucket"], heavy=heavy)
 
 
 def _whole_texts(texts: DataFrame, max_edits: int) -> DataFrame:

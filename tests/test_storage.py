@@ -7,6 +7,8 @@ from unittest.mock import MagicMock, call, patch
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlight.branches import audit_monetary_unit_sample
+from ledgerlight.operators.similarity import similar_texts
 from ledgerlight.storage.catalog import Target
 from ledgerlight.storage.scratch import Scratch, shared_folder
 from ledgerlight.storage.tables import PartitionedTable, StoredTable, open_table
@@ -193,6 +195,20 @@ def test_scratch_tables_go_when_freed_and_with_their_block(spark):
     assert not second.parent.parent.exists()
 
 
+def similar_numbers(spark, _):
+    return similar_texts(spark.range(1000, 1200).selectExpr("0 block", "string(id) text"), 1)
+
+
+@pytest.mark.parametrize("job", [audit_monetary_unit_sample, similar_numbers])
+def test_a_job_leaves_no_table_behind_but_its_result(spark, odd_folder, tmp_path, job):
+    with patch("ledgerlight.storage.scratch.shared_folder", return_value=str(tmp_path)):
+        result = job(spark, odd_folder)
+    assert not result.isEmpty()
+    assert set(tmp_path.rglob("*.parquet")) == {
+        Path(name.removeprefix("file:")) for name in result.inputFiles()
+    }
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

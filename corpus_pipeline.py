@@ -3,6 +3,9 @@
 A stage takes a session, the documents that the stage before has kept, and the folder of tables.
 All but the last return documents again. Each result is written as Parquet and read back, so a lost
 executor costs no more than the current stage.
+
+Every stage reads whole texts, takes a null text as an empty one, and allows nulls in any other
+column. No documents give no rows. Extra columns pass through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,42 @@ from ledgerlight.storage.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labels, rejects."""
+    """Drop the documents that a classifier, fitted on the folder's labels, rejects.
+
+    Repeated rows stay or go together, and a score right at the threshold stays.
+    """
     return drop_low_quality(docs, fit_on_training_folds(spark, sf_dir))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null ids come last, one of several repeated rows stays, and all empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the folder's benchmark."""
+    """Drop the documents that give away an item of the folder's benchmark.
+
+    Empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with their secrets masked and ``n_chars`` counted anew."""
+    """Keep all documents, with their secrets masked and ``n_chars`` counted anew.
+
+    A null text stays null and has a null ``n_chars``. Repeated rows are masked alike.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say for each piece of each document where it lies in the sequences of 1024 tokens."""
+    """Say for each piece of each document where it lies in the sequences of 1024 tokens.
+
+    An empty text is one piece of one token. Repeated rows get places of their own.
+    """
     return packing_manifest(docs, load_encoder(PACKING_VOCABULARY))
 
 

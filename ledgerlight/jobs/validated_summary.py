@@ -18,6 +18,7 @@ from ledgerlight.operators.rows import union_all
 from ledgerlight.operators.skew import Groups
 from ledgerlight.plans.branch_summary import BRANCH_KEY, DETAIL_COLUMNS, summarise_totals
 from ledgerlight.progress import logged
+from ledgerlight.quality.controls import ReconciliationError
 from ledgerlight.schemas import ACCOUNTS, BRANCH_DETAILS, BRANCHES
 from ledgerlight.session import side_by_side
 from ledgerlight.sources.folder import BankTables
@@ -30,10 +31,6 @@ log = logging.getLogger(__name__)
 VALIDATED_TABLE = "validated_branch_summary"
 
 
-class ReconciliationError(RuntimeError):
-    """Published and left-out transactions don't add up to the source."""
-
-
 class Vetted(NamedTuple):
     """Master data as one agreed row per usable key, and the rows of the keys in conflict."""
 

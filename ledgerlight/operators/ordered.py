@@ -8,12 +8,13 @@ The order must be total within a group.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.skew import Groups
-from ledgerlight.storage.scratch import materialize
+from ledgerlight.operators.skew import Groups, shuffle_partitions
+from ledgerlight.storage.scratch import Scratch, materialize
 
 # A constant column, by which the window over the slices is partitioned even without keys.
 _SLICED = "_sliced"
@@ -29,6 +30,14 @@ def running_sums(
 
     Nulls add nothing. A running sum of 1 numbers the rows.
     """
+    summed = with_running_sums(groups, order, sums)
+    return summed.rows() if summed.pieces else summed.light
+
+
+def with_running_sums(
+    groups: Groups, order: Sequence[Column | str], sums: Mapping[str, Column]
+) -> Groups:
+    """``running_sums`` as groups, so that a later window needn't shuffle the light ones again."""
     terms = {name: F.coalesce(term, F.lit(0)) for name, term in sums.items()}
 
     def so_far(name: str, *partition: str) -> Column:
@@ -37,7 +46,7 @@ def running_sums(
 
     light = groups.light.withColumns({name: so_far(name, *groups.keys) for name in terms})
     if not groups.pieces:
-        return light
+        return replace(groups, light=light, heavy=light.where(F.lit(False)))
 
     earlier = _slices_in_order(groups).rowsBetween(Window.unboundedPreceding, -1)
     opening = [F.sum(F.sum(term)).over(earlier).alias(name) for name, term in terms.items()]
@@ -48,9 +57,53 @@ def running_sums(
     heavy = _slices_with_carry(groups, order, F.struct(*opening)).withColumns(
         {name: total.cast(light.schema[name].dataType) for name, total in totals.items()}
     )
+    return replace(groups, light=light, heavy=heavy.select(light.columns))
+
+
+def latest_values(groups: Groups, order: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name in ``values``, its expression's last non-null value up to the row."""
+
+    def so_far(value: Column, *partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    light = groups.light.withColumns({n: so_far(v, *groups.keys) for n, v in values.items()})
+    if not groups.pieces:
+        return light
+
+    earlier = _slices_in_order(groups).rowsBetween(Window.unboundedPreceding, -1)
+    opening, filled = [], {}
+    for name, value in values.items():
+        closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+        opening.append(F.last(closing, True).over(earlier).alias(name))
+        filled[name] = F.coalesce(so_far(value, _SLICE, *groups.keys), F.col(_CARRY)[name])
+    heavy = _slices_with_carry(groups, order, F.struct(*opening)).withColumns(filled)
     return light.unionByName(heavy.select(light.columns))
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
+    """Number all rows from 0, in one shuffle. Ties take consecutive numbers, in any order.
+
+    The result reads a table in ``scratch``.
+    """
+    # The task that a row came from lets the ranges part even a great many ties.
+    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(
+        shuffle_partitions(rows.sparkSession), *order, _SLICE
+    )
+    places = {_SLICE: F.spark_partition_id(), _SLICED: F.lit(True), name: place_in_task()}
+    sliced = scratch.keep(ranged.sortWithinPartitions(*order).withColumns(places))
+    up_to_slice = F.sum(F.count("*")).over(Window.partitionBy(_SLICED).orderBy(_SLICE))
+    carries = sliced.groupBy(_SLICED, _SLICE).agg((up_to_slice - F.count("*")).alias(_CARRY))
+    # One row per shuffle partition, whatever the data's size.
+    joined = sliced.join(F.broadcast(carries), _SLICE)
+    return joined.select(*rows.columns, (F.col(_CARRY) + F.col(name)).alias(name))
+
+
+def place_in_task() -> Column:
+    """The number of rows that the task has seen before this one."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def previous_values(groups: Groups, order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Add, under each name in ``values``, its column from the row before; null for the first."""
     return _neighbour_values(groups, order, values, backwards=False)

@@ -1,5 +1,7 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
 
 
+def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
+    """The path ``PREFIX-000001`` in the folder, or the one after the highest number in use."""
+    matches = (re.fullmatch(rf"{prefix}-(\d+)", name) for name in names_in(spark, folder))
+    number = max((int(match[1]) for match in matches if match), default=0) + 1
+    return f"{folder}/{prefix}-{number:06d}"
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, located = locate(spark, path)
+    file_system.mkdirs(located)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path on the same file system that is still free."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    if not file_system.rename(source, target):
+        raise OSError(f"Couldn't rename {path} to {new_path}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new text file, and fail if there is one already."""
     file_system, located = locate(spark, path)

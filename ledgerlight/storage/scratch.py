@@ -30,11 +30,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Scratch:
-    """Intermediate tables in a new folder, which goes with the ``with`` block, or with Spark."""
+    """Intermediate tables in a new folder, which goes with the ``with`` block, or with Spark.
 
-    def __init__(self, spark: SparkSession):
+    It is made in the shared folder, or ``within`` another if files must be on that file system.
+    """
+
+    def __init__(self, spark: SparkSession, within: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = f"{within or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
         self._paths: dict[DataFrame, str] = {}
         self._state: DataFrame | None = None
         file_system, folder = files.locate(spark, self._folder)
@@ -47,9 +50,13 @@ class Scratch:
     def __exit__(self, *failure) -> None:
         self._remove(self._folder)
 
+    def new_path(self) -> str:
+        """A path in the folder that nothing has used before."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows as a table of their own, and read them back."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path

@@ -16,6 +16,7 @@ from ledgerlight.monitoring.cash import (
     large_cash_days,
 )
 from ledgerlight.monitoring.customers import customer_activity_spikes, customer_monthly_activity
+from ledgerlight.monitoring.funding import debit_funding_sources
 
 __all__ = [
     "customer_monthly_activity",
@@ -26,6 +27,7 @@ __all__ = [
     "pass_through_accounts",
     "dormant_account_reactivation",
     "account_running_balance",
+    "debit_funding_sources",
     "customer_alert_cases",
     "alert_rule_backtest",
 ]

@@ -69,3 +69,8 @@ def test_the_five_monitors_share_one_shuffle_of_the_ledger(spark, configure, sam
     *smaller, largest = sorted(shuffles(query(spark, sample_folder)))
     assert 0.9 < largest / ledger_rows <= 1
     assert max(smaller) < 0.4 * ledger_rows
+
+
+def test_both_walks_for_the_source_of_funds_share_one_shuffle(spark, configure, sample_folder):
+    configure({MIN_ROWS_SETTING: str(DEFAULT_MIN_ROWS)})
+    assert len(shuffles(monitoring.debit_funding_sources(spark, sample_folder))) == 1

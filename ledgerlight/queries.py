@@ -20,6 +20,7 @@ PACKAGES = (
     "sources",
     "quality",
     "incremental",
+    "compliance",
     "branches",
     "monitoring",
     "streaming",

@@ -22,7 +22,8 @@ class JobConfig:
     ``work_folder`` keeps each run's snapshot and progress; it defaults to a folder under
     ``spark.checkpoint.dir``. ``details_join`` and ``wide`` choose the branch summary's variant.
     With ``declared_types`` every run publishes the summary as a reload does: in the types that its
-    consumers declare, with the rows that don't fit them set aside.
+    consumers declare, with the rows that don't fit them set aside. ``report_folder`` is a branch
+    report kept as plain Parquet, whose region and audit date every run refreshes in place.
     """
 
     source: Source
@@ -33,6 +34,7 @@ class JobConfig:
     app_name: str = "regulatory-reports"
     hive_support: bool = False
     declared_types: bool = False
+    report_folder: str | None = None
 
     def __post_init__(self):
         if self.details_join not in DETAILS_JOINS:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.config import JobConfig
+from ledgerlight.jobs.refresh import refreshed_summary
 from ledgerlight.jobs.reload import REJECTS_TABLE, reload_table
 from ledgerlight.plans.aml import AML_TABLE, TRANSACTION_COLUMNS, aml_report
 from ledgerlight.plans.branch_summary import (
@@ -30,10 +31,14 @@ from ledgerlight.sources.folder import FolderSource, Source
 from ledgerlight.sources.snapshot import take_snapshot
 from ledgerlight.storage import files
 from ledgerlight.storage.catalog import Target
+from ledgerlight.storage.plain import PlainFolder
 from ledgerlight.storage.scratch import new_folder, shared_folder
 
 log = logging.getLogger(__name__)
 
+# What a run calls the plain folder among its targets.
+REPORT_FOLDER = "report_folder"
+
 # What the two reports read of each source table.
 REPORT_INPUTS = {
     CUSTOMERS: ("customer_id", "name"),
@@ -51,7 +56,8 @@ def run_reports(
 
     A run with a ``run_id`` can be restarted under that id: it first lands its sources, and a later
     attempt reads that snapshot and skips the table that is already published. Without an id,
-    files are read in place, and only a database is landed first.
+    files are read in place, and only a database is landed first. A ``report_folder`` is refreshed
+    last.
     """
     if run_id is not None and not re.fullmatch(r"\w[\w.-]*", run_id):
         raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {run_id!r}")
@@ -79,11 +85,13 @@ def _run_from_snapshot(spark: SparkSession, config: JobConfig, run_id: str) -> N
 
 
 def _publish(spark: SparkSession, config: JobConfig, name: str, rows: DataFrame) -> None:
-    table = config.target.table(spark, name)
-    if config.declared_types and name == SUMMARY_TABLE:
-        reload_table(rows, BRANCH_SUMMARY_TARGET, table, config.target.table(spark, REJECTS_TABLE))
+    if name == REPORT_FOLDER:
+        PlainFolder(spark, config.report_folder).replace(rows)
+    elif name == SUMMARY_TABLE and config.declared_types:
+        table, rejects = (config.target.table(spark, each) for each in (name, REJECTS_TABLE))
+        reload_table(rows, BRANCH_SUMMARY_TARGET, table, rejects)
     else:
-        table.replace(rows)
+        config.target.table(spark, name).replace(rows)
 
 
 def _reports(
@@ -93,12 +101,16 @@ def _reports(
     customers, accounts, transactions, branches, details = (
         source.read(spark, table).select(*columns) for table, columns in REPORT_INPUTS.items()
     )
-    return {
+    reports = {
         AML_TABLE: lambda: aml_report(customers, accounts, transactions),
         SUMMARY_TABLE: lambda: branch_summary(
             transactions, accounts, branches, details, config.details_join, config.wide
         ),
     }
+    if config.report_folder:
+        stored = PlainFolder(spark, config.report_folder)
+        reports[REPORT_FOLDER] = lambda: refreshed_summary(stored.read(), details)
+    return reports
 
 
 def measure_reports(spark: SparkSession, target: Target) -> DataFrame:

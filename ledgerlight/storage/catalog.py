@@ -107,13 +107,15 @@ class DeltaTable:
 class Target:
     """Where reports are published: Parquet or Delta tables in a folder, or managed Delta tables.
 
-    ``paths`` gives single tables, by name, a place of their own.
+    By their usual names, ``paths`` gives single tables a place of their own, and ``names`` another
+    name in the catalog.
     """
 
     folder: str | None = None
     format: str = "parquet"
     database: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.format not in ("parquet", "delta"):
@@ -121,9 +123,14 @@ class Target:
         if self.format == "parquet" and self.folder is None:
             raise ValueError("A Parquet target needs a folder")
 
+    def name_of(self, table: str) -> str:
+        """The name by which readers find a report table in the catalog."""
+        name = self.names.get(table, table)
+        return f"{self.database}.{name}" if self.database else name
+
     def table(self, spark: SparkSession, name: str) -> Table:
         """The report table of this name, whether or not it exists yet."""
-        qualified = f"{self.database}.{name}" if self.database else name
+        qualified = self.name_of(name)
         if self.folder is None and name not in self.paths:
             return DeltaTable(spark, qualified)
         path = self.paths.get(name, f"{self.folder}/{name}")

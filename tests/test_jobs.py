@@ -20,13 +20,16 @@ from ledgerlight.jobs.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE
 from ledgerlight.jobs.refresh import refresh_published_summary, refresh_report
 from ledgerlight.jobs.reload import REJECTS_TABLE, reload_published_summary
 from ledgerlight.jobs.report_run import run_reports
+from ledgerlight.jobs.takeover import run_and_measure
 from ledgerlight.jobs.validated_summary import VALIDATED_TABLE, ReconciliationError, Vetted
 from ledgerlight.operators.conform import conform, split_misfits
 from ledgerlight.plans.aml import AML_TABLE
 from ledgerlight.plans.branch_summary import SUMMARY_TABLE, TOTALS_COLUMNS
 from ledgerlight.schemas import BRANCH_SUMMARY_TARGET, ID, MONEY, TRANSACTIONS, columns
 from ledgerlight.sources.folder import BankTables, FolderSource, table_path
+from ledgerlight.storage import files
 from ledgerlight.storage.catalog import Target, publish
+from ledgerlight.storage.plain import PlainFolder
 from ledgerlight.storage.tables import StoredTable
 from tests.banks import DAY, entry, write_table
 from tests.comparison import assert_rows, rows_of
@@ -112,6 +115,48 @@ def test_a_plain_report_is_refreshed_at_a_path_of_its_own(spark, config, tmp_pat
     assert set(StoredTable(spark, str(path)).obsolete_files()) == plain_files
 
 
+def test_a_night_replaces_tables_of_other_names_and_a_plain_folder(spark, deployed, tmp_path):
+    path, database = f"{tmp_path}/finance", deployed.target.database
+    old = spark.table(f"{database}.{SUMMARY_TABLE}")
+    old.write.parquet(path)
+    old.write.saveAsTable(f"{database}.per_branch")
+    target = replace(deployed.target, names={SUMMARY_TABLE: "per_branch"})
+    config = replace(deployed, target=target, declared_types=True, report_folder=path)
+    assert_rows(
+        run_and_measure(config, spark),
+        [
+            (AML_TABLE, 1, 5.0, None, None, 0),
+            (SUMMARY_TABLE, 1, 5.0, 1, "int", 0),
+            ("report_folder", 1, 5.0, 1, "bigint", 0),
+        ],
+    )
+    assert_rows(spark.table(f"{database}.per_branch"), SUMMARY_ROWS)
+    assert_rows(spark.read.parquet(path), SUMMARY_ROWS)
+
+
+def test_a_plain_folder_keeps_its_rows_whichever_step_fails(spark, tmp_path):
+    folder, rename = PlainFolder(spark, f"{tmp_path}/report"), files.rename
+    folder.replace(spark.range(1))
+    with stopped_while_writing("report_versions"):
+        folder.replace(spark.range(2))
+    assert_rows(spark.read.parquet(folder.path), [(0,)])
+
+    def replace_while_refusing(*sources: str) -> None:
+        def refusing(session, path: str, new_path: str) -> None:
+            if path.endswith(sources):
+                raise OSError(path)
+            rename(session, path, new_path)
+
+        with patch.object(files, "rename", refusing), pytest.raises(OSError):
+            folder.replace(spark.range(3))
+
+    replace_while_refusing("/new")
+    assert_rows(spark.read.parquet(folder.path), [(0,)])
+    replace_while_refusing("/new", "/replaced")
+    folder.replace(folder.read().selectExpr("id + 7 AS id"))
+    assert_rows(spark.read.parquet(folder.path), [(7,)])
+
+
 def test_a_second_run_leaves_the_same_tables_and_logs_each_step(spark, config, caplog):
     run_reports(config, spark)
     caplog.clear()

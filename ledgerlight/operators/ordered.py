@@ -81,7 +81,9 @@ def latest_values(groups: Groups, order: Sequence[str], values: Mapping[str, Col
     return light.unionByName(heavy.select(light.columns))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch
+) -> DataFrame:
     """Number all rows from 0, in one shuffle. Ties take consecutive numbers, in any order.
 
     The result reads a table in ``scratch``.

@@ -20,8 +20,7 @@ from ledgerlight.llm.corpus import read_table, valid_text
 from ledgerlight.llm.kernels.arrays import byte_strings, flat_bytes, ranges, row_blocks, row_of_each
 from ledgerlight.llm.kernels.bpe import ID_TYPE, Encoder
 from ledgerlight.llm.token_counts import ENCODING_BLOCK_BYTES, load_encoder
-from ledgerlight.operators.ordered import running_sums
-from ledgerlight.operators.skew import Groups
+from ledgerlight.operators.ordered import number_rows
 from ledgerlight.storage.scratch import Scratch
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -114,9 +113,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
         if any(length not in range(1, capacity + 1) for length in histogram):
             raise ValueError(f"Every piece must have a length from 1 to {capacity}")
         order = [F.desc("length"), F.xxhash64("row")]
-        ranked = running_sums(Groups.of(rows, []), order, {"rank": F.lit(1)})
+        ranked = number_rows(rows, order, "rank", Scratch(spark))
 
-    rank = F.col("rank") - 1
+    rank = F.col("rank")
     # Each length adds at most three patterns, so the seats are bounded by the capacity alone.
     seats = F.broadcast(_seats(spark, plan_patterns(histogram, capacity)))
     seated = ranked.join(seats, "length").where(

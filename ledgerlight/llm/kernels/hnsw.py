@@ -13,6 +13,11 @@ NONE = -1
 # How many nodes or queries walk the graph together.
 WAVE = 256
 
+# A candidate is one number, so that a plain sort puts the nearest first. From the highest bits
+# down, it holds the bits of its cosine distance, its node, and whether it has been expanded.
+_EXPANDED = 1
+_VACANT = np.int64(np.float32(np.inf).view(np.int32)) << 32 | 2**32 - 1
+
 
 class Graph:
     """The ``layers``, lowest first, are views of one flat array of ``neighbours``."""
@@ -66,26 +71,35 @@ class Graph:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search: in each step every query expands its nearest unexpanded node."""
         active = np.arange(len(queries))
-        nodes = np.full((len(queries), breadth), NONE, np.int32)
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        nodes[:, 0], scores[:, 0] = entries, np.einsum("qd,qd->q", queries, self.units[entries])
-        # The last column stands for NONE, which counts as seen and as expanded.
-        seen, expanded = np.zeros((2, len(queries), len(layer) + 1), bool)
-        seen[active, entries] = seen[:, NONE] = expanded[:, NONE] = True
+        beams = np.full((len(queries), breadth), _VACANT)
+        beams[:, 0] = self._candidates(queries, entries)
+        # Each query has a flag for NONE, which counts as seen, and then one for each node.
+        seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        first_flag = active * (len(layer) + 1) + 1
+        seen[first_flag + NONE] = seen[first_flag + entries] = True
 
         while True:
-            waiting = ~expanded[active[:, None], nodes[active]]
-            busy = waiting.any(axis=1)
-            if not len(active := active[busy]):
-                return nodes, scores
-            current = nodes[active, waiting[busy].argmax(axis=1)]
-            expanded[active, current] = True
-            found = layer[current]
-            found[seen[active[:, None], found]] = NONE
-            seen[active[:, None], found] = True
-            nearness = self._scores(queries[active], found)
-            pool = np.hstack([nodes[active], found]), np.hstack([scores[active], nearness])
-            nodes[active], scores[active] = _best(*pool, breadth)
+            nearest = (beams[active].astype(np.uint8) & _EXPANDED).argmin(axis=1)
+            busy = beams[active, nearest] & _EXPANDED == 0
+            active, nearest = active[busy], nearest[busy]
+            if not len(active):
+                return _nodes_of(beams), 1 - (beams >> 32).astype(np.int32).view(np.float32)
+            beams[active, nearest] |= _EXPANDED
+            found = layer.take(_nodes_of(beams[active, nearest]), axis=0).ravel()
+            askers = active.repeat(layer.shape[1])
+            flags = first_flag[askers] + found
+            fresh = np.flatnonzero(~seen[flags])
+            seen[flags[fresh]] = True
+            offers = np.full(len(found), _VACANT)
+            offers[fresh] = self._candidates(queries.take(askers[fresh], axis=0), found[fresh])
+            pool = np.hstack([beams[active], offers.reshape(len(active), -1)])
+            pool.sort(axis=1)
+            beams[active] = pool[:, :breadth]
+
+    def _candidates(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each node as an unexpanded candidate for the query beside it."""
+        distances = np.maximum(1 - np.einsum("nd,nd->n", queries, self.units.take(nodes, 0)), 0)
+        return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         products = np.matmul(self.units.take(nodes, axis=0), queries[:, :, None])[:, :, 0]
@@ -143,6 +157,11 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return (vectors / lengths(vectors)[:, None]).astype(np.float32)
 
 
+def _nodes_of(candidates: np.ndarray) -> np.ndarray:
+    """The candidates' nodes, with NONE for a vacant place."""
+    return candidates.astype(np.int32) >> 1
+
+
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-scores, axis=1, kind="stable")[:, :count]
     order += np.arange(len(order))[:, None] * scores.shape[1]

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.joins import join_once, narrow_to, spread_join
-from ledgerlight.operators.ordered import next_values, previous_values, running_sums
+from ledgerlight.operators.ordered import next_values, number_rows, previous_values, running_sums
 from ledgerlight.operators.rows import repeat_rows
 from ledgerlight.operators.skew import Groups, HeavyKeys
+from ledgerlight.storage.scratch import Scratch
 from tests.comparison import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -115,6 +116,14 @@ def test_neighbours_equal_a_plain_window(facts, keys, operator, plain):
     assert rows_of(paired) == rows_of(expected)
 
 
+def test_rows_are_numbered_in_order_and_ties_by_several_tasks(spark):
+    rows = spark.range(3000, numPartitions=8).select(F.least("id", F.lit(100)).alias("value"))
+    with Scratch(spark) as scratch:
+        numbered = number_rows(rows, [F.desc("value")], "number", scratch)
+        assert_rows(numbered, [(min(2999 - number, 100), number) for number in range(3000)])
+        assert len(numbered.inputFiles()) > 4
+
+
 def test_many_copies_are_made_by_several_tasks(spark):
     counts = spark.createDataFrame([("a", 0), ("b", 1), ("c", 100_001)], "name string, copies long")
     repeated = repeat_rows(counts, "copies")

@@ -7,7 +7,7 @@ prose is the article. After Arasu and Garcia-Molina, "Extracting Structured Data
 (2003).
 
 A vector is never gathered. It is summed into a hash, so the pages of a host can lie in any number
-of tasks, and all of them count.
+of tasks, and all of them count. Nor is a host's template: a page gets only the tokens it holds.
 """
 
 from collections.abc import Iterator
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.corpus import read_table, valid_text
 from ledgerlight.llm.kernels.arrays import flat_bytes, row_blocks
 from ledgerlight.llm.kernels.templates import Page, Template
-from ledgerlight.operators.joins import spread_join
+from ledgerlight.operators.joins import fits_broadcast, spread_join
 from ledgerlight.storage.scratch import Scratch, materialize
 
-_SIGHTING = ("token", "path", "slot", "chars", "linked", "times", "position")
+_SIGHTING = ("content", "token", "path", "slot", "chars", "linked", "times", "position")
 _BLOCK_BYTES = 1 << 21
+_MIN_PAGES = 3
 
 
 def host_of(url: str = "url") -> Column:
@@ -33,22 +34,14 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
-    """One row per ``host``, with the tokens of its frequent classes as its ``template``.
+def deduce_templates(pages: DataFrame, min_pages: int = _MIN_PAGES) -> DataFrame:
+    """One row per ``host`` and ``token`` of its frequent classes.
 
-    A class is frequent if it is on ``min_pages`` pages and on ``min_share`` of the host's. So a
-    template has at most 1 / ``min_share`` times the tokens of an average page, however many pages
-    there are. A class must hold an element: text alone is a quotation or a copied article.
+    A class is frequent if it is on ``min_pages`` pages, however many others the host has. Pages
+    that differ only in links and declared chrome are copies, and count once. A class must hold an
+    element: text alone is a quotation or a copied article.
     """
-    with Scratch(pages.sparkSession) as scratch:
-        totals = scratch.keep(_token_totals(_sightings(pages)))
-        # Every page has the empty path, whose token is 0.
-        sizes = totals.where(F.col("token") == 0).select("host", F.col("pages").alias("all_pages"))
-        common = totals.where(F.col("pages") >= min_pages)
-        frequent = spread_join(common, scratch.keep(sizes), ["host"]).where(
-            F.col("pages") >= min_share * F.col("all_pages")
-        )
-        return materialize(_classes(frequent, _text_totals(totals)))
+    return _deduced(_sightings(pages), min_pages)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -62,61 +55,106 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     null or empty page, or one with no article, gives an empty text. Repeated rows each get theirs.
     Other columns pass through, but for one named ``text``.
     """
+    return _extracted(pages, _sightings(pages), templates)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments or markup."""
+    pages = read_table(spark, folder, "pages")
+    with Scratch(spark) as scratch:
+        sightings = scratch.keep(_sightings(pages))
+        extracted = _extracted(pages, sightings, _deduced(sightings, _MIN_PAGES))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def _deduced(sightings: DataFrame, min_pages: int) -> DataFrame:
+    with Scratch(sightings.sparkSession) as scratch:
+        totals = scratch.keep(_token_totals(sightings))
+        frequent = totals.where(F.col("pages") >= min_pages)
+        return materialize(_classes(frequent, _text_totals(totals)))
+
 
+def _extracted(pages: DataFrame, sightings: DataFrame, templates: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
-    def main_text(sources: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
+    def main_text(sources: pa.Array, layouts: pa.Array, templates: pa.Array) -> pa.Array:
         texts, current, template = [""] * len(sources), None, Template([])
-        for row in np.argsort(hosts.fill_null(0).to_numpy()).tolist():
-            if (host := hosts[row].as_py()) != current:
-                current, template = host, Template(templates[row].as_py() or [])
+        for row in np.argsort(layouts.fill_null(0).to_numpy()).tolist():
+            if (layout := layouts[row].as_py()) != current:
+                current, template = layout, Template(templates[row].as_py() or [])
             texts[row] = Page(sources[row].as_py()).main_text(template)
         return pa.array(texts, pa.string())
 
-    located = pages.select(_host_key().alias("host"), F.struct("*").alias("row"))
-    text = main_text(valid_text("row.html"), "host", "template")
-    joined = spread_join(located, templates, ["host"], "left")
+    layout_of_page, layouts = _layouts(sightings, templates)
+    located = pages.select(_page_key().alias("page"), F.struct("*").alias("row"))
+    # Either way the pages are shuffled once at most.
+    if fits_broadcast(layouts):
+        joined = spread_join(located, layout_of_page, ["page"], "left")
+        joined = joined.join(layouts, "layout", "left")
+    else:
+        template_of_page = spread_join(layout_of_page, layouts, ["layout"])
+        joined = spread_join(located, template_of_page, ["page"], "left")
+    text = main_text(valid_text("row.html"), "layout", "template")
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The article of each web page, without menus, adverts, comments or markup."""
-    pages = read_table(spark, folder, "pages")
-    extracted = extract_main_text(pages, deduce_templates(pages))
-    n_chars = F.length("text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "text", n_chars)
+def _layouts(sightings: DataFrame, templates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each page's ``layout``, and each layout's ``template``, which is no larger than one page.
+
+    Pages have the same layout if they hold the same tokens of their host's template.
+    """
+    held = spread_join(sightings.select("host", "token", "page"), templates, ["host", "token"])
+    tokens = F.sort_array(F.collect_set(F.struct(*templates.drop("host").columns)))
+    by_page = held.groupBy("page").agg(tokens.alias("template"))
+    with Scratch(sightings.sparkSession) as scratch:
+        by_page = scratch.keep(by_page.withColumn("layout", F.xxhash64("template")))
+        layouts = by_page.drop("page").dropDuplicates(["layout"])
+        return materialize(by_page.select("page", "layout")), materialize(layouts)
 
 
 def _host_key() -> Column:
     return F.when(host_of().isNotNull(), F.xxhash64(host_of()))
 
 
+def _page_key() -> Column:
+    return F.xxhash64(host_of(), "html")
+
+
 def _sightings(pages: DataFrame) -> DataFrame:
     """Each token of each page, with how many ``times`` it occurs and its first ``position``."""
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end in row_blocks(flat_bytes(batch["html"])[1], _BLOCK_BYTES):
-                found = [
-                    (row, key, s.path, s.slot, s.chars, s.linked, len(s.positions), s.positions[0])
-                    for row in range(first, end)
-                    for key, s in Page(batch["html"][row].as_py()).sightings.items()
-                ]
+                parsed = ((row, Page(batch["html"][row].as_py())) for row in range(first, end))
+                found = [(row, *facts) for row, page in parsed for facts in _facts_of(page)]
                 rows, *columns = np.array(found, np.uint64).view(np.int64).T
                 origin = {name: batch[name].take(rows) for name in ("host", "page")}
                 yield pa.record_batch(origin | dict(zip(_SIGHTING, columns, strict=True)))
 
     sources = pages.select(
         _host_key().alias("host"),
-        F.xxhash64("html").alias("page"),
+        _page_key().alias("page"),
         valid_text("html").alias("html"),
     )
     columns = ", ".join(f"{name} long" for name in ("host", "page", *_SIGHTING))
     return sources.where(F.col("host").isNotNull()).mapInArrow(sight, columns)
 
 
+def _facts_of(page: Page) -> Iterator[tuple[int, ...]]:
+    content = page.content()
+    for token, s in page.sightings.items():
+        yield content, token, s.path, s.slot, s.chars, s.linked, len(s.positions), s.positions[0]
+
+
 def _token_totals(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("host", "token", "path", "slot").agg(
-        F.sum(F.hash("page", "times")).alias("vector"),
+    """Each token's counts over its host's pages, of which those with one ``content`` are one."""
+    token = ("host", "token", "path", "slot")
+    once = sightings.groupBy(*token, "content").agg(
+        *[F.max(name).alias(name) for name in ("chars", "linked", "times", "position")]
+    )
+    return once.groupBy(*token).agg(
+        F.sum(F.hash("content", "times")).alias("vector"),
         F.count("*").alias("pages"),
         F.sum("times").alias("occurrences"),
         F.sum("position").alias("position"),
@@ -145,7 +183,7 @@ def _text_totals(totals: DataFrame) -> DataFrame:
 
 
 def _classes(frequent: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per host, the frequent tokens whose class holds an element."""
+    """The frequent tokens whose class holds an element."""
     amounts = texts.columns[2:]
     facts = ["token", "is_element", "vector", "pages", "occurrences", "position"]
     tokens = frequent.withColumn("is_element", F.col("chars") == 0).select("host", *facts)
@@ -153,9 +191,7 @@ def _classes(frequent: DataFrame, texts: DataFrame) -> DataFrame:
     return (
         tokens.join(texts, ["host", "token"], "left")
         .fillna(0, amounts)
-        .repartition("host")
         .withColumn("is_structure", F.bool_or("is_element").over(one_class))
         .where("is_structure")
-        .groupBy("host")
-        .agg(F.collect_list(F.struct(*facts, *amounts)).alias("template"))
+        .select("host", *facts, *amounts)
     )

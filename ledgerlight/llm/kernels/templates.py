@@ -39,6 +39,7 @@ class Page:
 
     def __init__(self, source: str):
         self.elements, self.blocks = read_page(source)
+        self.chrome = _chrome_of(self.elements)
         self.container: dict[Element, Element] = {}
         self.sightings: dict[int, Sighting] = {}
         for element in self.elements:
@@ -46,20 +47,28 @@ class Page:
             self.container[element] = self.container[element.parent] if inherits else element
             self._sight(element.path, element).positions.append(element.position)
         for block in self.blocks:
-            token = xxhash.xxh3_64_intdigest(block.text.encode(), block.element.path ^ 1)
-            sighting = self._sight(token, block.element)
+            sighting = self._sight(_token_of(block), block.element)
             sighting.chars, sighting.linked = len(block.text), block.linked
             sighting.positions.append(block.position)
 
+    def content(self) -> int:
+        """A hash of what the page says outside links and chrome, which its copies share."""
+        said = (block.text for block in self._visible() if not _is_link(block))
+        return xxhash.xxh3_64_intdigest("\n".join(said).encode())
+
     def main_text(self, template: "Template") -> str:
         """The blocks of the slot that holds the article, one to a line."""
-        chrome = _chrome_of(self.elements)
-        if template.varying <= {element.path for element in chrome}:
-            # The host's pages are copies of one another, so what they share is their article.
+        varying = template.varying - {element.path for element in self.chrome}
+        if not varying:
+            # The layout's pages are copies of one another, so what they share is their article.
             template = Template([])
-        visible = [block for block in self.blocks if block.element not in chrome]
+        visible = self._visible()
         titles = {block.position for block in visible if block.element.tag == "h1"}
-        fixed = template.fixed_positions(self.sightings, titles)
+        fillings = {path: set() for path in varying}
+        for block in visible:
+            if (path := self.container[block.element].path) in varying:
+                fillings[path].add(block.position)
+        fixed = template.fixed_positions(self.sightings, titles, fillings)
         data = [block for block in visible if block.position not in fixed]
         measures = _Measures(self, data, template, fixed)
         prose = [block for block in data if not measures.is_menu(block)]
@@ -86,6 +95,9 @@ class Page:
             and (block.element.tag in HEADINGS or template.novelty(block) >= least_novelty)
         )
 
+    def _visible(self) -> list[Block]:
+        return [block for block in self.blocks if block.element not in self.chrome]
+
     def _sight(self, token: int, element: Element) -> Sighting:
         if token not in self.sightings:
             self.sightings[token] = Sighting(element.path, self.container[element].path)
@@ -99,7 +111,7 @@ class Page:
 
 
 class Template:
-    """A host's equivalence classes, outermost first, and what its pages put between them."""
+    """A layout's equivalence classes, outermost first, and what its pages put between them."""
 
     def __init__(self, tokens: list[dict]):
         tokens = [token | {"token": token["token"] % 2**64} for token in tokens]
@@ -115,12 +127,15 @@ class Template:
             if known["slot_prose"] * known["pages"] > known["slot_chars"]
         }
 
-    def fixed_positions(self, sightings: dict[int, Sighting], titles: set[int]) -> set[int]:
+    def fixed_positions(
+        self, sightings: dict[int, Sighting], titles: set[int], fillings: dict[int, set[int]]
+    ) -> set[int]:
         """Nest the classes that are valid on a page, and return the positions that they take.
 
         A class is valid if its tokens come in its order each time, and each such turn lies within
         one gap of the classes around it. Tokens that have moved out of order are left as data.
-        So is an inner class that holds one of the ``titles``: it is an article on several pages.
+        So is an article on several pages: an inner class with no varying slot of its own, which
+        holds one of the ``titles``, or all that is left of such a slot's text in ``fillings``.
         """
         taken: list[int] = []
         for tokens in self.classes:
@@ -130,9 +145,12 @@ class Template:
             turns = [_longest_rising(turn) for turn in zip(*found)]
             is_ordered = all(one[-1] < other[0] for one, other in zip(turns, turns[1:]))
             is_nested = all(bisect_left(taken, t[0]) == bisect_left(taken, t[-1]) for t in turns)
-            is_article = bool(taken) and any(titles.intersection(turn) for turn in turns)
+            own = {position for turn in turns for position in turn}
+            fills = any(own & text and own >= text.difference(taken) for text in fillings.values())
+            is_filling = bool(taken) and fillings.keys().isdisjoint(tokens)
+            is_article = is_filling and (fills or not own.isdisjoint(titles))
             if is_ordered and is_nested and not is_article:
-                taken = sorted(taken + [position for turn in turns for position in turn])
+                taken = sorted([*taken, *own])
         return set(taken)
 
     def repeats(self, path: int) -> bool:
@@ -176,6 +194,14 @@ class _Measures:
         return known["slot_prose"] / known["occurrences"]
 
 
+def _token_of(block: Block) -> int:
+    return xxhash.xxh3_64_intdigest(block.text.encode(), block.element.path ^ 1)
+
+
+def _is_link(block: Block) -> bool:
+    return block.linked > _MAX_LINKED * len(block.text) and block.element.tag != "h1"
+
+
 def _chrome_of(elements: list[Element]) -> set[Element]:
     """The elements that are, or lie in, menus, adverts, comments and the like."""
     wrappers = set()

@@ -92,6 +92,36 @@ def test_templates_find_articles_that_single_pages_hide(spark):
     assert sum(Page(page).main_text(Template([])) != text for _, page, text in pages) > 30
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_every_layout_of_a_host_gets_its_template(spark):
+    sections = [*[(layout, 20) for layout in [*LAYOUTS, "divs"]], ("lines", 300)]
+    cases = [
+        (page.replace("<body>", f"<body><div class=part{section}>"), text)
+        for section, (layout, size) in enumerate(sections)
+        for page, text in (generated(layout, number) for number in range(size))
+    ]
+    rows = [(n, f"https://one.test/{n}", page) for n, (page, _) in enumerate(cases)]
+    assert sum(text != cases[n][1] for n, text in extracted(spark, rows)) == 0
+
+
+def test_templates_serve_pages_that_they_were_not_deduced_from(spark):
+    cases = [generated("table", number) for number in range(30)]
+    rows = [(n, "https://one.test", page) for n, (page, _) in enumerate(cases)]
+    old, new = (spark.createDataFrame(part, PAGE_COLUMNS) for part in (rows[:20], rows[20:]))
+    found = extract_main_text(new, deduce_templates(old)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for _, text in cases[20:]]
+
+
+def test_a_few_near_copies_without_a_headline_are_no_layout(spark):
+    articles = [f"<p>{prose(n, 40)}" for n in range(30)] + [f"<p>{prose(30, 40)}<pre>code"] * 3
+    rows = [
+        (n, "https://one.test", f"<article>{article}</article><div>Visit {n}</div>")
+        for n, article in enumerate(articles)
+    ]
+    expected = [article[3:].replace("<pre>", "\n") for article in articles]
+    assert [text for _, text in sorted(extracted(spark, rows))] == expected
+
+
 def test_odd_rows_and_copied_articles(spark):
     def page(*lines: str) -> str:
         return f"<nav>{prose(len(lines), 3)}</nav><article><h1>{'<p>'.join(lines)}</article>"

@@ -7,7 +7,7 @@ prose is the article. After Arasu and Garcia-Molina, "Extracting Structured Data
 (2003).
 
 A vector is never gathered. It is summed into a hash, so the pages of a host can lie in any number
-of tasks, and all of them count. Nor is a host's template: a page gets only the tokens it holds.
+of tasks, and all of them count. Nor is a large template: each page gets only the tokens it holds.
 """
 
 from collections.abc import Iterator
@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.corpus import read_table, valid_text
 from ledgerlight.llm.kernels.arrays import flat_bytes, row_blocks
 from ledgerlight.llm.kernels.templates import Page, Template
-from ledgerlight.operators.joins import fits_broadcast, spread_join
+from ledgerlight.operators.joins import spread_join
 from ledgerlight.storage.scratch import Scratch, materialize
 
-_SIGHTING = ("content", "token", "path", "slot", "chars", "linked", "times", "position")
+_SIGHTING = ("content", "token", "path", "slot", "chars", "linked", "unmarked", "times", "position")
 _BLOCK_BYTES = 1 << 21
-_MIN_PAGES = 3
 
 
 def host_of(url: str = "url") -> Column:
@@ -34,17 +33,21 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = _MIN_PAGES) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """One row per ``host`` and ``token`` of its frequent classes.
 
     A class is frequent if it is on ``min_pages`` pages, however many others the host has. Pages
-    that differ only in links and declared chrome are copies, and count once. A class must hold an
-    element: text alone is a quotation or a copied article.
+    that differ only in links and declared chrome are copies, and count once. Only a class with an
+    element ``is_structure``. Text alone may be a quotation, a copied article or stock text, and is
+    listed unless the markup settles what it is.
     """
-    return _deduced(_sightings(pages), min_pages)
+    with Scratch(pages.sparkSession) as scratch:
+        totals = scratch.keep(_token_totals(_sightings(pages)))
+        frequent = totals.where(F.col("pages") >= min_pages)
+        return materialize(_classes(frequent, _text_totals(totals)))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: DataFrame, row_tokens: int = 256) -> DataFrame:
     """Add to every row with a ``url`` and an ``html`` the ``text`` of its article.
 
     References are decoded, white space in a block becomes one space, and blocks are joined by line
@@ -54,62 +57,55 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     A page without a template, as with a null URL or a small host, is judged by its own slots. A
     null or empty page, or one with no article, gives an empty text. Repeated rows each get theirs.
     Other columns pass through, but for one named ``text``.
+
+    A template of up to ``row_tokens`` tokens is joined whole to its host's pages, and a larger one
+    token by token. That changes the plan and never the result.
     """
-    return _extracted(pages, _sightings(pages), templates)
+
+    @F.arrow_udf("string")
+    def main_text(sources: pa.Array, keys: pa.Array, templates: pa.Array) -> pa.Array:
+        texts, current, known = [""] * len(sources), None, {}
+        for row in np.argsort(keys.fill_null(0).to_numpy()).tolist():
+            if (key := keys[row].as_py()) != current:
+                current, known = key, {t["token"] % 2**64: t for t in templates[row].as_py() or []}
+            page = Page(sources[row].as_py())
+            texts[row] = page.main_text(Template([known[t] for t in page.sightings if t in known]))
+        return pa.array(texts, pa.string())
+
+    text = main_text(valid_text("row.html"), "key", "template")
+    joined = _with_templates(pages, templates, row_tokens)
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without menus, adverts, comments or markup."""
     pages = read_table(spark, folder, "pages")
-    with Scratch(spark) as scratch:
-        sightings = scratch.keep(_sightings(pages))
-        extracted = _extracted(pages, sightings, _deduced(sightings, _MIN_PAGES))
+    extracted = extract_main_text(pages, deduce_templates(pages))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
 
 
-def _deduced(sightings: DataFrame, min_pages: int) -> DataFrame:
-    with Scratch(sightings.sparkSession) as scratch:
-        totals = scratch.keep(_token_totals(sightings))
-        frequent = totals.where(F.col("pages") >= min_pages)
-        return materialize(_classes(frequent, _text_totals(totals)))
-
-
-def _extracted(pages: DataFrame, sightings: DataFrame, templates: DataFrame) -> DataFrame:
-    @F.arrow_udf("string")
-    def main_text(sources: pa.Array, layouts: pa.Array, templates: pa.Array) -> pa.Array:
-        texts, current, template = [""] * len(sources), None, Template([])
-        for row in np.argsort(layouts.fill_null(0).to_numpy()).tolist():
-            if (layout := layouts[row].as_py()) != current:
-                current, template = layout, Template(templates[row].as_py() or [])
-            texts[row] = Page(sources[row].as_py()).main_text(template)
-        return pa.array(texts, pa.string())
-
-    layout_of_page, layouts = _layouts(sightings, templates)
-    located = pages.select(_page_key().alias("page"), F.struct("*").alias("row"))
-    # Either way the pages are shuffled once at most.
-    if fits_broadcast(layouts):
-        joined = spread_join(located, layout_of_page, ["page"], "left")
-        joined = joined.join(layouts, "layout", "left")
-    else:
-        template_of_page = spread_join(layout_of_page, layouts, ["layout"])
-        joined = spread_join(located, template_of_page, ["page"], "left")
-    text = main_text(valid_text("row.html"), "layout", "template")
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+def _with_templates(pages: DataFrame, templates: DataFrame, row_tokens: int) -> DataFrame:
+    """Each ``row`` beside a ``template`` with all of its tokens. Rows with one ``key`` share it."""
+    tokens = F.collect_set(F.struct(*templates.drop("host").columns)).alias("template")
+    sizes = templates.groupBy("host").count()
+    large = materialize(sizes.where(F.col("count") > row_tokens).select("host"))
+    small = spread_join(templates, large, ["host"], "left_anti")
+    by_host = materialize(small.groupBy("host").agg(tokens))
 
+    def beside(rows: DataFrame, gathered: DataFrame, key: str) -> DataFrame:
+        return spread_join(rows, gathered, [key], "left").withColumnRenamed(key, "key")
 
-def _layouts(sightings: DataFrame, templates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each page's ``layout``, and each layout's ``template``, which is no larger than one page.
+    located = pages.select(_host_key().alias("host"), F.struct("*").alias("row"))
+    if large.isEmpty():
+        return beside(located, by_host, "host")
 
-    Pages have the same layout if they hold the same tokens of their host's template.
-    """
-    held = spread_join(sightings.select("host", "token", "page"), templates, ["host", "token"])
-    tokens = F.sort_array(F.collect_set(F.struct(*templates.drop("host").columns)))
-    by_page = held.groupBy("page").agg(tokens.alias("template"))
-    with Scratch(sightings.sparkSession) as scratch:
-        by_page = scratch.keep(by_page.withColumn("layout", F.xxhash64("template")))
-        layouts = by_page.drop("page").dropDuplicates(["layout"])
-        return materialize(by_page.select("page", "layout")), materialize(layouts)
+    varied = spread_join(located, large, ["host"], "left_semi").select("row.*")
+    seen = materialize(_sightings(varied).select("host", "token", "page"))
+    by_page = spread_join(seen, templates, ["host", "token"]).groupBy("page").agg(tokens)
+    keyed = varied.select(_page_key().alias("page"), F.struct("*").alias("row"))
+    others = spread_join(located, large, ["host"], "left_anti")
+    return beside(others, by_host, "host").unionByName(beside(keyed, by_page, "page"))
 
 
 def _host_key() -> Column:
@@ -144,14 +140,15 @@ def _sightings(pages: DataFrame) -> DataFrame:
 def _facts_of(page: Page) -> Iterator[tuple[int, ...]]:
     content = page.content()
     for token, s in page.sightings.items():
-        yield content, token, s.path, s.slot, s.chars, s.linked, len(s.positions), s.positions[0]
+        times, first = len(s.positions), s.positions[0]
+        yield content, token, s.path, s.slot, s.chars, s.linked, s.unmarked, times, first
 
 
 def _token_totals(sightings: DataFrame) -> DataFrame:
     """Each token's counts over its host's pages, of which those with one ``content`` are one."""
     token = ("host", "token", "path", "slot")
     once = sightings.groupBy(*token, "content").agg(
-        *[F.max(name).alias(name) for name in ("chars", "linked", "times", "position")]
+        *[F.max(name).alias(name) for name in ("chars", "linked", "unmarked", "times", "position")]
     )
     return once.groupBy(*token).agg(
         F.sum(F.hash("content", "times")).alias("vector"),
@@ -160,6 +157,7 @@ def _token_totals(sightings: DataFrame) -> DataFrame:
         F.sum("position").alias("position"),
         F.max("chars").alias("chars"),
         F.max("linked").alias("linked"),
+        F.max("unmarked").cast("boolean").alias("unmarked"),
     )
 
 
@@ -169,8 +167,8 @@ def _text_totals(totals: DataFrame) -> DataFrame:
     A text is new once, however often the host prints it. Prose is new text outside links.
     """
     chars, linked, times = F.col("chars"), F.col("linked"), F.col("occurrences")
-    direct = {"chars": chars * times, "linked": linked * times, "new_chars": chars}
-    running = {"slot_chars": chars * times, "slot_new": chars, "slot_prose": chars - linked}
+    direct = {"chars": chars * times, "linked": linked * times}
+    running = {"slot_chars": chars * times, "slot_prose": chars - linked}
     names = [*direct, *running]
 
     def credit(element: str, amounts: dict[str, Column]) -> Column:
@@ -183,15 +181,16 @@ def _text_totals(totals: DataFrame) -> DataFrame:
 
 
 def _classes(frequent: DataFrame, texts: DataFrame) -> DataFrame:
-    """The frequent tokens whose class holds an element."""
+    """The frequent tokens whose class holds an element, or that may be stock text."""
     amounts = texts.columns[2:]
     facts = ["token", "is_element", "vector", "pages", "occurrences", "position"]
-    tokens = frequent.withColumn("is_element", F.col("chars") == 0).select("host", *facts)
+    tokens = frequent.withColumn("is_element", F.col("chars") == 0)
     one_class = Window.partitionBy("host", "vector", "pages", "occurrences")
     return (
-        tokens.join(texts, ["host", "token"], "left")
+        tokens.select("host", "unmarked", *facts)
+        .join(texts, ["host", "token"], "left")
         .fillna(0, amounts)
         .withColumn("is_structure", F.bool_or("is_element").over(one_class))
-        .where("is_structure")
-        .select("host", *facts, *amounts)
+        .where(F.col("is_structure") | F.col("unmarked"))
+        .select("host", *facts, "is_structure", *amounts)
     )

@@ -10,12 +10,12 @@ from dataclasses import dataclass, field
 
 import xxhash
 
-from ledgerlight.llm.kernels.markup import HEADINGS, PROSE, Block, Element, read_page
+from ledgerlight.llm.kernels.markup import PROSE, Block, Element, read_page
 
 # A slot is a menu if links make up more of its text than this.
 _MAX_LINKED = 0.6
-# A slot rotates through stock texts if under this share of them, beside the article's, is new.
-_MIN_NOVELTY = 0.3
+# A text up to this long is a value, such as a year or a name, however many articles give it.
+_VALUE_CHARS = 40
 # How much more a slot counts if it stands with the headline, or in an article element.
 _HEADLINE_BONUS = 4
 
@@ -25,12 +25,14 @@ class Sighting:
     """Where a token occurs on a page, and the text that it stands for.
 
     ``path`` is that of its element, and ``slot`` that of the container whose running text it is.
+    A text is ``unmarked`` if the markup calls it neither article, nor chrome, nor link.
     """
 
     path: int
     slot: int
     chars: int = 0
     linked: int = 0
+    unmarked: bool = False
     positions: list[int] = field(default_factory=list)
 
 
@@ -40,6 +42,7 @@ class Page:
     def __init__(self, source: str):
         self.elements, self.blocks = read_page(source)
         self.chrome = _chrome_of(self.elements)
+        self.articles = _enclosing(self.elements, "article")
         self.container: dict[Element, Element] = {}
         self.sightings: dict[int, Sighting] = {}
         for element in self.elements:
@@ -49,6 +52,8 @@ class Page:
         for block in self.blocks:
             sighting = self._sight(_token_of(block), block.element)
             sighting.chars, sighting.linked = len(block.text), block.linked
+            is_marked = self.articles[block.element] or block.element in self.chrome
+            sighting.unmarked |= not (is_marked or _is_link(block))
             sighting.positions.append(block.position)
 
     def content(self) -> int:
@@ -57,7 +62,11 @@ class Page:
         return xxhash.xxh3_64_intdigest("\n".join(said).encode())
 
     def main_text(self, template: "Template") -> str:
-        """The blocks of the slot that holds the article, one to a line."""
+        """The blocks of the slot that holds the article, one to a line.
+
+        An article element loses only chrome and the template's fixed text. Where the article's
+        bounds are inferred, they may take in menus and stock text, which are left out as well.
+        """
         varying = template.varying - {element.path for element in self.chrome}
         if not varying:
             # The layout's pages are copies of one another, so what they share is their article.
@@ -77,24 +86,45 @@ class Page:
 
         headlines = [block.element for block in data if block.element.tag == "h1"]
         favoured = {_scope(headline) for headline in headlines[:1]}
-        articles = _enclosing(self.elements, "article")
 
         def weight(slot: Element) -> float:
-            with_headline = not favoured.isdisjoint((slot, slot.parent, articles[slot]))
-            signs = with_headline + (articles[slot] is not None)
+            with_headline = not favoured.isdisjoint((slot, slot.parent, self.articles[slot]))
+            signs = with_headline + (self.articles[slot] is not None)
             return measures.prose_per_occurrence(slot) * _HEADLINE_BONUS**signs
 
         slot = max(dict.fromkeys(self.container[block.element] for block in prose), key=weight)
-        region = articles[slot] or self._once_around(slot, template)
+        if article := self.articles[slot]:
+            region, blocks = article, data
+        else:
+            region = self._once_around(slot, template)
+            stock = self._stock(prose, slot, region, template)
+            blocks = [block for block in prose if block not in stock]
         title = headlines[0] if headlines and region.parent in favoured else None
-        least_novelty = _MIN_NOVELTY * template.slot_novelty(slot.path)
         return "\n".join(
-            block.text
-            for block in prose
-            if (region.holds(block.position) or block.element is title)
-            and (block.element.tag in HEADINGS or template.novelty(block) >= least_novelty)
+            block.text for block in blocks if region.holds(block.position) or block.element is title
         )
 
+    def _stock(
+        self, blocks: list[Block], slot: Element, region: Element, template: "Template"
+    ) -> set[Block]:
+        """The texts that stand in a box of their own, and that other articles come with too.
+
+        Running text, headings, lists, tables, quotations and rows of like boxes are never stock.
+        Nor is a text with the vector of some running text: it comes with this article's copies.
+        """
+        inside = [block for block in blocks if region.holds(block.position)]
+        running = [block for block in inside if self.container[block.element].path == slot.path]
+        own = {None, *(template.vector(block) for block in running)}
+        parts = _enclosing(self.elements, *PROSE - {"p"})
+
+        def is_boxed(element: Element) -> bool:
+            box = self.container[element]
+            is_single = len(self.sightings[box.path].positions) == 1
+            return box is not region and is_single and parts[element] is parts[region.parent]
+
+        shared = (block for block in inside if template.vector(block) not in own)
+        return {b for b in shared if len(b.text) > _VALUE_CHARS and is_boxed(b.element)}
+
     def _visible(self) -> list[Block]:
         return [block for block in self.blocks if block.element not in self.chrome]
 
@@ -116,8 +146,10 @@ class Template:
     def __init__(self, tokens: list[dict]):
         tokens = [token | {"token": token["token"] % 2**64} for token in tokens]
         self.elements = {token["token"]: token for token in tokens if token["is_element"]}
+        self._vectors = {token["token"]: token["vector"] for token in tokens}
+        structure = [token for token in tokens if token["is_structure"]]
         members = defaultdict(list)
-        for token in sorted(tokens, key=lambda token: (token["position"], token["token"])):
+        for token in sorted(structure, key=lambda token: (token["position"], token["token"])):
             members[-token["pages"], token["occurrences"], token["vector"]].append(token["token"])
         self.classes = [members[key] for key in sorted(members)]
         # The slots that hold more prose over all pages than a single page has text in them.
@@ -158,15 +190,9 @@ class Template:
         known = self.elements.get(path)
         return bool(known) and known["occurrences"] >= 1.5 * known["pages"]
 
-    def novelty(self, block: Block) -> float:
-        """The share of the host's text at a block's path that is said for the first time."""
-        known = self.elements.get(block.element.path)
-        return known["new_chars"] / known["chars"] if known and known["chars"] else 1.0
-
-    def slot_novelty(self, path: int) -> float:
-        """The same for all running text of a container."""
-        known = self.elements.get(path)
-        return known["slot_new"] / known["slot_chars"] if known and known["slot_chars"] else 1.0
+    def vector(self, block: Block) -> int | None:
+        """A hash of the pages that hold a block's text at its path; none if they are too few."""
+        return self._vectors.get(_token_of(block))
 
 
 class _Measures:

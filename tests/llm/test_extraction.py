@@ -104,6 +104,17 @@ def test_every_layout_of_a_host_gets_its_template(spark):
     assert sum(text != cases[n][1] for n, text in extracted(spark, rows)) == 0
 
 
+@pytest.mark.parametrize("row_tokens", [0, 10**6])
+def test_a_template_gives_the_same_texts_whole_or_token_by_token(spark, row_tokens):
+    cases = [(layout, *generated(layout, number)) for layout in LAYOUTS for number in range(20)] * 2
+    rows = [(n, f"https://{host}.test/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    rows += [(200, None, "<p>alone"), (201, "https://divs.test", None)]
+    pages = with_clashes(spark.createDataFrame(rows, PAGE_COLUMNS))
+    found = extract_main_text(pages, deduce_templates(pages), row_tokens)
+    expected = [*(text for *_, text in cases), "alone", ""]
+    assert sorted(collected(found, "page_id", "text")) == list(enumerate(expected))
+
+
 def test_templates_serve_pages_that_they_were_not_deduced_from(spark):
     cases = [generated("table", number) for number in range(30)]
     rows = [(n, "https://one.test", page) for n, (page, _) in enumerate(cases)]
@@ -122,6 +133,43 @@ def test_a_few_near_copies_without_a_headline_are_no_layout(spark):
     assert [text for _, text in sorted(extracted(spark, rows))] == expected
 
 
+def incomplete_articles(spark, tag: str, articles: list[str]) -> int:
+    """How many of a host's articles don't come back whole. A counter makes all pages differ."""
+    rows = [
+        (n, "https://one.test", f"<{tag}>{article}</{tag}><div class=z>Visit {n}</div>")
+        for n, article in enumerate(articles)
+    ]
+    expected = ["\n".join(filter(None, re.split("<.*?>", article))) for article in articles]
+    return sum(text != expected[n] for n, text in extracted(spark, rows))
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_thousands_of_copies_keep_all_parts_of_their_article(spark, tag):
+    *others, copied = [f"<h1>{prose(n, 4)}</h1><p>{prose(n + 5000, 40)}</p>" for n in range(4001)]
+    copied += f"<div class=lead>{prose(1, 20)}</div><ul><li>one<li>two</ul>"
+    copied += "<blockquote>Well said.</blockquote><table><tr><td>left<td>right</table>"
+    assert incomplete_articles(spark, tag, others + [copied] * 2000) == 0
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_recurring_values_stay_on_a_large_host(spark, tag):
+    articles = [
+        f"<h1>{prose(n, 4)}</h1><p>{prose(n + 5000, 40)}</p><div class=year>{1990 + n % 9}</div>"
+        f"<table><tr><td>{('yes', 'no')[n % 2]}<td>{prose(n % 5, 12) if n else 'unique'}</table>"
+        f"<div class=needs><ul><li>{prose(n % 7, 12)}<li>{n % 3} eggs</ul></div>"
+        for n in range(600)
+    ]
+    assert incomplete_articles(spark, tag, articles) == 0
+
+
+def test_stock_text_goes_and_new_text_in_its_place_stays(spark):
+    cases = [generated("divs", number) for number in range(60)]
+    note, (page, text) = prose(1000, 30), cases[0]
+    cases[0] = re.sub("(?<=<div class=e5>)[^<]*", note, page), f"{text}\n{note}"
+    rows = [(n, "https://one.test", page) for n, (page, _) in enumerate(cases)]
+    assert [text for _, text in sorted(extracted(spark, rows))] == [text for _, text in cases]
+
+
 def test_odd_rows_and_copied_articles(spark):
     def page(*lines: str) -> str:
         return f"<nav>{prose(len(lines), 3)}</nav><article><h1>{'<p>'.join(lines)}</article>"

@@ -4,10 +4,18 @@ After Ilse, Tomczak and Welling, "Attention-based Deep Multiple Instance Learnin
 """
 
 import string
+from collections import defaultdict
 
 import numpy as np
 
-from ledgerlight.llm.kernels.arrays import offsets_of, range_hashes, ranges, row_of_each, true_runs
+from ledgerlight.llm.kernels.arrays import (
+    offsets_of,
+    range_hashes,
+    ranges,
+    row_blocks,
+    row_of_each,
+    true_runs,
+)
 
 PASSAGE_BYTES = 512
 
@@ -29,6 +37,8 @@ FEATURES = 256 + len(_BYTE_KINDS) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + 4
 
 _HIDDEN, _ATTENTION = 32, 16
 _BAGS_PER_STEP = 64
+# A step sums its slopes over blocks of whole bags, so that long bags aren't all in memory at once.
+_BLOCK_PASSAGES = 4096
 _LEARNING_RATE, _WEIGHT_DECAY, _INPUT_NOISE = 0.01, 0.05, 0.1
 
 
@@ -105,11 +115,17 @@ class AttentionModel:
         for step in range(1, steps + 1 if len(labels) else 0):
             bags = random.integers(len(labels), size=_BAGS_PER_STEP)
             sizes = offsets[bags + 1] - offsets[bags]
-            inputs = model.inputs(features[ranges(offsets[bags], sizes)])
-            # Noise keeps a small sample from being learned by its accidents.
-            inputs += (random.random(inputs.shape, np.float32) - 0.5) * (_INPUT_NOISE * 12**0.5)
+            slopes = defaultdict(float)
+            for first, end in row_blocks(offsets_of(sizes), _BLOCK_PASSAGES):
+                block, lengths = bags[first:end], sizes[first:end]
+                inputs = model.inputs(features[ranges(offsets[block], lengths)])
+                # Noise keeps a small sample from being learned by its accidents.
+                inputs += (random.random(inputs.shape, np.float32) - 0.5) * (_INPUT_NOISE * 12**0.5)
+                gradients = model.gradients(inputs, offsets_of(lengths), labels[block])
+                for name, slope in gradients.items():
+                    slopes[name] += slope * (len(block) / len(bags))
             rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-            for name, slope in model.gradients(inputs, offsets_of(sizes), labels[bags]).items():
+            for name, slope in slopes.items():
                 mean[name] = 0.9 * mean[name] + 0.1 * slope
                 square[name] = 0.99 * square[name] + 0.01 * slope**2
                 spread = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6

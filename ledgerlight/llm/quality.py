@@ -10,15 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.corpus import read_table, text_bytes
-from ledgerlight.llm.kernels.arrays import (
-    byte_strings,
-    flat_bytes,
-    offsets_of,
-    ranges,
-    row_of_each,
-    text_blocks,
-)
+from ledgerlight.llm.kernels.arrays import byte_strings, flat_bytes, text_blocks
 from ledgerlight.llm.kernels.attention import FEATURES, AttentionModel, encode_passages
+from ledgerlight.storage.scratch import Scratch
 
 THRESHOLD = 0.7
 HELD_OUT_FOLD = 2
@@ -37,20 +31,21 @@ def fit_quality_model(
     labels: DataFrame,
     label: str = "quality",
     max_documents: int = 6000,
-    max_passages: int = 64,
+    total_passages: int = 384_000,
     steps: int = 400,
     seed: int = 0,
 ) -> AttentionModel:
     """Learn the 0/1 column ``label`` from the texts of the documents with those ids.
 
-    The sample is bounded: ``max_documents`` labelled documents, drawn by hash, and of a longer one
-    ``max_passages`` passages, evenly spread. Null ids and labels are ignored, and an id with
-    several labels gets their mean. With no label at all the model accepts every text.
+    Labelled documents are drawn by hash until there are ``max_documents``, or until they hold
+    ``total_passages`` between them. Each is taken whole, the last one too. Null ids and labels are
+    ignored, and an id with several labels gets their mean. With no label at all the model accepts
+    every text.
     """
 
     @F.arrow_udf("binary")
     def bag(texts: pa.Array) -> pa.Array:
-        bags = [_thinned_bags(block, max_passages) for block in text_blocks(texts, _BLOCK_BYTES)]
+        bags = [_bags(block) for block in text_blocks(texts, _BLOCK_BYTES)]
         return pa.concat_arrays(bags).cast(pa.binary())
 
     draw = F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))
@@ -65,8 +60,9 @@ def fit_quality_model(
     # An id may stand for many rows. It gives one text, so that the bound holds for them too.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    sample = texts.select("doc_id", "label", bag(text_bytes()).alias("bag")).toArrow()
-    sample = sample.sort_by("doc_id")
+    with Scratch(docs.sparkSession) as scratch:
+        drawn = scratch.keep(texts.select("doc_id", "label", bag(text_bytes()).alias("bag")))
+        sample = _first_drawn(drawn, draw, total_passages).toArrow().sort_by("doc_id")
 
     features, offsets = flat_bytes(sample["bag"].combine_chunks())
     bags = features.reshape(-1, FEATURES), offsets // FEATURES
@@ -113,12 +109,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _thinned_bags(texts: pa.Array, max_passages: int) -> pa.Array:
+def _bags(texts: pa.Array) -> pa.Array:
     features, offsets = encode_passages(*flat_bytes(texts))
-    sizes = np.diff(offsets)
-    bag = row_of_each(taken := np.minimum(sizes, max_passages))
-    chosen = features[offsets[bag] + ranges(0, taken) * sizes[bag] // taken[bag]]
-    return byte_strings(chosen.ravel(), offsets_of(taken) * FEATURES)
+    return byte_strings(features.ravel(), offsets * FEATURES)
+
+
+def _first_drawn(bags: DataFrame, draw: Column, total_passages: int) -> DataFrame:
+    """The bags in the order of ``draw``, up to the one that brings them to ``total_passages``."""
+    for place, length in sorted(bags.select(draw, F.length("bag")).collect()):
+        total_passages -= length // FEATURES
+        if total_passages <= 0:
+            return bags.where(draw <= place)
+    return bags
 
 
 def _judged(model: AttentionModel, texts: pa.Array) -> pa.Array:

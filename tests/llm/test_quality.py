@@ -1,6 +1,7 @@
 """The classifier learns from bags, finds the telling passage, and is right on held-out labels."""
 
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -55,6 +56,34 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(spark, model)
     assert collected(drop_low_quality(docs, model), "doc_id") == [(2,)]
 
 
+def bag_sizes(spark, passages: list[int], **bounds: int) -> list[int]:
+    """The sizes of the bags that are fitted on, given texts of so many passages."""
+    docs = documents(spark, [(n, "a" * PASSAGE_BYTES * size) for n, size in enumerate(passages)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(len(passages))], LABEL_COLUMNS)
+    with patch.object(AttentionModel, "fit") as fit:
+        fit_quality_model(docs, labels, **bounds)
+    return np.diff(fit.call_args.args[1]).tolist()
+
+
+def test_a_long_text_is_learned_from_all_of_its_passages(spark):
+    assert bag_sizes(spark, [1, 65, 500]) == [1, 65, 500]
+
+
+@pytest.mark.parametrize("total, bags", [(1, 1), (300, 3), (301, 4)])
+def test_the_sample_ends_with_the_whole_bag_that_fills_it(spark, total, bags):
+    assert bag_sizes(spark, [100] * 10, total_passages=total) == [100] * bags
+
+
+def test_fitting_in_blocks_gives_the_same_model():
+    features = np.random.default_rng(0).integers(256, size=(30, FEATURES), dtype=np.uint8)
+    bags = features, np.array([0, 1, 4, 30]), np.array([1.0, 0.0, 1.0])
+    at_once = AttentionModel.fit(*bags, steps=5, seed=0)
+    with patch("ledgerlight.llm.kernels.attention._BLOCK_PASSAGES", 10):
+        in_blocks = AttentionModel.fit(*bags, steps=5, seed=0)
+    for name, weights in at_once.weights.items():
+        assert in_blocks.weights[name] == pytest.approx(weights)
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     scored = score_quality(documents(spark, odd_documents()), model)
     results = collected(scored, "text", "score", "attention")

@@ -8,21 +8,31 @@ from ledgerlight.functions.counts import count_where
 from ledgerlight.functions.dates import month_number, month_start
 from ledgerlight.functions.money import credit_total, debit_total, total, turnover
 from ledgerlight.operators.ledger import account_holders, booked_once, ledger_entries
+from ledgerlight.operators.skew import Groups, is_large
 from ledgerlight.sources.folder import BankTables
+from ledgerlight.storage.scratch import materialize
 
 
 def summarise_months(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Counts and amounts per customer and business month.
+    """Counts and amounts per customer and business month."""
+    entries = ledger_entries(transactions, "amount", "transaction_date", "counterparty_account_id")
+    booked = booked_once(entries, account_holders(accounts)).drop("transaction_id", "copies")
+    if not is_large(entries):
+        return _total_months(booked)
+    # There are nearly as many totals by party as transactions, so they too need small tasks.
+    return Groups.of(materialize(booked), ["customer_id"]).transform(_total_months).rows()
+
+
+def _total_months(booked: DataFrame) -> DataFrame:
+    """The monthly figures of the customers whose transactions are given.
 
     Two ``count_distinct`` in one aggregate would triple every row. Instead a row is totalled under
     its own account, and only a transfer is noted again under its counterparty.
     """
-    entries = ledger_entries(transactions, "amount", "transaction_date", "counterparty_account_id")
     parties = F.posexplode(F.array("account_id", "counterparty_account_id")).alias("side", "party")
     month, is_own = month_start("transaction_date").alias("month_start"), F.col("side") == 0
     return (
-        booked_once(entries, account_holders(accounts))
-        .select("customer_id", "transaction_date", "amount", parties)
+        booked.select("customer_id", "transaction_date", "amount", parties)
         .dropna(subset="party")
         .withColumn("amount", F.when(is_own, F.col("amount")))
         .groupBy("customer_id", month, "side", "party")

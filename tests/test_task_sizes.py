@@ -24,6 +24,7 @@ LEDGER_QUERIES = [
     "overdue_branch_audits",
     "customer_activity_spikes",
     "branch_first_digits",
+    "customer_monthly_activity",
 ]
 
 
@@ -87,3 +88,12 @@ def test_a_query_takes_the_tasks_that_its_ledger_needs(
     result, sql = query(spark, odd_folder), sql_definition(query)
     assert (assert_matches_sql(result, sql, odd_folder) if sql else result.count()) > 0
     assert max(tasks_by_stage()) >= 20
+
+
+def test_monthly_totals_by_party_get_small_tasks_too(
+    spark, configure, tasks_by_stage, sample_folder
+):
+    configure({TASK_BYTES_SETTING: "20000"})
+    query = all_queries()["customer_monthly_activity"]
+    assert_matches_sql(query(spark, sample_folder), sql_definition(query), sample_folder)
+    assert sum(tasks > 16 for tasks in tasks_by_stage()) >= 2

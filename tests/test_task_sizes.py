@@ -27,6 +27,7 @@ LEDGER_QUERIES = [
     "customer_monthly_activity",
     "late_posting_profile",
     "customer_segments",
+    "branch_overcount",
 ]
 
 

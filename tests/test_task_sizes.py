@@ -33,6 +33,7 @@ LEDGER_QUERIES = [
     "customer_alert_cases",
     "branch_volume_forecast",
     "branch_top_customers",
+    "region_rollup",
 ]
 
 

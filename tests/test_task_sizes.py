@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.joins import join_once
+from ledgerlight.operators.ordered import latest_values, previous_values, running_sums
 from ledgerlight.operators.skew import TASK_BYTES_SETTING, Groups, HeavyKeys, is_large
 from ledgerlight.queries import all_queries, sql_definition
 from ledgerlight.schemas import TRANSACTIONS
@@ -85,6 +86,33 @@ def test_a_key_is_heavy_by_the_size_of_the_tasks_that_it_would_get(spark, config
     assert HeavyKeys(facts, ["key"]).exist()
 
 
+@pytest.fixture(params=[10_000, 40_000])
+def heavy_group(spark, configure, request) -> Groups:
+    """All rows under one key, to be cut into slices of 500."""
+    configure({TASK_BYTES_SETTING: "10000"})
+    facts = stored_facts(spark, request.param, key="0")
+    return Groups(["key"], facts.where(F.lit(False)), facts, request.param // 500)
+
+
+def assert_in_small_tasks(result: DataFrame, groups: Groups) -> None:
+    sizes = rows_of(materialize(result.withColumn("task", F.spark_partition_id())).select("task"))
+    assert sizes.total() == groups.heavy.count()
+    assert max(sizes.values()) < 4_000
+
+
+def test_running_sums_of_a_heavy_group_keep_to_small_tasks(heavy_group):
+    assert_in_small_tasks(running_sums(heavy_group, ["id"], {"place": F.lit(1)}), heavy_group)
+
+
+def test_neighbours_in_a_heavy_group_keep_to_small_tasks(heavy_group):
+    assert_in_small_tasks(previous_values(heavy_group, ["id"], {"before": "id"}), heavy_group)
+
+
+def test_latest_values_of_a_heavy_group_keep_to_small_tasks(heavy_group):
+    even = F.when(F.col("id") % 2 == 0, F.col("id"))
+    assert_in_small_tasks(latest_values(heavy_group, ["id"], {"even": even}), heavy_group)
+
+
 def test_rows_of_unknown_size_keep_the_partitions_of_the_session(spark):
     assert not is_large(spark.sparkContext.parallelize([(1,)]).toDF("key long"))
 

@@ -17,7 +17,7 @@ from ledgerlight.operators.ledger import (
     ledger_entries,
 )
 from ledgerlight.operators.rows import union_all
-from ledgerlight.operators.skew import Groups
+from ledgerlight.operators.skew import Groups, in_small_tasks
 from ledgerlight.sources.folder import BankTables
 
 RULES = ("large_cash", "structuring", "activity_spike", "pass_through", "reactivation")
@@ -79,7 +79,7 @@ def raise_alerts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     indirect = union_all(alerts(rows, "account_id", rule, day) for rows, rule, day in on_accounts)
     unheld = F.when(F.col("customer_id").isNull(), F.col("account_id"))
     passed_on = indirect.join(holders, "account_id", "left").withColumn("account_id", unheld)
-    return direct.unionByName(passed_on, allowMissingColumns=True)
+    return in_small_tasks(direct.unionByName(passed_on, allowMissingColumns=True))
 
 
 def open_cases(alerts: DataFrame) -> DataFrame:
@@ -131,11 +131,11 @@ def customer_alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Gather the alerts of five monitors into one case per customer, as a queue for analysts."""
     bank = BankTables(spark, folder)
     cases = open_cases(raise_alerts(bank.transactions, bank.accounts))
-    return customer_names(bank.customers).join(cases, "customer_id", "right")
+    return in_small_tasks(customer_names(bank.customers).join(cases, "customer_id", "right"))
 
 
 def alert_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each monitor against the cases that analysts have decided."""
     bank = BankTables(spark, folder)
     cases = open_cases(raise_alerts(bank.transactions, bank.accounts))
-    return judge_rules(cases, bank.customer_reviews)
+    return in_small_tasks(judge_rules(cases, bank.customer_reviews))

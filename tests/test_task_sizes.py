@@ -2,20 +2,30 @@
 
 import math
 import os
+import random
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight import monitoring
 from ledgerlight.operators.joins import join_once
 from ledgerlight.operators.ordered import latest_values, previous_values, running_sums
-from ledgerlight.operators.skew import TASK_BYTES_SETTING, Groups, HeavyKeys, is_large
+from ledgerlight.operators.skew import (
+    MIN_ROWS_SETTING,
+    TASK_BYTES_SETTING,
+    Groups,
+    HeavyKeys,
+    is_large,
+)
 from ledgerlight.queries import all_queries, sql_definition
 from ledgerlight.schemas import TRANSACTIONS
 from ledgerlight.sources.folder import table_path
 from ledgerlight.storage.scratch import materialize
-from tests.comparison import assert_matches_sql, rows_of
+from tests.banks import NOON, entry
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 LEDGER_QUERIES = [
     "amount_quantiles_approx",
@@ -136,3 +146,72 @@ def test_monthly_totals_by_party_get_small_tasks_too(
     query = all_queries()["customer_monthly_activity"]
     assert_matches_sql(query(spark, sample_folder), sql_definition(query), sample_folder)
     assert sum(tasks > 16 for tasks in tasks_by_stage()) >= 2
+
+
+@pytest.fixture
+def most_rows_shuffled_to_a_task(spark, request, tasks_by_stage) -> Callable[[], float]:
+    """The mean rows of a task, in the stage of the test that has given each task the most."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+
+    def counted() -> float:
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
+        stages = [context.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds]
+        return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+    return counted
+
+
+def scattered_ids(count: int) -> list[int]:
+    return random.Random(0).sample(range(2**60), count)
+
+
+@pytest.mark.parametrize("pairs", [8_000, 24_000])
+def test_the_funds_of_a_heavy_account_are_matched_in_small_tasks(
+    spark, configure, make_bank, most_rows_shuffled_to_a_task, pairs
+):
+    ids = sorted(scattered_ids(2 * pairs))
+    credits, debits = ids[:pairs], ids[pairs:]
+    ledger = [*(entry(n, 1, 5) for n in credits), *(entry(n, 1, -5) for n in debits)]
+    bank = make_bank(bank_transaction=ledger + ledger[::100])
+    configure({TASK_BYTES_SETTING: "16000", MIN_ROWS_SETTING: "1000"})
+    settings = spark.conf.getAll
+    assert_rows(
+        monitoring.debit_funding_sources(spark, bank.folder),
+        [(1, debit, credit, 5, 0) for debit, credit in zip(debits, credits, strict=True)],
+    )
+    assert most_rows_shuffled_to_a_task() < 5_000
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("customers", [2_000, 6_000])
+def test_the_monitors_total_customers_in_small_tasks(
+    spark, configure, make_bank, most_rows_shuffled_to_a_task, customers
+):
+    months = [(NOON + timedelta(31 * n), amount) for n, amount in enumerate([1] * 6 + [20_000])]
+    ids = iter(scattered_ids(customers * len(months)))
+    ledger = [entry(next(ids), n, amount, at) for n in range(customers) for at, amount in months]
+    bank = make_bank(bank_transaction=ledger, bank_account=[(n, -n, 1) for n in range(customers)])
+    configure({TASK_BYTES_SETTING: "16000"})
+    judged = monitoring.alert_rule_backtest(spark, bank.folder)
+    assert_rows(
+        judged.where("alerted > 0").select("rule", "alerted"),
+        [("activity_spike", customers), ("any_rule", customers)],
+    )
+    assert most_rows_shuffled_to_a_task() < 8_000
+
+
+@pytest.mark.parametrize("customers", [15_000, 45_000])
+def test_cases_get_their_names_in_small_tasks(
+    spark, configure, make_bank, most_rows_shuffled_to_a_task, customers
+):
+    ids = scattered_ids(customers)
+    bank = make_bank(
+        bank_transaction=[entry(1, 1, 20_000, kind="CASH")],
+        bank_account=[(1, ids[0], 1)],
+        bank_customer=[(n, f"Customer {n}", None) for n in ids],
+    )
+    configure({TASK_BYTES_SETTING: "40000"})
+    cases = monitoring.customer_alert_cases(spark, bank.folder)
+    assert_rows(cases.select("name", "large_cash_alerts"), [(f"Customer {ids[0]}", 1)])
+    assert most_rows_shuffled_to_a_task() < 5_000

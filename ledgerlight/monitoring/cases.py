@@ -1,5 +1,7 @@
 """The alerts of all monitors taken together: as cases for analysts, and to judge the monitors."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ledgerlight.operators.ledger import (
     ledger_entries,
 )
 from ledgerlight.operators.rows import union_all
-from ledgerlight.operators.skew import Groups, in_small_tasks
+from ledgerlight.operators.skew import Groups, in_small_tasks, is_large
 from ledgerlight.sources.folder import BankTables
 
 RULES = ("large_cash", "structuring", "activity_spike", "pass_through", "reactivation")
@@ -34,13 +36,9 @@ def daily_movements(transactions: DataFrame) -> Groups:
     }
 
     def total_days(entries: DataFrame) -> DataFrame:
-        days = entries.groupBy("account_id", "transaction_date", *traits).agg(
+        return entries.groupBy("account_id", "transaction_date", *traits).agg(
             total("amount").alias("amount"), F.count("*").alias("entries")
         )
-        # Spark pushes no monitor's filter through this list, which the calendar bounds. So all
-        # monitors ask for the same shuffle of the ledger, and it is made once.
-        listed = F.collect_list(F.struct(*days.columns[1:])).alias("days")
-        return days.groupBy("account_id").agg(listed).select("account_id", F.inline("days"))
 
     booked = ledger_entries(transactions, "amount", "transaction_date", **traits)
     accounts = Groups.of(booked.where(F.col("account_id").isNotNull()), ACCOUNT_KEY)
@@ -55,7 +53,9 @@ def raise_alerts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """
 
     def alerts(findings: DataFrame, subject: str, rule: str, day: str) -> DataFrame:
-        return findings.select(subject, F.lit(rule).alias("rule"), F.col(day).alias("alert_date"))
+        raised = findings.select(subject, F.lit(rule).alias("rule"), F.col(day).alias("alert_date"))
+        # Each monitor runs by itself, so that no task holds the totals and sorts of several.
+        return in_small_tasks(raised)
 
     def total_months(days: DataFrame) -> DataFrame:
         months = days.groupBy("account_id", month_start("day").alias("month_start"), "is_credit")
@@ -64,19 +64,21 @@ def raise_alerts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     def held(movements: Groups) -> DataFrame:
         return movements.transform(lambda rows: rows.join(holders, "account_id")).rows()
 
-    days, holders = daily_movements(transactions), account_holders(accounts)
-    cash, used = held(days).where("is_cash"), days.transform(lambda d: d.where("is_by_customer"))
-    on_customers = [
-        (large_cash_in(cash), "large_cash", "transaction_date"),
-        (structuring_in(cash.where("is_near_limit")), "structuring", "window_end"),
-        (spikes_in(held(days.transform(total_months))), "activity_spike", "month_start"),
-    ]
-    on_accounts = [
-        (pass_through_in(days), "pass_through", "transaction_date"),
-        (reactivations_in(used), "reactivation", "wake_date"),
-    ]
-    direct = union_all(alerts(rows, "customer_id", rule, day) for rows, rule, day in on_customers)
-    indirect = union_all(alerts(rows, "account_id", rule, day) for rows, rule, day in on_accounts)
+    holders = account_holders(accounts)
+    with _shared_by_monitors(daily_movements(transactions)) as days:
+        cash = held(days).where("is_cash")
+        used = days.transform(lambda rows: rows.where("is_by_customer"))
+        on_customers = [
+            (large_cash_in(cash), "large_cash", "transaction_date"),
+            (structuring_in(cash.where("is_near_limit")), "structuring", "window_end"),
+            (spikes_in(held(days.transform(total_months))), "activity_spike", "month_start"),
+        ]
+        on_accounts = [
+            (pass_through_in(days), "pass_through", "transaction_date"),
+            (reactivations_in(used), "reactivation", "wake_date"),
+        ]
+        direct = union_all(alerts(rows, "customer_id", *names) for rows, *names in on_customers)
+        indirect = union_all(alerts(rows, "account_id", *names) for rows, *names in on_accounts)
     unheld = F.when(F.col("customer_id").isNull(), F.col("account_id"))
     passed_on = indirect.join(holders, "account_id", "left").withColumn("account_id", unheld)
     return in_small_tasks(direct.unionByName(passed_on, allowMissingColumns=True))
@@ -139,3 +141,17 @@ def alert_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     bank = BankTables(spark, folder)
     cases = open_cases(raise_alerts(bank.transactions, bank.accounts))
     return in_small_tasks(judge_rules(cases, bank.customer_reviews))
+
+
+def _shared_by_monitors(days: Groups) -> AbstractContextManager[Groups]:
+    """The same movements, in a form that all monitors can read from one shuffle of the ledger."""
+
+    def through_list(rows: DataFrame) -> DataFrame:
+        # Spark pushes no monitor's filter through this list, which the calendar bounds. So all
+        # monitors ask for the same shuffle of the ledger, and it is made once.
+        listed = F.collect_list(F.struct(*rows.columns[1:])).alias("days")
+        return rows.groupBy("account_id").agg(listed).select("account_id", F.inline("days"))
+
+    if is_large(days.light):
+        return days.computed_once()
+    return nullcontext(days.transform(through_list))

@@ -18,6 +18,7 @@ from ledgerlight.operators.skew import (
     TASK_BYTES_SETTING,
     Groups,
     HeavyKeys,
+    in_small_tasks,
     is_large,
 )
 from ledgerlight.queries import all_queries, sql_definition
@@ -215,3 +216,32 @@ def test_cases_get_their_names_in_small_tasks(
     cases = monitoring.customer_alert_cases(spark, bank.folder)
     assert_rows(cases.select("name", "large_cash_alerts"), [(f"Customer {ids[0]}", 1)])
     assert most_rows_shuffled_to_a_task() < 5_000
+
+
+def test_the_monitors_total_a_large_ledger_only_once(
+    spark, configure, make_bank, tasks_by_stage, request
+):
+    ledger = [entry(n, n % 100, 500, kind="CASH") for n in scattered_ids(20_000)]
+    bank = make_bank(bank_transaction=ledger, bank_account=[(n, -n, 1) for n in range(100)])
+    configure({TASK_BYTES_SETTING: "16000"})
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    settings, cached = spark.conf.getAll, context.getPersistentRDDs().size()
+    assert_rows(
+        monitoring.alert_rule_backtest(spark, bank.folder).select("rule").where("alerted = 100"),
+        [("large_cash",), ("any_rule",)],
+    )
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
+    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    assert 1 <= sum(stage.shuffleReadRecords() for stage in stages) / len(ledger) < 1.5
+    assert spark.conf.getAll == settings
+    assert context.getPersistentRDDs().size() <= cached
+
+
+@pytest.mark.parametrize("files", [20, 80])
+def test_a_larger_table_is_scanned_by_more_tasks(spark, configure, files):
+    facts = materialize(spark.range(files * 1_000, numPartitions=files).select(F.xxhash64("id")))
+    configure({TASK_BYTES_SETTING: "4000"})
+    sizes = rows_of(in_small_tasks(facts.select(F.spark_partition_id().alias("task"))))
+    assert sizes.total() == files * 1_000
+    assert max(sizes.values()) <= 2_000

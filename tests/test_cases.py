@@ -1,9 +1,14 @@
 """Cases and the back-test agree with the SQL definitions of the monitors that they gather."""
 
+import os
+
 import pytest
 
 from ledgerlight import monitoring
+from ledgerlight.operators.skew import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING, TASK_BYTES_SETTING
 from ledgerlight.queries import sql_definition
+from ledgerlight.schemas import TRANSACTIONS
+from ledgerlight.sources.folder import table_path
 from tests.comparison import assert_matches_sql
 
 ALERTS = f"""
@@ -83,3 +88,13 @@ def test_gathered_alerts_equal_those_of_the_single_monitors(spark, request, bank
 @pytest.mark.usefixtures("as_if_large")
 def test_the_alerts_of_heavy_accounts_are_gathered_too(spark, odd_folder, query, sql):
     assert assert_matches_sql(query(spark, odd_folder), sql, odd_folder) > 0
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("min_rows", [1, DEFAULT_MIN_ROWS], ids=["heavy", "light"])
+def test_shared_daily_totals_give_the_same_alerts(
+    spark, configure, odd_folder, query, sql, min_rows
+):
+    stored_bytes = os.path.getsize(table_path(odd_folder, TRANSACTIONS))
+    configure({TASK_BYTES_SETTING: str(stored_bytes // 10), MIN_ROWS_SETTING: str(min_rows)})
+    assert assert_matches_sql(query(spark, odd_folder), sql, odd_folder) > 0

@@ -124,6 +124,15 @@ def test_latest_values_of_a_heavy_group_keep_to_small_tasks(heavy_group):
     assert_in_small_tasks(latest_values(heavy_group, ["id"], {"even": even}), heavy_group)
 
 
+def test_slices_that_compress_well_keep_to_small_tasks(spark, configure):
+    configure({TASK_BYTES_SETTING: "100000"})
+    numbers = spark.range(80_000, numPartitions=1)
+    facts = materialize(numbers.selectExpr("0 AS key", "id", "md5(string(id)) AS memo"))
+    group = Groups(["key"], facts.where(F.lit(False)), facts, 200)
+    narrow = group.transform(lambda rows: rows.drop("memo"))
+    assert_in_small_tasks(running_sums(narrow, ["id"], {"place": F.lit(1)}), narrow)
+
+
 def test_rows_of_unknown_size_keep_the_partitions_of_the_session(spark):
     assert not is_large(spark.sparkContext.parallelize([(1,)]).toDF("key long"))
 

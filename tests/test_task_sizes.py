@@ -4,9 +4,11 @@ import math
 import os
 import random
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,15 +161,31 @@ def test_monthly_totals_by_party_get_small_tasks_too(
 
 
 @pytest.fixture
-def most_rows_shuffled_to_a_task(spark, request, tasks_by_stage) -> Callable[[], float]:
-    """The mean rows of a task, in the stage of the test that has given each task the most."""
+def stages_run(spark, request, tasks_by_stage) -> Callable[[], list]:
+    """Spark's figures for every stage that the test has run so far."""
     tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
 
-    def counted() -> float:
+    def listed() -> list:
         context.listenerBus().waitUntilEmpty()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
-        stages = [context.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds]
-        return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+        store, stages = context.statusStore(), []
+        jobs = tracker.getJobIdsForGroup(request.node.nodeid)
+        for number in {n for job in jobs for n in tracker.getJobInfo(job).stageIds}:
+            # A long session forgets its skipped stages first. Those that ran must all be there.
+            with suppress(Py4JJavaError):
+                stages.append(store.lastStageAttempt(number))
+        completed = sum(store.job(job).numCompletedStages() for job in jobs)
+        assert sum(stage.status().name() == "COMPLETE" for stage in stages) == completed
+        return stages
+
+    return listed
+
+
+@pytest.fixture
+def most_rows_shuffled_to_a_task(stages_run) -> Callable[[], float]:
+    """The mean rows of a task, in the stage of the test that has given each task the most."""
+
+    def counted() -> float:
+        return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages_run())
 
     return counted
 
@@ -227,22 +245,17 @@ def test_cases_get_their_names_in_small_tasks(
     assert most_rows_shuffled_to_a_task() < 5_000
 
 
-def test_the_monitors_total_a_large_ledger_only_once(
-    spark, configure, make_bank, tasks_by_stage, request
-):
+def test_the_monitors_total_a_large_ledger_only_once(spark, configure, make_bank, stages_run):
     ledger = [entry(n, n % 100, 500, kind="CASH") for n in scattered_ids(20_000)]
     bank = make_bank(bank_transaction=ledger, bank_account=[(n, -n, 1) for n in range(100)])
     configure({TASK_BYTES_SETTING: "16000"})
-    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context = spark.sparkContext._jsc.sc()
     settings, cached = spark.conf.getAll, context.getPersistentRDDs().size()
     assert_rows(
         monitoring.alert_rule_backtest(spark, bank.folder).select("rule").where("alerted = 100"),
         [("large_cash",), ("any_rule",)],
     )
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
-    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
-    assert 1 <= sum(stage.shuffleReadRecords() for stage in stages) / len(ledger) < 1.5
+    assert 1 <= sum(stage.shuffleReadRecords() for stage in stages_run()) / len(ledger) < 1.5
     assert spark.conf.getAll == settings
     assert context.getPersistentRDDs().size() <= cached
 
